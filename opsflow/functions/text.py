@@ -8,6 +8,9 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 ASCII_DIGITS = "0123456789"
+# Every visible ASCII character has a full-width twin, in the same order.
+FULL_WIDTH_FORMS = "".join(map(chr, range(0xFF01, 0xFF5F)))
+ASCII_FORMS = "".join(map(chr, range(0x21, 0x7F)))
 
 
 def strip(text: Column | str) -> Column:
@@ -20,9 +23,16 @@ def without_white_space(text: Column | str) -> Column:
     return F.translate(text, WHITE_SPACE, "")
 
 
+def plain_spelling(text: Column | str) -> Column:
+    """`text` without the differences of case, width and spacing that a keyboard introduces."""
+    return F.lower(F.translate(text, FULL_WIDTH_FORMS + WHITE_SPACE, ASCII_FORMS))
+
+
 def to_number(digits: Column | str, kind: str = "bigint") -> Column:
     """The value of ASCII or full-width digits; null for other scripts or if it overflows."""
-    return F.translate(digits, FULL_WIDTH_DIGITS, ASCII_DIGITS).try_cast(kind)
+    # A cast that fails costs an exception, so the common case of no digits is kept from it.
+    value = F.translate(digits, FULL_WIDTH_DIGITS, ASCII_DIGITS).try_cast(kind)
+    return F.when(F.octet_length(digits) > 0, value)
 
 
 def base_name(path: Column | str) -> Column:

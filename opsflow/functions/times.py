@@ -55,7 +55,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(moment: Column) -> Column:
     """Wall-clock microseconds since the start of 1970."""
-    return (seconds_between(F.expr(EPOCH), moment) * 1_000_000).cast("bigint")
+    return F.call_function("div", moment - F.expr(EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def minute_of_day(moment: Column | str) -> Column:

@@ -6,7 +6,7 @@ from opsflow.operators import comments
 from opsflow.operators.comments import COMMENT_LIMIT
 from opsflow.scratch import materialize
 from opsflow.sinks.comment_csv import append_comments
-from opsflow.sinks.tables import write_table
+from opsflow.sinks.tables import write_tables
 from opsflow.sources.tables import read_parquet
 
 
@@ -28,15 +28,15 @@ def export_comments(
     """
     lookups = read_parquet(spark, video_lookups, "video_lookups")
     resolved = materialize(comments.resolve_videos(lookups))
-    write_table(resolved.where("status != 'ok'").drop("video_id"), f"{output}/unresolved_keys")
-
     videos = comments.found_videos(resolved)
     pages = comments.check_pages(read_parquet(spark, comment_pages, "comment_pages"))
     reached = materialize(comments.reached_pages(pages, videos, limit))
-    write_table(comments.export_totals(reached, videos, limit), f"{output}/totals")
-
     lists = comments.reply_lists(read_parquet(spark, reply_pages, "reply_pages"), time_zone)
-    rows = comments.export_rows(reached, lists, time_zone).drop("running_total")
-    threads = write_table(rows, f"{output}/threads")
+    threads = write_tables(
+        output,
+        threads=comments.export_rows(reached, lists, time_zone).drop("running_total"),
+        totals=comments.export_totals(reached, videos, limit),
+        unresolved_keys=resolved.where("status != 'ok'").drop("video_id"),
+    )["threads"]
     append_comments(threads, f"{output}/csv", folder_per_video)
     return threads

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.operators import logins
 from opsflow.operators.log_files import WINDOW_DAYS, LogFiles, in_window
+from opsflow.parallel import together
 from opsflow.sinks.reports import write_site_reports
 from opsflow.sinks.tables import write_table
 from opsflow.sources.folders import read_files
@@ -21,8 +22,12 @@ def merge_logs(
     """
     files = read_files(spark, log_files, "log_files")
     logs = LogFiles(files, wanted=in_window(run_date, n_days)).decode_once()
-    write_table(logs.statuses(), f"{output}/file_status")
-    return write_table(logs.merged(), f"{output}/merged_log", partition_by="log_date")
+    merged, _ = together(
+        spark,
+        lambda: write_table(logs.merged(), f"{output}/merged_log", partition_by="log_date"),
+        lambda: write_table(logs.statuses(), f"{output}/file_status"),
+    )
+    return merged
 
 
 def report_logins(

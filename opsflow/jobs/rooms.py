@@ -4,7 +4,6 @@ Every table is partitioned by `day`. A run replaces the days that it covers and
 `schedule_files` is a folder of workbooks or a table of files.
 """
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,20 +13,11 @@ from opsflow.functions.times import days_between
 from opsflow.operators import devices, rooms, schedules
 from opsflow.operators.bookings import KEYWORD, booked_rooms, rooms_of_locations
 from opsflow.scratch import materialize
-from opsflow.sinks.tables import partition_values, replace_partitions
+from opsflow.sinks.tables import partition_values, replace_days
 from opsflow.sources.folders import read_files
 from opsflow.sources.tables import read_parquet
 
 
-@dataclass(frozen=True)
-class _DailyOutput:
-    folder: str
-    days: list[date]
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        return replace_partitions(rows, f"{self.folder}/{table}", "day", self.days)
-
-
 def _within(first_day: date | None, last_day: date | None) -> Column:
     """Whether `day` lies in a range that may be open at either end."""
     day, always = F.col("day"), F.lit(True)
@@ -54,15 +44,18 @@ def plan_rooms(
     Writes `commands`, `room_sets` with the automatic and manual rooms, and `unavailable_ledgers`.
     A day without a readable ledger gets its off commands only.
     """
-    out = _DailyOutput(output, days_between(first_day, last_day))
     registry = read_parquet(spark, room_registry, "room_registry")
     ledgers = _read_schedules(spark, schedule_files, first_day, last_day, "ledger")
     site_days = schedules.planned_days(ledgers)
     booked = rooms_of_locations(schedules.location_rows(ledgers))
     available = rooms.available_rooms(booked, site_days, registry)
-    out.replace("unavailable_ledgers", schedules.unavailable_sources(ledgers))
-    out.replace("room_sets", rooms.room_sets(available, site_days).where("source = 'ledger'"))
-    return out.replace("commands", rooms.commands(available, site_days, registry))
+    return replace_days(
+        output,
+        days_between(first_day, last_day),
+        commands=rooms.commands(available, site_days, registry),
+        room_sets=rooms.room_sets(available, site_days).where("source = 'ledger'"),
+        unavailable_ledgers=schedules.unavailable_sources(ledgers),
+    )["commands"]
 
 
 def reconcile_rooms(
@@ -78,15 +71,19 @@ def reconcile_rooms(
 
     Writes `reconciliation`, `alerts` and `unavailable_sources`.
     """
-    out = _DailyOutput(output, days_between(first_day, last_day))
     registry = read_parquet(spark, room_registry, "room_registry")
     both = _read_schedules(spark, schedule_files, first_day, last_day, *schedules.SOURCES)
     site_days = schedules.planned_days(both)
     booked = rooms_of_locations(schedules.location_rows(both), keyword)
-    compared = rooms.reconcile(rooms.available_rooms(booked, site_days, registry), site_days)
-    out.replace("unavailable_sources", schedules.unavailable_sources(both))
-    reconciliation = out.replace("reconciliation", compared)
-    out.replace("alerts", rooms.alerts(reconciliation))
+    available = rooms.available_rooms(booked, site_days, registry)
+    compared = materialize(rooms.reconcile(available, site_days))
+    reconciliation = replace_days(
+        output,
+        days_between(first_day, last_day),
+        reconciliation=compared,
+        alerts=rooms.alerts(compared),
+        unavailable_sources=schedules.unavailable_sources(both),
+    )["reconciliation"]
     return rooms.with_alert_text(reconciliation).drop("only_published", "only_ledger")
 
 
@@ -103,15 +100,17 @@ def report_switching(
 
     Writes `switch_commands`, `switch_report` and `unavailable_ledgers`.
     """
-    out = _DailyOutput(output, days_between(first_day, last_day))
     registry = read_parquet(spark, room_registry, "room_registry")
     acks = read_parquet(spark, command_acks, "command_acks").where(_within(first_day, last_day))
     ledgers = _read_schedules(spark, schedule_files, first_day, last_day, "ledger")
     matched = rooms.match_rooms_as_text(schedules.location_rows(ledgers), registry)
-    commands = rooms.commands(matched, schedules.planned_days(ledgers), registry)
-    out.replace("unavailable_ledgers", schedules.unavailable_sources(ledgers))
-    out.replace("switch_commands", commands)
-    return out.replace("switch_report", devices.switch_report(matched, acks))
+    return replace_days(
+        output,
+        days_between(first_day, last_day),
+        switch_report=devices.switch_report(matched, acks),
+        switch_commands=rooms.commands(matched, schedules.planned_days(ledgers), registry),
+        unavailable_ledgers=schedules.unavailable_sources(ledgers),
+    )["switch_report"]
 
 
 def power_off_rooms(
@@ -131,8 +130,8 @@ def power_off_rooms(
     planned = read_parquet(spark, site_days, "site_days").where(in_range)
     acks = read_parquet(spark, command_acks, "command_acks").where(in_range)
     registry = read_parquet(spark, room_registry, "room_registry")
-    out = _DailyOutput(output, partition_values(planned, "day"))
-    return out.replace("power_off", devices.power_off_outcomes(planned, registry, acks))
+    outcomes = devices.power_off_outcomes(planned, registry, acks)
+    return replace_days(output, partition_values(planned, "day"), power_off=outcomes)["power_off"]
 
 
 def derive_commands(
@@ -152,6 +151,5 @@ def derive_commands(
     planned = read_parquet(spark, site_days, "site_days").where(in_range)
     booked = booked_rooms(read_parquet(spark, bookings, "bookings").where(in_range))
     registry = read_parquet(spark, room_registry, "room_registry")
-    available = rooms.available_rooms(booked, planned, registry)
-    out = _DailyOutput(output, partition_values(planned, "day"))
-    return out.replace("commands", rooms.commands(available, planned, registry))
+    commands = rooms.commands(rooms.available_rooms(booked, planned, registry), planned, registry)
+    return replace_days(output, partition_values(planned, "day"), commands=commands)["commands"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from opsflow.functions.text import base_name
 from opsflow.operators.timetable_files import TimetableFiles
 from opsflow.operators.timetables import DOCUMENT, IMPORT_COLUMNS, YEAR, Timetables
-from opsflow.sinks.tables import write_table
+from opsflow.sinks.tables import write_table, write_tables
 from opsflow.sinks.workbooks import read_workbooks, workbook_name, write_workbooks
 from opsflow.sources.folders import read_files
 from opsflow.sources.tables import read_parquet
@@ -22,12 +22,11 @@ def convert_timetables(
     documents of one name never collide.
     """
     uploads = TimetableFiles(read_files(spark, timetable_files, "timetable_files"))
-    write_table(uploads.rejects(), f"{output}/rejects")
     file_name = workbook_name(F.regexp_replace(base_name("path"), r"\.docx\z", ""))
     named = uploads.lessons(year).select(
         "path", "seq", "site_id", file_name.alias("file_name"), *IMPORT_COLUMNS
     )
-    lessons = write_table(named, f"{output}/lessons")
+    lessons = write_tables(output, lessons=named, rejects=uploads.rejects())["lessons"]
     folders = F.regexp_extract_all("path", F.lit("([^/]*)/"))
     write_workbooks(lessons, ["path"], folders, output)
     return lessons
@@ -44,11 +43,10 @@ def normalize_timetables(
 ) -> DataFrame:
     """Turn extracted table rows into clean lessons. Replaces `timetable` and `rejects`."""
     timetables = Timetables(read_parquet(spark, doc_rows, "doc_rows")).gather_once()
-    write_table(timetables.rejects(), f"{output}/rejects")
     lessons = timetables.lessons(year).select(
         *DOCUMENT, "seq", *IMPORT_COLUMNS, "start_ts", "end_ts", "day_defaulted"
     )
-    return write_table(lessons, f"{output}/timetable")
+    return write_tables(output, timetable=lessons, rejects=timetables.rejects())["timetable"]
 
 
 def export_timetables(spark: SparkSession, doc_rows: str, output: str, year: int = YEAR) -> DataFrame:

@@ -1,18 +1,28 @@
 """Groups of accounts that work at similar hours."""
 
-import math
+import json
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.operators.logins import ACCOUNT, timed_entries
 from opsflow.scratch import materialize
 
-SEED = 7
-MIN_PARTITIONS = 8
-ACCOUNTS_PER_PARTITION = 200_000
+HOURS = range(24)
+N_CLUSTERS = 4
+# Each try starts from the four quarters of the day, cut this many hours before midnight.
+CUTS = (0, 2, 4)
+MAX_ITERATIONS = 50
+MIN_GAIN = 1e-4
+# Shares are summed as whole millionths, so that the order of the tasks cannot matter.
+UNITS = 1_000_000
+
+
+class Cluster(NamedTuple):
+    n_accounts: int
+    centre: list[float]
 
 
 def hour_profiles(log: DataFrame, min_entries: int = 10) -> DataFrame:
@@ -32,21 +42,63 @@ def hour_profiles(log: DataFrame, min_entries: int = 10) -> DataFrame:
     )
 
 
-def cluster_habits(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
-    """Give each profile a `cluster_no` by k-means; clusters are numbered by their busiest hour."""
+def cluster_habits(profiles: DataFrame) -> DataFrame:
+    """Give each profile a `cluster_no` from 0 to 3 by k-means, numbered by the busiest hour.
+
+    MLlib's random start depends on the partitioning and tends to lose the few night users among
+    the morning ones. Starting from quarters of the day avoids both. Several such tries share each
+    pass over the profiles, until the best of them has settled.
+    """
     profiles = materialize(profiles)
-    n_accounts = profiles.count()
-    if not n_accounts:
+    peak = "array_position(profile, array_max(profile)) - 1"
+    quarter = F.expr(f"pmod({peak} + cut, 24) div {24 // N_CLUSTERS}")
+    tries = _recentre(profiles.withColumn("cut", F.explode(F.lit([*CUTS]))), quarter)
+    if not tries:
         return profiles.selectExpr(*ACCOUNT, "n_entries", "0L AS cluster_no")
-    # The seeded start samples each partition, so their layout must depend on the rows alone.
-    n_partitions = max(MIN_PARTITIONS, math.ceil(n_accounts / ACCOUNTS_PER_PARTITION))
-    points = (
-        profiles.repartition(n_partitions, *ACCOUNT)
-        .sortWithinPartitions(*ACCOUNT)
-        .withColumn("features", array_to_vector("profile"))
+    nearest = _nearest_centre()
+    for _ in range(MAX_ITERATIONS):
+        before, tries = tries, _recentre(_with_centres(profiles, tries), nearest)
+        cut, best = max(tries.items(), key=lambda attempt: _fit(attempt[1]))
+        if _fit(best) <= _fit(before[cut]) * (1 + MIN_GAIN):
+            break
+    by_peak = sorted(best, key=lambda cluster: cluster.centre.index(max(cluster.centre)))
+    assigned = _with_centres(profiles, {cut: by_peak})
+    return assigned.select(*ACCOUNT, "n_entries", nearest.alias("cluster_no"))
+
+
+def _with_centres(profiles: DataFrame, tries: Mapping[int, list[Cluster]]) -> DataFrame:
+    """Each profile once per try, with the try's `cut` and `centres`."""
+    listed = [
+        {"cut": cut, "centres": [cluster.centre for cluster in clusters]}
+        for cut, clusters in tries.items()
+    ]
+    shape = "array<struct<cut: int, centres: array<array<double>>>>"
+    return profiles.select("*", F.inline(F.from_json(F.lit(json.dumps(listed)), shape)))
+
+
+def _nearest_centre() -> Column:
+    """The position in `centres` closest to `profile`, spelt out so that Spark compiles it."""
+    distances = (
+        " + ".join(f"pow(profile[{hour}] - get(centres, {n})[{hour}], 2)" for hour in HOURS)
+        for n in range(N_CLUSTERS)
+    )
+    choices = (f"({n} >= size(centres), {sql}, {n}L AS n)" for n, sql in enumerate(distances))
+    return F.expr(f"least({', '.join(choices)}).n")
+
+
+def _recentre(profiles: DataFrame, cluster_no: Column) -> dict[int, list[Cluster]]:
+    """The clusters of each try. Only their sums are collected."""
+    sums = ", ".join(f"sum(bigint(profile[{hour}] * {UNITS}))" for hour in HOURS)
+    totals = profiles.groupBy("cut", cluster_no.alias("cluster_no")).agg(
+        F.count("*"), F.expr(f"array({sums}) AS sums")
     )
-    model = KMeans(k=n_clusters, seed=SEED, maxIter=50, tol=1e-3).fit(points)
-    peaks = [centre.argmax() for centre in model.clusterCenters()]
-    by_peak = sorted(range(len(peaks)), key=peaks.__getitem__)
-    cluster_no = F.array_position(F.lit(by_peak), F.col("prediction")) - 1
-    return model.transform(points).select(*ACCOUNT, "n_entries", cluster_no.alias("cluster_no"))
+    tries = {}
+    for cut, _, n_accounts, hour_sums in sorted(totals.collect()):
+        centre = [total / n_accounts / UNITS for total in hour_sums]
+        tries.setdefault(cut, []).append(Cluster(n_accounts, centre))
+    return tries
+
+
+def _fit(clusters: list[Cluster]) -> float:
+    """A constant minus the summed squared distance of all profiles to their centres."""
+    return sum(n_accounts * share**2 for n_accounts, centre in clusters for share in centre)

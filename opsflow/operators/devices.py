@@ -1,12 +1,22 @@
 """What the room devices answered. Copies of an acknowledgement count once; retries all count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.times import seconds_between
+from opsflow.functions.times import at_hour, seconds_between
 from opsflow.operators.ordering import Nearest, label_runs, scan
 from opsflow.operators.relational import latest, skew_join
-from opsflow.operators.rooms import OFF, ON, ROOM, ROOM_DAY, SITE_DAY, due_at, off_commands
+from opsflow.operators.rooms import (
+    OFF,
+    OFF_HOUR,
+    ON,
+    ON_HOUR,
+    ROOM,
+    ROOM_DAY,
+    SITE_DAY,
+    due_at,
+    off_commands,
+)
 
 COMMAND = [*ROOM_DAY, "v"]
 ACK_ORDER = ["acked_at", "ack_id"]
@@ -34,6 +44,17 @@ def power_off_outcomes(site_days: DataFrame, registry: DataFrame, acks: DataFram
     return answered.drop("n_acks", "acked_at")
 
 
+def unplanned_switches(commands: DataFrame, site_days: DataFrame, acks: DataFrame) -> DataFrame:
+    """The confirmed switches of planned days that answer no command, per room, day and value."""
+    switches = (
+        _confirmed_switches(acks, *ROOM_DAY)
+        .groupBy(*COMMAND)
+        .agg(F.count("*").alias("n_acks"), F.min("acked_at").alias("first_acked_at"))
+    )
+    unplanned = switches.join(commands, COMMAND, "left_anti")
+    return skew_join(unplanned, site_days, SITE_DAY, "left_semi")
+
+
 def switch_report(text_rooms: DataFrame, acks: DataFrame) -> DataFrame:
     """What became of each booked room in the morning: `manual`, or its on command's outcome."""
     answered = command_outcomes(
@@ -86,6 +107,34 @@ def powered_spans(acks: DataFrame) -> DataFrame:
     )
 
 
+def wasted_power(spans: DataFrame, booked: DataFrame) -> DataFrame:
+    """Per room and calendar day, the seconds of closed `powered_spans` that nobody needed.
+
+    Power is needed from the morning command to the evening one, on days that the ledger books.
+    """
+    day, wanted = F.col("day"), F.col("n_bookings").isNotNull()
+
+    def seconds_on(from_hour: int, to_hour: int) -> Column:
+        start = F.greatest("on_at", at_hour(day, from_hour))
+        end = F.least("off_at", at_hour(day, to_hour))
+        return F.sum(seconds_between(start, F.greatest(start, end)))
+
+    powered = (
+        spans.where("off_at IS NOT NULL")
+        .withColumn("day", F.expr("explode(sequence(date(on_at), date(off_at)))"))
+        .groupBy(*ROOM_DAY)
+        .agg(seconds_on(0, 24).alias("all_day"), seconds_on(ON_HOUR, OFF_HOUR).alias("in_hours"))
+        .where("all_day > 0")
+    )
+    wasted = F.col("all_day") - F.when(wanted, F.col("in_hours")).otherwise(0)
+    return powered.join(booked.where("source = 'ledger'"), ROOM_DAY, "left").select(
+        *ROOM_DAY,
+        wanted.alias("booked"),
+        F.col("all_day").cast("bigint").alias("powered_seconds"),
+        wasted.cast("bigint").alias("wasted_seconds"),
+    )
+
+
 def failure_streaks(outcomes: DataFrame, min_days: int = 2) -> DataFrame:
     """The runs of consecutive days on which a room's off command was not confirmed."""
     day_no = F.unix_date("day")

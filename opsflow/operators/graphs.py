@@ -62,7 +62,12 @@ def _only_stars(links: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    links_per_salt: int = LINKS_PER_SALT,
+) -> DataFrame:
     """Give every `node` its number of incoming links, `n_in`, and its PageRank `score`.
 
     Each row of `edges` is one link from `src` to `dst`. A node without outgoing links shares its
@@ -75,7 +80,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         ends.groupBy("node").agg(
             F.sum("n_in").alias("n_in"),
             F.sum("n_out").alias("n_out"),
-            F.ceil(F.count_if(F.col("n_out") > 0) / LINKS_PER_SALT).alias("n_salts"),
+            F.ceil(F.count_if(F.col("n_out") > 0) / links_per_salt).alias("n_salts"),
         )
     )
     n_nodes, n_dead_ends = nodes.selectExpr("count(*)", "count_if(n_salts = 0)").first()

@@ -14,6 +14,7 @@ from opsflow.functions.times import each_run_date, epoch_micros, trailing_days
 from opsflow.operators.log_files import WINDOW_DAYS
 from opsflow.operators.ordering import label_runs, number_rows
 from opsflow.operators.relational import skew_join
+from opsflow.scratch import materialize
 
 ACCOUNT = ["site_id", "user_name"]
 SESSION_GAP = timedelta(minutes=30)
@@ -132,7 +133,7 @@ def sessions(log: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         raise ValueError(f"The gap between visits must be positive, not {gap}.")
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     micros = epoch_micros(F.col("logged_at"))
-    terminal_slots = (
+    terminal_slots = materialize(
         timed_entries(log, "logged_at", "terminal")
         .groupBy(*ACCOUNT, (micros - F.pmod(micros, gap_micros)).alias("slot"), "terminal")
         .agg(

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from opsflow.operators.relational import skew_join
+from opsflow.operators.relational import keyed, skew_join
 from opsflow.scratch import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in these low bits.
@@ -96,7 +96,7 @@ def scan(
         ranged = rows.repartitionByRange(*keys, *order)
         blocked = materialize(ranged.withColumn("block", F.spark_partition_id()))
     else:
-        blocked = rows.withColumn("block", block)
+        blocked = keyed(rows.withColumn("block", block), [*keys, "block"])
     block_keys = [*keys, "block"]
     summaries = blocked.groupBy(*block_keys).agg(
         *(output.summarize(order).alias(name) for name, output in outputs.items())

@@ -32,6 +32,15 @@ def skew_join(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """State that `keys` are never null, ahead of joining `rows` with a summary of themselves.
+
+    Catalyst would infer the same filter from the join, but for one side only. The two sides would
+    then differ, and be computed separately instead of sharing their shuffle.
+    """
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

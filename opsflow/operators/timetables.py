@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from opsflow.functions import lessons as cell
 from opsflow.functions.lessons import ROLE_HEADERS
 from opsflow.functions.text import strip, without_white_space
-from opsflow.operators.relational import compute_once
+from opsflow.operators.relational import compute_once, keyed
 from opsflow.scratch import materialize
 
 DOCUMENT = ("site_id", "doc_id")
@@ -131,11 +131,9 @@ class Timetables:
         """The distinct non-blank rows of each block, stripped and in order."""
         stripped = F.transform("cells", lambda text: strip(F.coalesce(text, F.lit(""))))
         filled_row = "IF(exists(cells, text -> text != ''), struct(row_no, cells), NULL)"
-        # Spelling out what the later join implies lets both its sides share this shuffle.
-        has_keys = " AND ".join(f"{key} IS NOT NULL" for key in self._block_keys)
+        block = F.expr(f"row_no div {rows_per_block}")
         return (
-            doc_rows.withColumns({"cells": stripped, "block": F.expr(f"row_no div {rows_per_block}")})
-            .where(has_keys)
+            keyed(doc_rows.withColumns({"cells": stripped, "block": block}), self._block_keys)
             .groupBy(*self._block_keys)
             .agg(F.expr(f"sort_array(collect_set({filled_row})) AS rows"))
         )

@@ -8,7 +8,7 @@ from opsflow.jobs.logins import merge_logs, report_logins
 from opsflow.models.login_anomalies import score_days
 from opsflow.models.login_habits import cluster_habits, hour_profiles
 from opsflow.models.login_volume import forecast_volume
-from opsflow.operators import login_sketches, logins
+from opsflow.operators import log_quality, login_sketches, logins
 from opsflow.operators.log_files import LogFiles, audit_window, header_drift
 from opsflow.plans.periods import ARCHIVE_END, ARCHIVE_START, FORECAST_START, LOG_FILES_END
 from opsflow.scratch import new_folder
@@ -82,6 +82,16 @@ def login_user_turnover(
     return logins.user_turnover(read_table(spark, data_dir, "login_log"), run_date)
 
 
+def login_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second spellings of user names, which inflate the reports' number of people."""
+    return log_quality.name_variants(read_table(spark, data_dir, "login_log"))
+
+
+def login_log_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's copied, nameless, late and mistimed entries per day."""
+    return log_quality.daily_faults(read_table(spark, data_dir, "login_log"))
+
+
 def login_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily counts per user after loading the log in successive batches."""
     job = DailyLoginCounts(spark, new_folder(spark, "login_counts_upsert"))

@@ -119,6 +119,19 @@ def room_powered_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.powered_spans(read_table(spark, data_dir, "command_acks"))
 
 
+def room_wasted_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each room's equipment ran per day, and how much of that unbooked or at night."""
+    return devices.wasted_power(room_powered_spans(spark, data_dir), booked_rooms(spark, data_dir))
+
+
+def room_unplanned_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms that were switched on a planned day without a command, so by hand or by mistake."""
+    available, site_days, registry = _history(spark, data_dir)
+    commands = rooms.commands(available, site_days, registry)
+    acks = read_table(spark, data_dir, "command_acks")
+    return devices.unplanned_switches(commands, site_days, acks)
+
+
 def device_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices that did not confirm switching off on several days in a row."""
     outcomes = devices.power_off_outcomes(*read_tables(spark, data_dir, *DEVICE_TABLES))

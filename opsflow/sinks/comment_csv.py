@@ -47,7 +47,7 @@ def append_comments(export: DataFrame, folder: str, folder_per_video: bool = Fal
         .select(*partitions, *fields)
         .write.partitionBy(*partitions)
         .mode("append")
-        .options(**DIALECT, quoteAll=True, emptyValue="")
+        .options(**DIALECT, emptyValue="")
         .csv(folder)
     )
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsflow.operators.relational import task_count
+
 LINES_PER_TASK = 5_000_000
 
 
@@ -14,7 +16,7 @@ def write_site_reports(lines: DataFrame, folder: str) -> None:
     """
     stretch = F.expr(f"(line_no - 1) div {LINES_PER_TASK}")
     (
-        lines.repartitionByRange("site_id", stretch)
+        lines.repartitionByRange(task_count(lines), "site_id", stretch)
         .sortWithinPartitions("site_id", "line_no")
         .select("site_id", "line")
         .write.partitionBy("site_id")

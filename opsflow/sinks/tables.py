@@ -1,13 +1,16 @@
 """Plain Parquet tables that a job can write again without doubling rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsflow import filesystem
+from opsflow.parallel import together
 
 BUCKET_PREFIX = "bucket_of_"
 
@@ -22,11 +25,23 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence) -> DataFrame:
-    """Make `rows` the content of those partitions of the table at `path`, and read them back."""
-    table = PartitionedTable(rows.sparkSession, path, rows.schema, column)
-    table.replace(rows, values)
-    return table.read(values)
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write several tables side by side, each to the subfolder of its name, and read them back."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, together(spark, *writes)))
+
+
+def replace_days(folder: str, days: Sequence[date], **tables: DataFrame) -> dict[str, DataFrame]:
+    """Like `write_tables` for tables partitioned by `day`, but replacing only the given days."""
+    spark = next(iter(tables.values())).sparkSession
+
+    def replace(name: str) -> DataFrame:
+        table = PartitionedTable(spark, f"{folder}/{name}", tables[name].schema, "day")
+        table.replace(tables[name], days)
+        return table.read(days)
+
+    return dict(zip(tables, together(spark, *(partial(replace, name) for name in tables))))
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -58,8 +73,10 @@ class PartitionedTable:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(*folders).selectExpr(*schema.names)
 
-    def replace(self, rows: DataFrame, values: Iterable) -> None:
+    def replace(self, rows: DataFrame, values: Collection) -> None:
         """Make `rows` the content of the partitions `values`, and leave the others alone."""
+        if not values:
+            return
         earlier = self.stored(values)
         written = self._overwrite(rows)
         # Dynamic overwriting passes over a partition that gets no row.

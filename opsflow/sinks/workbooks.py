@@ -57,12 +57,15 @@ def _xml_text(text: Column) -> Column:
 
 def _row_xml(row_no: Column, texts: Column) -> Column:
     """A sheet row of up to 26 text cells, which no spreadsheet takes for numbers or formulas."""
-    cell = '<c r="%s%d" t="inlineStr"><is><t xml:space="preserve">%s</t></is></c>'
-    cells = F.transform(
-        texts,
-        lambda text, index: F.format_string(cell, F.char(index + ord("A")), row_no, _xml_text(text)),
-    )
-    return F.format_string('<row r="%d">%s</row>', row_no, F.array_join(cells, ""))
+
+    def join(*parts: Column | str) -> Column:
+        return F.concat_ws("", *map(F.lit, parts))
+
+    def cell(text: Column, index: Column) -> Column:
+        opening = join('<c r="', F.char(index + ord("A")), row_no, '" t="inlineStr">')
+        return join(opening, '<is><t xml:space="preserve">', _xml_text(text), "</t></is></c>")
+
+    return join('<row r="', row_no, '">', F.transform(texts, cell), "</row>")
 
 
 def _safe_name(name: Column) -> Column:
@@ -89,19 +92,19 @@ def write_workbooks(
     row_no = F.col("seq") - lessons_before + 1
     volume_folder = F.when(volume > 0, F.format_string("volume-%d", volume + 1))
     steps = F.concat(F.array(volume_folder), subfolders, F.array("file_name"))
-    header = _row_xml(F.lit(1), F.lit(list(HEADERS.values())))
+    header = F.when(row_no == 2, _row_xml(F.lit(1), F.lit(list(HEADERS.values()))))
     workbook = [*keys, "file_name", "lessons_before"]
     rendered = (
-        lessons.withColumn("lessons_before", lessons_before)
+        lessons.withColumns(
+            {
+                "lessons_before": lessons_before,
+                "file": F.when(row_no == 2, F.array_join(F.transform(steps, _safe_name), "/")),
+                "xml": F.concat_ws("", header, _row_xml(row_no, F.array(*HEADERS))),
+            }
+        )
         .repartition(task_count(lessons), *workbook)
         .sortWithinPartitions(*workbook, "seq")
-        .select(
-            *workbook,
-            F.when(row_no == 2, F.array_join(F.transform(steps, _safe_name), "/")).alias("file"),
-            F.concat_ws("", F.when(row_no == 2, header), _row_xml(row_no, F.array(*HEADERS))).alias(
-                "xml"
-            ),
-        )
+        .select(*workbook, "file", "xml")
     )
     index_schema = rendered.drop("xml").schema
     arrow_schema = to_arrow_schema(index_schema)

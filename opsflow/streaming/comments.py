@@ -1,11 +1,14 @@
 """Pages of comments as they land."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.operators import comments
 from opsflow.operators.comments import COMMENT, COMMENT_LIMIT, FETCH_ORDER
 from opsflow.operators.relational import latest
+from opsflow.parallel import together
 from opsflow.scratch import materialize
 from opsflow.sinks.tables import BatchLog, Buckets, PartitionedTable, write_table
 from opsflow.sources.responses import ROOT_FIELDS, decode_pages
@@ -56,8 +59,21 @@ class CommentExport(IncrementalJob):
         self.totals = self.buckets.table(spark, f"{output}/totals", TOTALS)
         lookups = read_parquet(spark, video_lookups, "video_lookups")
         replies = read_parquet(spark, reply_pages, "reply_pages")
-        self.videos = self._store("videos", comments.found_videos(comments.resolve_videos(lookups)))
-        self.replies = self._store("replies", comments.reply_lists(replies, time_zone))
+        self.videos, self.replies = together(
+            spark,
+            lambda: self._store("videos", comments.found_videos(comments.resolve_videos(lookups))),
+            lambda: self._store("replies", comments.reply_lists(replies, time_zone)),
+        )
+        # A video has a total even if no page of it ever arrives.
+        self._total(self.videos.stored() - self.totals.stored())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(self.buckets.assign(decode_pages(batch, ROOT_FIELDS)))
+        touched = self.pages.merge(arrived, comments.latest_pages)
+        together(self.spark, lambda: self._export(touched), lambda: self._total(touched))
+
+    def result(self) -> DataFrame:
+        return self.export.read().drop(self.buckets.column)
 
     def _store(self, name: str, rows: DataFrame) -> PartitionedTable:
         """Keep a side input in the same buckets, so a batch reads only its share."""
@@ -65,17 +81,18 @@ class CommentExport(IncrementalJob):
         stored = write_table(self.buckets.assign(rows), path, partition_by=column)
         return PartitionedTable(self.spark, path, stored.schema, column)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(self.buckets.assign(decode_pages(batch, ROOT_FIELDS)))
-        touched = self.pages.merge(arrived, comments.latest_pages)
-        videos = self.videos.read(touched)
-        reached = comments.reached_pages(self.pages.read(touched), videos, self.limit)
-        export = comments.export_rows(reached, self.replies.read(touched), self.time_zone)
-        self.export.replace(self.buckets.assign(export), touched)
-        self.totals.replace(comments.export_totals(reached, videos, self.limit), touched)
+    def _reached(self, buckets: Collection) -> DataFrame:
+        pages, videos = self.pages.read(buckets), self.videos.read(buckets)
+        return comments.reached_pages(pages, videos, self.limit)
 
-    def result(self) -> DataFrame:
-        return self.export.read().drop(self.buckets.column)
+    def _export(self, buckets: Collection) -> None:
+        replies = self.replies.read(buckets)
+        rows = comments.export_rows(self._reached(buckets), replies, self.time_zone)
+        self.export.replace(self.buckets.assign(rows), buckets)
+
+    def _total(self, buckets: Collection) -> None:
+        rows = comments.export_totals(self._reached(buckets), self.videos.read(buckets), self.limit)
+        self.totals.replace(rows, buckets)
 
 
 class LatestComments(IncrementalJob):
@@ -92,14 +109,17 @@ class LatestComments(IncrementalJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fetches = materialize(decode_pages(batch, ROOT_FIELDS))
         bad = fetches.where("status NOT IN ('ok', 'empty')").drop("n_items", "items")
-        self.bad_fetches.add(bad.distinct(), batch_id)
         sightings = (
             comments.root_comments(fetches, *FETCH_ORDER)
             .where("rpid IS NOT NULL")
             .selectExpr("*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
             .drop("page_no", "time_text", "fetched_at")
         )
-        self.comments.merge(self.buckets.assign(sightings), _latest_sightings)
+        together(
+            self.spark,
+            lambda: self.comments.merge(self.buckets.assign(sightings), _latest_sightings),
+            lambda: self.bad_fetches.add(bad.distinct(), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.comments.read().drop("fetch_id", "pos", self.buckets.column)

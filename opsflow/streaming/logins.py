@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.times import hour_start
 from opsflow.operators.log_files import STATUSES, LogFiles
+from opsflow.parallel import together
 from opsflow.sinks.tables import BatchLog, PartitionedTable
 from opsflow.streaming.runner import IncrementalJob
 
@@ -33,8 +34,11 @@ class LogIngest(IncrementalJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         logs = LogFiles(batch).decode_once()
-        self.log_rows.add(logs.rows(), batch_id)
-        self.file_status.add(logs.statuses(), batch_id)
+        together(
+            self.spark,
+            lambda: self.log_rows.add(logs.rows(), batch_id),
+            lambda: self.file_status.add(logs.statuses(), batch_id),
+        )
 
     def result(self) -> DataFrame:
         """Per site, the stored files by status and the stored rows."""

@@ -1,7 +1,5 @@
 """Bookings, their corrections and device answers as they land."""
 
-from abc import abstractmethod
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opsflow.operators import bookings, devices, rooms
 from opsflow.operators.relational import latest
+from opsflow.parallel import together
 from opsflow.sinks.tables import Buckets, PartitionedTable, partition_values
 from opsflow.sources.tables import read_parquet
 from opsflow.streaming.runner import IncrementalJob
@@ -62,66 +61,87 @@ def _latest_versions(rows: DataFrame) -> DataFrame:
 
 
 class _DayPlanner(CurrentBookings):
-    """Plans a day anew from the current bookings whenever a batch touches it."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        site_days: str,
-        room_registry: str,
-        written_last: PartitionedTable,
-    ):
+    """Derives tables from the current bookings, a day at a time.
+
+    A day needs its rows even if no booking ever arrives for it, so on starting, a job fills in
+    the planned days that its tables lack.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, site_days: str, room_registry: str):
         super().__init__(spark, output)
         self.site_days = read_parquet(spark, site_days, "site_days")
         self.registry = read_parquet(spark, room_registry, "room_registry")
-        # A day needs its off commands and alerts even if no booking ever arrives for it.
-        done = written_last.stored()
-        self._plan([day for day in partition_values(self.site_days, "day") if str(day) not in done])
+        self._all_days = partition_values(self.site_days, "day")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._plan(self.merge(batch))
+    def _table(self, name: str, schema: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.output}/{name}", schema, "day")
+
+    def _days_absent_from(self, table: PartitionedTable) -> list[date]:
+        stored = table.stored()
+        return [day for day in self._all_days if str(day) not in stored]
 
-    def _plan(self, days: Sequence[date]) -> None:
-        if days:
-            site_days = self.site_days.where(F.col("day").isin(*days))
-            booked = bookings.rooms_of_locations(bookings.counted_rows(self.bookings.read(days)))
-            self.store(rooms.available_rooms(booked, site_days, self.registry), site_days, days)
+    def _planned(self, days: list[date]) -> DataFrame:
+        return self.site_days.where(F.col("day").isin(days))
 
-    @abstractmethod
-    def store(self, available: DataFrame, site_days: DataFrame, days: Sequence[date]) -> None:
-        """Replace `days` in the job's tables, given those days' available rooms."""
+    def _available(self, days: list[date]) -> DataFrame:
+        booked = bookings.rooms_of_locations(bookings.counted_rows(self.bookings.read(days)))
+        return rooms.available_rooms(booked, self._planned(days), self.registry)
+
+    def _reconciled(self, days: list[date]) -> DataFrame:
+        return rooms.reconcile(self._available(days), self._planned(days))
 
 
 class RoomPlan(_DayPlanner):
-    """Keep each day's device commands and reconciliation current as bookings arrive."""
+    """Keep each day's device commands and reconciliation current as bookings arrive.
+
+    Off commands do not depend on bookings. They are stored apart, and no batch rewrites them.
+    """
 
     def __init__(self, spark: SparkSession, output: str, site_days: str, room_registry: str):
-        self.commands = PartitionedTable(spark, f"{output}/commands", COMMANDS, "day")
-        self.reconciled = PartitionedTable(spark, f"{output}/reconciliation", RECONCILIATION, "day")
-        super().__init__(spark, output, site_days, room_registry, written_last=self.reconciled)
+        super().__init__(spark, output, site_days, room_registry)
+        self.on_commands = self._table("on_commands", COMMANDS)
+        self.off_commands = self._table("off_commands", COMMANDS)
+        self.reconciliation = self._table("reconciliation", RECONCILIATION)
+        together(
+            spark,
+            lambda: self._switch_off(self._days_absent_from(self.off_commands)),
+            lambda: self._reconcile(self._days_absent_from(self.reconciliation)),
+        )
 
-    def store(self, available: DataFrame, site_days: DataFrame, days: Sequence[date]) -> None:
-        self.commands.replace(rooms.commands(available, site_days, self.registry), days)
-        self.reconciled.replace(rooms.reconcile(available, site_days), days)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days = self.merge(batch)
+        together(self.spark, lambda: self._switch_on(days), lambda: self._reconcile(days))
 
     def result(self) -> DataFrame:
-        return self.commands.read()
+        return self.on_commands.read().unionByName(self.off_commands.read())
+
+    def _switch_on(self, days: list[date]) -> None:
+        self.on_commands.replace(rooms.on_commands(self._available(days)), days)
+
+    def _switch_off(self, days: list[date]) -> None:
+        self.off_commands.replace(rooms.off_commands(self._planned(days), self.registry), days)
+
+    def _reconcile(self, days: list[date]) -> None:
+        self.reconciliation.replace(self._reconciled(days), days)
 
 
 class RoomAlerts(_DayPlanner):
     """Keep the open schedule alerts current, withdrawing those that a correction resolves."""
 
     def __init__(self, spark: SparkSession, output: str, site_days: str, room_registry: str):
-        self.alerts = PartitionedTable(spark, f"{output}/alerts", ALERTS, "day")
-        super().__init__(spark, output, site_days, room_registry, written_last=self.alerts)
+        super().__init__(spark, output, site_days, room_registry)
+        self.alerts = self._table("alerts", ALERTS)
+        self._refresh(self._days_absent_from(self.alerts))
 
-    def store(self, available: DataFrame, site_days: DataFrame, days: Sequence[date]) -> None:
-        self.alerts.replace(rooms.alerts(rooms.reconcile(available, site_days)), days)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._refresh(self.merge(batch))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _refresh(self, days: list[date]) -> None:
+        self.alerts.replace(rooms.alerts(self._reconciled(days)), days)
+
 
 class DeviceStates(IncrementalJob):
     """Track whether each room is on, and how often its device has failed since it last worked.

@@ -9,6 +9,7 @@ from opsflow.operators.timetable_files import (
     with_doc_name,
 )
 from opsflow.operators.timetables import IMPORT_COLUMNS, YEAR
+from opsflow.parallel import together
 from opsflow.scratch import materialize
 from opsflow.sinks.tables import BatchLog, Buckets
 from opsflow.streaming.runner import IncrementalJob
@@ -36,9 +37,12 @@ class CurrentTimetables(IncrementalJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         uploads = TimetableFiles(batch)
-        self.rejects.add(uploads.rejects(), batch_id)
         arrived = self.buckets.assign(with_doc_name(uploads.lessons(self.year)))
-        self.lessons.merge(materialize(arrived), current_versions)
+        together(
+            self.spark,
+            lambda: self.lessons.merge(materialize(arrived), current_versions),
+            lambda: self.rejects.add(uploads.rejects(), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.lessons.read().select(*TIMETABLE, "seq", "path", *IMPORT_COLUMNS)

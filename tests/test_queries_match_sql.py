@@ -12,6 +12,8 @@ SAME_NAME = [
     logins.login_report_backfill,
     logins.login_sessions,
     logins.login_user_turnover,
+    logins.login_name_variants,
+    logins.login_log_faults,
     timetables.timetable_stitch,
     timetables.timetable_header_map,
     timetables.timetable_rejects,
@@ -44,6 +46,8 @@ SAME_NAME = [
     rooms.room_utilisation,
     rooms.room_late_changes,
     rooms.room_powered_spans,
+    rooms.room_wasted_power,
+    rooms.room_unplanned_switches,
     rooms.device_failure_streaks,
     rooms.site_daily_overview,
 ]
@@ -71,3 +75,9 @@ each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: quer
 def test_on_the_sample_tables(spark, sample_dir, query):
     n_rows = assert_matches_sql(query(spark, sample_dir), sample_dir, statement(STATEMENTS[query]))
     assert n_rows > 0
+
+
+@each_query
+def test_on_awkward_rows(spark, as_if_large, awkward_dir, query):
+    sql = statement(STATEMENTS[query])
+    assert assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql) > 0
