@@ -22,15 +22,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one file at or below `path`, passing over markers and hidden files."""
+def first_data_file(spark: SparkSession, path: str) -> str:
+    """The name of one file below `path` that is no marker or hidden file; empty if none is."""
     system, location = _resolve(spark, path)
     listing = system.listFiles(location, True)
     while listing.hasNext():
         name = listing.next().getPath().getName()
         if not name.startswith(("_", ".")):
             return name
-    return None
+    return ""
 
 
 def modified_millis(spark: SparkSession, path: str) -> int:

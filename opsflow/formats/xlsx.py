@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import BinaryIO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -49,8 +50,16 @@ class Workbook:
 
     def cells(self, sheet: str) -> dict[int, dict[int, str]]:
         """A sheet's non-empty cells by row and column, both counted from 1."""
+        with self._archive.open(self._links[self.tabs[sheet]]) as xml:
+            try:
+                return self._read_grid(xml)
+            finally:
+                # The checksum is tested at the end, and explains a failure better than the XML.
+                while xml.read(1 << 20):
+                    pass
+
+    def _read_grid(self, xml: BinaryIO) -> dict[int, dict[int, str]]:
         grid, row_no = {}, 0
-        xml = io.BytesIO(self._archive.read(self._links[self.tabs[sheet]]))
         for _, row in ElementTree.iterparse(xml):
             if not row.tag.endswith("}row") and row.tag != "row":
                 continue
@@ -73,7 +82,8 @@ class Workbook:
         if stored and kind == "s":
             return self._shared_text(int(stored), namespace)
         if stored and kind == "n":
-            return _number_text(stored, self._is_date(int(cell.get("s", 0))), self._counts_from_1904)
+            is_date = self._is_date(int(cell.get("s", 0)))
+            return _number_text(stored, is_date, self._counts_from_1904)
         return stored
 
     def _shared_text(self, index: int, namespace: str) -> str:

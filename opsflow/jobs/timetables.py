@@ -49,7 +49,9 @@ def normalize_timetables(
     return write_tables(output, timetable=lessons, rejects=timetables.rejects())["timetable"]
 
 
-def export_timetables(spark: SparkSession, doc_rows: str, output: str, year: int = YEAR) -> DataFrame:
+def export_timetables(
+    spark: SparkSession, doc_rows: str, output: str, year: int = YEAR
+) -> DataFrame:
     """Write an import workbook per extracted timetable, and return what the files hold.
 
     Replaces what `normalize_timetables` writes, `workbook_index`, and the files in

@@ -1,7 +1,8 @@
 """Days on which an account did not behave like itself.
 
 Each day is held against all the account's other days, so a burst cannot make itself look usual.
-Every sign is scored as surprise: roughly minus the log of its chance under the account's habits.
+Every sign is scored as surprise, roughly minus the natural log of its chance under those habits,
+so scores add up: 3 is about one day in 20, and 9 one day in 8,000.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,9 +14,13 @@ from opsflow.scratch import materialize
 # The action that the control system logs for a refused login.
 FAILED_LOGIN = "登录失败"
 
-MIN_OTHER_DAYS = 5
 ALERT_SCORE = 9.0
 REASON_SCORE = 3.0
+MIN_OTHER_DAYS = 5
+# An hour or terminal that was never seen counts as seen on this fraction of a day.
+UNSEEN_DAYS = 0.1
+# Entries come in visits, so daily counts vary at least this many times more than by chance.
+MIN_DISPERSION = 4
 # Until an account's own record says otherwise, one in this many of its entries is a failure.
 ENTRIES_PER_FAILURE = 20
 
@@ -23,18 +28,8 @@ ACCOUNT_DAY = [*ACCOUNT, "day"]
 SIGNS = ("hours", "terminals", "volume", "failures")
 
 
-def _rarity(day_values: DataFrame, value: str, name: str) -> DataFrame:
-    """Per day and `value`: its entries, and on how many other days the account used that value."""
-    other_days = F.count("*").over(Window.partitionBy(*ACCOUNT, value)) - 1
-    return (
-        day_values.withColumn("other_days", other_days)
-        .groupBy(*ACCOUNT_DAY)
-        .agg(F.expr(f"sum(n * ln(other_days + 0.1)) / sum(n) AS {name}"))
-    )
-
-
-def score_days(log: DataFrame) -> DataFrame:
-    """Every account's days with a score per sign of misuse, their sum, and `is_anomaly`.
+def score_days(log: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
+    """Every account's days with a score per sign of misuse, their sum, `is_anomaly` and `reasons`.
 
     The signs are unusual hours, unusual terminals, more entries than usual and more failed
     logins than usual. An account with fewer than `MIN_OTHER_DAYS` other days has no habits yet,
@@ -52,30 +47,39 @@ def score_days(log: DataFrame) -> DataFrame:
             F.count("*").alias("n"), F.count_if("failed").alias("n_failed")
         )
     )
-    # An hour is familiar from a day on which the account was active within an hour of it.
-    hours = (
-        activity.selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
-        .groupBy(*ACCOUNT_DAY, F.expr("pmod(hour + shift, 24) AS hour"))
-        .agg(F.expr("sum(IF(shift = 0, n, 0)) AS n"))
-    )
-    terminals = (
-        activity.where("terminal IS NOT NULL")
-        .groupBy(*ACCOUNT_DAY, "terminal")
-        .agg(F.sum("n").alias("n"))
+    # Being active in an hour also makes the two hours next to it familiar.
+    hours = activity.selectExpr(
+        *ACCOUNT_DAY, "stack(3, hour, n, (hour + 1) % 24, 0L, (hour + 23) % 24, 0L) AS (hour, n)"
     )
     days = (
         _with_other_days(activity)
-        .join(_rarity(hours, "hour", "hours_seen"), ACCOUNT_DAY)
-        .join(_rarity(terminals, "terminal", "terminals_seen"), ACCOUNT_DAY, "left")
+        .join(_familiarity(hours, "hour"), ACCOUNT_DAY)
+        .join(_familiarity(activity, "terminal"), ACCOUNT_DAY, "left")
+    )
+    reasons = ", ".join(f"IF({sign}_score >= {REASON_SCORE}, '{sign}', NULL)" for sign in SIGNS)
+    return _with_scores(days).selectExpr(
+        "*",
+        f"round({' + '.join(f'{sign}_score' for sign in SIGNS)}, 3) AS score",
+        f"score >= {alert_score} AS is_anomaly",
+        f"array_compact(array({reasons})) AS reasons",
+    )
+
+
+def _familiarity(activity: DataFrame, column: str) -> DataFrame:
+    """Per day, the mean over its entries of the log of how many other days share their value."""
+    other_days = F.count("*").over(Window.partitionBy(*ACCOUNT, column)) - 1
+    return (
+        activity.where(F.col(column).isNotNull())
+        .groupBy(*ACCOUNT_DAY, column)
+        .agg(F.sum("n").alias("n"))
+        .withColumn("seen", F.ln(other_days + UNSEEN_DAYS))
+        .groupBy(*ACCOUNT_DAY)
+        .agg(F.expr(f"sum(n * seen) / sum(n) AS {column}_familiarity"))
     )
-    return _with_verdict(_with_scores(days))
 
 
 def _with_other_days(activity: DataFrame) -> DataFrame:
     """Per account and day, its own counts and the sums over the account's other days."""
-    days = activity.groupBy(*ACCOUNT_DAY).agg(
-        F.sum("n").alias("n_entries"), F.sum("n_failed").alias("n_failed")
-    )
     own = {
         "other_days": F.lit(1),
         "other_entries": F.col("n_entries"),
@@ -83,27 +87,34 @@ def _with_other_days(activity: DataFrame) -> DataFrame:
         "other_failed": F.col("n_failed"),
     }
     account = Window.partitionBy(*ACCOUNT)
-    return days.withColumns({name: F.sum(value).over(account) - value for name, value in own.items()})
+    return (
+        activity.groupBy(*ACCOUNT_DAY)
+        .agg(F.sum("n").alias("n_entries"), F.sum("n_failed").alias("n_failed"))
+        .withColumns({name: F.sum(value).over(account) - value for name, value in own.items()})
+    )
 
 
-def _with_scores(days: DataFrame) -> DataFrame:
-    def excess(seen: str, expected: str) -> str:
-        return f"IF({seen} > {expected}, {seen} * ln({seen} / {expected}) - {seen} + {expected}, 0)"
+def _excess(seen: str, expected: str) -> str:
+    """SQL for the surprise of a count above its Poisson expectation."""
+    return f"IF({seen} > {expected}, {seen} * ln({seen} / {expected}) - {seen} + {expected}, 0)"
+
 
+def _with_scores(days: DataFrame) -> DataFrame:
     baselines = days.selectExpr(
         "*",
         "try_divide(other_entries, other_days) AS usual_entries",
-        "other_squares / nullif(other_entries, 0) - usual_entries AS dispersion",
+        "try_divide(other_squares, other_entries) - usual_entries AS dispersion",
         f"n_entries * (other_failed + 1) / (other_entries + {ENTRIES_PER_FAILURE}) AS usual_failed",
     )
+    # The measured dispersion is doubled, because a few weeks rarely show the busiest honest day.
+    leeway = f"greatest(2 * dispersion, {MIN_DISPERSION})"
     habits = {
-        "hours": "ln(other_days + 0.1) - hours_seen",
-        "terminals": "ln(other_days + 0.1) - terminals_seen",
-        # Entries come in visits, so daily counts vary at least twice as much as chance alone would.
-        "volume": f"{excess('n_entries', 'usual_entries')} / (2 * greatest(dispersion, 2))",
+        "hours": f"ln(other_days + {UNSEEN_DAYS}) - hour_familiarity",
+        "terminals": f"ln(other_days + {UNSEEN_DAYS}) - terminal_familiarity",
+        "volume": f"{_excess('n_entries', 'usual_entries')} / {leeway}",
     }
     scores = {sign: f"IF(other_days >= {MIN_OTHER_DAYS}, {sql}, 0)" for sign, sql in habits.items()}
-    scores["failures"] = excess("n_failed", "usual_failed")
+    scores["failures"] = _excess("n_failed", "usual_failed")
     return baselines.selectExpr(
         *ACCOUNT_DAY,
         "n_entries",
@@ -111,13 +122,3 @@ def _with_scores(days: DataFrame) -> DataFrame:
         "usual_entries",
         *(f"round(greatest({scores[sign]}, 0), 3) AS {sign}_score" for sign in SIGNS),
     )
-
-
-def _with_verdict(scored: DataFrame) -> DataFrame:
-    reasons = ", ".join(f"IF({sign}_score >= {REASON_SCORE}, '{sign}', NULL)" for sign in SIGNS)
-    return scored.selectExpr(
-        "*",
-        f"round({' + '.join(f'{sign}_score' for sign in SIGNS)}, 3) AS score",
-        f"score >= {ALERT_SCORE} AS is_anomaly",
-        f"array_compact(array({reasons})) AS reasons",
-    )

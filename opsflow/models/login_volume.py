@@ -41,6 +41,7 @@ def forecast_volume(log: DataFrame, train_from: date, first_day: date, last_day:
     )
     # Decimals add up to the same total in any order, which doubles do not.
     factor = "double(avg(CAST(n_seen / n_days / level AS decimal(18, 9)))) AS factor"
+    # One row per weekday, so never more than seven to broadcast.
     factors = weekdays.groupBy("weekday").agg(F.expr(factor))
     deviation = f"(n_seen + {PRIOR_ROWS}) / (level * factor * n_days + {PRIOR_ROWS})"
     predictions = weekdays.join(F.broadcast(factors), "weekday").selectExpr(

@@ -5,11 +5,11 @@ better, because that is what the service last said. Responses are decoded where
 so only typed items, never raw bodies, are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.times import format_epoch
-from opsflow.operators.ordering import SumBefore, scan
+from opsflow.operators.ordering import SumBefore, earlier_rows, scan
 from opsflow.operators.relational import latest, skew_join
 from opsflow.sources.responses import REPLY_FIELDS, ROOT_FIELDS, decode_lookups, decode_pages
 
@@ -74,9 +74,7 @@ def reached_pages(pages: DataFrame, videos: DataFrame, limit: int = COMMENT_LIMI
     A good page holds at least one comment, so no export gets beyond page `limit`. That bounds
     the window of even the longest video.
     """
-    earlier = (
-        Window.partitionBy("video_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = earlier_rows(["video_id"], ["page_no"])
     items_before = F.coalesce(F.sum("n_items").over(earlier), F.lit(0))
     return (
         pages.where(f"page_no BETWEEN 1 AND {limit}")

@@ -26,9 +26,9 @@ IS_SWITCH = f"v IN ('{ON}', '{OFF}')"
 QUANTILE_ACCURACY = 1000
 
 
-def command_outcomes(commands: DataFrame, acks: DataFrame) -> DataFrame:
-    """Add `outcome`, `n_acks`, `response` and `acked_at`. A command's latest answer decides."""
-    answers = latest(acks.distinct(), COMMAND, ACK_ORDER, n_acks=F.count("*"))
+def _answered(commands: DataFrame, acks: DataFrame) -> DataFrame:
+    """Add the `outcome`, `response` and `acked_at` of each command's latest answer."""
+    answers = latest(acks, COMMAND, ACK_ORDER, n_acks=F.count("*"))
     return commands.join(answers, COMMAND, "left").selectExpr(
         *commands.columns,
         "CASE WHEN ok THEN 'ok' WHEN n_acks > 0 THEN 'failed' ELSE 'no_ack' END AS outcome",
@@ -38,9 +38,14 @@ def command_outcomes(commands: DataFrame, acks: DataFrame) -> DataFrame:
     )
 
 
+def command_outcomes(commands: DataFrame, acks: DataFrame) -> DataFrame:
+    """Add each command's `outcome`, which its latest answer decides, and its number of answers."""
+    return _answered(commands, acks.distinct())
+
+
 def power_off_outcomes(site_days: DataFrame, registry: DataFrame, acks: DataFrame) -> DataFrame:
     """Every evening command with its `outcome` and the device's `response`."""
-    answered = command_outcomes(off_commands(site_days, registry), acks.where(f"v = '{OFF}'"))
+    answered = _answered(off_commands(site_days, registry), acks.where(f"v = '{OFF}'"))
     return answered.drop("n_acks", "acked_at")
 
 
@@ -57,11 +62,10 @@ def unplanned_switches(commands: DataFrame, site_days: DataFrame, acks: DataFram
 
 def switch_report(text_rooms: DataFrame, acks: DataFrame) -> DataFrame:
     """What became of each booked room in the morning: `manual`, or its on command's outcome."""
-    answered = command_outcomes(
-        text_rooms.where("is_auto").withColumn("v", F.lit(ON)), acks.where(f"v = '{ON}'")
-    )
-    manual = text_rooms.where("NOT is_auto").selectExpr(*SITE_DAY, "room_text", "'manual' AS outcome")
-    return answered.select(*manual.columns).unionByName(manual)
+    commands = text_rooms.where("is_auto").withColumn("v", F.lit(ON))
+    manual = text_rooms.where("NOT is_auto").withColumn("outcome", F.lit("manual"))
+    answered = _answered(commands, acks.where(f"v = '{ON}'")).select(*manual.columns)
+    return answered.unionByName(manual).select(*SITE_DAY, "room_text", "outcome")
 
 
 def check_registry(registry: DataFrame, acks: DataFrame) -> DataFrame:

@@ -70,14 +70,16 @@ def estimate_reach(threads: DataFrame) -> DataFrame:
         "video_id", "n_posts", F.hll_sketch_estimate("users").alias("approx_users")
     )
     overall = sketches.agg(
-        F.expr("coalesce(sum(n_posts), 0) AS n_posts"), distinct_names("users").alias("approx_users")
+        F.expr("coalesce(sum(n_posts), 0) AS n_posts"),
+        distinct_names("users").alias("approx_users"),
     )
     return per_video.unionByName(overall, allowMissingColumns=True)
 
 
 def reply_links(threads: DataFrame) -> DataFrame:
     """One link per reply, from its writer to the comment's, unless they are one or unnamed."""
-    return threads.selectExpr("explode(replies.user) AS src", "user_name AS dst").where("src != dst")
+    links = threads.selectExpr("explode(replies.user) AS src", "user_name AS dst")
+    return links.where("src != dst")
 
 
 def commenter_groups(threads: DataFrame) -> DataFrame:

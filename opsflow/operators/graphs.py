@@ -88,7 +88,7 @@ def page_rank(
         return nodes.select("node", "n_in", F.lit(0.0).alias("score"))
     links = (
         skew_join(weights.withColumnRenamed("src", "node"), nodes, ["node"])
-        .selectExpr("node", "pmod(xxhash64(dst), n_salts) AS salt", "dst", "weight / n_out AS share")
+        .selectExpr("node", "pmod(hash(dst), n_salts) AS salt", "dst", "weight / n_out AS share")
         .repartition("node", "salt")
         .persist()
     )

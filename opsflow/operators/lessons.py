@@ -50,11 +50,10 @@ def clashes(lessons: DataFrame, lessons_per_salt: int = LESSONS_PER_SALT) -> Dat
     day_starts = (
         claims.groupBy(*RESOURCE_DAY, "lesson.start")
         .count()
+        .withColumn("n_salts", F.ceil(F.col("count") / lessons_per_salt))
         .groupBy(*RESOURCE_DAY)
         .agg(
-            F.expr(
-                f"collect_list(struct(start, ceil(count / {lessons_per_salt}) AS n_salts)) AS starts"
-            ),
+            F.collect_list(F.struct("start", "n_salts")).alias("starts"),
             F.sum("count").alias("n_claims"),
         )
         .where("n_claims > 1")

@@ -40,8 +40,12 @@ def number_rows(
     return skew_join(numbered, offsets, keys).withColumn(name, within_key).drop("rows_before")
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def earlier_rows(
+    keys: Sequence[str], order: Sequence[Column | str], including_current: bool = False
+) -> WindowSpec:
+    """A plain window over a key's earlier rows, for keys whose number of rows is bounded."""
+    last = Window.currentRow if including_current else -1
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ class SumBefore:
         return F.sum(self.value)
 
     def fold(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        return F.coalesce(F.sum(value).over(_earlier_rows(keys, order)), F.lit(0))
+        return F.coalesce(F.sum(value).over(earlier_rows(keys, order)), F.lit(0))
 
     def combine(self, within_block: Column, other_blocks: Column) -> Column:
         return within_block + other_blocks
@@ -73,7 +77,7 @@ class Nearest:
 
     def fold(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         direction = [F.desc(name) for name in order] if self.later else order
-        return F.last(value, ignorenulls=True).over(_earlier_rows(keys, direction))
+        return F.last(value, ignorenulls=True).over(earlier_rows(keys, direction))
 
     def combine(self, within_block: Column, other_blocks: Column) -> Column:
         return F.coalesce(within_block, other_blocks)
@@ -117,8 +121,7 @@ def label_runs(intervals: DataFrame, keys: Sequence[str], max_gap: int) -> DataF
     An interval continues a run if it starts at most `max_gap` after all earlier ones have ended.
     One window runs per key, so callers first reduce their rows to one per calendar slot.
     """
-    earlier = _earlier_rows(keys, ["start"])
-    continues = F.col("start") - F.max("end").over(earlier) <= max_gap
-    openers = intervals.withColumn("run_start", F.when(continues, None).otherwise(F.col("start")))
-    so_far = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return openers.withColumn("run_start", F.max("run_start").over(so_far))
+    reach = F.max("end").over(earlier_rows(keys, ["start"]))
+    opening = F.when(F.col("start") - reach <= max_gap, None).otherwise(F.col("start"))
+    last_opening = F.max("run_start").over(earlier_rows(keys, ["start"], including_current=True))
+    return intervals.withColumn("run_start", opening).withColumn("run_start", last_opening)

@@ -93,50 +93,47 @@ def commands(rooms: DataFrame, site_days: DataFrame, registry: DataFrame) -> Dat
     return on_commands(rooms).unionByName(off_commands(site_days, registry))
 
 
-def _sources_by_room(rooms: DataFrame) -> DataFrame:
-    return rooms.groupBy(*ROOM_DAY, "is_auto").agg(
-        F.expr("bool_or(source = 'published') AS in_published"),
-        F.expr("bool_or(source = 'ledger') AS in_ledger"),
-    )
-
-
-def _with_status(site_days: DataFrame, rooms: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each planned day with `aggregates` of its rooms and the `status` of its two schedules."""
-    differs = F.expr("bool_or(is_auto AND in_published != in_ledger) AS differs")
-    days = _sources_by_room(rooms).groupBy(*SITE_DAY).agg(*aggregates, differs)
-    status = """CASE WHEN NOT (published_ok AND ledger_ok) THEN 'source_unavailable'
-                     WHEN differs THEN 'mismatch' ELSE 'match' END"""
-    judged = site_days.join(days, SITE_DAY, "left").withColumn("status", F.expr(status))
-    return judged.drop("published_ok", "ledger_ok", "differs")
+def _status(rooms_differ: str) -> str:
+    """SQL for a planned day's `status`, given a test of whether its automatic rooms differ."""
+    return f"""CASE WHEN NOT (published_ok AND ledger_ok) THEN 'source_unavailable'
+                    WHEN {rooms_differ} THEN 'mismatch' ELSE 'match' END AS status"""
 
 
 def reconcile(rooms: DataFrame, site_days: DataFrame) -> DataFrame:
     """Per planned day, both sources' automatic rooms, whether they agree, and where not."""
-    compared = _with_status(
-        site_days,
-        rooms.where("is_auto"),
-        _room_list("in_published", "published_rooms"),
-        _room_list("in_ledger", "ledger_rooms"),
-    ).selectExpr(
-        *SITE_DAY,
-        "coalesce(published_rooms, array()) AS published_rooms",
-        "coalesce(ledger_rooms, array()) AS ledger_rooms",
-        "status",
+    lists = rooms.groupBy(*SITE_DAY).agg(
+        _room_list("is_auto AND source = 'published'", "published"),
+        _room_list("is_auto AND source = 'ledger'", "ledger"),
     )
     only = "IF(status = 'mismatch', array_except({0}_rooms, {1}_rooms), array()) AS only_{0}"
-    return compared.selectExpr(
-        "*", only.format("published", "ledger"), only.format("ledger", "published")
+    return site_days.join(lists, SITE_DAY, "left").selectExpr(
+        *SITE_DAY,
+        "coalesce(published, array()) AS published_rooms",
+        "coalesce(ledger, array()) AS ledger_rooms",
+        _status("published_rooms != ledger_rooms"),
+        only.format("published", "ledger"),
+        only.format("ledger", "published"),
     )
 
 
 def day_summaries(rooms: DataFrame, site_days: DataFrame) -> DataFrame:
     """Per planned day, the ledger's room counts and the schedules' `status`, without any lists."""
-    return _with_status(
-        site_days,
-        rooms,
-        F.expr("count_if(in_ledger AND is_auto) AS n_auto_rooms"),
-        F.expr("count_if(in_ledger AND NOT is_auto) AS n_manual_rooms"),
-    ).fillna(0, ["n_auto_rooms", "n_manual_rooms"])
+    counts = (
+        rooms.groupBy(*ROOM_DAY, "is_auto")
+        .agg(F.count("*").alias("n_sources"), F.expr("bool_or(source = 'ledger') AS in_ledger"))
+        .groupBy(*SITE_DAY)
+        .agg(
+            F.expr("count_if(in_ledger AND is_auto) AS n_auto"),
+            F.expr("count_if(in_ledger AND NOT is_auto) AS n_manual"),
+            F.expr("bool_or(is_auto AND n_sources = 1) AS differs"),
+        )
+    )
+    return site_days.join(counts, SITE_DAY, "left").selectExpr(
+        *SITE_DAY,
+        "coalesce(n_auto, 0) AS n_auto_rooms",
+        "coalesce(n_manual, 0) AS n_manual_rooms",
+        _status("differs"),
+    )
 
 
 def with_alert_text(reconciliation: DataFrame) -> DataFrame:

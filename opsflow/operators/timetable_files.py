@@ -7,7 +7,6 @@ from opsflow.functions.text import base_name, strip
 from opsflow.operators.ordering import Nearest, scan
 from opsflow.operators.relational import skew_join
 from opsflow.operators.timetables import IMPORT_COLUMNS, YEAR, Timetables
-from opsflow.scratch import materialize
 from opsflow.sources.office import read_document_tables, use_all_cores
 
 UPLOAD = ["path", "site_id", "modified_at"]

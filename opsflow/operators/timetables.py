@@ -1,26 +1,29 @@
 """From the rows of Word tables to validated, dated lessons.
 
 Every document has its own header, and order matters: rows are numbered through the document and
-a month carries down until the next is named. So that a huge document does not end up in one task,
-rows are shuffled once into blocks of bounded size. Everything that spans a document is worked
-out on one summary row per block and joined back block by block.
+a month carries down until the next is named. No task ever holds a whole document, whether it is
+one huge table or very many small ones. Rows are shuffled once, into blocks of bounded size within
+a table. One summary per block is ordered within a section, a bounded run of tables, and only one
+summary per section is ordered within the document.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from opsflow.functions import lessons as cell
 from opsflow.functions.lessons import ROLE_HEADERS
 from opsflow.functions.text import strip, without_white_space
-from opsflow.operators.relational import compute_once, keyed
+from opsflow.operators.ordering import earlier_rows
+from opsflow.operators.relational import compute_once, keyed, skew_join
 from opsflow.scratch import materialize
 
 DOCUMENT = ("site_id", "doc_id")
 YEAR = 2025
-ROWS_PER_BLOCK = 1024
+# The most rows in a block, and the most tables in a section.
+FAN_IN = 1024
 
 IMPORT_COLUMNS = (
     "course_name",
@@ -37,20 +40,11 @@ IMPORT_COLUMNS = (
 class Timetables:
     """The documents in a table of `table_no`, `row_no` and `cells`, told apart by `keys`."""
 
-    def __init__(
-        self,
-        doc_rows: DataFrame,
-        keys: Sequence[str] = DOCUMENT,
-        rows_per_block: int = ROWS_PER_BLOCK,
-    ):
+    def __init__(self, doc_rows: DataFrame, keys: Sequence[str] = DOCUMENT, fan_in: int = FAN_IN):
         self.keys = list(keys)
-        self._block_keys = [*keys, "table_no", "block"]
-        self._in_order = Window.partitionBy(*keys).orderBy("table_no", "block")
-        self._earlier = self._in_order.rowsBetween(Window.unboundedPreceding, -1)
-        self._whole = self._in_order.rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing
-        )
-        self._blocks = self._gather_blocks(doc_rows, rows_per_block)
+        self._section_keys = [*keys, "section"]
+        self._block_keys = [*keys, "section", "table_no", "block"]
+        self._blocks = self._gather_blocks(doc_rows, fan_in)
 
     def gather_once(self) -> "Timetables":
         """Keep the shuffled blocks on shared storage, for callers that take several results."""
@@ -62,7 +56,7 @@ class Timetables:
 
         Blank rows and the header are gone, and so is its copy at the top of a later table.
         """
-        return self._numbered_rows(self._layout, "header").selectExpr(
+        return self._numbered_rows(self._sections, "header").selectExpr(
             *self.keys,
             "seq",
             "table_no",
@@ -73,8 +67,7 @@ class Timetables:
 
     def verdicts(self) -> DataFrame:
         """One row per document: `header`, `n_rows` and, if rejected, its first fault."""
-        first_blocks = self._judged_layout.where("opens_document")
-        return first_blocks.select(
+        return self._sections.where("opens_document").select(
             *self.keys, "header", "n_rows", "reason", "column_name", _fault_detail().alias("detail")
         )
 
@@ -83,20 +76,14 @@ class Timetables:
         rejected = self.verdicts().where("reason IS NOT NULL")
         return rejected.select(*self.keys, "reason", "column_name", "detail")
 
-    def header_columns(self) -> DataFrame:
-        """One row per header cell: `col_no`, `header_name`, `role` and its document's `reason`."""
-        columns = self.verdicts().select("*", F.posexplode("header").alias("position", "text"))
-        return columns.select(
-            *self.keys,
-            F.col("position").cast("bigint").alias("col_no"),
-            without_white_space("text").alias("header_name"),
-            cell.header_role("text").alias("role"),
-            "reason",
-        )
+    def headers(self) -> DataFrame:
+        """One row per document: its `header`, the first non-blank row; null if there is none."""
+        first = "min_by(get(rows, 0).cells, IF(size(rows) > 0, struct(table_no, block), NULL))"
+        return self._blocks.groupBy(*self.keys).agg(F.expr(first).alias("header"))
 
     def cells(self) -> DataFrame:
         """One row per data cell under a header: `col_no`, `text`, `role` and document `reason`."""
-        rows = self._numbered_rows(self._judged_layout, "roles", "reason")
+        rows = self._numbered_rows(self._sections, "roles", "reason")
         return rows.selectExpr("*", "posexplode(roles) AS (position, role)").selectExpr(
             *self.keys,
             "bigint(position) AS col_no",
@@ -107,18 +94,14 @@ class Timetables:
 
     def role_cells(self) -> DataFrame:
         """The data rows of accepted documents, with a column per role and the month in force."""
-        accepted = self._judged_layout.where("reason IS NULL")
-        rows = self._numbered_rows(accepted, "positions", "month_before").selectExpr(
+        accepted = self._sections.where("reason IS NULL")
+        rows = self._numbered_rows(accepted, "roles", "month_before").selectExpr(
             *self._block_keys,
             "seq",
             "month_before",
-            *(f"coalesce(get(cells, positions.{role}), '') AS {role}" for role in ROLE_HEADERS),
-        )
-        so_far = (
-            Window.partitionBy(*self._block_keys)
-            .orderBy("seq")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            *(f"coalesce({_by_role('cells', role)}, '') AS {role}" for role in ROLE_HEADERS),
         )
+        so_far = earlier_rows(self._block_keys, ["seq"], including_current=True)
         in_block = F.last(cell.month_text("date_text"), ignorenulls=True).over(so_far)
         month = F.coalesce(in_block, "month_before").alias("month_text")
         return rows.select(*self.keys, "seq", *ROLE_HEADERS, month)
@@ -127,89 +110,112 @@ class Timetables:
         """The lessons of accepted documents, as `describe_lessons` gives them."""
         return describe_lessons(self.role_cells(), year)
 
-    def _gather_blocks(self, doc_rows: DataFrame, rows_per_block: int) -> DataFrame:
+    def _gather_blocks(self, doc_rows: DataFrame, fan_in: int) -> DataFrame:
         """The distinct non-blank rows of each block, stripped and in order."""
-        stripped = F.transform("cells", lambda text: strip(F.coalesce(text, F.lit(""))))
+        placed = doc_rows.withColumns(
+            {
+                "cells": F.transform("cells", lambda text: strip(F.coalesce(text, F.lit("")))),
+                "section": F.expr(f"table_no div {fan_in}"),
+                "block": F.expr(f"row_no div {fan_in}"),
+            }
+        )
         filled_row = "IF(exists(cells, text -> text != ''), struct(row_no, cells), NULL)"
-        block = F.expr(f"row_no div {rows_per_block}")
         return (
-            keyed(doc_rows.withColumns({"cells": stripped, "block": block}), self._block_keys)
+            keyed(placed, self._block_keys)
             .groupBy(*self._block_keys)
             .agg(F.expr(f"sort_array(collect_set({filled_row})) AS rows"))
         )
 
     @cached_property
-    def _layout(self) -> DataFrame:
-        """Per block: the header, whether its first row is one, and the data rows before it."""
+    def _block_summaries(self) -> DataFrame:
+        """Per block: what it adds to its document, and what precedes it within its section."""
         # Which column holds the dates is not known yet, so each column's last month is noted.
         month_cells = f"""transform(sequence(0, width - 1), column -> try_element_at(filter(
             transform(rows, row -> get(row.cells, column)),
             text -> contains(text, '月') AND text RLIKE r'{cell.MONTH}'), -1))"""
         summaries = self._blocks.selectExpr(
-            "*", "array_max(transform(rows, row -> size(row.cells))) AS width"
-        ).selectExpr(
             *self._block_keys,
-            "width",
             "size(rows) AS n_filled",
             "get(rows, 0).cells AS first_cells",
+            "array_max(transform(rows, row -> size(row.cells))) AS width",
             f"{month_cells} AS month_cells",
         )
-        filled_table = F.expr("max(IF(n_filled > 0, table_no, NULL))")
+        headers = self.headers().withColumn("roles", F.transform("header", cell.header_role))
+        earlier = earlier_rows(self._section_keys, ["table_no", "block"])
         return (
-            summaries.withColumns(
-                {
-                    "header": F.first("first_cells", ignorenulls=True).over(self._whole),
-                    "table_before": filled_table.over(self._earlier),
-                }
+            skew_join(summaries, headers, self.keys)
+            .withColumn("last_table", F.expr("max(IF(n_filled > 0, table_no, NULL))").over(earlier))
+            .selectExpr(
+                "*",
+                "n_filled > 0 AND last_table IS DISTINCT FROM table_no AS opens_table",
+                "int(opens_table AND first_cells = header) AS n_headers",
+                "n_filled - n_headers AS n_data",
+                "opens_table AND size(first_cells) < size(header) AS too_narrow",
+                "too_narrow OR width > size(header) AS misfit",
             )
-            .selectExpr("*", "n_filled > 0 AND NOT (table_before <=> table_no) AS opens_table")
-            .selectExpr("*", "IF(opens_table AND first_cells = header, 1, 0) AS n_headers")
-            .withColumn("rows_before", F.expr("sum(n_filled - n_headers)").over(self._earlier))
+            .withColumn("month", cell.month_text(F.expr(_by_role("month_cells", "date_text"))))
+            .withColumns(_carried("in_section", earlier))
         )
 
     @cached_property
-    def _judged_layout(self) -> DataFrame:
-        """The layout with each role's position, the month carried into the block, and a verdict."""
-        positions = (f"int(array_position(roles, '{role}')) - 1 AS {role}" for role in ROLE_HEADERS)
-        misfit = "width > size(header) OR (opens_table AND size(first_cells) != size(header))"
-        last_month = F.last("month", ignorenulls=True)
-        reason = """CASE WHEN has_misfit THEN 'width_mismatch'
-                         WHEN n_rows = 0 THEN 'no_rows'
-                         WHEN missing IS NOT NULL THEN 'missing_column'
-                         WHEN ambiguous IS NOT NULL THEN 'ambiguous_column'
-                         WHEN final_month IS NULL THEN 'no_month' END"""
-        column_name = "IF(reason LIKE '%_column', coalesce(missing, ambiguous), NULL)"
-        return (
-            self._layout.withColumn("roles", F.transform("header", cell.header_role))
-            .withColumn("positions", F.expr(f"struct({', '.join(positions)})"))
-            .withColumn("month", cell.month_text(F.expr("get(month_cells, positions.date_text)")))
-            .withColumns(
-                {
-                    "opens_document": F.row_number().over(self._in_order) == 1,
-                    "n_rows": F.expr("sum(n_filled - n_headers)").over(self._whole),
-                    "has_misfit": F.expr(f"max({misfit})").over(self._whole),
-                    "month_before": last_month.over(self._earlier),
-                    "final_month": last_month.over(self._whole),
-                    "missing": _first_role_with_columns("= 0"),
-                    "ambiguous": _first_role_with_columns("> 1"),
-                }
-            )
-            .withColumn("reason", F.expr(reason))
-            .withColumn("column_name", F.expr(column_name))
+    def _sections(self) -> DataFrame:
+        """Per section: what precedes it within its document, and the document's verdict."""
+        month_position = "IF(month IS NULL, NULL, struct(table_no, block))"
+        sections = self._block_summaries.groupBy(*self._section_keys, "header", "roles").agg(
+            F.sum("n_data").alias("n_data"),
+            F.bool_or("misfit").alias("misfit"),
+            F.expr(f"max_by(month, {month_position}) AS month"),
+        )
+        earlier, document = earlier_rows(self.keys, ["section"]), Window.partitionBy(*self.keys)
+        facts = {
+            **_carried("before_section", earlier),
+            "opens_document": F.count("*").over(earlier) == 0,
+            "n_rows": F.sum("n_data").over(document),
+            "has_misfit": F.max("misfit").over(document),
+            "n_months": F.count("month").over(document),
+            "missing": _first_role_with_columns("= 0"),
+            "ambiguous": _first_role_with_columns("> 1"),
+        }
+        return sections.withColumns(facts).selectExpr(
+            "*",
+            """CASE WHEN has_misfit THEN 'width_mismatch'
+                    WHEN n_rows = 0 THEN 'no_rows'
+                    WHEN missing IS NOT NULL THEN 'missing_column'
+                    WHEN ambiguous IS NOT NULL THEN 'ambiguous_column'
+                    WHEN n_months = 0 THEN 'no_month' END AS reason""",
+            "IF(endswith(reason, 'column'), coalesce(missing, ambiguous), NULL) AS column_name",
         )
 
-    def _numbered_rows(self, layout: DataFrame, *columns: str) -> DataFrame:
-        """The data rows of the blocks in `layout`, with `seq` and the given layout columns."""
-        placement = layout.select(*self._block_keys, "n_headers", "rows_before", *columns)
+    def _numbered_rows(self, sections: DataFrame, *columns: str) -> DataFrame:
+        """The data rows of `sections`, with `seq` and the named facts about their block."""
+        within = self._block_summaries.select(
+            *self._block_keys, "section", "n_headers", "rows_in_section", "month_in_section"
+        )
+        placement = within.join(sections, self._section_keys).selectExpr(
+            "*",
+            "rows_before_section + rows_in_section AS rows_before",
+            "coalesce(month_in_section, month_before_section) AS month_before",
+        )
         return (
             self._blocks.join(placement, self._block_keys)
             .selectExpr("*", "posexplode(slice(rows, n_headers + 1, size(rows))) AS (offset, row)")
-            .selectExpr(
-                *self._block_keys, *columns, "row.*", "coalesce(rows_before, 0) + offset + 1 AS seq"
-            )
+            .selectExpr(*self._block_keys, *columns, "row.*", "rows_before + offset + 1 AS seq")
         )
 
 
+def _carried(suffix: str, earlier: WindowSpec) -> dict[str, Column]:
+    """The data rows and the last month among the `earlier` summaries."""
+    return {
+        f"rows_{suffix}": F.coalesce(F.sum("n_data").over(earlier), F.lit(0)),
+        f"month_{suffix}": F.last("month", ignorenulls=True).over(earlier),
+    }
+
+
+def _by_role(cells: str, role: str) -> str:
+    """SQL for the element of the array `cells` in the column that has `role`."""
+    return f"get({cells}, int(array_position(roles, '{role}')) - 1)"
+
+
 def _first_role_with_columns(count_test: str) -> Column:
     """The name of the first required column whose number of matching headers passes the test."""
     cases = (
@@ -226,7 +232,7 @@ def _fault_detail() -> Column:
         WHEN 'width_mismatch' THEN 'a table or row does not fit a header of width ' || size(header)
         WHEN 'no_rows' THEN 'the document has no table with a data row'
         WHEN 'missing_column' THEN 'no column is headed ' || map({accepted})[column_name]
-        WHEN 'ambiguous_column' THEN 'only one column may be headed ' || map({accepted})[column_name]
+        WHEN 'ambiguous_column' THEN 'several columns are headed ' || map({accepted})[column_name]
         WHEN 'no_month' THEN 'no date names a month, such as 5月' END"""
     )
 
@@ -247,13 +253,13 @@ def describe_lessons(role_cells: DataFrame, year: int = YEAR) -> DataFrame:
         }
     )
     hours = F.coalesce("written", "named", F.lit([*cell.DEFAULT_HOURS]))
-    day = F.expr("coalesce(day_text, '01')")
+    month, day = F.expr("coalesce(month_text, 'None')"), F.expr("coalesce(day_text, '01')")
     time_source = "nvl2(written, 'content', nvl2(named, 'slot', 'default'))"
     dated = found.withColumns(
         {
             "day_defaulted": F.isnull("day_text"),
             "day_text": day,
-            "lesson_date": F.concat_ws("/", F.lit(year), F.expr("coalesce(month_text, 'None')"), day),
+            "lesson_date": F.concat_ws("/", F.lit(year), month, day),
             "start_clock": hours[0],
             "end_clock": hours[1],
             "time_source": F.expr(time_source),
@@ -294,10 +300,22 @@ def quality(lessons: DataFrame) -> DataFrame:
     return lessons.groupBy(*DOCUMENT).agg(*counts)
 
 
-def unknown_headers(header_columns: DataFrame) -> DataFrame:
+def header_columns(documents: DataFrame) -> DataFrame:
+    """Swap each document's `header` for one row per cell: `col_no`, `header_name` and `role`."""
+    columns = documents.select("*", F.posexplode("header").alias("position", "text"))
+    return columns.select(
+        *documents.drop("header").columns,
+        F.col("position").cast("bigint").alias("col_no"),
+        without_white_space("text").alias("header_name"),
+        cell.header_role("text").alias("role"),
+    )
+
+
+def unknown_headers(verdicts: DataFrame) -> DataFrame:
     """The headers without a role, with the documents that use them and that lack a column."""
     return (
-        header_columns.where("role IS NULL AND header_name != ''")
+        header_columns(verdicts)
+        .where("role IS NULL AND header_name != ''")
         .select("header_name", *DOCUMENT, "reason")
         .distinct()
         .groupBy("header_name")

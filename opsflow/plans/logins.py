@@ -18,7 +18,9 @@ from opsflow.streaming.logins import DailyLoginCounts, HourlyLogins, LogIngest
 from opsflow.streaming.runner import load_in_batches, replay
 
 
-def login_merge_job(spark: SparkSession, data_dir: str, run_date: date = LOG_FILES_END) -> DataFrame:
+def login_merge_job(
+    spark: SparkSession, data_dir: str, run_date: date = LOG_FILES_END
+) -> DataFrame:
     """Each site's last ten daily workbooks as one stored log, aligned by column name."""
     output = new_folder(spark, "login_merge_job")
     return merge_logs(spark, *table_paths(data_dir, "log_files"), output, run_date)

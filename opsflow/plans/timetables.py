@@ -52,7 +52,7 @@ def timetable_stitch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timetable_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required column, if any, that each header cell stands for."""
-    return _extracted(spark, data_dir).header_columns().drop("reason")
+    return timetables.header_columns(_extracted(spark, data_dir).headers())
 
 
 def timetable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def timetable_quality(spark: SparkSession, data_dir: str, year: int = YEAR) -> D
 
 def timetable_unknown_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header names that might be worth accepting, by the documents that they hold up."""
-    return timetables.unknown_headers(_extracted(spark, data_dir).header_columns())
+    return timetables.unknown_headers(_extracted(spark, data_dir).verdicts())
 
 
 def timetable_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,7 @@ LOCK_PREFIX = "~$"
 
 def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read `log_files`, `timetable_files` or `schedule_files` from Parquet or a plain folder."""
-    sample = filesystem.first_data_file(spark, path) or ""
-    if sample.endswith(".parquet"):
+    if path.endswith(".parquet") or filesystem.first_data_file(spark, path).endswith(".parquet"):
         return read_parquet(spark, path, table)
     files = read_folder(spark, path)
     return _label_schedules(files) if table == "schedule_files" else files
@@ -35,7 +34,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _describe(scan.drop("length").unionByName(_empty_files(scan)), folder)
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_folder(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the non-empty files that arrive below `folder`, as `read_folder` presents them."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     if files_per_batch:

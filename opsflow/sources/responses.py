@@ -1,7 +1,8 @@
 """Validation and decoding of the comment service's landed JSON responses.
 
-Bodies are parsed as variants, because `from_json` cannot tell a missing key from a null one
-and quietly turns numbers into text.
+Bodies are validated as variants, because `from_json` cannot tell a missing key from a null one
+and quietly turns numbers into text. Pages that pass are then read with `from_json`, which is
+faster than casting their values out of the variant one by one.
 """
 
 from collections.abc import Mapping
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from opsflow.operators.relational import compute_once
 
-# The service's stand-in for a refusal that gives no reason: "unknown error".
+# The stand-in for a refusal that gives no reason: "unknown error".
 UNKNOWN_ERROR = "未知错误"
 
 END_MARK = "end of the landed body"
@@ -25,30 +26,36 @@ class Field(NamedTuple):
     kind: str
     nullable: bool = True
 
-    def is_valid(self, item: str) -> str:
-        allowed = f"'{self.kind}', 'VOID'" if self.nullable else f"'{self.kind}'"
-        return f"schema_of_variant({item}.{self.path}) IN ({allowed})"
-
-    def value(self, item: str) -> str:
-        return f"try_cast({item}.{self.path} AS {self.kind})"
-
 
 REPLY_FIELDS = {
     "user_name": Field("member.uname", "STRING"),
     "content": Field("content.message", "STRING"),
-    "like_count": Field("`like`", "BIGINT"),
+    "like_count": Field("like", "BIGINT"),
     "ctime": Field("ctime", "BIGINT"),
 }
 ROOT_FIELDS = {
     "rpid": Field("rpid", "BIGINT"),
     **REPLY_FIELDS,
-    "declared_count": Field("`count`", "BIGINT", nullable=False),
+    "declared_count": Field("count", "BIGINT", nullable=False),
 }
 
 LOOKUP_SHAPE = "struct<code: variant, message: variant, data: struct<aid: variant>>"
-PAGE_SHAPE = """struct<data: struct<replies: array<struct<
-    rpid: variant, member: struct<uname: variant>, content: struct<message: variant>,
-    `like`: variant, ctime: variant, `count`: variant>>>>"""
+
+
+def _page_shape(fields: Mapping[str, Field], kind: str | None = None) -> str:
+    """The type of a page whose items have `fields`, each of its own kind or all of `kind`."""
+
+    def declare(path: str, leaf: str) -> str:
+        key, _, rest = path.partition(".")
+        return f"`{key}`: struct<{declare(rest, leaf)}>" if rest else f"`{key}`: {leaf}"
+
+    item = ", ".join(declare(field.path, kind or field.kind) for field in fields.values())
+    return f"struct<data: struct<replies: array<struct<{item}>>>>"
+
+
+def _is_valid(field: Field) -> str:
+    allowed = f"'{field.kind}', 'VOID'" if field.nullable else f"'{field.kind}'"
+    return f"schema_of_variant(item.{field.path}) IN ({allowed})"
 
 
 def _open_envelopes(responses: DataFrame, shape: str) -> DataFrame:
@@ -92,8 +99,7 @@ def decode_pages(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
 
     A page is all or nothing: unless its status is `ok`, it has no items.
     """
-    item_is_valid = " AND ".join(field.is_valid("item") for field in fields.values())
-    typed_item = ", ".join(f"{field.value('item')} AS {name}" for name, field in fields.items())
+    item_is_valid = " AND ".join(map(_is_valid, fields.values()))
     replies_type = "schema_of_variant(try_variant_get(parsed, '$[0].data.replies'))"
     status = f"""CASE
         WHEN transport_fault IS NOT NULL THEN transport_fault
@@ -102,9 +108,11 @@ def decode_pages(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
         WHEN forall(envelope.data.replies, item -> {item_is_valid}) THEN 'ok'
         WHEN coalesce({replies_type}, 'VOID') = 'VOID' THEN 'empty'
         ELSE 'bad_item' END"""
-    items = f"transform(envelope.data.replies, item -> struct({typed_item}))"
-    judged = compute_once(_open_envelopes(pages, PAGE_SHAPE), status=F.expr(status))
-    return judged.selectExpr(
+    values = ", ".join(f"item.{field.path} AS {name}" for name, field in fields.items())
+    typed_body = f"from_json(body, '{_page_shape(fields)}')"
+    items = f"transform({typed_body}.data.replies, item -> struct({values}))"
+    opened = _open_envelopes(pages, _page_shape(fields, "variant"))
+    return compute_once(opened, status=F.expr(status)).selectExpr(
         *_request_columns(pages),
         "status",
         "bigint(IF(status = 'ok', size(envelope.data.replies), 0)) AS n_items",

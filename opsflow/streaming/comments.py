@@ -23,7 +23,9 @@ EXPORT = (
     "like_count bigint, time_text string, n_replies bigint, replies_json string, "
     "running_total bigint"
 )
-TOTALS = "video_id bigint, n_pages bigint, n_comments bigint, stop_reason string, resume_page bigint"
+TOTALS = (
+    "video_id bigint, n_pages bigint, n_comments bigint, stop_reason string, resume_page bigint"
+)
 SIGHTINGS = (
     "video_id bigint, rpid bigint, user_name string, content string, like_count bigint, "
     "declared_count bigint, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz, "

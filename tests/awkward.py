@@ -28,7 +28,8 @@ DATES = [
 ]
 CONTENTS = [
     "课", "", "讲座 9:00-11:00", "10:00至14:00", "甲８：３０—９：００乙11:00～12:00", "2:15-3:15", "NA",
-    "16:00-9:00", "24:00-25:61", "123:45-6:789", "8:30~10:00", "=1+1", "<a> & \x07b\r\nc", "_x0041_",
+    "16:00-9:00", "24:00-25:61", "123:45-6:789", "8:30~10:00", "=1+1", "<a> & \x07b\r\nc",
+    "_x0041_", "_x005F_x0041_",
 ]
 SLOTS = ["上午", "下午", "早晚", "午夜", "夜", "", None, "15:00-17:00"]
 TEACHERS = ["甲", "甲", "甲 乙", "甲\u3000乙", "甲\n乙", "", None]
@@ -58,7 +59,8 @@ DAYS = [date(2025, 3, 27) + timedelta(offset) for offset in range(7)]
 
 def _moment(random, day, hours=(0, 2, 7, 21, 22, 23)):
     start = datetime.combine(day, time(random.choice(hours)))
-    return start + timedelta(minutes=random.choice([0, 30, 60]), microseconds=random.choice([0, 0, 1]))
+    minutes, microseconds = random.choice([0, 30, 60]), random.choice([0, 0, 1])
+    return start + timedelta(minutes=minutes, microseconds=microseconds)
 
 
 def _with_copies(random, rows):

@@ -54,7 +54,8 @@ def read_sheet(content, name=None):
         ids = [tab.getAttribute("r:id") for tab in tabs if name in (None, tab.getAttribute("name"))]
         if not ids:
             return Sheet("no_sheet")
-        links = _below(minidom.parseString(packed.read("xl/_rels/workbook.xml.rels")), "Relationship")
+        listing = minidom.parseString(packed.read("xl/_rels/workbook.xml.rels"))
+        links = _below(listing, "Relationship")
         targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
         cells = dict(_sheet_cells(packed, targets[ids[0]]))
     except BadZipFile:
@@ -185,7 +186,7 @@ def word_rows(content):
         for row_no, row in enumerate(_children(table, "w:tr"), 1):
             cells = []
             for cell in _children(row, "w:tc"):
-                options = [option for group in _children(cell, "w:tcPr") for option in group.childNodes]
+                options = [item for group in _children(cell, "w:tcPr") for item in group.childNodes]
                 layout = {option.nodeName: option.getAttribute("w:val") for option in options}
                 text = rows[-1][2][len(cells)] if layout.get("w:vMerge") == "" else _word_text(cell)
                 cells += [text] * int(layout.get("w:gridSpan", 1))

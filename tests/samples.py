@@ -103,8 +103,8 @@ def doc_rows(doc_id, *tables, site_id=1):
     ]
 
 
-def landed(path, content, site_id=1, modified_at=NOON, **more):
-    return {"path": path, "site_id": site_id, "modified_at": modified_at, "content": content, **more}
+def landed(path, content, modified_at=NOON):
+    return {"path": path, "site_id": 1, "modified_at": modified_at, "content": content}
 
 
 def comment(rpid, user="ann", message="hello", like=0, ctime=1_700_000_000, count=0):

@@ -18,8 +18,8 @@ def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -38,15 +38,13 @@ def _comparable(value):
 
 def assert_rows(frame, expected):
     """`frame` holds exactly the `expected` rows, in any order."""
+    names = frame.columns
 
-    def bag(rows):
-        return Counter(
-            _comparable([json.loads(v) if n.endswith("_json") else v for n, v in zip(names, row, strict=True)])
-            for row in rows
-        )
+    def parsed(row):
+        fields = zip(names, row, strict=True)
+        return _comparable([json.loads(v) if name.endswith("_json") else v for name, v in fields])
 
-    names = frame.columns
-    found, wanted = bag(frame.collect()), bag(expected)
+    found, wanted = Counter(map(parsed, frame.collect())), Counter(map(parsed, expected))
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"surplus: {surplus[:3]}\nmissing: {missing[:3]}"
 

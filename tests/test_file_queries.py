@@ -152,10 +152,10 @@ class TestScheduleWorkbooks:
 
     def test_plan(self, spark, sample_dir, registry, automatic):
         expected = [
-            (site, day, row["room"], v, row["address"], "17", "0", datetime.combine(day, time(hour)))
+            (site, day, row["room"], v, row["address"], "17", "0", datetime.combine(day, due))
             for (site, day, source), booked in automatic.items()
             for row in registry
-            for v, hour in (("1", 7), ("0", 22))
+            for v, due in (("1", time(7)), ("0", time(22)))
             if source == "ledger" and row["site_id"] == site and (v == "0" or row["room"] in booked)
         ]
         assert_rows(rooms.room_plan_job(spark, sample_dir), expected)
@@ -168,14 +168,17 @@ class TestScheduleWorkbooks:
             body = f"校园{published}；\n文件{ledger}".replace("[", "{").replace("]", "}")
             if any(schedules[key][0] != "ok" for key in keys):
                 verdict = "source_unavailable", "课表不一致", body
+            elif published != ledger:
+                verdict = "mismatch", "课表不一致", body
             else:
-                verdict = ("match", None, None) if published == ledger else ("mismatch", "课表不一致", body)
+                verdict = "match", None, None
             expected.append((site, day, published, ledger, *verdict))
         assert_rows(rooms.room_reconcile_job(spark, sample_dir), expected)
 
     def test_switch_report(self, spark, sample_dir, schedules, registry):
         allowed = {(row["site_id"], str(row["room"])) for row in registry if not row["denied"]}
-        acks = sorted(table_rows(sample_dir, "command_acks"), key=lambda a: (a["acked_at"], a["ack_id"]))
+        acks = table_rows(sample_dir, "command_acks")
+        acks.sort(key=lambda ack: (ack["acked_at"], ack["ack_id"]))
         answers = {
             (ack["site_id"], ack["day"], str(ack["room"])): "ok" if ack["ok"] else "failed"
             for ack in acks

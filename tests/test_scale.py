@@ -37,7 +37,7 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not(spark, configure):
 
 def test_one_huge_document_is_spread_over_tasks(spark):
     rows = doc_rows("huge", [HEADER, lesson("first"), *[lesson("more", "7日")] * 5000])
-    lessons = Timetables(make_frame(spark, "doc_rows", rows), rows_per_block=50).lessons()
+    lessons = Timetables(make_frame(spark, "doc_rows", rows), fan_in=50).lessons()
     assert largest_task_share(lessons) < 0.3
     summary = lessons.groupBy("lesson_date").agg(F.count_distinct("seq"), F.max("seq"))
     assert_rows(summary, [("2025/05/06", 1, 1), ("2025/05/07", 5000, 5001)])
