@@ -14,6 +14,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def require_unicode_names(spark: SparkSession, folder: str) -> None:
+    """Refuse a mounted folder if Java would silently pass over its files with Chinese names."""
+    encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
+    if qualified(spark, folder).startswith("file:") and encoding in ("ANSI_X3.4-1968", "US-ASCII"):
+        raise OSError(f"Java sees only ASCII names in {folder}. Start Spark with LC_ALL=C.UTF-8.")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -25,6 +32,8 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 def first_data_file(spark: SparkSession, path: str) -> str:
     """The name of one file below `path` that is no marker or hidden file; empty if none is."""
     system, location = _resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is no file or folder {path}.")
     listing = system.listFiles(location, True)
     while listing.hasNext():
         name = listing.next().getPath().getName()

@@ -26,31 +26,25 @@ def suggest_roles(cells: DataFrame) -> DataFrame:
     Naive Bayes learns from the cells of accepted documents, whose headers supply the labels.
     Each cell of a column then votes with its probabilities, so no column is ever gathered whole.
     """
-    cells = materialize(cells.where("reason IS NULL OR reason = 'missing_column'"))
+    # The cells to learn from need no column, so equal ones merge across documents.
+    column = F.when(F.col("reason").isNotNull(), F.struct(*COLUMN)).alias("column")
+    relevant = cells.where("reason IS NULL OR reason = 'missing_column'")
+    texts = materialize(relevant.groupBy(column, F.col("role").alias("known_role"), "text").count())
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES)
+    features = hashing.transform(texts.withColumn("tokens", F.expr(TOKENS)))
+    examples = features.where("column IS NULL").fillna(OTHER, ["known_role"])
+    puzzles = features.where("column IS NOT NULL").select("column.*", "*")
 
-    def with_features(rows: DataFrame) -> DataFrame:
-        return hashing.transform(rows.withColumn("tokens", F.expr(TOKENS)))
-
-    examples = cells.where("reason IS NULL").fillna(OTHER, ["role"]).groupBy("role", "text").count()
-    seen = {role for (role,) in examples.select("role").distinct().collect()}
-    roles = [role for role in (*ROLE_HEADERS, OTHER) if role in seen]
-    puzzles = cells.where("reason IS NOT NULL").withColumnRenamed("role", "known_role")
+    roles = sorted(role for (role,) in examples.select("known_role").distinct().collect())
     if not roles:
-        columns = puzzles.select(*COLUMN, "known_role").distinct()
-        return columns.withColumn("predicted_role", F.lit(OTHER))
-
-    labelled = examples.withColumn("label", F.array_position(F.lit(roles), F.col("role")) - 1)
-    model = NaiveBayes(weightCol="count").fit(with_features(labelled))
-    chances = vector_to_array("probability")
-    # Decimals add up to the same total in any order, which doubles do not.
-    votes = [
-        F.struct(F.sum(F.col("chances")[label].cast("decimal(10, 9)")), F.lit(role).alias("role"))
-        for label, role in enumerate(roles)
-    ]
+        return puzzles.groupBy(*COLUMN, "known_role").agg(F.lit(OTHER).alias("predicted_role"))
+    label = F.array_position(F.lit(roles), F.col("known_role")) - 1
+    model = NaiveBayes(weightCol="count").fit(examples.withColumn("label", label))
+    votes = (f"(sum(chances[{n}] * count), '{role}' AS role)" for n, role in enumerate(roles))
     return (
-        model.transform(with_features(puzzles))
-        .withColumn("chances", chances)
+        model.transform(puzzles)
+        # Decimals add up to the same total in any order, which doubles do not.
+        .withColumn("chances", vector_to_array("probability").cast("array<decimal(10, 9)>"))
         .groupBy(*COLUMN, "known_role")
-        .agg(F.array_max(F.array(*votes))["role"].alias("predicted_role"))
+        .agg(F.expr(f"array_max(array({', '.join(votes)})).role AS predicted_role"))
     )

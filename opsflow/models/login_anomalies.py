@@ -23,6 +23,8 @@ UNSEEN_DAYS = 0.1
 MIN_DISPERSION = 4
 # Until an account's own record says otherwise, one in this many of its entries is a failure.
 ENTRIES_PER_FAILURE = 20
+# No record excuses a higher share of failures, or two attacks would each excuse the other.
+MAX_USUAL_FAILURE_SHARE = 0.2
 
 ACCOUNT_DAY = [*ACCOUNT, "day"]
 SIGNS = ("hours", "terminals", "volume", "failures")
@@ -104,7 +106,8 @@ def _with_scores(days: DataFrame) -> DataFrame:
         "*",
         "try_divide(other_entries, other_days) AS usual_entries",
         "try_divide(other_squares, other_entries) - usual_entries AS dispersion",
-        f"n_entries * (other_failed + 1) / (other_entries + {ENTRIES_PER_FAILURE}) AS usual_failed",
+        f"(other_failed + 1) / (other_entries + {ENTRIES_PER_FAILURE}) AS failure_share",
+        f"n_entries * least(failure_share, {MAX_USUAL_FAILURE_SHARE}) AS usual_failed",
     )
     # The measured dispersion is doubled, because a few weeks rarely show the busiest honest day.
     leeway = f"greatest(2 * dispersion, {MIN_DISPERSION})"

@@ -10,6 +10,7 @@ from opsflow.scratch import materialize, new_folder
 from opsflow.sinks.tables import write_table
 
 LINKS_PER_SALT = 100_000
+LINKS_PER_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -77,19 +78,23 @@ def page_rank(
     weights = materialize(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
     ends = weights.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, n_out, n_in)")
     nodes = materialize(
-        ends.groupBy("node").agg(
+        ends.groupBy("node")
+        .agg(
             F.sum("n_in").alias("n_in"),
             F.sum("n_out").alias("n_out"),
-            F.ceil(F.count_if(F.col("n_out") > 0) / links_per_salt).alias("n_salts"),
+            F.expr("count_if(n_out > 0) AS n_targets"),
         )
+        .withColumn("n_salts", F.ceil(F.col("n_targets") / links_per_salt))
     )
-    n_nodes, n_dead_ends = nodes.selectExpr("count(*)", "count_if(n_salts = 0)").first()
+    sizes = nodes.selectExpr("count(*)", "count_if(n_targets = 0)", "sum(n_targets)")
+    n_nodes, n_dead_ends, n_links = sizes.first()
     if not n_nodes:
         return nodes.select("node", "n_in", F.lit(0.0).alias("score"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     links = (
         skew_join(weights.withColumnRenamed("src", "node"), nodes, ["node"])
         .selectExpr("node", "pmod(hash(dst), n_salts) AS salt", "dst", "weight / n_out AS share")
-        .repartition("node", "salt")
+        .repartition(max(cores, n_links // LINKS_PER_TASK), "node", "salt")
         .persist()
     )
     # A score is `base`, which all nodes have in common, plus what the node `received` over links.

@@ -94,11 +94,13 @@ def report_lines(log: DataFrame) -> DataFrame:
 def backfill_reports(log: DataFrame, n_days: int = WINDOW_DAYS) -> DataFrame:
     """Each site's totals and top user for every run date whose window holds any of its rows.
 
-    Only daily counts, not log rows, are repeated into the windows that they fall in.
+    Only daily counts, not log rows, are repeated into the windows that they fall in. An account's
+    days are brought together beforehand, so the repeats are summed without being shuffled.
     """
     top = "min(IF(user_name IS NULL, NULL, struct(-n_logins AS negated, user_name))) AS top"
     return (
         count_logins(log, ["site_id", "log_date"])
+        .repartition(*ACCOUNT)
         .withColumn("run_date", each_run_date("log_date", n_days))
         .groupBy("site_id", "run_date", "user_name")
         .agg(F.sum("n_logins").alias("n_logins"))

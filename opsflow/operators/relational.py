@@ -27,6 +27,9 @@ def skew_join(
     `keys` breaks the first condition. Joining on a hash of the keys as well restores both. A
     side that proves small is still broadcast.
     """
+    left_types, right_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"Equal keys hash alike only if they have one type. Cast {unlike} first.")
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn("key_hash", key_hash), lookup.withColumn("key_hash", key_hash)
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")

@@ -15,8 +15,11 @@ IS_DOCX = "path LIKE '%.docx'"
 LESSON_IDENTITY = ["course_name", "teacher", "affiliation", "start_text", "end_text", "location"]
 
 
-def _decode(files: DataFrame) -> DataFrame:
-    return read_document_tables(use_all_cores(files.where(IS_DOCX).select(*UPLOAD, "content")))
+def _decode(files: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+    documents = use_all_cores(files.where(IS_DOCX).select(*UPLOAD, "content"))
+    if paths is not None:
+        documents = documents.join(paths, "path", "left_semi")
+    return read_document_tables(documents)
 
 
 def table_rows(files: DataFrame) -> DataFrame:
@@ -26,12 +29,15 @@ def table_rows(files: DataFrame) -> DataFrame:
 
 
 class TimetableFiles:
-    """Uploaded files, decoded once. Each is judged alone, so a bad one never affects another."""
+    """Uploaded files, decoded once. Each is judged alone, so a bad one never affects another.
 
-    def __init__(self, files: DataFrame):
+    With `paths`, the documents that it does not list are left out unopened.
+    """
+
+    def __init__(self, files: DataFrame, paths: DataFrame | None = None):
         self._skipped = files.where(f"NOT {IS_DOCX}").select(*UPLOAD)
         # A fault is the same on all of a file's rows, so it can travel as part of the key.
-        decoded = _decode(files).fillna({"fault": ""})
+        decoded = _decode(files, paths).fillna({"fault": ""})
         self._timetables = Timetables(decoded, [*UPLOAD, "fault"]).gather_once()
 
     def statuses(self) -> DataFrame:
@@ -71,7 +77,9 @@ def current_versions(lessons: DataFrame) -> DataFrame:
 
 def revision_changes(files: DataFrame, year: int = YEAR) -> DataFrame:
     """The lessons that each converted upload has more or less often than the one before it."""
-    uploads = TimetableFiles(files)
+    names = with_doc_name(files.select(*UPLOAD))
+    revised = names.groupBy(*TIMETABLE).count().where("count > 1")
+    uploads = TimetableFiles(files, paths=skew_join(names, revised, TIMETABLE, "left_semi"))
     converted = with_doc_name(uploads.statuses().where("status = 'converted'").select(*UPLOAD))
     revisions = scan(
         converted, TIMETABLE, ["modified_at", "path"], previous_path=Nearest(F.col("path"))

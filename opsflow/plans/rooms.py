@@ -26,25 +26,40 @@ def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return available, site_days, registry
 
 
-def room_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def room_plan_job(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = PLANNING_START,
+    last_day: date = PLANNING_END,
+) -> DataFrame:
     """The stored device commands of the planning week, from the ledger workbooks."""
     inputs = table_paths(data_dir, "schedule_files", "room_registry")
     output = new_folder(spark, "room_plan_job")
-    return jobs.plan_rooms(spark, *inputs, output, PLANNING_START, PLANNING_END)
+    return jobs.plan_rooms(spark, *inputs, output, first_day, last_day)
 
 
-def room_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def room_reconcile_job(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = PLANNING_START,
+    last_day: date = PLANNING_END,
+) -> DataFrame:
     """Whether the published and ledger workbooks agree on each day, with the alert if not."""
     inputs = table_paths(data_dir, "schedule_files", "room_registry")
     output = new_folder(spark, "room_reconcile_job")
-    return jobs.reconcile_rooms(spark, *inputs, output, PLANNING_START, PLANNING_END)
+    return jobs.reconcile_rooms(spark, *inputs, output, first_day, last_day)
 
 
-def room_switch_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def room_switch_report_job(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = PLANNING_START,
+    last_day: date = PLANNING_END,
+) -> DataFrame:
     """What became of each room in the ledger workbooks, with numbers matched as text."""
     inputs = table_paths(data_dir, "schedule_files", "room_registry", "command_acks")
     output = new_folder(spark, "room_switch_report_job")
-    return jobs.report_switching(spark, *inputs, output, PLANNING_START, PLANNING_END)
+    return jobs.report_switching(spark, *inputs, output, first_day, last_day)
 
 
 def room_power_off_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below `folder`, with a path relative to it. Hidden files are left out."""
+    filesystem.require_unicode_names(spark, folder)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return _describe(scan.drop("length").unionByName(_empty_files(scan)), folder)
 
@@ -38,6 +39,7 @@ def stream_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the non-empty files that arrive below `folder`, as `read_folder` presents them."""
+    filesystem.require_unicode_names(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

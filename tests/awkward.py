@@ -4,10 +4,12 @@ Keys come from tiny ranges, so that every kind of collision occurs.
 """
 
 import json
+import re
 from datetime import date, datetime, time, timedelta
 from itertools import product
 from random import Random
 
+from tests import samples
 from tests.samples import HEADER, comment, doc_rows, fetch, lesson, lookup, page_body
 
 # The last two sort differently by code point than by UTF-16 unit.
@@ -84,12 +86,13 @@ def _login_log(random):
     ] + [{"log_id": -1, "site_id": 9, "log_date": log_dates[4], "landed_at": datetime(2025, 5, 1)}]
 
 
-def _doc_rows(random):
-    def row():
-        choices = (DATES, SLOTS, CONTENTS, TEACHERS, ["讲师", " ", ""], PLACES)
-        cells = [random.choice(options) for options in choices]
-        return random.choice([cells] * 12 + [cells[:3], None, [], ["", None, "\x1c\xa0"], HEADER])
+def _lesson_row(random):
+    choices = (DATES, SLOTS, CONTENTS, TEACHERS, ["讲师", " ", ""], PLACES)
+    cells = [random.choice(options) for options in choices]
+    return random.choice([cells] * 12 + [cells[:3], None, [], ["", None, "\x1c\xa0"], HEADER])
+
 
+def _doc_rows(random):
     good = lesson("课", "3月30日")
     spaced = ["日 期", "时\n段", "教学内容", "教\u3000师", "身份", " 地点"]
     rows = [
@@ -105,7 +108,7 @@ def _doc_rows(random):
         *doc_rows("长" * 200, [HEADER, good]),
     ]
     for site_id, doc_id in product(SITES, NAMES[1:]):
-        tables = [[row() for _ in range(random.randrange(9))] for _ in range(3)]
+        tables = [[_lesson_row(random) for _ in range(random.randrange(9))] for _ in range(3)]
         rows += doc_rows(doc_id, [HEADER, *tables[0]], *tables[1:], site_id=site_id)
     # Sparse row numbers put a document's rows into many blocks.
     return [{**row, "row_no": row["row_no"] * 400 - 2000} for row in rows]
@@ -179,8 +182,70 @@ def _reply_pages(random):
     ]
 
 
+def _file(random, number, name, content, **columns):
+    """A landed file, now and then swapped for a broken one. Many share their `modified_at`."""
+    broken = [b"", b"<html>", content[:-40], samples.archive({"readme.txt": ""})]
+    return {
+        "path": f"{random.choice(NAMES[2:])}/{number}/{name}",
+        "site_id": random.choice(SITES),
+        "modified_at": datetime(2025, 5, random.randint(1, 2)),
+        "content": random.choice([content] * 20 + broken),
+        **columns,
+    }
+
+
+def _log_files(random):
+    def sheet():
+        header = random.choices(["id", "user", "User", "NA", "甲", "😀", None], k=random.randrange(5))
+        rows = [random.choices(NAMES, k=random.randrange(4)) for _ in range(random.randrange(6))]
+        return samples.workbook({"log": [header, *rows], "notes": [["other"], ["sheet"]]})
+
+    days = ["04-28", "04-29", "04-31", "5-01", "05-01", "05-02", "05-08", "05-09"]
+    shapes = ["syslog_2025-{}.xlsx"] * 8 + ["syslog_2025-{}.XLSX", "~$syslog_2025-{}.xlsx"]
+    sheets = [sheet() for _ in range(12)]
+    return [
+        _file(random, n, random.choice(shapes).format(random.choice(days)), random.choice(sheets))
+        for n in range(70)
+    ] + [_file(random, 70, "notes.txt", b"", site_id=9)]
+
+
+def _timetable_files(random):
+    def table(*first_rows):
+        rows = [_lesson_row(random) or [] for _ in range(random.randrange(4))]
+        storable = [[re.sub("[\x07\x1c]", "", cell or "") for cell in row] for row in rows]
+        return samples.word_table(*first_rows, *storable, *[lesson("课")] * random.randrange(3))
+
+    names = ["a.docx", "a.docx", "A.docx", "b.docx.docx", "_甲.docx", "a.DOCX"]
+    headers = [HEADER] * 8 + [HEADER[1:], [*HEADER, "职称"]]
+    documents = [samples.document(table(random.choice(headers)), table()) for _ in range(45)]
+    return [
+        _file(random, n, random.choice(names), content)
+        for n, content in enumerate([*documents, samples.document()])
+    ]
+
+
+def _schedule_files(random):
+    def sheet():
+        locations = random.choices([*LOCATIONS, "NA"], k=random.randrange(9))
+        return [[None] * random.choice([6] * 8 + [5, 7]) + [location] for location in locations]
+
+    tabs = ["Sheet1", "sheet1", "04.28", "4.28", "05.04", "05.05"]
+    days = [None, date(2025, 4, 27), date(2025, 4, 28), date(2025, 5, 4)]
+    return [
+        _file(
+            random,
+            n,
+            "schedule.xlsx",
+            samples.workbook({tab: sheet() for tab in random.sample(tabs, 5)}),
+            source=random.choice(["published"] * 4 + ["ledger", "Ledger"]),
+            day=random.choice(days),
+        )
+        for n in range(50)
+    ] + [_file(random, 50, "notes.txt", b"", site_id=4, source="other")]
+
+
 def awkward_tables(seed=1):
-    """The rows of every table that holds no files, by table name."""
+    """The rows of every table, by table name."""
     random = Random(seed)
     lookups = [lookup(video_id) for video_id in (*range(1, 6), *range(100, 140))] + [
         fetch(n, body, video_key=f"Key-{n}") for n, body in enumerate(LOOKUP_BODIES, 200)
@@ -197,6 +262,9 @@ def awkward_tables(seed=1):
     flags = [True, True, True, False]
     return {
         **{table: _with_copies(random, rows) for table, rows in repeatable.items()},
+        "log_files": _log_files(Random(seed)),
+        "timetable_files": _timetable_files(Random(seed)),
+        "schedule_files": _schedule_files(Random(seed)),
         "room_registry": [
             {"site_id": site, "room": room, "address": f"panel-{room % 3}", "denied": room == 103}
             for site, room in product([1, 2, 4], ROOMS)

@@ -163,6 +163,11 @@ def first_numbers(locations):
     return {found[0] for location in locations if (found := re.search(r"\d+", location))}
 
 
+def room_numbers(locations):
+    """Only ASCII and full-width digits spell a room, though Python's int reads any script."""
+    return {int(text) for text in first_numbers(locations) if re.fullmatch("[0-9０-９]+", text)}
+
+
 def _word_text(cell):
     marks = {"w:br": "\n", "w:tab": "\t"}
     return "\n".join(

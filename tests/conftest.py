@@ -21,7 +21,9 @@ def spark(tmp_path_factory):
         # Clocks change here on 2025-03-30, inside the sample data. No result may notice.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
-    session = build_session("local[*]", settings)
+    with pytest.MonkeyPatch.context() as environment:
+        environment.setenv("LC_ALL", "C.UTF-8")
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -73,3 +75,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

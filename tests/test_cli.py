@@ -1,5 +1,7 @@
 """The command line reaches jobs, streams and queries."""
 
+from pathlib import Path
+
 import pytest
 
 from opsflow import cli
@@ -18,6 +20,12 @@ def test_every_command_has_help(kind, capsys):
         assert stop.value.code == 0 and name in capsys.readouterr().out
 
 
+def test_every_command_is_documented():
+    root = Path(__file__).parents[1]
+    manuals = "".join((root / name).read_text("utf-8") for name in ("README.md", "QUERIES.md"))
+    assert [name for names in COMMANDS.values() for name in names if name not in manuals] == []
+
+
 def test_job(spark, tmp_path, capsys):
     inbox, out = tmp_path / "logs", tmp_path / "out"
     inbox.mkdir()

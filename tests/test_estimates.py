@@ -8,11 +8,6 @@ from opsflow.plans.statements import statement
 from tests.support import sql_rows
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_people_are_close(frame, exact_rows):
     found = {key: values for key, *values in frame.collect()}
     assert found == {

@@ -1,4 +1,4 @@
-"""The queries on workbooks and documents equal their brute-force versions on the sample files."""
+"""The queries on workbooks and documents equal their brute-force versions."""
 
 from collections import Counter, defaultdict
 from datetime import datetime, time
@@ -15,53 +15,53 @@ from tests.support import assert_rows, sql_rows, table_rows, write_tables
 class TestLogWorkbooks:
     @pytest.fixture(scope="class")
     @staticmethod
-    def logs(sample_dir):
-        return brute_force.read_logs(table_rows(sample_dir, "log_files"))
+    def logs(data_dir):
+        return brute_force.read_logs(table_rows(data_dir, "log_files"))
 
-    def test_triage(self, spark, sample_dir, logs):
+    def test_triage(self, spark, data_dir, logs):
         expected = [(f["path"], f["site_id"], sheet.status, len(sheet.rows)) for f, sheet in logs]
-        assert_rows(logins.workbook_triage(spark, sample_dir).drop("detail"), expected)
+        assert_rows(logins.workbook_triage(spark, data_dir).drop("detail"), expected)
 
-    def test_rows(self, spark, sample_dir, logs):
+    def test_rows(self, spark, data_dir, logs):
         expected = [
             (file["path"], row_no, sheet.header, cells)
             for file, sheet in logs
             for row_no, cells in enumerate(sheet.rows, 1)
         ]
-        assert_rows(logins.workbook_rows(spark, sample_dir), expected)
+        assert_rows(logins.workbook_rows(spark, data_dir), expected)
 
-    def test_merge(self, spark, sample_dir, logs):
-        assert_rows(logins.login_merge_job(spark, sample_dir), brute_force.merged_log(logs))
+    def test_merge(self, spark, data_dir, logs):
+        assert_rows(logins.login_merge_job(spark, data_dir), brute_force.merged_log(logs))
 
-    def test_report(self, spark, sample_dir, logs):
+    def test_report(self, spark, data_dir, logs):
         expected = [
             (site, *line)
             for site, lines in brute_force.reports(logs).items()
             for line in enumerate(lines, 1)
         ]
-        assert_rows(logins.login_report_job(spark, sample_dir), expected)
+        assert_rows(logins.login_report_job(spark, data_dir), expected)
 
-    def test_window_audit(self, spark, sample_dir, logs):
-        assert_rows(logins.log_window_audit(spark, sample_dir), brute_force.window_audit(logs))
+    def test_window_audit(self, spark, data_dir, logs):
+        assert_rows(logins.log_window_audit(spark, data_dir), brute_force.window_audit(logs))
 
-    def test_header_drift(self, spark, sample_dir, logs):
-        assert_rows(logins.log_header_drift(spark, sample_dir), brute_force.header_drift(logs))
+    def test_header_drift(self, spark, data_dir, logs):
+        assert_rows(logins.log_header_drift(spark, data_dir), brute_force.header_drift(logs))
 
-    def test_stream(self, spark, sample_dir, logs):
+    def test_stream(self, spark, data_dir, logs):
         sites = defaultdict(Counter)
         for file, sheet in logs:
             sites[file["site_id"]].update({sheet.status: 1, "rows": len(sheet.rows)})
         names = ["loaded", "empty", "corrupt", "error", "skipped", "rows"]
         expected = [(site, *(counts[name] for name in names)) for site, counts in sites.items()]
-        assert_rows(logins.stream_log_ingest(spark, sample_dir), expected)
+        assert_rows(logins.stream_log_ingest(spark, data_dir), expected)
 
 
 class TestWordTimetables:
     @pytest.fixture(scope="class")
     @staticmethod
-    def uploads(sample_dir, tmp_path_factory):
+    def uploads(data_dir, tmp_path_factory):
         """The files in upload order, each with its table rows, status and lessons."""
-        files = {file["path"]: file for file in table_rows(sample_dir, "timetable_files")}
+        files = {file["path"]: file for file in table_rows(data_dir, "timetable_files")}
         extracted = []
         for path, file in files.items():
             rows = brute_force.word_rows(file["content"])
@@ -86,24 +86,24 @@ class TestWordTimetables:
                 by_name[file["site_id"], file["path"].split("/")[-1]].append(file)
         return by_name
 
-    def test_table_rows(self, spark, sample_dir, uploads):
+    def test_table_rows(self, spark, data_dir, uploads):
         expected = [(file["path"], *row) for file in uploads for row in file["rows"]]
-        assert_rows(timetables.docx_table_rows(spark, sample_dir), expected)
+        assert_rows(timetables.docx_table_rows(spark, data_dir), expected)
 
-    def test_status(self, spark, sample_dir, uploads):
+    def test_status(self, spark, data_dir, uploads):
         expected = [(f["path"], f["site_id"], f["status"], len(f["lessons"])) for f in uploads]
-        assert_rows(timetables.timetable_file_status(spark, sample_dir).drop("detail"), expected)
+        assert_rows(timetables.timetable_file_status(spark, data_dir).drop("detail"), expected)
 
-    def test_convert(self, spark, sample_dir, versions):
+    def test_convert(self, spark, data_dir, versions):
         expected = [
             (file["path"], seq, site, f"课表_{name[:-5]}.xlsx", *values)
             for (site, name), files in versions.items()
             for file in files
             for seq, *values in file["lessons"]
         ]
-        assert_rows(timetables.timetable_convert_job(spark, sample_dir), expected)
+        assert_rows(timetables.timetable_convert_job(spark, data_dir), expected)
 
-    def test_revision_diff(self, spark, sample_dir, versions):
+    def test_revision_diff(self, spark, data_dir, versions):
         def bag(file):
             return Counter((lesson[1], *lesson[3:8]) for lesson in file["lessons"])
 
@@ -114,26 +114,26 @@ class TestWordTimetables:
                 changes.subtract(bag(old))
                 expected += [(new["path"], *key, old["path"], n) for key, n in changes.items() if n]
         assert expected
-        assert_rows(timetables.timetable_revision_diff(spark, sample_dir), expected)
+        assert_rows(timetables.timetable_revision_diff(spark, data_dir), expected)
 
-    def test_stream(self, spark, sample_dir, versions):
+    def test_stream(self, spark, data_dir, versions):
         expected = [
             (*name, seq, files[-1]["path"], *values)
             for name, files in versions.items()
             for seq, *values in files[-1]["lessons"]
         ]
-        assert_rows(timetables.stream_timetable_upsert(spark, sample_dir), expected)
+        assert_rows(timetables.stream_timetable_upsert(spark, data_dir), expected)
 
 
 class TestScheduleWorkbooks:
     @pytest.fixture(scope="class")
     @staticmethod
-    def schedules(sample_dir):
-        return brute_force.day_schedules(table_rows(sample_dir, "schedule_files"))
+    def schedules(data_dir):
+        return brute_force.day_schedules(table_rows(data_dir, "schedule_files"))
 
     @pytest.fixture
-    def registry(self, sample_dir):
-        return table_rows(sample_dir, "room_registry")
+    def registry(self, data_dir):
+        return table_rows(data_dir, "room_registry")
 
     @pytest.fixture
     def automatic(self, schedules, registry):
@@ -142,15 +142,15 @@ class TestScheduleWorkbooks:
         found = {}
         for (site, day, source), (_, locations) in schedules.items():
             kept = [text for text in locations if source == "ledger" or "教学" in text]
-            numbers = set(map(int, brute_force.first_numbers(kept)))
+            numbers = brute_force.room_numbers(kept)
             found[site, day, source] = sorted(room for room in numbers if (site, room) in allowed)
         return found
 
-    def test_locations(self, spark, sample_dir, schedules):
+    def test_locations(self, spark, data_dir, schedules):
         expected = [(*key, *value) for key, value in schedules.items()]
-        assert_rows(rooms.schedule_locations(spark, sample_dir), expected)
+        assert_rows(rooms.schedule_locations(spark, data_dir), expected)
 
-    def test_plan(self, spark, sample_dir, registry, automatic):
+    def test_plan(self, spark, data_dir, registry, automatic):
         expected = [
             (site, day, row["room"], v, row["address"], "17", "0", datetime.combine(day, due))
             for (site, day, source), booked in automatic.items()
@@ -158,9 +158,9 @@ class TestScheduleWorkbooks:
             for v, due in (("1", time(7)), ("0", time(22)))
             if source == "ledger" and row["site_id"] == site and (v == "0" or row["room"] in booked)
         ]
-        assert_rows(rooms.room_plan_job(spark, sample_dir), expected)
+        assert_rows(rooms.room_plan_job(spark, data_dir), expected)
 
-    def test_reconcile(self, spark, sample_dir, schedules, automatic):
+    def test_reconcile(self, spark, data_dir, schedules, automatic):
         expected = []
         for site, day in {key[:2] for key in schedules}:
             keys = [(site, day, "published"), (site, day, "ledger")]
@@ -173,11 +173,11 @@ class TestScheduleWorkbooks:
             else:
                 verdict = "match", None, None
             expected.append((site, day, published, ledger, *verdict))
-        assert_rows(rooms.room_reconcile_job(spark, sample_dir), expected)
+        assert_rows(rooms.room_reconcile_job(spark, data_dir), expected)
 
-    def test_switch_report(self, spark, sample_dir, schedules, registry):
+    def test_switch_report(self, spark, data_dir, schedules, registry):
         allowed = {(row["site_id"], str(row["room"])) for row in registry if not row["denied"]}
-        acks = table_rows(sample_dir, "command_acks")
+        acks = table_rows(data_dir, "command_acks")
         acks.sort(key=lambda ack: (ack["acked_at"], ack["ack_id"]))
         answers = {
             (ack["site_id"], ack["day"], str(ack["room"])): "ok" if ack["ok"] else "failed"
@@ -191,4 +191,4 @@ class TestScheduleWorkbooks:
             for room in [(site, day, text)]
             if source == "ledger"
         ]
-        assert_rows(rooms.room_switch_report_job(spark, sample_dir), expected)
+        assert_rows(rooms.room_switch_report_job(spark, data_dir), expected)

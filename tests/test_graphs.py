@@ -58,13 +58,9 @@ def test_page_rank_with_a_salted_hub_and_dead_ends(spark, as_if_large):
     assert_page_rank(found, edges, 4)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_commenter_groups(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_commenter_groups(spark, data_dir):
     assert_rows(comments.commenter_groups(spark, data_dir), plain_components(reply_links(data_dir)))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_commenter_influence(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_commenter_influence(spark, data_dir):
     assert_page_rank(comments.commenter_influence(spark, data_dir), reply_links(data_dir), 20)

@@ -153,6 +153,18 @@ def test_planted_misuse_is_flagged_and_nothing_else(spark):
     assert_rows(flagged, [(25, ["hours", "terminals"]), (26, ["failures"]), (27, ["volume"])])
 
 
+def test_two_attacks_do_not_excuse_each_other(spark):
+    # Made-up bursts of password guessing against an account that is otherwise unused.
+    moments = [datetime(2025, 4, day) for day in (1, 2) for _ in range(40)]
+    attempt = {"site_id": 1, "user_name": "clerk", "action": FAILED_LOGIN}
+    entries = [
+        {**attempt, "log_id": n, "log_date": moment.date(), "logged_at": moment}
+        for n, moment in enumerate(moments)
+    ]
+    scored = score_days(make_frame(spark, "login_log", entries))
+    assert_rows(scored.select("is_anomaly", "reasons"), [(True, ["failures"])] * 2)
+
+
 def test_anomalies_are_rare_but_include_every_burst_of_failures(spark, sample_dir):
     days = logins.login_anomalies(spark, sample_dir).collect()
     bursts = [day for day in days if day.n_failed >= max(20, day.n_entries / 2)]

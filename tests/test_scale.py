@@ -35,8 +35,15 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not(spark, configure):
     assert "skew=true" in final_plan(skew_join(rows, sizes, ["key"]).groupBy("key").sum())
 
 
-def test_one_huge_document_is_spread_over_tasks(spark):
-    rows = doc_rows("huge", [HEADER, lesson("first"), *[lesson("more", "7日")] * 5000])
+def test_a_skew_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="id"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
+@pytest.mark.parametrize("n_tables", [1, 5000])
+def test_one_huge_document_is_spread_over_tasks(spark, n_tables):
+    tables = [[lesson("more", "7日")] * (5000 // n_tables)] * n_tables
+    rows = doc_rows("huge", [HEADER, lesson("first")], *tables)
     lessons = Timetables(make_frame(spark, "doc_rows", rows), fan_in=50).lessons()
     assert largest_task_share(lessons) < 0.3
     summary = lessons.groupBy("lesson_date").agg(F.count_distinct("seq"), F.max("seq"))
