@@ -1,10 +1,14 @@
-"""Wrapping rows that Spark has already rendered as XML into a one-sheet workbook."""
+"""Wrapping rows that Spark has rendered as XML into a one-sheet workbook, and unwrapping them."""
 
 import io
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 from zipfile import ZIP_DEFLATED, ZipFile
 
+SHEET_MEMBER = "xl/worksheets/sheet1.xml"
+SLICE_BYTES = 1 << 16
+
 # The fixed members of a one-sheet workbook, as ECMA-376 lays them down.
 DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -43,9 +47,21 @@ def workbook_bytes(sheet: str, row_xml: Iterable[str]) -> bytes:
         for name, xml in fixed_members.items():
             with archive.open(name, "w") as member:
                 member.write((DECLARATION + xml).encode())
-        with archive.open("xl/worksheets/sheet1.xml", "w") as member:
+        with archive.open(SHEET_MEMBER, "w") as member:
             member.write(f'{DECLARATION}<worksheet xmlns="{SPREADSHEET}"><sheetData>'.encode())
             for row in row_xml:
                 member.write(row.encode())
             member.write(b"</sheetData></worksheet>")
     return content.getvalue()
+
+
+def row_slices(content: bytes) -> Iterator[tuple[str, str]]:
+    """Undo `workbook_bytes`: the sheet's name with each run of rows, separated by `</row>`."""
+    archive = ZipFile(io.BytesIO(content))
+    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    sheet, pending = book.find("{*}sheets/{*}sheet").get("name"), b""
+    with archive.open(SHEET_MEMBER) as member:
+        while piece := member.read(SLICE_BYTES):
+            rows, _, pending = (pending + piece).rpartition(b"</row>")
+            if rows:
+                yield sheet, rows[rows.index(b"<row") :].decode()

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_SECOND = 1_000_000
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # The seconds since 1970 that fall in the years 1 to 9999.
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
@@ -48,14 +49,19 @@ def hour_start(moment: Column) -> Column:
     return at_hour(moment.cast("date"), F.hour(moment))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact seconds from `start` to `end`, as a decimal with microseconds."""
-    return (end - start).cast("decimal(18, 6)")
+def micros_between(start: Column, end: Column) -> Column:
+    """Wall-clock microseconds from `start` to `end`."""
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+
+
+def whole_seconds(micros: Column) -> Column:
+    """A number of microseconds as seconds, without the fraction."""
+    return F.call_function("div", micros, F.lit(MICROS_PER_SECOND))
 
 
 def epoch_micros(moment: Column) -> Column:
     """Wall-clock microseconds since the start of 1970."""
-    return F.call_function("div", moment - F.expr(EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
+    return micros_between(F.expr(EPOCH), moment)
 
 
 def minute_of_day(moment: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.times import at_hour, seconds_between
+from opsflow.functions.times import MICROS_PER_SECOND, at_hour, micros_between, whole_seconds
 from opsflow.operators.ordering import Nearest, label_runs, scan
 from opsflow.operators.relational import latest, skew_join
 from opsflow.operators.rooms import (
@@ -106,7 +106,7 @@ def powered_spans(acks: DataFrame) -> DataFrame:
         *ROOM,
         F.col("acked_at").alias("on_at"),
         "off_at",
-        seconds_between(F.col("acked_at"), F.col("off_at")).cast("bigint").alias("powered_seconds"),
+        whole_seconds(micros_between(F.col("acked_at"), F.col("off_at"))).alias("powered_seconds"),
         F.expr("date(off_at) > date(acked_at) AS overnight"),
     )
 
@@ -118,24 +118,24 @@ def wasted_power(spans: DataFrame, booked: DataFrame) -> DataFrame:
     """
     day, wanted = F.col("day"), F.col("n_bookings").isNotNull()
 
-    def seconds_on(from_hour: int, to_hour: int) -> Column:
+    def micros_on(from_hour: int, to_hour: int) -> Column:
         start = F.greatest("on_at", at_hour(day, from_hour))
         end = F.least("off_at", at_hour(day, to_hour))
-        return F.sum(seconds_between(start, F.greatest(start, end)))
+        return F.sum(micros_between(start, F.greatest(start, end)))
 
     powered = (
         spans.where("off_at IS NOT NULL")
         .withColumn("day", F.expr("explode(sequence(date(on_at), date(off_at)))"))
         .groupBy(*ROOM_DAY)
-        .agg(seconds_on(0, 24).alias("all_day"), seconds_on(ON_HOUR, OFF_HOUR).alias("in_hours"))
+        .agg(micros_on(0, 24).alias("all_day"), micros_on(ON_HOUR, OFF_HOUR).alias("in_hours"))
         .where("all_day > 0")
     )
     wasted = F.col("all_day") - F.when(wanted, F.col("in_hours")).otherwise(0)
     return powered.join(booked.where("source = 'ledger'"), ROOM_DAY, "left").select(
         *ROOM_DAY,
         wanted.alias("booked"),
-        F.col("all_day").cast("bigint").alias("powered_seconds"),
-        wasted.cast("bigint").alias("wasted_seconds"),
+        whole_seconds(F.col("all_day")).alias("powered_seconds"),
+        whole_seconds(wasted).alias("wasted_seconds"),
     )
 
 
@@ -159,7 +159,7 @@ def failure_streaks(outcomes: DataFrame, min_days: int = 2) -> DataFrame:
 
 def delay_quantiles(acks: DataFrame) -> DataFrame:
     """Per site and command, estimated quantiles of the seconds from due time to confirmation."""
-    delay = seconds_between(due_at(), F.col("acked_at")).cast("double")
+    delay = micros_between(due_at(), F.col("acked_at")) / MICROS_PER_SECOND
     quantiles = F.percentile_approx(delay, [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     return (
         _confirmed_switches(acks, *SITE_DAY)

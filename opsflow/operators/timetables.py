@@ -94,12 +94,13 @@ class Timetables:
 
     def role_cells(self) -> DataFrame:
         """The data rows of accepted documents, with a column per role and the month in force."""
-        accepted = self._sections.where("reason IS NULL")
-        rows = self._numbered_rows(accepted, "roles", "month_before").selectExpr(
+        positions = F.struct(*(_position(role).alias(role) for role in ROLE_HEADERS))
+        accepted = self._sections.where("reason IS NULL").withColumn("positions", positions)
+        rows = self._numbered_rows(accepted, "positions", "month_before").selectExpr(
             *self._block_keys,
             "seq",
             "month_before",
-            *(f"coalesce({_by_role('cells', role)}, '') AS {role}" for role in ROLE_HEADERS),
+            *(f"coalesce(get(cells, positions.{role}), '') AS {role}" for role in ROLE_HEADERS),
         )
         so_far = earlier_rows(self._block_keys, ["seq"], including_current=True)
         in_block = F.last(cell.month_text("date_text"), ignorenulls=True).over(so_far)
@@ -153,7 +154,7 @@ class Timetables:
                 "opens_table AND size(first_cells) < size(header) AS too_narrow",
                 "too_narrow OR width > size(header) AS misfit",
             )
-            .withColumn("month", cell.month_text(F.expr(_by_role("month_cells", "date_text"))))
+            .withColumn("month", cell.month_text(F.get("month_cells", _position("date_text"))))
             .withColumns(_carried("in_section", earlier))
         )
 
@@ -211,9 +212,9 @@ def _carried(suffix: str, earlier: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _by_role(cells: str, role: str) -> str:
-    """SQL for the element of the array `cells` in the column that has `role`."""
-    return f"get({cells}, int(array_position(roles, '{role}')) - 1)"
+def _position(role: str) -> Column:
+    """The column, from 0, that has `role`; -1 if none has."""
+    return F.expr(f"int(array_position(roles, '{role}')) - 1")
 
 
 def _first_role_with_columns(count_test: str) -> Column:

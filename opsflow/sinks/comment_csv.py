@@ -20,12 +20,13 @@ RECORD = (
 )
 REPLIES = "array<struct<user: string, content: string, like_count: bigint, time: string>>"
 
-# Quotes are doubled as in RFC 4180. Naming the line end keeps Spark from rewriting those
-# inside values.
+# Quotes are doubled as in RFC 4180, and no other character escapes anything. Naming the line end
+# keeps Spark from rewriting those inside values.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from opsflow import filesystem
 from opsflow.formats import xlsx
 from opsflow.formats.blobs import Store
-from opsflow.formats.xlsx_writer import workbook_bytes
+from opsflow.formats.xlsx_writer import row_slices, workbook_bytes
 from opsflow.operators.relational import task_count
 from opsflow.sinks.tables import write_table
 from opsflow.sources.office import expand_files, use_all_cores
@@ -39,6 +39,8 @@ MAX_NAME_BYTES = 255
 
 XML_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+UNDERSCORE = "_x005F_"
+NEEDS_CARE = r"[&<>_\x00-\x1F\uFFFE\uFFFF]"
 
 
 def workbook_name(stem: Column | str) -> Column:
@@ -47,11 +49,18 @@ def workbook_name(stem: Column | str) -> Column:
 
 
 def _xml_text(text: Column) -> Column:
-    text = F.regexp_replace(text, XML_FORBIDDEN, "")
+    xml = F.regexp_replace(text, XML_FORBIDDEN, "")
     # Left as it is, text like _x0041_ would be read back as the character with that code.
-    text = F.regexp_replace(text, r"_(?=x\p{XDigit}{4}_)", "_x005F_")
+    xml = F.regexp_replace(xml, r"_(?=x\p{XDigit}{4}_)", UNDERSCORE)
     for character, entity in XML_ENTITIES.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
+        xml = F.replace(xml, F.lit(character), F.lit(entity))
+    return F.when(text.rlike(NEEDS_CARE), xml).otherwise(text)
+
+
+def _plain_text(xml: Column) -> Column:
+    text = F.replace(xml, F.lit(UNDERSCORE), F.lit("_"))
+    for character, entity in reversed(XML_ENTITIES.items()):
+        text = F.replace(text, F.lit(entity), F.lit(character))
     return text
 
 
@@ -123,25 +132,29 @@ def write_workbooks(
 
 
 def read_workbooks(index: DataFrame, output: str) -> DataFrame:
-    """Read the listed files back: one row per sheet row, headers included, empty cells as ''."""
-    folder = filesystem.qualified(index.sparkSession, f"{output}/workbooks")
-    store = Store(folder)
-
-    def read(file: str) -> Iterator[tuple]:
-        content = store.read(file)
-        return xlsx.sheet_chunks(content, list(xlsx.Workbook(content).tabs))
-
-    chunks = expand_files(use_all_cores(index), read, ["file"], xlsx.CHUNK_SCHEMA)
-    opens_timetable = F.expr("lessons_before + rows_before = 0")
-    sheet_rows = (
-        F.when(F.col("fault").isNotNull(), F.raise_error(F.concat_ws(": ", "file_name", "detail")))
-        .when(opens_timetable, F.array_prepend("rows", F.col("header")))
-        .otherwise(F.col("rows"))
+    """Read back the files that `write_workbooks` listed: one row per sheet row, with the header.
+
+    A task only inflates a file and cuts it between rows. Spark deals the slices out and undoes
+    the rendering, so one very long timetable holds nothing up. For workbooks from anywhere else,
+    use `read_sheets`.
+    """
+    store = Store(filesystem.qualified(index.sparkSession, f"{output}/workbooks"))
+    slices = expand_files(
+        use_all_cores(index),
+        lambda file: row_slices(store.read(file)),
+        ["file"],
+        "sheet string, xml string",
     )
-    first_row_no = F.when(opens_timetable, 1).otherwise(F.expr("lessons_before + rows_before + 2"))
-    return chunks.select("*", F.posexplode(sheet_rows).alias("offset", "texts")).select(
-        *index.drop("file", "lessons_before").columns,
-        "sheet",
-        (first_row_no + F.col("offset")).alias("row_no"),
-        F.transform("texts", lambda text: F.coalesce(text, F.lit(""))).alias("cells"),
+    row_no = F.regexp_extract("row", r'<row r="(\d+)">', 1).cast("bigint")
+    texts = F.regexp_extract_all("row", F.lit("<t [^>]*>([^<]*)</t>"))
+    return (
+        slices.repartition(task_count(index))
+        .withColumn("row", F.explode(F.split("xml", "</row>")))
+        .where(F.expr("lessons_before = 0") | (row_no > 1))
+        .select(
+            *index.drop("file", "lessons_before").columns,
+            "sheet",
+            (row_no + F.col("lessons_before")).alias("row_no"),
+            F.transform(texts, _plain_text).alias("cells"),
+        )
     )

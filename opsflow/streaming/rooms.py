@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opsflow.operators import bookings, devices, rooms
 from opsflow.operators.relational import latest
 from opsflow.parallel import together
+from opsflow.scratch import materialize
 from opsflow.sinks.tables import Buckets, PartitionedTable, partition_values
 from opsflow.sources.tables import read_parquet
 from opsflow.streaming.runner import IncrementalJob
@@ -87,9 +88,6 @@ class _DayPlanner(CurrentBookings):
         booked = bookings.rooms_of_locations(bookings.counted_rows(self.bookings.read(days)))
         return rooms.available_rooms(booked, self._planned(days), self.registry)
 
-    def _reconciled(self, days: list[date]) -> DataFrame:
-        return rooms.reconcile(self._available(days), self._planned(days))
-
 
 class RoomPlan(_DayPlanner):
     """Keep each day's device commands and reconciliation current as bookings arrive.
@@ -104,25 +102,27 @@ class RoomPlan(_DayPlanner):
         self.reconciliation = self._table("reconciliation", RECONCILIATION)
         together(
             spark,
-            lambda: self._switch_off(self._days_absent_from(self.off_commands)),
-            lambda: self._reconcile(self._days_absent_from(self.reconciliation)),
+            lambda: self._plan_evenings(self._days_absent_from(self.off_commands)),
+            lambda: self._plan_mornings(self._days_absent_from(self.reconciliation)),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.merge(batch)
-        together(self.spark, lambda: self._switch_on(days), lambda: self._reconcile(days))
+        self._plan_mornings(self.merge(batch))
 
     def result(self) -> DataFrame:
         return self.on_commands.read().unionByName(self.off_commands.read())
 
-    def _switch_on(self, days: list[date]) -> None:
-        self.on_commands.replace(rooms.on_commands(self._available(days)), days)
-
-    def _switch_off(self, days: list[date]) -> None:
+    def _plan_evenings(self, days: list[date]) -> None:
         self.off_commands.replace(rooms.off_commands(self._planned(days), self.registry), days)
 
-    def _reconcile(self, days: list[date]) -> None:
-        self.reconciliation.replace(self._reconciled(days), days)
+    def _plan_mornings(self, days: list[date]) -> None:
+        available = materialize(self._available(days))
+        compared = rooms.reconcile(available, self._planned(days))
+        together(
+            self.spark,
+            lambda: self.on_commands.replace(rooms.on_commands(available), days),
+            lambda: self.reconciliation.replace(compared, days),
+        )
 
 
 class RoomAlerts(_DayPlanner):
@@ -140,7 +140,8 @@ class RoomAlerts(_DayPlanner):
         return self.alerts.read()
 
     def _refresh(self, days: list[date]) -> None:
-        self.alerts.replace(rooms.alerts(self._reconciled(days)), days)
+        compared = rooms.reconcile(self._available(days), self._planned(days))
+        self.alerts.replace(rooms.alerts(compared), days)
 
 
 class DeviceStates(IncrementalJob):
