@@ -21,7 +21,7 @@ def merge_logs(
     files are listed, and `merged_log`, which is partitioned by `log_date`.
     """
     files = read_files(spark, log_files, "log_files")
-    logs = LogFiles(files, wanted=in_window(run_date, n_days)).decode_once()
+    logs = LogFiles(files, wanted=in_window(run_date, n_days), checkpoint=True)
     merged, _ = together(
         spark,
         lambda: write_table(logs.merged(), f"{output}/merged_log", partition_by="log_date"),

@@ -42,7 +42,7 @@ def normalize_timetables(
     spark: SparkSession, doc_rows: str, output: str, year: int = YEAR
 ) -> DataFrame:
     """Turn extracted table rows into clean lessons. Replaces `timetable` and `rejects`."""
-    timetables = Timetables(read_parquet(spark, doc_rows, "doc_rows")).gather_once()
+    timetables = Timetables(read_parquet(spark, doc_rows, "doc_rows"), checkpoint=True)
     lessons = timetables.lessons(year).select(
         *DOCUMENT, "seq", *IMPORT_COLUMNS, "start_ts", "end_ts", "day_defaulted"
     )

@@ -37,17 +37,16 @@ def in_window(run_date: date, n_days: int = WINDOW_DAYS) -> Column:
 
 
 class LogFiles:
-    """The first sheets of landed log files. Only `.xlsx` files that are `wanted` get opened."""
+    """The first sheets of landed log files. Only `.xlsx` files that are `wanted` get opened.
 
-    def __init__(self, files: DataFrame, wanted: Column | bool = True):
+    A caller that takes several results passes `checkpoint`, so that each file is decoded once.
+    """
+
+    def __init__(self, files: DataFrame, wanted: Column | bool = True, checkpoint: bool = False):
         is_opened = F.col("path").endswith(".xlsx") & F.lit(wanted)
+        chunks = read_sheets(use_all_cores(files.where(is_opened).drop("modified_at")))
+        self._chunks = materialize(chunks) if checkpoint else chunks
         self._skipped = files.where(~is_opened).drop("content", "modified_at")
-        self._chunks = read_sheets(use_all_cores(files.where(is_opened).drop("modified_at")))
-
-    def decode_once(self) -> "LogFiles":
-        """Keep the decoded sheets on shared storage, for callers that take several results."""
-        self._chunks = materialize(self._chunks)
-        return self
 
     def statuses(self) -> DataFrame:
         """Every file with one of `STATUSES`, its number of data rows and what went wrong."""

@@ -38,7 +38,7 @@ class TimetableFiles:
         self._skipped = files.where(f"NOT {IS_DOCX}").select(*UPLOAD)
         # A fault is the same on all of a file's rows, so it can travel as part of the key.
         decoded = _decode(files, paths).fillna({"fault": ""})
-        self._timetables = Timetables(decoded, [*UPLOAD, "fault"]).gather_once()
+        self._timetables = Timetables(decoded, [*UPLOAD, "fault"], checkpoint=True)
 
     def statuses(self) -> DataFrame:
         """Every file as `converted`, `skipped`, `unreadable` or the reason for its rejection."""

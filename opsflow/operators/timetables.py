@@ -38,18 +38,23 @@ IMPORT_COLUMNS = (
 
 
 class Timetables:
-    """The documents in a table of `table_no`, `row_no` and `cells`, told apart by `keys`."""
+    """The documents in a table of `table_no`, `row_no` and `cells`, told apart by `keys`.
 
-    def __init__(self, doc_rows: DataFrame, keys: Sequence[str] = DOCUMENT, fan_in: int = FAN_IN):
+    A caller that takes several results passes `checkpoint`, so that the rows are gathered once.
+    """
+
+    def __init__(
+        self,
+        doc_rows: DataFrame,
+        keys: Sequence[str] = DOCUMENT,
+        checkpoint: bool = False,
+        fan_in: int = FAN_IN,
+    ):
         self.keys = list(keys)
         self._section_keys = [*keys, "section"]
         self._block_keys = [*keys, "section", "table_no", "block"]
-        self._blocks = self._gather_blocks(doc_rows, fan_in)
-
-    def gather_once(self) -> "Timetables":
-        """Keep the shuffled blocks on shared storage, for callers that take several results."""
-        self._blocks = materialize(self._blocks)
-        return self
+        blocks = self._gather_blocks(doc_rows, fan_in)
+        self._blocks = materialize(blocks) if checkpoint else blocks
 
     def data_rows(self) -> DataFrame:
         """The data rows of all documents, numbered by `seq` and padded to their header's width.
@@ -190,7 +195,7 @@ class Timetables:
     def _numbered_rows(self, sections: DataFrame, *columns: str) -> DataFrame:
         """The data rows of `sections`, with `seq` and the named facts about their block."""
         within = self._block_summaries.select(
-            *self._block_keys, "section", "n_headers", "rows_in_section", "month_in_section"
+            *self._block_keys, "n_headers", "rows_in_section", "month_in_section"
         )
         placement = within.join(sections, self._section_keys).selectExpr(
             "*",

@@ -107,7 +107,7 @@ def timetable_clashes(spark: SparkSession, data_dir: str, year: int = YEAR) -> D
 
 def timetable_clash_groups(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The timetables that must be rescheduled together, because clashes chain them."""
-    extracted = _extracted(spark, data_dir).gather_once()
+    extracted = Timetables(read_table(spark, data_dir, "doc_rows"), checkpoint=True)
     accepted = extracted.verdicts().where("reason IS NULL").select(*DOCUMENT)
     return lessons.clash_groups(extracted.lessons(year), accepted)
 

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsflow import filesystem
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="opsflow-")
-    if not in_use:
+    if not (in_use or "").startswith(filesystem.qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.operators.relational import task_count
+from opsflow.sinks.tables import replacing
 
 LINES_PER_TASK = 5_000_000
 
@@ -15,12 +16,9 @@ def write_site_reports(lines: DataFrame, folder: str) -> None:
     files, whose names sort in reading order.
     """
     stretch = F.expr(f"(line_no - 1) div {LINES_PER_TASK}")
-    (
+    ordered = (
         lines.repartitionByRange(task_count(lines), "site_id", stretch)
         .sortWithinPartitions("site_id", "line_no")
         .select("site_id", "line")
-        .write.partitionBy("site_id")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .text(folder)
     )
+    replacing(ordered.write.partitionBy("site_id"), lines.sparkSession, folder).text(folder)

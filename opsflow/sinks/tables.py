@@ -1,11 +1,12 @@
 """Plain Parquet tables that a job can write again without doubling rows."""
 
+import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,15 @@ from opsflow import filesystem
 from opsflow.parallel import together
 
 BUCKET_PREFIX = "bucket_of_"
+SPARK_OUTPUT_NAME = re.compile(r"part-\d|\w+=|[_.]")
+
+
+def replacing(writer: DataFrameWriter, spark: SparkSession, path: str) -> DataFrameWriter:
+    """Let `writer` replace an earlier run's output at `path`, but never anybody's own files."""
+    for name in filesystem.children(spark, path):
+        if not SPARK_OUTPUT_NAME.match(name):
+            raise FileExistsError(f"{path} holds {name}, which no job wrote. Write elsewhere.")
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -21,7 +31,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
         writer = rows.write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    replacing(writer, rows.sparkSession, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -38,7 +38,7 @@ class CommentExport(IncrementalJob):
 
     The latest fetch of every page is stored, decoded. A page shows in the export once all pages
     before it are good, and leaves again if a later fetch of one of them fails. Lookups and
-    replies are decoded once, when the job starts.
+    replies are decoded once, when the job starts, so they must land before their pages do.
     """
 
     source, arrival_order = "comment_pages", "fetch_id"

@@ -33,7 +33,7 @@ class LogIngest(IncrementalJob):
         self.log_rows = BatchLog(spark, f"{output}/log_rows", LOG_ROWS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        logs = LogFiles(batch).decode_once()
+        logs = LogFiles(batch, checkpoint=True)
         together(
             self.spark,
             lambda: self.log_rows.add(logs.rows(), batch_id),

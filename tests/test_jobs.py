@@ -88,6 +88,15 @@ class TestLogins:
         assert merge_logs(spark, folder, out, self.RUN_DATE, n_days=2).count() == 3
         assert [path.name for path in Path(out).glob("merged_log/log*")] == ["log_date=2025-01-30"]
 
+    @pytest.mark.parametrize("folder", ["reports", "merged_log"])
+    def test_other_peoples_files_are_not_replaced(self, spark, land, out, folder):
+        minutes = Path(out, folder, "minutes.txt")
+        minutes.parent.mkdir(parents=True)
+        minutes.write_text("keep")
+        with pytest.raises(FileExistsError, match="minutes.txt"):
+            report_logins(spark, land({"notes.txt": b"x"}), out, self.RUN_DATE)
+        assert minutes.read_text() == "keep"
+
     def test_blank_and_repeated_headers_lose_no_cell(self, spark, land, out):
         sheet = one_sheet(["a", None, "a", "a", "a.1"], list("123456"))
         merged = merge_logs(spark, land({"syslog_2025-01-30.xlsx": sheet}), out, self.RUN_DATE)
