@@ -7,7 +7,7 @@ WITH entries AS (
     FROM entries
     WINDOW account AS (PARTITION BY site_id, user_name ORDER BY logged_at, log_id)
 ), visits AS (
-    SELECT *, count(*) FILTER (after_pause) OVER account AS visit
+    SELECT *, sum(if(after_pause, 1, 0)) OVER account AS visit
     FROM gaps
     WINDOW account AS (PARTITION BY site_id, user_name ORDER BY logged_at, log_id)
 )
