@@ -16,7 +16,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "2g",
+        "spark.driver.memory": "4g",
+        # Spark keeps the plans of past queries in memory even when its web page is off.
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
         # Clocks change here on 2025-03-30, inside the sample data. No result may notice.
         "spark.sql.session.timeZone": "Europe/Berlin",
