@@ -42,6 +42,12 @@ def first_data_file(spark: SparkSession, path: str) -> str:
     return ""
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself, with all that it holds."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def modified_millis(spark: SparkSession, path: str) -> int:
     """When the file last changed, in milliseconds since 1970."""
     system, location = _resolve(spark, path)

@@ -1,13 +1,10 @@
 """Connected components and PageRank as repeated joins, with lineage cut on shared storage."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from opsflow.operators.relational import skew_join
-from opsflow.scratch import materialize, new_folder
-from opsflow.sinks.tables import write_table
+from opsflow.scratch import Workspace, materialize
 
 LINKS_PER_SALT = 100_000
 LINKS_PER_TASK = 2_000_000
@@ -21,18 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond", 2014). Even a long chain needs few passes, and the
     number of edges never grows.
     """
-    folder = new_folder(edges.sparkSession, "components")
-    links = (
+    workspace = Workspace(edges.sparkSession, "components")
+    links = workspace.store(
         edges.where("src != dst")
         .selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
         .distinct()
     )
-    for step in count():
+    while not _only_stars(links):
         # A table and not a checkpoint, whose size estimate would multiply with every self-join.
-        links = write_table(links, f"{folder}/step-{step}")
-        if _only_stars(links):
-            break
-        links = _small_star(_large_star(links))
+        earlier, links = links, workspace.store(_small_star(_large_star(links)))
+        workspace.release(earlier)
     members = links.selectExpr("high AS node", "low AS component")
     sizes = members.groupBy("component").agg(F.expr("count(*) + 1 AS component_size"))
     centres = sizes.withColumn("node", F.col("component"))

@@ -6,12 +6,15 @@ Whatever is kept here outlives the loss of any executor.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from opsflow import filesystem
 
 SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +40,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for use by several later steps."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def _shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+class Workspace:
+    """The intermediate tables of one computation, in a new folder of their own.
+
+    Unlike a checkpoint, a table is compressed, is read by column, and tells the optimizer its
+    true size, so that it is broadcast only if it is small.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._folder = new_folder(spark, name)
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, and return them without their lineage."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with _shuffles_freed_early(self._spark):
+            rows.write.parquet(path, compression="zstd")
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables that `store` returned, once nothing will read them again."""
+        for table in tables:
+            filesystem.delete_folder(self._spark, self._paths.pop(table))
