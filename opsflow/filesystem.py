@@ -42,6 +42,13 @@ def first_data_file(spark: SparkSession, path: str) -> str:
     return ""
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of bytes and of files below `folder`."""
+    system, location = _resolve(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
+
+
 def delete_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller has made itself, with all that it holds."""
     system, location = _resolve(spark, folder)

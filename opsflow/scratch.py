@@ -15,6 +15,8 @@ from opsflow import filesystem
 
 SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+TINY_TABLE_BYTES = 2 << 20
+MANY_FILES = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,12 +68,22 @@ class Workspace:
         self._paths: dict[DataFrame, str] = {}
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once, and return them without their lineage."""
+        """Compute `rows` once, and return them without their lineage.
+
+        A table that proves tiny comes back as one partition. Spark then groups and joins it
+        without a shuffle, which is most of the cost of a loop over a small state.
+        """
         path = f"{self._folder}/{uuid.uuid4().hex}"
         with _shuffles_freed_early(self._spark):
             rows.write.parquet(path, compression="zstd")
         table = self._spark.read.schema(rows.schema).parquet(path)
+        n_bytes, n_files = filesystem.usage(self._spark, path)
+        if n_bytes <= TINY_TABLE_BYTES:
+            table = table.coalesce(1)
         self._paths[table] = path
+        if n_bytes <= TINY_TABLE_BYTES and n_files > MANY_FILES:
+            scattered, table = table, self.store(table)
+            self.release(scattered)
         return table
 
     def release(self, *tables: DataFrame) -> None:
