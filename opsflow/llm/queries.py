@@ -3,11 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsflow.llm import lines, secrets, simhash, substrings
+from opsflow.llm import (
+    contamination,
+    licenses,
+    lines,
+    mixing,
+    neighbours,
+    pages,
+    quality,
+    secrets,
+    simhash,
+    substrings,
+)
+from opsflow.operators.ordering import number_rows
+from opsflow.scratch import Workspace
 from opsflow.sources.tables import table_paths
 
+WORD = r"[^ \t-\r]+"
 # Any white space between words but a single space.
 IRREGULAR_SPACE = r"[ \t-\r]{2,}|[\t-\r]"
+QUERY_EVERY = 20
+N_NEIGHBOURS = 20
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_VOLUME = 1.5
+MAX_COPIES = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -15,6 +34,24 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(*table_paths(data_dir, table))
 
 
+def trusted_documents(docs: DataFrame, data_dir: str) -> DataFrame:
+    """A bounded sample of the documents that `labels` calls good and not toxic."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return quality.trusted_sample(docs, labels.where("quality = 1 AND toxic IS DISTINCT FROM 1"))
+
+
+def weighted_mix(docs: DataFrame, *dropped: str) -> DataFrame:
+    """Mix `docs` by their words, without the `dropped` columns.
+
+    The sources, in order of name and null last, get the `SOURCE_WEIGHTS` in turn.
+    """
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = Workspace(docs.sparkSession, "sized").store(docs.withColumn("size", size).drop(*dropped))
+    sources = number_rows(sized.select("source").distinct(), [], [F.asc_nulls_last("source")], "turn")
+    weight = F.lit(list(SOURCE_WEIGHTS))[((F.col("turn") - 1) % len(SOURCE_WEIGHTS)).cast("int")]
+    return mixing.mix_sources(sized, sources.withColumn("weight", weight), MIX_VOLUME, MAX_COPIES)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of those that stay."""
     cut = substrings.remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
@@ -22,6 +59,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether it is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality.classify_quality(docs, trusted_documents(docs, data_dir))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets. A document stands for a repository, and its source for the owner."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -46,12 +89,44 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other rows of `embeddings`, for each row whose id is a multiple of 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_graph(vectors), queries, N_NEIGHBOURS)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    extracted = pages.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds at least half of some benchmark item."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return contamination.flag_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat, or nearly repeat, an earlier line."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return lines.dedup_lines(docs.select("doc_id", "text"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license text or notice in the documents, with its span and coverage."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes of each document, beside its source's size and target."""
+    mixed = weighted_mix(read_corpus_table(spark, data_dir, "documents"), "text")
+    return mixed.selectExpr(
+        "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "rate", "copies"
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and the first document of its group."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
