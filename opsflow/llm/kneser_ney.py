@@ -46,6 +46,7 @@ MIN_FREQUENCY = 3
 NGRAMS_PER_SHARD = 1_000_000
 TEXT_BYTES_PER_GROUP = 64 << 20
 ROW_BITS = np.uint64(24)
+KEY_SEED = np.uint64(0x5851F42D4C957F2D)
 
 
 @dataclass(frozen=True)
@@ -214,7 +215,7 @@ def _ngram_columns(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.nda
 
 def _ngram_keys(model: np.ndarray, columns: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """The unsigned keys of the n-grams made of the first column, the first two, and so on."""
-    key = model.view(np.uint64)
+    key = scramble(model.view(np.uint64) ^ KEY_SEED)
     for column in columns:
         key = scramble(key + column.view(np.uint32))
         yield key

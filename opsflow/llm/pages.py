@@ -105,6 +105,7 @@ class _Element:
     path: int = 0
     start: int = 0
     end: int = 0
+    has_class: bool = False
     unseen: bool = False
     furniture: bool = False
     holds_title: bool = False
@@ -195,6 +196,7 @@ class _LineReader(HTMLParser):
         parent = self._open[-1]
         path = hash((parent.path, tag, attributes.get("class")))
         element = _Element(tag, parent, path=path, start=len(self._lines))
+        element.has_class = bool(attributes.get("class"))
         element.block = element if tag in BLOCKS else parent.block
         element.article = element if tag == "article" else parent.article
         element.furniture = bool(self._furniture_signs(tag, attributes))
@@ -256,7 +258,11 @@ def _article_range(lines: list[_Line], dense: np.ndarray) -> tuple[int, int]:
         first, last = np.flatnonzero(dense)[[0, -1]]
         start = first - _n_leading(lines[:first][::-1], PROSE)
         return start, last + 1 + _n_leading(lines[last + 1 :], PROSE)
-    sections = [element for element in weights if element.path == best.path]
+    sections = [
+        element
+        for element in weights
+        if element.path == best.path and (best.has_class or element.parent is best.parent)
+    ]
     start = min(section.start for section in sections)
     start -= _n_leading(lines[:start][::-1], HEADINGS)
     return start, max(section.end for section in sections)
