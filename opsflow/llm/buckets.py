@@ -20,17 +20,17 @@ def signed(bits: int) -> int:
 def tiles(
     workspace: Workspace, fingerprints: DataFrame, masks: Sequence[int], slice_size: int
 ) -> DataFrame:
-    """Deal distinct `fingerprint`s so that any two that agree under a `mask` share a `tile`.
+    """Deal distinct `fingerprint`s so that any two that agree under a mask share a `tile`.
 
     A bucket holds the fingerprints that agree under one mask, and is usually one tile. A large
     bucket is cut into slices of about `slice_size`, and each pair of slices is a tile, so no task
     gets a whole hot bucket and no two members miss each other. Bucket sizes are estimated from a
-    sample, which affects only how evenly the work is spread.
+    sample, which affects only how evenly the work is spread. A tile's number, modulo the number of
+    masks, says which mask it belongs to.
     """
-    members = fingerprints.select(
-        "fingerprint",
-        F.explode(F.array(*(F.lit(signed(mask)).cast("long") for mask in masks))).alias("mask"),
-    ).withColumn("bucket", F.expr("xxhash64(mask, fingerprint & mask)"))
+    all_masks = F.array(*(F.lit(signed(mask)).cast("long") for mask in masks))
+    members = fingerprints.select("fingerprint", F.posexplode(all_masks).alias("mask_no", "mask"))
+    members = members.withColumn("bucket", F.expr("xxhash64(mask_no, fingerprint & mask)"))
     one_in = max(1, slice_size // SAMPLES_PER_SLICE)
     large = workspace.store(
         members.where(f"pmod(hash(fingerprint), {one_in}) = 0")
@@ -43,9 +43,6 @@ def tiles(
         .fillna({"n_slices": 1})
         .withColumn("own", F.expr("pmod(xxhash64(fingerprint), n_slices)"))
         .withColumn("other", F.expr("explode(sequence(0L, n_slices - 1))"))
-        .selectExpr(
-            "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
-            "mask",
-            "fingerprint",
-        )
+        .withColumn("tile", F.expr("xxhash64(bucket, least(own, other), greatest(own, other))"))
+        .selectExpr(f"shiftrightunsigned(tile, 16) * {len(masks)} + mask_no AS tile", "fingerprint")
     )

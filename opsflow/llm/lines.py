@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from opsflow.llm.buckets import SLICE_SIZE, signed, tiles
 from opsflow.llm.documents import keyed_texts, unpacked, with_findings
 from opsflow.operators.graphs import connected_components
-from opsflow.operators.relational import compute_once, skew_join
+from opsflow.operators.relational import compute_once, skew_join, task_count
 from opsflow.scratch import Workspace
 
-BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+WORD = r"[\p{LD}\p{M}]+"
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
+MAX_WEIGHT = 8
+LANES = 0x0001_0001_0001_0001
+WORDS_PER_PART = ((1 << 15) - 1) // MAX_WEIGHT
+TILE_ROWS_PER_TASK = 1_000_000
 
 
 def dedup_lines(
@@ -42,17 +46,19 @@ def dedup_lines(
     worded = lines.where("fingerprint IS NOT NULL")
     close = _close_fingerprints(workspace, worded, max_distance, slice_size)
     suspects = workspace.store(_spelled_out(worded, close, texts))
-    groups = _similar_groups(workspace, suspects, close, min_similarity)
+    later = _later_lines(workspace, suspects, close, min_similarity)
     workspace.release(close, suspects)
 
-    later = groups.where("node != component").selectExpr("node AS place", "false AS first")
-    marks = lines.selectExpr("place", "true AS first").unionByName(later)
+    marks = lines.selectExpr("place", "true AS first").union(later.selectExpr("place", "false"))
     kept = marks.groupBy(F.col("place.doc").alias("doc")).agg(
         F.expr("""sort_array(array_except(
             collect_list(IF(first, place.line_no, NULL)), collect_list(IF(first, NULL, place.line_no))
         )) AS kept""")
     )
-    rows = compute_once(with_findings(docs, kept), lines=F.split("row.text", "\n"))
+    # The line numbers are a small fraction of the texts, which a sort would have to move.
+    rows = with_findings(docs, kept.hint("shuffle_hash"))
+    rows = rows.withColumn("kept", F.coalesce("kept", F.array()))
+    rows = compute_once(rows, lines=F.split("row.text", "\n"))
     return unpacked(
         rows,
         text=F.expr("IF(lines IS NULL, NULL, array_join(transform(kept, i -> lines[i]), '\\n'))"),
@@ -75,62 +81,65 @@ def pigeonhole_masks(max_distance: int, n_fingerprints: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, k)]
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), BETWEEN_WORDS), "")
+def _words(line: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """One row per wording: its first `place`, and the SimHash `fingerprint` of its set of words.
+    """One row per distinct line: its first `place`, and the SimHash `fingerprint` of its words.
 
-    A line without words is a wording of its own, with a null fingerprint.
+    A word votes with its length, which keeps "the" and "of" from making all lines alike. A line
+    without words is distinct from all others, and has a null fingerprint.
+
+    Each sum counts four bit positions at once, in 16 bits each. A line too long for that is voted
+    on in parts, and gets the smallest of their fingerprints.
     """
-    lines = texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = ["doc_id", "text_hash", "line_no"]
-    features = (
-        compute_once(lines, words=_words(F.col("line")))
-        .withColumn(
-            "wording", F.when(F.size("words") > 0, F.xxhash64("words")).otherwise(F.xxhash64(*place))
-        )
-        .select(*place, "wording", F.explode_outer(F.array_distinct("words")).alias("word"))
-        .withColumn("bits", F.xxhash64("word"))
-    )
-    # Each sum counts two bit positions at once, one in either half of a long.
-    votes = features.groupBy(*place, "wording").agg(
-        F.count("word").alias("n"),
-        *(F.expr(f"sum(shiftright(bits, {i}) & {1 << 32 | 1}) AS votes_{i}") for i in range(32)),
+    ballots = (
+        texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumns({"line_hash": F.xxhash64("line"), "line_check": F.hash("line")})
+        .select(*place, "line_hash", "line_check", F.posexplode_outer(_words("line")))
+        .withColumns({"bits": F.xxhash64("col"), "part": F.expr(f"pos DIV {WORDS_PER_PART}")})
+        .withColumn("weight", F.least(F.octet_length("col"), F.lit(MAX_WEIGHT)))
     )
-    majorities = " + ".join(
-        f"shiftleft(IF(2 * (votes_{i} & {(1 << 32) - 1}) > n, 1L, 0L)"
-        f" | IF(2 * shiftright(votes_{i}, 32) > n, {1 << 32}, 0L), {i})"
-        for i in range(32)
+    votes = ballots.groupBy(*place, "line_hash", "line_check", "part").agg(
+        # With this added, bit 14 of a lane is set exactly where the lane holds a majority.
+        F.expr(f"({(1 << 14) - 1} - sum(weight) DIV 2) * {LANES} AS bias"),
+        *(F.expr(f"sum((shiftright(bits, {i}) & {LANES}) * weight) AS v{i}") for i in range(16)),
     )
+    bits = " | ".join(f"shiftleft(shiftright(v{i} + bias, 14) & {LANES}, {i})" for i in range(16))
     occurrences = votes.selectExpr(
         "struct(struct(doc_id, text_hash) AS doc, line_no) AS place",
-        "wording",
-        f"IF(n > 0, {majorities}, NULL) AS fingerprint",
+        "IF(part IS NULL, xxhash64(doc_id, text_hash, line_no), line_hash) AS line_hash",
+        "line_check",
+        f"IF(part IS NULL, NULL, {bits}) AS fingerprint",
+    )
+    firsts = occurrences.groupBy("line_hash", "line_check").agg(
+        F.min("place").alias("place"), F.min("fingerprint").alias("fingerprint")
     )
-    firsts = occurrences.groupBy("wording", "fingerprint").agg(F.min("place").alias("place"))
-    return firsts.drop("wording")
+    return firsts.select("place", "fingerprint")
 
 
 def _close_fingerprints(
     workspace: Workspace, lines: DataFrame, max_distance: int, slice_size: int
 ) -> DataFrame:
-    """The pairs `low` <= `high` of fingerprints whose wordings must be compared.
+    """The pairs `low` <= `high` of fingerprints whose lines must be compared.
 
     The join is on distinct fingerprints. However many lines look alike, a fingerprint has no more
     partners than there are ways to flip `max_distance` bits.
     """
     distinct = workspace.store(lines.groupBy("fingerprint").count())
-    masks = pigeonhole_masks(max_distance, distinct.count())
-    dealt = tiles(workspace, distinct, masks, slice_size)
-    cases = " ".join(f"WHEN ((low ^ high) & {signed(m)}) = 0 THEN {signed(m)}" for m in masks)
+    n_fingerprints = distinct.count()
+    masks = pigeonhole_masks(max_distance, n_fingerprints)
+    n_tasks = max(task_count(lines), n_fingerprints * len(masks) // TILE_ROWS_PER_TASK)
+    dealt = tiles(workspace, distinct, masks, slice_size).repartition(n_tasks, "tile")
+    cases = (f"WHEN ((low ^ high) & {signed(mask)}) = 0 THEN {i}" for i, mask in enumerate(masks))
     # A pair agrees under several masks, and is reported under the first of them.
-    reported = f"IF(bit_count(low ^ high) <= {max_distance}, mask = CASE {cases} END, false)"
+    is_first = f"tile % {len(masks)} = CASE {' '.join(cases)} END"
     unequal = (
-        dealt.selectExpr("tile", "mask", "fingerprint AS low")
-        .join(dealt.selectExpr("tile", "mask", "fingerprint AS high"), ["tile", "mask"])
-        .where(f"low < high AND {reported}")
+        dealt.selectExpr("tile", "fingerprint AS low")
+        .join(dealt.selectExpr("tile", "fingerprint AS high").hint("shuffle_hash"), "tile")
+        .where(f"IF(low < high AND bit_count(low ^ high) <= {max_distance}, {is_first}, false)")
         .select("low", "high")
         .distinct()
     )
@@ -148,26 +157,27 @@ def _spelled_out(lines: DataFrame, close: DataFrame, texts: DataFrame) -> DataFr
     """
     partnered = close.selectExpr("explode(array(low, high)) AS fingerprint").distinct()
     wanted = (
-        skew_join(lines, partnered, ["fingerprint"], "left_semi")
+        skew_join(lines, partnered.hint("shuffle_hash"), ["fingerprint"], "left_semi")
         .groupBy(F.col("place.doc").alias("doc"))
         .agg(F.collect_list(F.struct("place", "fingerprint")).alias("wanted"))
     )
-    found = compute_once(skew_join(texts, wanted, ["doc"]), lines=F.split("text", "\n")).selectExpr(
+    holders = skew_join(texts, wanted.hint("shuffle_hash"), ["doc"])
+    found = compute_once(holders, lines=F.split("text", "\n")).selectExpr(
         "inline(transform(wanted, w -> struct(w.place, w.fingerprint, lines[w.place.line_no])))"
         " AS (place, fingerprint, line)"
     )
     codes = F.transform(
-        _words(F.col("line")),
+        _words("line"),
         lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), 1 << 20) + (1 << 16)), 8, "0"),
     )
     symbols = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
     return found.select("place", "fingerprint", symbols.alias("symbols")).distinct()
 
 
-def _similar_groups(
+def _later_lines(
     workspace: Workspace, suspects: DataFrame, close: DataFrame, min_similarity: float
 ) -> DataFrame:
-    """The connected groups of similar lines, as places `node` and `component`.
+    """The `place` of each line that is connected to an earlier one by similar lines.
 
     The first line of each fingerprint stands for it, and is compared with its other lines and with
     the first lines of close fingerprints. That joins up a crowd of alike lines in linear time.
@@ -182,16 +192,14 @@ def _similar_groups(
         _end(leading, "low"),
         ["low"],
     )
-    groups = connected_components(_verified(across.unionByName(within), min_similarity))
+    groups = connected_components(_verified(across.unionByName(within), "place", min_similarity))
 
     labelled = skew_join(members, groups.selectExpr("node AS place", "component"), ["place"], "left")
     labelled = workspace.store(labelled.withColumn("component", F.coalesce("component", "place")))
-    further = workspace.store(_verified(_pairs_across_groups(labelled, close), min_similarity))
-    if not further.isEmpty():
-        known = groups.selectExpr("node AS src", "component AS dst")
-        groups = connected_components(known.unionByName(further))
-    workspace.release(members, labelled, further)
-    return groups
+    further = _pairs_across_groups(labelled, close)
+    merged = connected_components(_verified(further, "component", min_similarity))
+    workspace.release(members, labelled)
+    return groups.unionByName(merged).where("node != component").selectExpr("node AS place")
 
 
 def _pairs_across_groups(labelled: DataFrame, close: DataFrame) -> DataFrame:
@@ -216,8 +224,9 @@ def _join_ends(pairs: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     return pairs
 
 
-def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, node: str, min_similarity: float) -> DataFrame:
+    """The similar pairs, as links between the values of their ends' column `node`."""
     longer = "greatest(length(low_symbols), length(high_symbols))"
     allowed_edits = f"int((1 - {min_similarity}D) * {longer} + 1e-9)"
     similar = pairs.where(f"levenshtein(low_symbols, high_symbols, {allowed_edits}) >= 0")
-    return similar.selectExpr("low_place AS src", "high_place AS dst")
+    return similar.selectExpr(f"low_{node} AS src", f"high_{node} AS dst")

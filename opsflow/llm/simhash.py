@@ -81,7 +81,6 @@ def fingerprint_components(
     distinct = workspace.store(fingerprints.select("fingerprint").distinct())
     links = (
         tiles(workspace, distinct, covering_masks(max_distance), slice_size)
-        .select("tile", "fingerprint")
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_link_tiles, max_distance=max_distance), "src long, dst long")
