@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsflow.scratch import Workspace
+
 KEYS_PER_CELL = 4
 MAX_CELLS = 1 << 21
 BIT_SHIFTS = (0, 6, 12)
@@ -16,11 +18,11 @@ def bloom_filter(keys: DataFrame) -> np.ndarray:
     """
     n_cells = min(MAX_CELLS, keys.count() // KEYS_PER_CELL + 4096)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in BIT_SHIFTS)
-    filled = (
-        keys.groupBy(F.expr(f"int(shiftright(shiftrightunsigned(key, 32) * {n_cells}, 32)) AS cell"))
-        .agg(F.expr(f"bit_or({bits}) AS bits"))
-        .toArrow()
-    )
+    cell = F.expr(f"int(shiftright(shiftrightunsigned(key, 32) * {n_cells}, 32)) AS cell")
+    workspace = Workspace(keys.sparkSession, "bloom")
+    table = workspace.store(keys.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")))
+    filled = table.toArrow()
+    workspace.release(table)
     cells = np.zeros(n_cells, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return cells.view(np.uint64)

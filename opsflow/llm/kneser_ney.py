@@ -44,7 +44,7 @@ UNSEEN_WORDS = 1_000_000
 MAX_FREQUENT_NGRAMS = 1 << 18
 MIN_FREQUENCY = 3
 NGRAMS_PER_SHARD = 1_000_000
-TEXT_BYTES_PER_GROUP = 64 << 20
+TEXT_BYTES_PER_GROUP = 128 << 20
 ROW_BITS = np.uint64(24)
 KEY_SEED = np.uint64(0x5851F42D4C957F2D)
 
@@ -81,6 +81,7 @@ def train(texts: DataFrame, order: int = ORDER) -> LanguageModels:
         discounted = skew_join(counted, discounts.where(F.col("n") == n), ["model"])
         lower = levels[-1] if levels else None
         levels.append(workspace.store(_interpolated(discounted, words[:n], lower)))
+        workspace.release(counted)
 
     terms = [_terms(level, words[:n]) for n, level in enumerate(levels, 1)]
     weights = workspace.store(
@@ -88,8 +89,8 @@ def train(texts: DataFrame, order: int = ORDER) -> LanguageModels:
         .groupBy("key")
         .agg(F.sum("weight").cast("float").alias("weight"), F.max("frequency").alias("frequency"))
     )
-    floors = levels[0].where("opens_context").selectExpr("model", "ln(backoff * lower) AS floor")
-    workspace.release(*counts, discounts, *levels[1:])
+    floors = levels[0].where("backoff IS NOT NULL").selectExpr("model", "backoff AS floor")
+    workspace.release(discounts, *levels[1:])
     return LanguageModels(order, weights, floors)
 
 
@@ -115,7 +116,9 @@ def score(
     known = spark.sparkContext.broadcast(
         (bloom_filter(models.weights), frequent["key"].to_numpy(), frequent["weight"].to_numpy())
     )
-    n_shards = max(spark.sparkContext.defaultParallelism, models.weights.count() // ngrams_per_shard)
+    n_shards = max(
+        spark.sparkContext.defaultParallelism, models.weights.count() // ngrams_per_shard
+    )
     # A corpus much larger than its model asks several replicas of each shard.
     n_replicas = text_bytes(texts) // (n_shards * TEXT_BYTES_PER_GROUP) + 1
     sums = "n_rows long, n_words long, n_repeats long, weight double"
@@ -123,11 +126,13 @@ def score(
         partial(_request_weights, order=models.order, known=known, n_shards=n_shards),
         carrying(texts, "subject", f"{sums}, shard long, keys array<long>"),
     ).withColumn("replica", F.pmod(F.xxhash64("subject"), F.lit(n_replicas)))
-    shards = models.weights.selectExpr(
-        "key",
-        "weight",
-        f"pmod(key, {n_shards}) AS shard",
-        f"explode(sequence(0L, {n_replicas - 1})) AS replica",
+    shards = (
+        models.weights.select("key", "weight")
+        .mapInArrow(
+            partial(_pack_shards, n_shards=n_shards),
+            "shard long, keys array<long>, weights array<float>",
+        )
+        .withColumn("replica", F.expr(f"explode(sequence(0L, {n_replicas - 1}))"))
     )
     totals = (
         requests.groupBy("shard", "replica")
@@ -150,7 +155,9 @@ def _discounts(counts: Sequence[DataFrame]) -> DataFrame:
 
     Where too little text gives no valid estimate, the discount is half the count.
     """
-    tagged = [level.select("model", "count", F.lit(n).alias("n")) for n, level in enumerate(counts, 1)]
+    tagged = [
+        level.select("model", "count", F.lit(n).alias("n")) for n, level in enumerate(counts, 1)
+    ]
     seen = (
         reduce(DataFrame.unionByName, tagged)
         .groupBy("model", "n")
@@ -165,9 +172,10 @@ def _discounts(counts: Sequence[DataFrame]) -> DataFrame:
 
 
 def _interpolated(counted: DataFrame, words: Sequence[str], lower: DataFrame | None) -> DataFrame:
-    """Each n-gram's `probability`, its context's `backoff`, and the `lower` order's probability.
+    """Each n-gram's `probability`, and the log `gain` of that over backing off.
 
-    A window holds the words seen after one context, so one model's vocabulary at most.
+    One n-gram of each context has its log `backoff`, which for unigrams includes the uniform
+    probability. A window holds the words seen after one context: a vocabulary at most.
     """
     context = Window.partitionBy("model", *words[1:])
     discount = F.expr("discounts[int(least(count, 3)) - 1]")
@@ -181,11 +189,19 @@ def _interpolated(counted: DataFrame, words: Sequence[str], lower: DataFrame | N
         (F.min("w0").over(context) == F.col("w0")).alias("opens_context"),
     )
     if lower is None:
-        rows = rows.withColumn("lower", 1 / (F.count("*").over(context) + UNSEEN_WORDS))
+        uniform = 1 / (F.count("*").over(context) + UNSEEN_WORDS)
+        rows = rows.withColumns({"backoff": F.col("backoff") * uniform, "lower": F.lit(1.0)})
     else:
         shorter = ["model", *words[:-1]]
-        rows = skew_join(rows, lower.select(*shorter, F.col("probability").alias("lower")), shorter)
-    return rows.withColumn("probability", F.expr("own + backoff * lower")).drop("own")
+        rows = rows.join(lower.select(*shorter, F.col("probability").alias("lower")), shorter)
+    return rows.selectExpr(
+        "model",
+        *words,
+        "frequency",
+        "float(own + backoff * lower) AS probability",
+        "float(ln(1 + own / (backoff * lower))) AS gain",
+        "IF(opens_context, float(ln(backoff)), NULL) AS backoff",
+    )
 
 
 def _terms(level: DataFrame, words: Sequence[str]) -> DataFrame:
@@ -193,13 +209,13 @@ def _terms(level: DataFrame, words: Sequence[str]) -> DataFrame:
 
     def keyed(rows: DataFrame, ngram: Sequence[str], weight: str, frequency: str) -> DataFrame:
         terms = rows.selectExpr("model", *ngram, f"{weight} AS weight", f"{frequency} AS frequency")
-        schema = "key long, weight double, frequency long"
+        schema = "key long, weight float, frequency long"
         return terms.mapInArrow(partial(_key_terms, words=ngram), schema)
 
-    gains = keyed(level, words, "ln(probability / (backoff * lower))", "frequency")
+    gains = keyed(level, words, "gain", "frequency")
     if len(words) == 1:
         return gains
-    return gains.unionByName(keyed(level.where("opens_context"), words[1:], "ln(backoff)", "0L"))
+    return gains.unionByName(keyed(level.where("backoff IS NOT NULL"), words[1:], "backoff", "0L"))
 
 
 def _ngram_columns(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -225,13 +241,17 @@ def _list_ngrams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
     for batch in small_batches(batches):
         row, columns = _ngram_columns(batch["text"], order)
         words = {f"w{distance}": column for distance, column in enumerate(columns)}
-        yield pa.record_batch({"model": batch["model"].take(row), **words}).filter(columns[0] != START)
+        yield pa.record_batch(
+            {"model": batch["model"].take(row), **words}
+        ).filter(columns[0] != START)
 
 
 def _key_terms(batches: Iterable[pa.RecordBatch], words: Sequence[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         *_, key = _ngram_keys(batch["model"].to_numpy(), (batch[word].to_numpy() for word in words))
-        yield batch.select(["weight", "frequency"]).add_column(0, "key", pa.array(key.view(np.int64)))
+        yield batch.select(["weight", "frequency"]).add_column(
+            0, "key", pa.array(key.view(np.int64))
+        )
 
 
 def _request_weights(
@@ -278,11 +298,23 @@ def _requests(
     return pa.record_batch({"subject": subject, **zeros, **sums, "shard": shard, "keys": keys})
 
 
+def _pack_shards(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Gather each batch's weights by shard, since a row per weight would double the shuffle."""
+    for batch in batches:
+        shard = batch["key"].to_numpy() % n_shards
+        by_shard = np.argsort(shard)
+        shards, lengths = np.unique(shard, return_counts=True)
+        keys, weights = (
+            list_array(column.to_numpy()[by_shard], lengths) for column in batch.columns
+        )
+        yield pa.record_batch({"shard": shards, "keys": keys, "weights": weights})
+
+
 def _add_weights(requests: pa.Table, shard: pa.Table) -> pa.Table:
     keys, lengths = flat_lists(requests["keys"])
     # An absent key gets the index -1, and so the zero at the end.
-    weights = np.append(shard["weight"].to_numpy(), 0)
-    found = weights[pd.Index(shard["key"].to_numpy()).get_indexer(keys)]
+    weights = np.append(flat_lists(shard["weights"])[0], 0)
+    found = weights[pd.Index(flat_lists(shard["keys"])[0]).get_indexer(keys)]
     added = np.bincount(np.repeat(np.arange(len(requests)), lengths), found, len(requests))
     answers = requests.select(["subject", "n_rows", "n_words", "n_repeats"])
     return answers.append_column("weight", pa.array(requests["weight"].to_numpy() + added))

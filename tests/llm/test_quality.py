@@ -63,8 +63,10 @@ def test_perplexities_equal_the_recursion(spark, order):
         grams = textbook[1].ngrams(text)
         assert n_words == len(text.split())
         assert repetition == pytest.approx(1 - len(set(grams)) / len(grams))
-        expected = textbook[model].perplexity(text) if model in textbook else None
-        assert perplexity == pytest.approx(expected, rel=1e-4)
+        if model in textbook:
+            assert perplexity == pytest.approx(textbook[model].perplexity(text), rel=1e-4)
+        else:
+            assert perplexity is None
 
 
 def test_the_recursion_sums_to_one():
