@@ -38,9 +38,10 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """Each `doc_id` and `item_id` where the document covers `min_coverage` of the item or more.
 
-    `benchmark` has `item_id` and `text`. `tiles` lists the common runs of `min_match` words or more,
-    longest first, with no word in two of them: `item_start`, `doc_start` and `length`, in words from
-    0. `coverage` is the share of the item's words in tiles. Case and punctuation are ignored.
+    `benchmark` has `item_id` and `text`. `tiles` lists the common runs of `min_match` words or
+    more, longest first, with no word in two of them: `item_start`, `doc_start` and `length`, in
+    words from 0. `coverage` is the share of the item's words in tiles. Case and punctuation are
+    ignored.
 
     Null texts, and any with fewer than `min_match` words, match nothing. Repeated rows count once.
     """
@@ -142,7 +143,9 @@ def _overlaps(
         "struct(doc, item) AS pair", "text", "item_text"
     )
     added = "coverage double, tiles array<struct<item_start long, doc_start long, length long>>"
-    tiled = pairs.mapInArrow(partial(_tile_pairs, min_match=min_match), carrying(pairs, "pair", added))
+    tiled = pairs.mapInArrow(
+        partial(_tile_pairs, min_match=min_match), carrying(pairs, "pair", added)
+    )
     return tiled.where(F.col("coverage") >= min_coverage).select("pair.*", "coverage", "tiles")
 
 
@@ -180,7 +183,8 @@ def _candidates(
     workspace.release(seeds)
     cells = texts.sparkSession.sparkContext.broadcast(bloom_filter(index))
     found = texts.mapInArrow(
-        partial(_document_seeds, min_match=min_match, cells=cells), carrying(texts, "doc", "key long")
+        partial(_document_seeds, min_match=min_match, cells=cells),
+        carrying(texts, "doc", "key long"),
     )
     return (
         skew_join(found, index, ["key"])

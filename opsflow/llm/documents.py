@@ -28,8 +28,9 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join `findings` by `doc`. The columns of `docs` stay out of their way, in the struct `row`."""
-    return skew_join(docs.select(document_key(), F.struct("*").alias("row")), findings, ["doc"], how)
+    """Join `findings` by `doc`. The columns of `docs` stay apart, in the struct `row`."""
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    return skew_join(rows, findings, ["doc"], how)
 
 
 def unpacked(rows: DataFrame, **added: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of `license`. Words in braces set it apart from similar ones, and must all match."""
+    """A wording of `license`. Words in braces tell it from similar ones, and must all match."""
 
     license: str
     text: str

@@ -75,7 +75,9 @@ def scan_licenses(
     matches again. Every task holds the index, so `MAX_TEMPLATE_CHARACTERS` bounds the templates.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError("The templates are too long for one index. Scan for them in several parts.")
+        raise ValueError(
+            "The templates are too long for one index. Scan for them in several parts."
+        )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     patterns = [_compiled(template) for template in templates]
     return texts.mapInArrow(
@@ -125,7 +127,9 @@ def _compiled(template: Template) -> _Pattern:
     # A short notice keeps all its trigrams, so that one changed word cannot hide it.
     chosen = winnow(grams, min(WINNOW_WINDOW, 1 + len(grams) // 16))
     fingerprints = dict(zip(chosen.tolist(), grams[chosen].tolist(), strict=True))
-    return _Pattern(template.license, words.tolist(), np.flatnonzero(in_braces).tolist(), fingerprints)
+    return _Pattern(
+        template.license, words.tolist(), np.flatnonzero(in_braces).tolist(), fingerprints
+    )
 
 
 def _scan_batches(
@@ -174,7 +178,9 @@ def _aligned(
         for at, position in seeds:
             if at < end:
                 continue
-            back, before = extend(words[:position][::-1], text[max(end, at - reach) : at][::-1], band)
+            back, before = extend(
+                words[:position][::-1], text[max(end, at - reach) : at][::-1], band
+            )
             ahead, after = extend(words[position:], text[at : at + reach], band)
             matched = {position - 1 - i for i in before} | {position + i for i in after}
             end = at + ahead

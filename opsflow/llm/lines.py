@@ -52,7 +52,8 @@ def dedup_lines(
     marks = lines.selectExpr("place", "true AS first").union(later.selectExpr("place", "false"))
     kept = marks.groupBy(F.col("place.doc").alias("doc")).agg(
         F.expr("""sort_array(array_except(
-            collect_list(IF(first, place.line_no, NULL)), collect_list(IF(first, NULL, place.line_no))
+            collect_list(IF(first, place.line_no, NULL)),
+            collect_list(IF(first, NULL, place.line_no))
         )) AS kept""")
     )
     # The line numbers are a small fraction of the texts, which a sort would have to move.
@@ -194,7 +195,9 @@ def _later_lines(
     )
     groups = connected_components(_verified(across.unionByName(within), "place", min_similarity))
 
-    labelled = skew_join(members, groups.selectExpr("node AS place", "component"), ["place"], "left")
+    labelled = skew_join(
+        members, groups.selectExpr("node AS place", "component"), ["place"], "left"
+    )
     labelled = workspace.store(labelled.withColumn("component", F.coalesce("component", "place")))
     further = _pairs_across_groups(labelled, close)
     merged = connected_components(_verified(further, "component", min_similarity))

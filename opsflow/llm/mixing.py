@@ -26,11 +26,11 @@ DRAW_BLOCKS = 1 << 12
 def mix_sources(
     docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Every row of `docs` with its `rate` and `copies`, and its source's `source_size` and `target`.
+    """Every row of `docs` with `rate` and `copies`, and its source's `source_size` and `target`.
 
-    `docs` has `doc_id`, `source` and `size`, in tokens of any kind; it is read three times. `weights`
-    has `source` and `weight`. The sources share `volume` times all sizes by weight. No target exceeds
-    `max_copies` times its source, and what that cuts off is shared among the rest.
+    `docs` has `doc_id`, `source` and `size`, in tokens of any kind; it is read three times.
+    `weights` has `source` and `weight`. The sources share `volume` times all sizes by weight. No
+    target exceeds `max_copies` times its source, and what that cuts off is shared among the rest.
 
     `copies` is the rate rounded up or down, such that a source misses its target by at most half a
     document. The same `seed` gives the same mix.
@@ -39,20 +39,27 @@ def mix_sources(
     document of size 0 is not taken. Repeated rows each count, and may get different copies.
     """
     workspace = Workspace(docs.sparkSession, "mix")
-    rows = docs.select(_origin(), F.expr("coalesce(bigint(size), 0) AS size"), F.struct("*").alias("row"))
+    rows = docs.select(
+        _origin(), F.expr("coalesce(bigint(size), 0) AS size"), F.struct("*").alias("row")
+    )
     cells = workspace.store(rows.groupBy("origin", "size").count())
+    summed_weights = weights.groupBy(_origin()).agg(F.expr("double(sum(weight)) AS weight"))
     sources = workspace.store(
         cells.groupBy("origin")
         .agg(F.expr("sum(size * count) AS source_size"))
-        .join(weights.groupBy(_origin()).agg(F.expr("double(sum(weight)) AS weight")), "origin", "left")
+        .join(summed_weights, "origin", "left")
         .fillna({"weight": 0.0})
     )
     rate = _rate(min(volume, max_copies), max_copies)
     targets = _targets(sources, volume, max_copies)
-    solved = _solve_duals(workspace, cells, _bracketed(targets, volume, max_copies), rate, max_copies)
+    solved = _solve_duals(
+        workspace, cells, _bracketed(targets, volume, max_copies), rate, max_copies
+    )
     workspace.release(cells, sources)
     mixed = _rounded(skew_join(rows, solved, ["origin"]).withColumn("rate", rate), seed)
-    return unpacked(mixed, **{name: F.col(name) for name in ("source_size", "target", "rate", "copies")})
+    return unpacked(
+        mixed, **{name: F.col(name) for name in ("source_size", "target", "rate", "copies")}
+    )
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -95,10 +102,11 @@ def _rate(uniform: float, max_copies: int) -> Column:
 def _bracketed(targets: DataFrame, volume: float, max_copies: int) -> DataFrame:
     """Start each dual at 0, between the `low` and `high` that documents of size 1 would need."""
     uniform = F.lit(float(min(volume, max_copies)))
+    growth = F.try_divide("target", uniform * F.col("source_size"))
     return targets.select(
         "*",
         F.lit(0.0).alias("next_dual"),
-        F.least(F.ln(F.try_divide("target", uniform * F.col("source_size"))), F.lit(0.0)).alias("low"),
+        F.least(F.ln(growth), F.lit(0.0)).alias("low"),
         F.ln(F.try_divide(F.lit(max_copies), uniform)).alias("high"),
     )
 
@@ -108,9 +116,10 @@ def _solve_duals(
 ) -> DataFrame:
     """Newton's method on the dual. Returns each source's `dual`, and its `whole` copies' tokens.
 
-    A document enters only by its source and size, so each step sums over those `cells`. The gradient
-    is the tokens taken less the target, and the Hessian is diagonal. Steps are taken on the logarithm
-    of the tokens, which is nearly linear, and one that would leave the bracket bisects it instead.
+    A document enters only by its source and size, so each step sums over those `cells`. The
+    gradient is the tokens taken less the target, and the Hessian is diagonal. Steps are taken on
+    the logarithm of the tokens, which is nearly linear, and one that would leave the bracket
+    bisects it instead.
     """
     fixed = ["origin", "source_size", "target"]
     for step in range(MAX_NEWTON_STEPS):
@@ -152,10 +161,11 @@ def _rounded(rated: DataFrame, seed: int) -> DataFrame:
     The draw favours documents by the fraction of their rate (Rosén, "On Sampling with Probability
     Proportional to Size", 1997). The running total is taken in blocks, so a large source is spread.
     """
+    uniform = F.expr(f"(pmod(xxhash64(row.doc_id, size, {seed}), {1 << 40}) + 0.5D) / {1 << 40}")
     drawn = (
         rated.withColumn("fraction", F.expr("rate - floor(rate)"))
-        .withColumn("u", F.expr(f"(pmod(xxhash64(row.doc_id, size, {seed}), {1 << 40}) + 0.5D) / {1 << 40}"))
-        .withColumn("draw", F.expr("u * (1 - fraction) / (u * (1 - fraction) + fraction * (1 - u))"))
+        .withColumn("u", uniform)
+        .withColumn("draw", F.expr("u * (1 - fraction) / (u + fraction - 2 * u * fraction)"))
         # Whole rates take no part, and would otherwise all fall into the last block.
         .withColumn("draw", F.expr("IF(fraction > 0, draw, u)"))
     )

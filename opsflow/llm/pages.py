@@ -23,7 +23,9 @@ MAX_LINK_SHARE = 0.7
 
 # HTML elements by the part that they play.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("button canvas iframe noscript script select style svg template textarea title".split())
+UNSEEN = set(
+    "button canvas iframe noscript script select style svg template textarea title".split()
+)
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | set("blockquote caption dd dt figcaption li p pre".split())
 FURNITURE = set("aside dialog footer header menu nav".split())
@@ -54,9 +56,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Every row of `pages` with the article of its `html` as `text`, and its length `n_chars`.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments go.
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by a blank line. One `<br>` is white space, and two end a block. Broken markup is read as far as
-    it goes. A null or empty page, or one without an article, gives an empty text.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by a blank line. One `<br>` is white space, and two end a block. Broken markup is read as
+    far as it goes. A null or empty page, or one without an article, gives an empty text.
     """
     extract = F.arrow_udf(_main_texts, "string")
     rows = pages.select(F.struct("*").alias("row"), extract("html").alias("text"))
@@ -245,8 +247,9 @@ class _LineReader(HTMLParser):
 def _article_range(lines: list[_Line], dense: np.ndarray) -> tuple[int, int]:
     """The lines of the container with the most dense text, widened to its whole article.
 
-    Without an `<article>`, containers of the same kind are its other sections, and the headings just
-    before them are its title. Short paragraphs thus stay, although they are not dense themselves.
+    Without an `<article>`, containers of the same kind are its other sections, and the headings
+    just before them are its title. Short paragraphs thus stay, although they are not dense
+    themselves.
     """
     weights = Counter()
     for number in np.flatnonzero(dense):

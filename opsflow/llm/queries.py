@@ -46,8 +46,11 @@ def weighted_mix(docs: DataFrame, *dropped: str) -> DataFrame:
     The sources, in order of name and null last, get the `SOURCE_WEIGHTS` in turn.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = Workspace(docs.sparkSession, "sized").store(docs.withColumn("size", size).drop(*dropped))
-    sources = number_rows(sized.select("source").distinct(), [], [F.asc_nulls_last("source")], "turn")
+    sized = docs.withColumn("size", size).drop(*dropped)
+    sized = Workspace(docs.sparkSession, "sized").store(sized)
+    sources = number_rows(
+        sized.select("source").distinct(), [], [F.asc_nulls_last("source")], "turn"
+    )
     weight = F.lit(list(SOURCE_WEIGHTS))[((F.col("turn") - 1) % len(SOURCE_WEIGHTS)).cast("int")]
     return mixing.mix_sources(sized, sources.withColumn("weight", weight), MIX_VOLUME, MAX_COPIES)
 
@@ -56,7 +59,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of those that stay."""
     cut = substrings.remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), IRREGULAR_SPACE, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +128,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     mixed = weighted_mix(read_corpus_table(spark, data_dir, "documents"), "text")
     return mixed.selectExpr(
-        "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "rate", "copies"
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "copies * size AS taken",
+        "source",
+        "rate",
+        "copies",
     )
 
 

@@ -53,7 +53,9 @@ DETECTORS = (
         tentative=True,
     ),
 )
-PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|x{5}|123456|abcdef"
+PLACEHOLDER = (
+    r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|x{5}|123456|abcdef"
+)
 MIN_DISTINCT_CHARACTERS = 6
 EXAMPLE_OWNERS = 3
 EXAMPLE_REPOSITORIES = 5

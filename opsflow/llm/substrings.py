@@ -135,8 +135,9 @@ class _BlockGraph:
         self.node = np.empty(len(order), np.int64)
         self.node[order] = np.repeat(np.arange(len(starts)), visits)
         self.hash, self.repeated = hashes[starts], visits > 1
-        self.junction = np.minimum.reduceat(contexts, starts) < np.maximum.reduceat(contexts, starts)
-        self.context = contexts[starts] * ~self.junction
+        lowest = np.minimum.reduceat(contexts, starts)
+        self.junction = lowest < np.maximum.reduceat(contexts, starts)
+        self.context = lowest * ~self.junction
         shard = (((self.hash >> HALF) * np.uint64(n_shards)) >> HALF).astype(np.int64)
         self.shards = shard[run_starts(shard)]
         self.shard_bounds = list(pairwise([*run_starts(shard), len(shard)]))
@@ -188,10 +189,8 @@ def _compact_paths(block: pa.Table, answers: pa.Table, node_words: int, n_shards
 
     words, text = graph.words, graph.text[heads]
     start, end = graph.first_word[heads], graph.first_word[tails] + node_words
-    digests = [
-        sha256(b" ".join(words.data[first:last].split())).digest()[:16]
-        for first, last in zip(words.starts[start].tolist(), words.ends[end - 1].tolist(), strict=True)
-    ]
+    spans = map(slice, words.starts[start].tolist(), words.ends[end - 1].tolist())
+    digests = [sha256(b" ".join(words.data[span].split())).digest()[:16] for span in spans]
     return pa.table(
         {
             "doc": block["doc"].take(text),

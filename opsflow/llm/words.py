@@ -90,5 +90,6 @@ def karp_rabin(hashes: np.ndarray, length: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     inverse = pow(KARP_RABIN_BASE, -1, 1 << 64)
     running = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * np.cumprod(np.full(len(hashes), KARP_RABIN_BASE, np.uint64)), out=running[1:])
+    powers = np.cumprod(np.full(len(hashes), KARP_RABIN_BASE, np.uint64))
+    np.cumsum(hashes * powers, out=running[1:])
     return (running[length:] - running[:n_runs]) * np.cumprod(np.full(n_runs, inverse, np.uint64))

@@ -49,7 +49,9 @@ def test_no_pair_is_lost_when_many_items_share_an_opening(spark):
     for n in range(40):
         words = random.choice(items)[1].split()
         cut = random.randrange(len(words))
-        rows.append((n, " ".join([*words[cut:], corpus.prose(n, 5), *words[random.randrange(4) : cut]])))
+        rows.append(
+            (n, " ".join([*words[cut:], corpus.prose(n, 5), *words[random.randrange(4) : cut]]))
+        )
     expected = [
         (doc_id, item_id, coverage, tiles)
         for doc_id, text in rows

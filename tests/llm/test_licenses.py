@@ -29,7 +29,9 @@ def test_an_alignment_bridges_only_gaps_within_its_band():
 
 def test_every_template_is_found_as_itself(spark):
     wordings = [template.text.replace("{", "").replace("}", "") for template in TEMPLATES]
-    docs = corpus.documents(spark, [(n, f"Ü😀 {text.upper()} w1") for n, text in enumerate(wordings)])
+    docs = corpus.documents(
+        spark, [(n, f"Ü😀 {text.upper()} w1") for n, text in enumerate(wordings)]
+    )
     expected = [
         (n, template.license, 3, 3 + len(text.rstrip("./")), 1.0)
         for n, (template, text) in enumerate(zip(TEMPLATES, wordings, strict=True))
@@ -38,7 +40,9 @@ def test_every_template_is_found_as_itself(spark):
 
 
 def test_edits_lookalikes_and_odd_rows(spark):
-    edited = MIT.replace("\n", "\n * ").replace("THE AUTHORS", "SOME MADE-UP COMPANY").replace("free of charge,", "")
+    edited = MIT.replace("\n", "\n * ").replace(
+        "THE AUTHORS", "SOME MADE-UP COMPANY"
+    ).replace("free of charge,", "")
     rows = [
         (1, edited),
         (2, "Released under the Imaginary License. All rights are ours."),
@@ -66,4 +70,6 @@ def test_the_query_finds_the_notices_of_the_sample(spark, sample_dir):
         for name, notice in notices.items()
         if (start := row["text"].find(notice)) >= 0
     }
-    assert planted and planted <= {row[:4] for row in queries.license_scan(spark, sample_dir).collect()}
+    assert planted and planted <= {
+        row[:4] for row in queries.license_scan(spark, sample_dir).collect()
+    }

@@ -23,7 +23,9 @@ def fingerprint(words):
         return min(fingerprint(words[:WORDS_PER_PART]), fingerprint(words[WORDS_PER_PART:]))
     votes = [(xxh64_intdigest(word, 42), min(len(word.encode()), MAX_WEIGHT)) for word in words]
     balances = (sum(w if value >> bit & 1 else -w for value, w in votes) for bit in range(64))
-    return sum((-1 if bit == 63 else 1) << bit for bit, balance in enumerate(balances) if balance > 0)
+    return sum(
+        (-1 if bit == 63 else 1) << bit for bit, balance in enumerate(balances) if balance > 0
+    )
 
 
 def edit_distance(a, b):

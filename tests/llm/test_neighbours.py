@@ -14,7 +14,9 @@ VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
 def recall(found, vectors, asked, k):
     """The share of the true nearest that were found. Also checks every score and the order."""
-    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float32).astype(float)
+    ids, matrix = np.array(list(vectors)), np.array(
+        list(vectors.values()), np.float32
+    ).astype(float)
     hits = 0
     for query_id, query in asked.items():
         scores = dict(zip(ids, matrix @ np.array(query, np.float32), strict=True))
@@ -22,7 +24,9 @@ def recall(found, vectors, asked, k):
         own = sorted((row for row in found if row.query_id == query_id), key=lambda row: row.rank)
         assert [row.rank for row in own] == list(range(1, k + 1))
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in own] == pytest.approx([scores[r.vec_id] for r in own], abs=1e-12)
+        assert [row.score for row in own] == pytest.approx(
+            [scores[r.vec_id] for r in own], abs=1e-12
+        )
         hits += len({row.vec_id for row in own} & set(sorted(scores, key=lambda n: -scores[n])[:k]))
     return hits / (k * len(asked))
 
@@ -30,13 +34,17 @@ def recall(found, vectors, asked, k):
 def test_the_query_on_the_sample(spark, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in table_rows(sample_dir, "embeddings")}
     asked = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 20 == 0}
-    assert recall(queries.nearest_neighbours(spark, sample_dir).collect(), vectors, asked, 20) > 0.99
+    assert recall(
+        queries.nearest_neighbours(spark, sample_dir).collect(), vectors, asked, 20
+    ) > 0.99
 
 
 def test_new_queries_on_a_sparse_graph_of_uneven_vectors(spark):
     random = np.random.default_rng(0)
     points = random.normal(size=(3040, 12)) * random.uniform(0.7, 1.3, size=(3040, 1))
-    vectors, asked = dict(enumerate(points[:3000].tolist())), dict(enumerate(points[3000:].tolist(), 5000))
+    vectors, asked = dict(enumerate(points[:3000].tolist())), dict(
+        enumerate(points[3000:].tolist(), 5000)
+    )
     graph = build_graph(corpus.frame(spark, VECTORS, vectors.items()), degree=12)
     found = search(graph, corpus.frame(spark, VECTORS, asked.items()), 10, beam_width=32).collect()
     assert graph.members.count() == 3000 and recall(found, vectors, asked, 10) >= 0.9
@@ -50,7 +58,9 @@ def test_ties_copies_and_unusable_vectors(spark):
     graph = build_graph(vectors)
     found = search(graph, vectors.where("vec_id IN (2, 11) OR vec_id >= 100"), 3)
     expected = {2: [(3, 2.0), (1, 0.0), (10, 0.0)], 11: [(1, 1.0), (10, 1.0), (12, 1.0)]}
-    assert_rows(found, [(q, n, *hit) for q, hits in expected.items() for n, hit in enumerate(hits, 1)])
+    assert_rows(
+        found, [(q, n, *hit) for q, hits in expected.items() for n, hit in enumerate(hits, 1)]
+    )
     assert search(graph, vectors.where("vec_id = 1"), 500).count() == 52
 
 

@@ -53,7 +53,9 @@ def test_references_white_space_and_broken_markup():
     assert main_text(page) == "a&b <i> 😀 bolder next link\n\none\n\ntwo\n\ncut ©"
 
 
-@given(st.lists(st.sampled_from([*"<>&/!-[?;# a", "<p>", "</p>", "<td>", "<a>", "</html>", "<li>"])))
+@given(
+    st.lists(st.sampled_from([*"<>&/!-[?;# a", "<p>", "</p>", "<td>", "<a>", "</html>", "<li>"]))
+)
 @settings(deadline=None, max_examples=300)
 def test_no_markup_breaks_the_reader(pieces):
     text = main_text("".join(pieces))
@@ -64,7 +66,9 @@ def test_odd_rows(spark):
     schema = pa.schema({"page_id": pa.int64(), "html": pa.string(), "text": pa.string()})
     deep, long = "<div>" * 20_000 + "deep", f"<p>{A}" * 3_000
     rows = [(1, None), (2, ""), (3, MENU), (4, deep), (5, long), *[(None, "😀", "old")] * 2]
-    found = extract_main_text(corpus.with_clashing_columns(corpus.frame(spark, schema, rows))).collect()
+    found = extract_main_text(
+        corpus.with_clashing_columns(corpus.frame(spark, schema, rows))
+    ).collect()
     corpus.assert_clashing_columns_kept(found)
     texts = ["", "", "", "deep", "\n\n".join([A] * 3_000), "😀", "😀"]
     assert [(row.text, row.n_chars) for row in found] == [(text, len(text)) for text in texts]
@@ -76,5 +80,10 @@ def test_the_query_returns_the_articles_of_the_sample(spark, sample_dir):
         texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         return "\n\n".join(filter(None, texts))
 
-    pages = [(row["page_id"], row["url"], article(row["html"])) for row in table_rows(sample_dir, "pages")]
-    assert_rows(queries.html_extraction(spark, sample_dir), [(*page, len(page[2])) for page in pages])
+    pages = [
+        (row["page_id"], row["url"], article(row["html"]))
+        for row in table_rows(sample_dir, "pages")
+    ]
+    assert_rows(
+        queries.html_extraction(spark, sample_dir), [(*page, len(page[2])) for page in pages]
+    )

@@ -42,7 +42,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         103: " ".join(rewrapped[:75]) + "\n" + " ".join(rewrapped[75:]),
         104: f"{corpus.prose(104, 100)} {item}",
     }
-    rows = [(n, text, "en", (None, "a", "b")[n % 3], text and len(text)) for n, text in texts.items()]
+    rows = [
+        (n, text, "en", (None, "a", "b")[n % 3], text and len(text)) for n, text in texts.items()
+    ]
     labels = {"doc_id": range(40), "quality": [1] * 40, "toxic": [0] * 39 + [None]}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")

@@ -26,11 +26,15 @@ def brute_force(doc_id, text):
 
 
 def test_spans_equal_those_of_plain_regular_expressions(spark, sample_dir, tmp_path):
-    pieces = ["token", "API_key", "secret", "=", ": ", "'", " ", "😀", "\n", "AKIA", "0a1b2c3d", "7" * 7]
+    pieces = [
+        "token", "API_key", "secret", "=", ": ", "'", " ", "😀", "\n", "AKIA", "0a1b2c3d", "7" * 7
+    ]
     random = Random(0)
     rows = [(-n, "".join(random.choices(pieces, k=60))) for n in range(1, 300)]
     rows += [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
-    rows += [rows[0], (8000, "token=secret: 'only seen if the first match gives way"), *corpus.odd_rows()]
+    rows += [
+        rows[0], (8000, "token=secret: 'only seen if the first match gives way"), *corpus.odd_rows()
+    ]
     rows += [(8001, "f" * 200_000), (8002, "0123456789abcdef " * 3_000)]
     corpus.documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.secret_scan(spark, str(tmp_path))
@@ -38,7 +42,8 @@ def test_spans_equal_those_of_plain_regular_expressions(spark, sample_dir, tmp_p
 
 
 def test_ownership_separates_examples_from_live_keys(spark):
-    tutorial, leaked, passed_on = "token=Zq8rT2mW9xLp4K", "token=Hn5vB7cY1sDf6J", "token=Qw3eR8tY2uIo9P"
+    tutorial, leaked = "token=Zq8rT2mW9xLp4K", "token=Hn5vB7cY1sDf6J"
+    passed_on = "token=Qw3eR8tY2uIo9P"
     common, rare = "kJ8s7Hq2Lm9Xz4Vb6Nc1Rt5Yw3", "pQ4r8Ws2Ed6Rf1Tg9Yh3Uj7Ik5"
     rows = [
         *((n, f"{tutorial} {common}", None, f"owner {n}") for n in range(5)),
