@@ -2,14 +2,16 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from typing import get_args
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from opsflow.jobs.comments import export_comments
-from opsflow.jobs.logins import merge_logs, report_logins
+from opsflow.jobs.logins import archive_logs, merge_logs, report_logins
 from opsflow.jobs.rooms import (
     derive_commands,
     plan_rooms,
@@ -19,26 +21,36 @@ from opsflow.jobs.rooms import (
 )
 from opsflow.jobs.timetables import (
     convert_timetables,
+    date_timetables,
     export_timetables,
     normalize_timetables,
     quarantine_timetables,
 )
 from opsflow.plans import comments, logins, rooms, timetables
 from opsflow.session import build_session
-from opsflow.sources.folders import stream_folder
 from opsflow.sources.tables import stream_parquet
-from opsflow.streaming.comments import CommentExport, LatestComments
+from opsflow.streaming.comments import CommentExport, LatestComments, ThreadExport
+from opsflow.streaming.files import gather_files
 from opsflow.streaming.logins import DailyLoginCounts, HourlyLogins, LogIngest
-from opsflow.streaming.rooms import CurrentBookings, DeviceStates, RoomAlerts, RoomPlan
-from opsflow.streaming.runner import follow
+from opsflow.streaming.rooms import (
+    CurrentBookings,
+    DeviceStates,
+    RoomAlerts,
+    RoomOperations,
+    RoomPlan,
+)
+from opsflow.streaming.runner import MultiSourceJob, follow, follow_folders, stream_tables
 from opsflow.streaming.timetables import CurrentTimetables
 
 JOBS = {
     "merge-logs": merge_logs,
     "report-logins": report_logins,
+    "archive-logs": archive_logs,
+    "gather-files": gather_files,
     "convert-timetables": convert_timetables,
     "quarantine-timetables": quarantine_timetables,
     "normalize-timetables": normalize_timetables,
+    "date-timetables": date_timetables,
     "export-timetables": export_timetables,
     "export-comments": export_comments,
     "plan-rooms": plan_rooms,
@@ -53,10 +65,12 @@ STREAMS = {
     "hourly-logins": HourlyLogins,
     "current-timetables": CurrentTimetables,
     "comment-export": CommentExport,
+    "thread-export": ThreadExport,
     "latest-comments": LatestComments,
     "current-bookings": CurrentBookings,
     "room-plan": RoomPlan,
     "room-alerts": RoomAlerts,
+    "room-operations": RoomOperations,
     "device-states": DeviceStates,
 }
 QUERIES = {
@@ -65,6 +79,11 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
+PARSING = {
+    date: {"type": date.fromisoformat},
+    Sequence: {"nargs": "+"},
+    Mapping: {"type": json.loads, "metavar": "JSON"},
+}
 
 
 def _add_command(group, name: str, target: Callable) -> argparse.ArgumentParser:
@@ -74,15 +93,16 @@ def _add_command(group, name: str, target: Callable) -> argparse.ArgumentParser:
     command.set_defaults(target=target)
     for parameter in list(inspect.signature(target).parameters.values())[1:]:
         flag = "--" + parameter.name.replace("_", "-")
-        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-        parse = date.fromisoformat if kind is date else kind
+        annotation = parameter.annotation
+        kind = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
+        parsing = PARSING.get(get_origin(kind) or kind, {"type": kind})
         if kind is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:
-            command.add_argument(flag, type=parse, required=True)
+            command.add_argument(flag, required=True, **parsing)
         else:
             default = parameter.default
-            command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+            command.add_argument(flag, default=default, help=f"default: {default}", **parsing)
     return command
 
 
@@ -101,10 +121,13 @@ def _run_stream(
 ) -> None:
     job = target(spark, **options)
     if plain_files:
-        stream = stream_folder(spark, inbox, files_per_batch)
+        query = follow_folders(job, {job.source: inbox}, every)
+    elif isinstance(job, MultiSourceJob):
+        inboxes = {table: f"{inbox}/{table}" for table in job.sources}
+        query = follow(job, stream_tables(spark, inboxes, files_per_batch), every)
     else:
-        stream = stream_parquet(spark, inbox, job.source, files_per_batch)
-    follow(job, stream, every).awaitTermination()
+        query = follow(job, stream_parquet(spark, inbox, job.source, files_per_batch), every)
+    query.awaitTermination()
     print(f"caught up; outputs are in {job.output}")
 
 
@@ -133,11 +156,14 @@ def build_parser() -> argparse.ArgumentParser:
     streams = add_kind("stream", "keep tables current as files arrive", _run_stream)
     for name, job in STREAMS.items():
         command = _add_command(streams, name, job)
-        command.add_argument("--inbox", required=True, help=f"where {job.source} arrives")
+        has_several = issubclass(job, MultiSourceJob)
+        inputs = f"a folder each for {', '.join(job.sources)}" if has_several else job.source
+        command.add_argument("--inbox", required=True, help=f"where input arrives: {inputs}")
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-        command.add_argument("--files-per-batch", type=int)
-        if job.source.endswith("_files"):
-            command.add_argument(
+        reading = command.add_mutually_exclusive_group()
+        reading.add_argument("--files-per-batch", type=int, help="the most Parquet files to take")
+        if inputs.endswith("_files"):
+            reading.add_argument(
                 "--plain-files", action="store_true", help="Office files arrive, not Parquet"
             )
 

@@ -14,11 +14,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def require_unicode_names(spark: SparkSession, folder: str) -> None:
-    """Refuse a mounted folder if Java would silently pass over its files with Chinese names."""
-    encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
-    if qualified(spark, folder).startswith("file:") and encoding in ("ANSI_X3.4-1968", "US-ASCII"):
-        raise OSError(f"Java sees only ASCII names in {folder}. Start Spark with LC_ALL=C.UTF-8.")
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -29,19 +28,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
-def first_data_file(spark: SparkSession, path: str) -> str:
-    """The name of one file below `path` that is no marker or hidden file; empty if none is."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(f"There is no file or folder {path}.")
-    listing = system.listFiles(location, True)
-    while listing.hasNext():
-        name = listing.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
-    return ""
-
-
 def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
     """The number of bytes and of files below `folder`."""
     system, location = _resolve(spark, folder)
@@ -55,23 +41,8 @@ def delete_folder(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When the file last changed, in milliseconds since 1970."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime()
-
-
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Store a yes or no as a file that has content or is empty."""
-    system, location = _resolve(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.writeBytes("yes" if raised else "")
-    finally:
-        stream.close()
-
-
-def flag_is_set(spark: SparkSession, path: str) -> bool:
-    """Read what `set_flag` stored; an absent file is a no."""
+def signature(spark: SparkSession, path: str) -> tuple:
+    """A value that changes when the file at `path`, or the set of files in it, does."""
     system, location = _resolve(spark, path)
-    return system.exists(location) and system.getFileStatus(location).getLen() > 0
+    times = (entry.getModificationTime() for entry in system.listStatus(location))
+    return max(times, default=0), *usage(spark, path)

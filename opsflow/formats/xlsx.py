@@ -6,7 +6,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -29,6 +29,14 @@ FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 CODED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
+class Grid(NamedTuple):
+    """Non-empty `cells` by row and column, both from 1, and the last row and column with any."""
+
+    cells: dict[int, dict[int, str]]
+    height: int
+    width: int
+
+
 class Workbook:
     """An open workbook. Members are read when first needed, so damage elsewhere is harmless."""
 
@@ -48,18 +56,18 @@ class Workbook:
         if not self.tabs:
             raise ValueError("the workbook has no sheet")
 
-    def cells(self, sheet: str) -> dict[int, dict[int, str]]:
-        """A sheet's non-empty cells by row and column, both counted from 1."""
+    def grid(self, sheet: str, columns: Sequence[int] | None) -> Grid:
+        """A sheet's first row and its `columns`, or all of it. Other cells only add to its size."""
         with self._archive.open(self._links[self.tabs[sheet]]) as xml:
             try:
-                return self._read_grid(xml)
+                return self._read_grid(xml, columns)
             finally:
                 # The checksum is tested at the end, and explains a failure better than the XML.
                 while xml.read(1 << 20):
                     pass
 
-    def _read_grid(self, xml: BinaryIO) -> dict[int, dict[int, str]]:
-        grid, row_no = {}, 0
+    def _read_grid(self, xml: BinaryIO, columns: Sequence[int] | None) -> Grid:
+        cells, row_no, height, width = {}, 0, 1, 0
         for _, row in ElementTree.iterparse(xml):
             if not row.tag.endswith("}row") and row.tag != "row":
                 continue
@@ -70,9 +78,11 @@ class Workbook:
                 if not (0 < row_no <= MAX_ROWS and 0 < column <= MAX_COLUMNS):
                     raise ValueError(f"row {row_no}, column {column} lies outside any sheet")
                 if text := self._cell_text(cell, namespace):
-                    grid.setdefault(row_no, {})[column] = text
+                    height, width = max(height, row_no), max(width, column)
+                    if columns is None or row_no == 1 or column in columns:
+                        cells.setdefault(row_no, {})[column] = text
             row.clear()
-        return grid
+        return Grid(cells, height, width)
 
     def _cell_text(self, cell: ElementTree.Element, namespace: str) -> str | None:
         kind = cell.get("t", "n")
@@ -140,18 +150,21 @@ def _number_text(stored: str, is_date: bool, counts_from_1904: bool) -> str:
         return stored
 
 
-def sheet_chunks(content: bytes, sheets: Sequence[str | None]) -> Iterator[tuple]:
+def sheet_chunks(
+    content: bytes, sheets: Sequence[str | None], positions: Sequence[int] | None = None
+) -> Iterator[tuple]:
     """Yield `CHUNK_SCHEMA` records for the named sheets; `None` names the first tab.
 
-    Every sheet gives at least one record. One that cannot be read gives only its fault:
-    `corrupt` for a damaged archive, `no_sheet`, or `error` for anything else.
+    Every sheet gives at least one record. One that cannot be read gives only its fault: `corrupt`
+    for a damaged archive, `no_sheet`, or `error` for anything else. With `positions`, from 0, rows
+    have only those columns, and rows that are empty there are left out.
     """
-    workbook = None
+    workbook, wanted = None, None if positions is None else [position + 1 for position in positions]
     for sheet in sheets:
         try:
             workbook = workbook or Workbook(content)
             tab = next(iter(workbook.tabs)) if sheet is None else sheet
-            grid = workbook.cells(tab) if tab in workbook.tabs else None
+            grid = workbook.grid(tab, wanted) if tab in workbook.tabs else None
         except MemoryError:
             raise
         except Exception as error:
@@ -161,10 +174,13 @@ def sheet_chunks(content: bytes, sheets: Sequence[str | None]) -> Iterator[tuple
         if grid is None:
             yield sheet, "no_sheet", f"the workbook has no sheet {sheet}", 0, [], 0, []
             continue
-        columns = range(1, max(map(max, grid.values()), default=0) + 1)
-        header = list(map(grid.get(1, {}).get, columns))
-        data_rows = range(2, max(grid, default=1) + 1)
+        header = list(map(grid.cells.get(1, {}).get, range(1, grid.width + 1)))
+        if wanted is None:
+            columns, data_rows = range(1, grid.width + 1), range(2, grid.height + 1)
+        else:
+            columns, data_rows = wanted, sorted(grid.cells.keys() - {1})
         step = max(1, CELLS_PER_CHUNK // max(1, len(columns)))
         for before in range(0, max(1, len(data_rows)), step):
-            rows = [list(map(grid.get(n, {}).get, columns)) for n in data_rows[before:][:step]]
-            yield sheet, None, None, len(data_rows), header, before, rows
+            chunk = (grid.cells.get(row_no, {}) for row_no in data_rows[before : before + step])
+            rows = [list(map(cells.get, columns)) for cells in chunk]
+            yield sheet, None, None, grid.height - 1, header, before, rows

@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 from zipfile import ZIP_DEFLATED, ZipFile
@@ -34,16 +35,15 @@ BOOK = (
 )
 
 
-def workbook_bytes(sheet: str, row_xml: Iterable[str]) -> bytes:
-    """Compress the rows as they come. The same rows always give the same bytes."""
+def write_workbook(target: BinaryIO, sheet: str, row_xml: Iterable[str]) -> None:
+    """Compress the rows into `target` as they come. The same rows always give the same bytes."""
     fixed_members = {
         "[Content_Types].xml": CONTENT_TYPES,
         "_rels/.rels": LINK % ("officeDocument", "xl/workbook.xml"),
         "xl/workbook.xml": BOOK % quoteattr(sheet),
         "xl/_rels/workbook.xml.rels": LINK % ("worksheet", "worksheets/sheet1.xml"),
     }
-    content = io.BytesIO()
-    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
+    with ZipFile(target, "w", ZIP_DEFLATED) as archive:
         for name, xml in fixed_members.items():
             with archive.open(name, "w") as member:
                 member.write((DECLARATION + xml).encode())
@@ -52,7 +52,6 @@ def workbook_bytes(sheet: str, row_xml: Iterable[str]) -> bytes:
             for row in row_xml:
                 member.write(row.encode())
             member.write(b"</sheetData></worksheet>")
-    return content.getvalue()
 
 
 def row_slices(content: bytes) -> Iterator[tuple[str, str]]:

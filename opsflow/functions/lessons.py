@@ -1,9 +1,13 @@
 """What the cells of a hand-written timetable mean: headers, dates, clocks and people."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from opsflow.functions.text import strip, to_number, without_white_space
+from opsflow.functions.text import strip, text_map, to_number, without_white_space
+
+Headers = Mapping[str, Sequence[str]]
 
 # The accepted headers of each required column. The first is the column's name in reports,
 # and faults are reported in this order.
@@ -38,10 +42,18 @@ UNTIL = "[-—～至]"
 CLOCK_RANGE = CLOCK + UNTIL + CLOCK
 
 
-def header_role(header_cell: Column | str) -> Column:
+def accepted_headers(own: Headers | None) -> Headers:
+    """`ROLE_HEADERS`, with a site's `own` headers in place of those of the roles that it names."""
+    for role, names in (own or {}).items():
+        if role not in ROLE_HEADERS or isinstance(names, str) or not names:
+            raise ValueError(f"{role} must be one of {[*ROLE_HEADERS]}, with a list of headers.")
+    return {**ROLE_HEADERS, **(own or {})}
+
+
+def header_role(header_cell: Column | str, headers: Headers = ROLE_HEADERS) -> Column:
     """The required column that a header stands for, whatever its spacing; null if none."""
-    pairs = [f"'{name}', '{role}'" for role, names in ROLE_HEADERS.items() for name in names]
-    return F.try_element_at(F.expr(f"map({', '.join(pairs)})"), without_white_space(header_cell))
+    roles = {"".join(name.split()): role for role, names in headers.items() for name in names}
+    return F.try_element_at(text_map(roles), without_white_space(header_cell))
 
 
 def _padded_match(text: Column | str, pattern: str) -> Column:
@@ -69,11 +81,14 @@ def day_part_hours(slot: Column) -> Column:
     return F.coalesce(*(F.when(slot.rlike(words), F.lit([*hours])) for words, hours in DAY_PARTS))
 
 
-def lesson_moment(year: int, month: Column | str, day: Column | str, clock: Column | str) -> Column:
-    """A timestamp from the written parts; null unless they spell a real date and clock."""
+def lesson_moment(
+    year: Column | int, month: Column | str, day: Column | str, clock: Column | str
+) -> Column:
+    """A timestamp from the written parts; null unless they spell a real time in a 4-digit year."""
     parts = [month, day, F.substring_index(clock, ":", 1), F.substring_index(clock, ":", -1)]
     numbers = [to_number(part, "int") for part in parts]
-    return F.try_make_timestamp_ntz(F.lit(year), *numbers, F.lit(0))
+    moment = F.try_make_timestamp_ntz(F.lit(year).try_cast("int"), *numbers, F.lit(0))
+    return F.when(F.lit(year).between(1000, 9999), moment)
 
 
 def course_name(content: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """White space, digits and file names in text that mixes ASCII with full-width forms."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ def to_number(digits: Column | str, kind: str = "bigint") -> Column:
     return F.when(F.octet_length(digits) > 0, value)
 
 
+def text_map(texts: Mapping[str, str]) -> Column:
+    """A constant map, whatever characters its texts hold."""
+    literals = (f"string(X'{text.encode().hex()}')" for pair in texts.items() for text in pair)
+    return F.expr(f"map({', '.join(literals)})")
+
+
 def base_name(path: Column | str) -> Column:
     """What follows the last slash."""
     return F.substring_index(path, "/", -1)

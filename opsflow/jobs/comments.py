@@ -1,9 +1,12 @@
 """From landed responses to the CSV export of comment threads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opsflow.operators import comments
-from opsflow.operators.comments import COMMENT_LIMIT
+from opsflow.operators.comments import COMMENT_LIMIT, REPLIES_PER_THREAD
+from opsflow.operators.relational import skew_join
 from opsflow.scratch import materialize
 from opsflow.sinks.comment_csv import append_comments
 from opsflow.sinks.tables import write_tables
@@ -19,19 +22,26 @@ def export_comments(
     time_zone: str = "UTC",
     limit: int = COMMENT_LIMIT,
     folder_per_video: bool = False,
+    replies_per_thread: int = REPLIES_PER_THREAD,
+    video_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Append each resolved video's comment threads to a CSV export.
 
     A video's pages are taken whole and in order, until one is absent, empty or bad, or `limit`
     comments are reached. Adds files to `csv`. Replaces `threads` with the same rows, `totals`
-    with each video's count and reason for stopping, and `unresolved_keys`.
+    with each video's count and reason for stopping, and `unresolved_keys`. With `video_keys`,
+    only those videos are exported.
     """
     lookups = read_parquet(spark, video_lookups, "video_lookups")
-    resolved = materialize(comments.resolve_videos(lookups))
+    resolved = materialize(comments.resolve_videos(comments.chosen_keys(lookups, video_keys)))
     videos = comments.found_videos(resolved)
-    pages = comments.check_pages(read_parquet(spark, comment_pages, "comment_pages"))
+
+    def fetches(path: str, table: str) -> DataFrame:
+        return skew_join(read_parquet(spark, path, table), videos, ["video_id"], "left_semi")
+
+    pages = comments.check_pages(fetches(comment_pages, "comment_pages"))
     reached = materialize(comments.reached_pages(pages, videos, limit))
-    lists = comments.reply_lists(read_parquet(spark, reply_pages, "reply_pages"), time_zone)
+    lists = comments.reply_lists(fetches(reply_pages, "reply_pages"), time_zone, replies_per_thread)
     threads = write_tables(
         output,
         threads=comments.export_rows(reached, lists, time_zone).drop("running_total"),

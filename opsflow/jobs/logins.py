@@ -1,26 +1,34 @@
-"""From daily log workbooks to a merged log and a report per site."""
+"""From daily log workbooks to a merged log, a report per site, and the archive."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsflow.operators import logins
-from opsflow.operators.log_files import WINDOW_DAYS, LogFiles, in_window
+from opsflow.operators import log_archive, logins
+from opsflow.operators.log_files import WINDOW_DAYS, LogFiles, in_window, log_date
 from opsflow.parallel import together
+from opsflow.scratch import materialize
 from opsflow.sinks.reports import write_site_reports
 from opsflow.sinks.tables import write_table
 from opsflow.sources.folders import read_files
+from opsflow.sources.tables import read_parquet
 
 
 def merge_logs(
-    spark: SparkSession, log_files: str, output: str, run_date: date, n_days: int = WINDOW_DAYS
+    spark: SparkSession,
+    log_files: str,
+    output: str,
+    run_date: date,
+    n_days: int = WINDOW_DAYS,
+    input_format: str | None = None,
 ) -> DataFrame:
     """Merge each site's daily log workbooks of the days before the run date into one table.
 
     `log_files` is a folder of workbooks or a table of files. Replaces `file_status`, where bad
     files are listed, and `merged_log`, which is partitioned by `log_date`.
     """
-    files = read_files(spark, log_files, "log_files")
+    files = read_files(spark, log_files, "log_files", input_format)
     logs = LogFiles(files, wanted=in_window(run_date, n_days), checkpoint=True)
     merged, _ = together(
         spark,
@@ -31,14 +39,54 @@ def merge_logs(
 
 
 def report_logins(
-    spark: SparkSession, log_files: str, output: str, run_date: date, n_days: int = WINDOW_DAYS
+    spark: SparkSession,
+    log_files: str,
+    output: str,
+    run_date: date,
+    n_days: int = WINDOW_DAYS,
+    input_format: str | None = None,
 ) -> DataFrame:
     """Merge the daily log workbooks, then report each site's totals and logins per user.
 
     Replaces what `merge_logs` writes, the text files in `reports`, and the same lines as the
     table `report_lines`.
     """
-    merged = merge_logs(spark, log_files, output, run_date, n_days)
+    merged = merge_logs(spark, log_files, output, run_date, n_days, input_format)
     lines = write_table(logins.report_lines(logins.with_user(merged)), f"{output}/report_lines")
     write_site_reports(lines, f"{output}/reports")
     return lines
+
+
+def archive_logs(
+    spark: SparkSession,
+    log_files: str,
+    login_log: str,
+    output: str,
+    headers: Mapping[str, Sequence[str]] | None = None,
+    input_format: str | None = None,
+) -> DataFrame:
+    """Add the days that the archived log lacks from the daily workbooks, and return the new rows.
+
+    Replaces `archive` with the rows of `login_log` and the new ones, which alone have a `path` and
+    `row_no`, and `unarchived_files` with every other file and its reason. `headers` gives a site's
+    own header names for any of the archive's columns.
+    """
+    headers = {**log_archive.LOG_HEADERS, **(headers or {})}
+    earlier = read_parquet(spark, login_log, "login_log")
+    files = read_files(spark, log_files, "log_files", input_format).selectExpr(
+        "*", "sha2(content, 256) AS digest", "modified_at AS landed_at"
+    )
+    logs = LogFiles(files, wanted=log_date().isNotNull(), checkpoint=True)
+    judged = materialize(
+        log_archive.judge_files(logs.statuses(), logs.headers(), earlier, headers["user_name"])
+    )
+    rows = materialize(log_archive.typed_rows(logs.rows(), judged.where("reason IS NULL"), headers))
+    whole = earlier.unionByName(log_archive.with_new_ids(rows, earlier), allowMissingColumns=True)
+    left_out = judged.where("reason IS NOT NULL").select("path", "site_id", "reason", "detail")
+    archive, _ = together(
+        spark,
+        lambda: write_table(whole, f"{output}/archive", partition_by="log_date"),
+        lambda: write_table(left_out, f"{output}/unarchived_files"),
+    )
+    added = archive.where("path IS NOT NULL")
+    return added.select("path", "row_no", "site_id", "log_date", *log_archive.LOG_HEADERS)

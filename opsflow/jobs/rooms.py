@@ -24,10 +24,7 @@ def _within(first_day: date | None, last_day: date | None) -> Column:
     return (day >= first_day if first_day else always) & (day <= last_day if last_day else always)
 
 
-def _read_schedules(
-    spark: SparkSession, path: str, first_day: date, last_day: date, *sources: str
-) -> DataFrame:
-    files = read_files(spark, path, "schedule_files")
+def _read_schedules(files: DataFrame, first_day: date, last_day: date, *sources: str) -> DataFrame:
     return materialize(schedules.day_schedules(files, first_day, last_day, sources))
 
 
@@ -38,6 +35,7 @@ def plan_rooms(
     output: str,
     first_day: date,
     last_day: date,
+    input_format: str | None = None,
 ) -> DataFrame:
     """Plan each day's device commands from the ledger: booked rooms on, then all rooms off.
 
@@ -45,7 +43,8 @@ def plan_rooms(
     A day without a readable ledger gets its off commands only.
     """
     registry = read_parquet(spark, room_registry, "room_registry")
-    ledgers = _read_schedules(spark, schedule_files, first_day, last_day, "ledger")
+    files = read_files(spark, schedule_files, "schedule_files", input_format)
+    ledgers = _read_schedules(files, first_day, last_day, "ledger")
     site_days = schedules.planned_days(ledgers)
     booked = rooms_of_locations(schedules.location_rows(ledgers))
     available = rooms.available_rooms(booked, site_days, registry)
@@ -66,13 +65,15 @@ def reconcile_rooms(
     first_day: date,
     last_day: date,
     keyword: str = KEYWORD,
+    input_format: str | None = None,
 ) -> DataFrame:
     """Compare each day's published schedule with the ledger, and raise an alert if they differ.
 
     Writes `reconciliation`, `alerts` and `unavailable_sources`.
     """
     registry = read_parquet(spark, room_registry, "room_registry")
-    both = _read_schedules(spark, schedule_files, first_day, last_day, *schedules.SOURCES)
+    files = read_files(spark, schedule_files, "schedule_files", input_format)
+    both = _read_schedules(files, first_day, last_day, *schedules.SOURCES)
     site_days = schedules.planned_days(both)
     booked = rooms_of_locations(schedules.location_rows(both), keyword)
     available = rooms.available_rooms(booked, site_days, registry)
@@ -95,6 +96,7 @@ def report_switching(
     output: str,
     first_day: date,
     last_day: date,
+    input_format: str | None = None,
 ) -> DataFrame:
     """Plan from the ledger with room numbers matched as text, and report on each booked room.
 
@@ -102,7 +104,8 @@ def report_switching(
     """
     registry = read_parquet(spark, room_registry, "room_registry")
     acks = read_parquet(spark, command_acks, "command_acks").where(_within(first_day, last_day))
-    ledgers = _read_schedules(spark, schedule_files, first_day, last_day, "ledger")
+    files = read_files(spark, schedule_files, "schedule_files", input_format)
+    ledgers = _read_schedules(files, first_day, last_day, "ledger")
     matched = rooms.match_rooms_as_text(schedules.location_rows(ledgers), registry)
     return replace_days(
         output,

@@ -3,25 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsflow.functions.lessons import Headers
 from opsflow.functions.text import base_name
 from opsflow.operators.timetable_files import TimetableFiles
-from opsflow.operators.timetables import DOCUMENT, IMPORT_COLUMNS, YEAR, Timetables
+from opsflow.operators.timetables import (
+    DOCUMENT,
+    IMPORT_COLUMNS,
+    YEAR,
+    Timetables,
+    describe_lessons,
+    with_lesson_years,
+)
 from opsflow.sinks.tables import write_table, write_tables
 from opsflow.sinks.workbooks import read_workbooks, workbook_name, write_workbooks
 from opsflow.sources.folders import read_files
 from opsflow.sources.tables import read_parquet
 
+TYPED_COLUMNS = ("start_ts", "end_ts", "day_defaulted")
+
 
 def convert_timetables(
-    spark: SparkSession, timetable_files: str, output: str, year: int = YEAR
+    spark: SparkSession,
+    timetable_files: str,
+    output: str,
+    year: int = YEAR,
+    headers: Headers | None = None,
+    input_format: str | None = None,
 ) -> DataFrame:
     """Convert every Word timetable into an import workbook, setting failed documents aside.
 
     `timetable_files` is a folder of documents or a table of files. Replaces `rejects`, `lessons`
     and `workbook_index`. The files in `workbooks` mirror the folders of their documents, so
-    documents of one name never collide.
+    documents of one name never collide. `headers` gives a site's own headers for any column.
     """
-    uploads = TimetableFiles(read_files(spark, timetable_files, "timetable_files"))
+    files = read_files(spark, timetable_files, "timetable_files", input_format)
+    uploads = TimetableFiles(files, headers=headers)
     file_name = workbook_name(F.regexp_replace(base_name("path"), r"\.docx\z", ""))
     named = uploads.lessons(year).select(
         "path", "seq", "site_id", file_name.alias("file_name"), *IMPORT_COLUMNS
@@ -32,32 +48,61 @@ def convert_timetables(
     return lessons
 
 
-def quarantine_timetables(spark: SparkSession, doc_rows: str, output: str) -> DataFrame:
+def quarantine_timetables(
+    spark: SparkSession, doc_rows: str, output: str, headers: Headers | None = None
+) -> DataFrame:
     """Validate extracted timetables, and replace `rejects` with each failing one's first fault."""
-    timetables = Timetables(read_parquet(spark, doc_rows, "doc_rows"))
+    timetables = Timetables(read_parquet(spark, doc_rows, "doc_rows"), headers=headers)
     return write_table(timetables.rejects(), f"{output}/rejects")
 
 
 def normalize_timetables(
-    spark: SparkSession, doc_rows: str, output: str, year: int = YEAR
+    spark: SparkSession,
+    doc_rows: str,
+    output: str,
+    year: int = YEAR,
+    headers: Headers | None = None,
 ) -> DataFrame:
     """Turn extracted table rows into clean lessons. Replaces `timetable` and `rejects`."""
-    timetables = Timetables(read_parquet(spark, doc_rows, "doc_rows"), checkpoint=True)
-    lessons = timetables.lessons(year).select(
-        *DOCUMENT, "seq", *IMPORT_COLUMNS, "start_ts", "end_ts", "day_defaulted"
+    rows = read_parquet(spark, doc_rows, "doc_rows")
+    timetables = Timetables(rows, checkpoint=True, headers=headers)
+    lessons = timetables.lessons(year).select(*DOCUMENT, "seq", *IMPORT_COLUMNS, *TYPED_COLUMNS)
+    return write_tables(output, timetable=lessons, rejects=timetables.rejects())["timetable"]
+
+
+def date_timetables(
+    spark: SparkSession,
+    doc_rows: str,
+    output: str,
+    first_year: int = YEAR,
+    headers: Headers | None = None,
+) -> DataFrame:
+    """Turn extracted table rows into lessons whose year moves on from December to January.
+
+    Every document starts in `first_year`. Replaces `timetable` and `rejects`.
+    """
+    rows = read_parquet(spark, doc_rows, "doc_rows")
+    timetables = Timetables(rows, checkpoint=True, headers=headers)
+    dated = with_lesson_years(timetables.role_cells(), first_year)
+    lessons = describe_lessons(dated, F.col("lesson_year")).select(
+        *DOCUMENT, "seq", "lesson_year", *IMPORT_COLUMNS, *TYPED_COLUMNS
     )
     return write_tables(output, timetable=lessons, rejects=timetables.rejects())["timetable"]
 
 
 def export_timetables(
-    spark: SparkSession, doc_rows: str, output: str, year: int = YEAR
+    spark: SparkSession,
+    doc_rows: str,
+    output: str,
+    year: int = YEAR,
+    headers: Headers | None = None,
 ) -> DataFrame:
     """Write an import workbook per extracted timetable, and return what the files hold.
 
     Replaces what `normalize_timetables` writes, `workbook_index`, and the files in
     `workbooks/site-<site_id>`.
     """
-    lessons = normalize_timetables(spark, doc_rows, output, year)
+    lessons = normalize_timetables(spark, doc_rows, output, year, headers)
     named = lessons.withColumn("file_name", workbook_name("doc_id"))
     index = write_workbooks(named, DOCUMENT, F.expr("array('site-' || site_id)"), output)
     return read_workbooks(index, output).select(*DOCUMENT, "row_no", "file_name", "sheet", "cells")

@@ -6,7 +6,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.lessons import ROLE_HEADERS
 from opsflow.operators.timetables import DOCUMENT
 from opsflow.scratch import materialize
 

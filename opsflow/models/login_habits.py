@@ -14,7 +14,7 @@ HOURS = range(24)
 N_CLUSTERS = 4
 # Each try starts from the four quarters of the day, cut this many hours before midnight.
 CUTS = (0, 2, 4)
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 500
 MIN_GAIN = 1e-4
 # Shares are summed as whole millionths, so that the order of the tasks cannot matter.
 UNITS = 1_000_000
@@ -61,6 +61,8 @@ def cluster_habits(profiles: DataFrame) -> DataFrame:
         cut, best = max(tries.items(), key=lambda attempt: _fit(attempt[1]))
         if _fit(best) <= _fit(before[cut]) * (1 + MIN_GAIN):
             break
+    else:
+        raise ArithmeticError(f"The clusters have not settled after {MAX_ITERATIONS} passes.")
     by_peak = sorted(best, key=lambda cluster: cluster.centre.index(max(cluster.centre)))
     assigned = _with_centres(profiles, {cut: by_peak})
     return assigned.select(*ACCOUNT, "n_entries", nearest.alias("cluster_no"))

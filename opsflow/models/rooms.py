@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from opsflow.functions.times import at_hour
 from opsflow.operators.devices import ACK_ORDER, power_off_outcomes
 from opsflow.operators.relational import skew_join
-from opsflow.operators.rooms import OFF, ON, ROOM, ROOM_DAY
+from opsflow.operators.rooms import OFF, ON, ROOM, ROOM_DAY, room_days
 from opsflow.scratch import materialize
 
 # Staff get the night's risks at this hour, so no later answer may inform them.
@@ -48,7 +48,7 @@ def forecast_bookings(
     """
     in_ledger = booked.where("source = 'ledger'").selectExpr(*ROOM_DAY, "true AS booked")
     cases = (
-        skew_join(registry.where("NOT denied"), site_days.where("ledger_ok"), ["site_id"])
+        room_days(registry.where("NOT denied"), site_days.where("ledger_ok"))
         .join(in_ledger, ROOM_DAY, "left")
         .selectExpr(*ROOM_DAY, "booked IS TRUE AS booked", "weekday(day) AS weekday")
         .withColumn("is_weekend", F.col("weekday") >= 5)

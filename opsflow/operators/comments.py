@@ -5,6 +5,8 @@ better, because that is what the service last said. Responses are decoded where
 so only typed items, never raw bodies, are shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ POSITION = [*PAGE, "pos"]
 COMMENT = ["video_id", "rpid"]
 
 
+def chosen_keys(lookups: DataFrame, video_keys: Sequence[str] | None) -> DataFrame:
+    """The lookups of `video_keys`, or all if no list is given."""
+    return lookups if video_keys is None else lookups.where(F.col("video_key").isin([*video_keys]))
+
+
 def resolve_videos(lookups: DataFrame) -> DataFrame:
     """Each public video key's `status`, and its `video_id` or the service's refusal `message`."""
     return latest(decode_lookups(lookups), ["video_key"], FETCH_ORDER).drop(*FETCH_ORDER)
@@ -144,8 +151,16 @@ def drop_repeats(roots: DataFrame) -> DataFrame:
     return roots.groupBy(*COMMENT, stand_in_id).agg(first).select("first.*")
 
 
-def reply_lists(reply_pages: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def reply_lists(
+    reply_pages: DataFrame, time_zone: str = "UTC", size: int = REPLIES_PER_THREAD
+) -> DataFrame:
     """Per root comment, the `reply_status` of its first reply page and that page's `replies`."""
+    fetches = reply_fetches(reply_pages, time_zone, size)
+    return latest(fetches, COMMENT, FETCH_ORDER).drop(*FETCH_ORDER)
+
+
+def reply_fetches(reply_pages: DataFrame, time_zone: str, size: int) -> DataFrame:
+    """Every fetch of a first reply page, with its `reply_status` and up to `size` `replies`."""
 
     def reply(item: Column) -> Column:
         return F.struct(
@@ -155,14 +170,13 @@ def reply_lists(reply_pages: DataFrame, time_zone: str = "UTC") -> DataFrame:
             format_epoch(item["ctime"], time_zone).alias("time"),
         )
 
-    fetches = decode_pages(reply_pages.where("page_no = 1"), REPLY_FIELDS).select(
+    return decode_pages(reply_pages.where("page_no = 1"), REPLY_FIELDS).select(
         "video_id",
         F.col("root_rpid").alias("rpid"),
         *FETCH_ORDER,
         F.col("status").alias("reply_status"),
-        F.transform(F.slice("items", 1, REPLIES_PER_THREAD), reply).alias("replies"),
+        F.transform(F.slice("items", 1, size), reply).alias("replies"),
     )
-    return latest(fetches, COMMENT, FETCH_ORDER).drop(*FETCH_ORDER)
 
 
 def reply_rows(lists: DataFrame) -> DataFrame:

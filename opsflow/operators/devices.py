@@ -1,5 +1,7 @@
 """What the room devices answered. Copies of an acknowledgement count once; retries all count."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,9 @@ QUANTILE_ACCURACY = 1000
 
 def _answered(commands: DataFrame, acks: DataFrame) -> DataFrame:
     """Add the `outcome`, `response` and `acked_at` of each command's latest answer."""
-    answers = latest(acks, COMMAND, ACK_ORDER, n_acks=F.count("*"))
-    return commands.join(answers, COMMAND, "left").selectExpr(
+    return commands.join(latest(acks, COMMAND, ACK_ORDER), COMMAND, "left").selectExpr(
         *commands.columns,
-        "CASE WHEN ok THEN 'ok' WHEN n_acks > 0 THEN 'failed' ELSE 'no_ack' END AS outcome",
-        "coalesce(n_acks, 0) AS n_acks",
+        "CASE WHEN ok THEN 'ok' WHEN ack_id IS NULL THEN 'no_ack' ELSE 'failed' END AS outcome",
         "response",
         "acked_at",
     )
@@ -40,13 +40,15 @@ def _answered(commands: DataFrame, acks: DataFrame) -> DataFrame:
 
 def command_outcomes(commands: DataFrame, acks: DataFrame) -> DataFrame:
     """Add each command's `outcome`, which its latest answer decides, and its number of answers."""
-    return _answered(commands, acks.distinct())
+    counts = acks.groupBy(*COMMAND).agg(F.count_distinct("ack_id").alias("n_acks"))
+    answered = _answered(commands, acks).join(counts, COMMAND, "left").fillna(0, ["n_acks"])
+    return answered.select(*commands.columns, "outcome", "n_acks", "response", "acked_at")
 
 
 def power_off_outcomes(site_days: DataFrame, registry: DataFrame, acks: DataFrame) -> DataFrame:
     """Every evening command with its `outcome` and the device's `response`."""
     answered = _answered(off_commands(site_days, registry), acks.where(f"v = '{OFF}'"))
-    return answered.drop("n_acks", "acked_at")
+    return answered.drop("acked_at")
 
 
 def unplanned_switches(commands: DataFrame, site_days: DataFrame, acks: DataFrame) -> DataFrame:
@@ -111,31 +113,44 @@ def powered_spans(acks: DataFrame) -> DataFrame:
     )
 
 
-def wasted_power(spans: DataFrame, booked: DataFrame) -> DataFrame:
-    """Per room and calendar day, the seconds of closed `powered_spans` that nobody needed.
+def wasted_power(
+    spans: DataFrame, booked: DataFrame, site_days: DataFrame, as_of: date
+) -> DataFrame:
+    """Per room and calendar day, the seconds of `powered_spans` that nobody needed.
 
-    Power is needed from the morning command to the evening one, on days that the ledger books.
+    Power is never needed from the evening command to the morning one. In between, it is wasted only
+    if the day's ledger could be read and does not book the room. Without such a ledger `booked` is
+    null. A span that was never closed counts until the day `as_of` begins, and is `still_on`.
     """
-    day, wanted = F.col("day"), F.col("n_bookings").isNotNull()
+    day = F.col("day")
 
     def micros_on(from_hour: int, to_hour: int) -> Column:
         start = F.greatest("on_at", at_hour(day, from_hour))
-        end = F.least("off_at", at_hour(day, to_hour))
+        end = F.least("until", at_hour(day, to_hour))
         return F.sum(micros_between(start, F.greatest(start, end)))
 
     powered = (
-        spans.where("off_at IS NOT NULL")
-        .withColumn("day", F.expr("explode(sequence(date(on_at), date(off_at)))"))
+        spans.withColumn("until", F.nvl("off_at", F.greatest("on_at", at_hour(F.lit(as_of), 0))))
+        .withColumn("day", F.expr("explode(sequence(date(on_at), date(until)))"))
         .groupBy(*ROOM_DAY)
-        .agg(micros_on(0, 24).alias("all_day"), micros_on(ON_HOUR, OFF_HOUR).alias("in_hours"))
+        .agg(
+            micros_on(0, 24).alias("all_day"),
+            micros_on(ON_HOUR, OFF_HOUR).alias("in_hours"),
+            F.expr("bool_or(off_at IS NULL) AS still_on"),
+        )
         .where("all_day > 0")
+        .join(booked.where("source = 'ledger'"), ROOM_DAY, "left")
     )
-    wasted = F.col("all_day") - F.when(wanted, F.col("in_hours")).otherwise(0)
-    return powered.join(booked.where("source = 'ledger'"), ROOM_DAY, "left").select(
-        *ROOM_DAY,
-        wanted.alias("booked"),
-        whole_seconds(F.col("all_day")).alias("powered_seconds"),
-        whole_seconds(wasted).alias("wasted_seconds"),
+    return (
+        skew_join(powered, site_days, SITE_DAY, "left")
+        .withColumn("booked", F.expr("IF(ledger_ok, n_bookings IS NOT NULL, NULL)"))
+        .select(
+            *ROOM_DAY,
+            "booked",
+            whole_seconds(F.col("all_day")).alias("powered_seconds"),
+            whole_seconds(F.expr("all_day - IF(NOT booked, 0, in_hours)")).alias("wasted_seconds"),
+            "still_on",
+        )
     )
 
 

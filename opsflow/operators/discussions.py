@@ -44,6 +44,14 @@ def daily_activity(threads: DataFrame) -> DataFrame:
     )
 
 
+def undated_posts(threads: DataFrame) -> DataFrame:
+    """Per video, the posts that `daily_activity` has no day for.
+
+    Their time is null, or lies outside the years 1 to 9999.
+    """
+    return posts(threads).where("time_text IS NULL").groupBy("video_id").agg(*_counts_by_kind())
+
+
 def commenter_activity(threads: DataFrame) -> DataFrame:
     """Per person: posts of each kind, videos, likes, and the replies that their comments drew."""
     return (

@@ -15,15 +15,18 @@ WINDOW_DAYS = 10
 STATUSES = ("loaded", "empty", "corrupt", "error", "skipped")
 DAILY_NAME = r"(?:\A|/)syslog_([0-9]{4}-[0-9]{2}-[0-9]{2})\.xlsx\z"
 
-# A header as distinct names: a blank is named after its position, and a repeat takes the first
-# free suffix of .1, .2 and so on.
-DISTINCT_NAMES = """aggregate(
-    transform(header, (name, position) -> coalesce(name, 'Unnamed: ' || position)),
-    CAST(array() AS array<string>),
-    (taken, name) -> array_append(taken, IF(
-        array_contains(taken, name),
-        array_except(transform(taken, (other, n) -> name || '.' || (n + 1)), taken)[0],
-        name)))"""
+# A header as distinct names. A blank is named after its position. A repeat, going from left to
+# right with blanks last, takes the first suffix of .1, .2 and so on that no other column has.
+DISTINCT_NAMES = """sort_array(aggregate(
+    sort_array(transform(header, (name, position) -> named_struct(
+        'is_blank', name IS NULL, 'position', position,
+        'name', coalesce(name, 'Unnamed: ' || position)))),
+    CAST(array() AS array<struct<position: int, name: string>>),
+    (named, next) -> array_append(named, named_struct('position', next.position, 'name', IF(
+        array_contains(named.name, next.name),
+        array_except(
+            transform(header, (other, n) -> next.name || '.' || (n + 1)), header || named.name)[0],
+        next.name))))).name"""
 
 
 def log_date(path: Column | str = "path") -> Column:
@@ -39,12 +42,20 @@ def in_window(run_date: date, n_days: int = WINDOW_DAYS) -> Column:
 class LogFiles:
     """The first sheets of landed log files. Only `.xlsx` files that are `wanted` get opened.
 
-    A caller that takes several results passes `checkpoint`, so that each file is decoded once.
+    A caller that takes several results passes `checkpoint`, so that each file is decoded once. One
+    that needs only statuses and headers turns `with_rows` off, and gets one record per file.
     """
 
-    def __init__(self, files: DataFrame, wanted: Column | bool = True, checkpoint: bool = False):
+    def __init__(
+        self,
+        files: DataFrame,
+        wanted: Column | bool = True,
+        checkpoint: bool = False,
+        with_rows: bool = True,
+    ):
         is_opened = F.col("path").endswith(".xlsx") & F.lit(wanted)
-        chunks = read_sheets(use_all_cores(files.where(is_opened).drop("modified_at")))
+        opened = use_all_cores(files.where(is_opened).drop("modified_at"))
+        chunks = read_sheets(opened, positions=None if with_rows else [])
         self._chunks = materialize(chunks) if checkpoint else chunks
         self._skipped = files.where(~is_opened).drop("content", "modified_at")
 
@@ -110,7 +121,7 @@ def audit_window(files: DataFrame, run_date: date, n_days: int = WINDOW_DAYS) ->
     """
     digested = files.withColumn("digest", F.sha2("content", 256))
     day_files = (
-        LogFiles(digested.where(in_window(run_date, n_days)))
+        LogFiles(digested.where(in_window(run_date, n_days)), with_rows=False)
         .statuses()
         .groupBy("site_id", log_date().alias("log_date"))
         .agg(F.min(F.struct("path", "status", "n_rows", "digest")).alias("file"))

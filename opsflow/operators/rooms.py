@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from opsflow.functions.rooms import format_rooms, room_text
 from opsflow.functions.times import at_hour
 from opsflow.operators.bookings import booked_rooms
-from opsflow.operators.relational import skew_join
+from opsflow.operators.relational import skew_join, task_count
 
 SITE_DAY = ["site_id", "day"]
 ROOM = ["site_id", "room"]
 ROOM_DAY = ["site_id", "day", "room"]
+ROOMS_PER_SALT = 100
 
 # The device protocol: the power operation, its channel, and the values and hours of on and off.
 POWER_OPERATION, CHANNEL = "17", "0"
@@ -83,9 +84,22 @@ def on_commands(rooms: DataFrame) -> DataFrame:
     return _as_commands(rooms.where("source = 'ledger' AND is_auto"), ON)
 
 
+def room_days(registry: DataFrame, site_days: DataFrame) -> DataFrame:
+    """Every room on every day of its site. A large site's rooms are salted over several tasks."""
+    salts = registry.groupBy("site_id").agg(F.ceil(F.count("*") / ROOMS_PER_SALT).alias("n_salts"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        dealt = skew_join(rows, salts, ["site_id"]).withColumn("salt", F.expr(salt))
+        return dealt.drop("n_salts").repartition(task_count(rows), "site_id", "salt")
+
+    days = salted(site_days, "explode(sequence(0L, n_salts - 1))")
+    rooms = salted(registry, "pmod(hash(room), n_salts)")
+    return rooms.join(days, ["site_id", "salt"]).drop("salt")
+
+
 def off_commands(site_days: DataFrame, registry: DataFrame) -> DataFrame:
     """An evening command for every registered room, since anyone may have switched it on."""
-    return _as_commands(skew_join(registry, site_days, ["site_id"]), OFF)
+    return _as_commands(room_days(registry, site_days), OFF)
 
 
 def commands(rooms: DataFrame, site_days: DataFrame, registry: DataFrame) -> DataFrame:

@@ -40,17 +40,14 @@ def day_schedules(
     ledger_sheets = sorted({f"{day:%m.%d}" for day in days_between(first_day, last_day)})
     is_ledger = F.expr("source = 'ledger'")
     sheets = F.when(is_ledger, F.lit(ledger_sheets)).otherwise(F.lit([PUBLISHED_SHEET]))
-    locations = F.filter(
-        F.expr(f"transform(rows, cells -> get(cells, {LOCATION_COLUMN}))"),
-        lambda location: ~location.isin(*MISSING_TEXTS),
-    )
+    locations = F.filter(F.flatten("rows"), lambda location: ~location.isin(*MISSING_TEXTS))
     status = f"""CASE WHEN fault = 'no_sheet' THEN fault
                       WHEN fault IS NOT NULL THEN 'unreadable'
                       WHEN size(header) <= {LOCATION_COLUMN} THEN 'too_narrow'
                       ELSE 'ok' END"""
     workbooks = _latest_workbooks(files.where(F.col("source").isin(*sources)), first_day, last_day)
     found = (
-        read_sheets(workbooks, sheets)
+        read_sheets(workbooks, sheets, [LOCATION_COLUMN])
         .withColumns({"status": F.expr(status), "locations": locations})
         .groupBy(*WORKBOOK, "sheet", "status", "detail")
         .agg(F.expr("sort_array(collect_list(struct(rows_before, locations))) AS chunks"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsflow.functions.lessons import Headers
 from opsflow.functions.text import base_name, strip
 from opsflow.operators.ordering import Nearest, scan
 from opsflow.operators.relational import skew_join
@@ -34,11 +35,13 @@ class TimetableFiles:
     With `paths`, the documents that it does not list are left out unopened.
     """
 
-    def __init__(self, files: DataFrame, paths: DataFrame | None = None):
+    def __init__(
+        self, files: DataFrame, paths: DataFrame | None = None, headers: Headers | None = None
+    ):
         self._skipped = files.where(f"NOT {IS_DOCX}").select(*UPLOAD)
         # A fault is the same on all of a file's rows, so it can travel as part of the key.
         decoded = _decode(files, paths).fillna({"fault": ""})
-        self._timetables = Timetables(decoded, [*UPLOAD, "fault"], checkpoint=True)
+        self._timetables = Timetables(decoded, [*UPLOAD, "fault"], checkpoint=True, headers=headers)
 
     def statuses(self) -> DataFrame:
         """Every file as `converted`, `skipped`, `unreadable` or the reason for its rejection."""
@@ -58,6 +61,15 @@ class TimetableFiles:
         failed = self.statuses().where("status NOT IN ('converted', 'skipped')")
         return failed.selectExpr(*UPLOAD, "status AS reason", "detail")
 
+    def faults(self) -> DataFrame:
+        """Every fault of each file that did not convert, so that all can be mended at once."""
+        return self._timetables.faults().selectExpr(
+            "path",
+            "IF(fault = '', reason, 'unreadable') AS reason",
+            *("table_no", "row_no", "column_name", "site_id", "n_cells", "n_header_cells"),
+            "IF(fault = '', detail, fault) AS detail",
+        )
+
     def lessons(self, year: int = YEAR) -> DataFrame:
         """The import rows of the converted files."""
         return self._timetables.lessons(year).select(*UPLOAD, "seq", *IMPORT_COLUMNS)

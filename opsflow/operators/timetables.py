@@ -7,16 +7,16 @@ a table. One summary per block is ordered within a section, a bounded run of tab
 summary per section is ordered within the document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from opsflow.functions import lessons as cell
-from opsflow.functions.lessons import ROLE_HEADERS
-from opsflow.functions.text import strip, without_white_space
-from opsflow.operators.ordering import earlier_rows
+from opsflow.functions.lessons import ROLE_HEADERS, Headers
+from opsflow.functions.text import strip, text_map, to_number, without_white_space
+from opsflow.operators.ordering import Nearest, SumBefore, earlier_rows, scan
 from opsflow.operators.relational import compute_once, keyed, skew_join
 from opsflow.scratch import materialize
 
@@ -24,6 +24,9 @@ DOCUMENT = ("site_id", "doc_id")
 YEAR = 2025
 # The most rows in a block, and the most tables in a section.
 FAN_IN = 1024
+# No row may be wider than the header, and a table's first row may not be narrower.
+MISFITS = """filter(widths, (row, n) ->
+    row.n_cells > size(header) OR opens_table AND n = 0 AND row.n_cells < size(header))"""
 
 IMPORT_COLUMNS = (
     "course_name",
@@ -41,6 +44,7 @@ class Timetables:
     """The documents in a table of `table_no`, `row_no` and `cells`, told apart by `keys`.
 
     A caller that takes several results passes `checkpoint`, so that the rows are gathered once.
+    `headers` replaces the accepted headers of the roles that it names.
     """
 
     def __init__(
@@ -49,8 +53,9 @@ class Timetables:
         keys: Sequence[str] = DOCUMENT,
         checkpoint: bool = False,
         fan_in: int = FAN_IN,
+        headers: Headers | None = None,
     ):
-        self.keys = list(keys)
+        self.keys, self._accepted = list(keys), cell.accepted_headers(headers)
         self._section_keys = [*keys, "section"]
         self._block_keys = [*keys, "section", "table_no", "block"]
         blocks = self._gather_blocks(doc_rows, fan_in)
@@ -72,8 +77,32 @@ class Timetables:
 
     def verdicts(self) -> DataFrame:
         """One row per document: `header`, `n_rows` and, if rejected, its first fault."""
-        return self._sections.where("opens_document").select(
-            *self.keys, "header", "n_rows", "reason", "column_name", _fault_detail().alias("detail")
+        documents = self._sections.where("opens_document").select("*", "first_misfit.*")
+        detail = _fault_detail(self._accepted)
+        return documents.select(*self.keys, "header", "n_rows", "reason", "column_name", detail)
+
+    def faults(self) -> DataFrame:
+        """Every fault of every document, not just the first, with the row or column that has it."""
+        misfits = self._block_summaries.selectExpr(
+            *self.keys, "header", "'width_mismatch' AS reason", "inline(misfits)"
+        )
+        is_undated = F.expr("n_rows > 0 AND n_months = 0") & (_n_columns("date_text") == 1)
+        tests = [("no_rows", None, F.expr("n_rows = 0")), ("no_month", None, is_undated)]
+        for role, (name, *_) in self._accepted.items():
+            tests += [("missing_column", name, _n_columns(role) == 0)]
+            tests += [("ambiguous_column", name, _n_columns(role) > 1)]
+        found = [
+            F.when(test, F.struct(F.lit(reason).alias("reason"), F.lit(name).alias("column_name")))
+            for reason, name, test in tests
+        ]
+        others = self._sections.where("opens_document").select(
+            *self.keys, "header", F.inline(F.array_compact(F.array(*found)))
+        )
+        return misfits.unionByName(others, allowMissingColumns=True).select(
+            *self.keys,
+            *("reason", "table_no", "row_no", "column_name", "n_cells"),
+            F.expr("IF(n_cells IS NULL, NULL, bigint(size(header))) AS n_header_cells"),
+            _fault_detail(self._accepted),
         )
 
     def rejects(self) -> DataFrame:
@@ -143,10 +172,13 @@ class Timetables:
             *self._block_keys,
             "size(rows) AS n_filled",
             "get(rows, 0).cells AS first_cells",
-            "array_max(transform(rows, row -> size(row.cells))) AS width",
+            "transform(rows, row -> named_struct('table_no', table_no, 'row_no', row.row_no, "
+            "'n_cells', bigint(size(row.cells)))) AS widths",
+            "int(array_max(widths.n_cells)) AS width",
             f"{month_cells} AS month_cells",
         )
-        headers = self.headers().withColumn("roles", F.transform("header", cell.header_role))
+        roles = F.transform("header", lambda name: cell.header_role(name, self._accepted))
+        headers = self.headers().withColumn("roles", roles)
         earlier = earlier_rows(self._section_keys, ["table_no", "block"])
         return (
             skew_join(summaries, headers, self.keys)
@@ -156,9 +188,8 @@ class Timetables:
                 "n_filled > 0 AND last_table IS DISTINCT FROM table_no AS opens_table",
                 "int(opens_table AND first_cells = header) AS n_headers",
                 "n_filled - n_headers AS n_data",
-                "opens_table AND size(first_cells) < size(header) AS too_narrow",
-                "too_narrow OR width > size(header) AS misfit",
             )
+            .withColumn("misfits", F.expr(MISFITS))
             .withColumn("month", cell.month_text(F.get("month_cells", _position("date_text"))))
             .withColumns(_carried("in_section", earlier))
         )
@@ -169,7 +200,7 @@ class Timetables:
         month_position = "IF(month IS NULL, NULL, struct(table_no, block))"
         sections = self._block_summaries.groupBy(*self._section_keys, "header", "roles").agg(
             F.sum("n_data").alias("n_data"),
-            F.bool_or("misfit").alias("misfit"),
+            F.min(F.get("misfits", 0)).alias("misfit"),
             F.expr(f"max_by(month, {month_position}) AS month"),
         )
         earlier, document = earlier_rows(self.keys, ["section"]), Window.partitionBy(*self.keys)
@@ -177,14 +208,14 @@ class Timetables:
             **_carried("before_section", earlier),
             "opens_document": F.count("*").over(earlier) == 0,
             "n_rows": F.sum("n_data").over(document),
-            "has_misfit": F.max("misfit").over(document),
+            "first_misfit": F.min("misfit").over(document),
             "n_months": F.count("month").over(document),
-            "missing": _first_role_with_columns("= 0"),
-            "ambiguous": _first_role_with_columns("> 1"),
+            "missing": _first_role(self._accepted, lambda n_columns: n_columns == 0),
+            "ambiguous": _first_role(self._accepted, lambda n_columns: n_columns > 1),
         }
         return sections.withColumns(facts).selectExpr(
             "*",
-            """CASE WHEN has_misfit THEN 'width_mismatch'
+            """CASE WHEN first_misfit IS NOT NULL THEN 'width_mismatch'
                     WHEN n_rows = 0 THEN 'no_rows'
                     WHEN missing IS NOT NULL THEN 'missing_column'
                     WHEN ambiguous IS NOT NULL THEN 'ambiguous_column'
@@ -222,28 +253,49 @@ def _position(role: str) -> Column:
     return F.expr(f"int(array_position(roles, '{role}')) - 1")
 
 
-def _first_role_with_columns(count_test: str) -> Column:
+def _n_columns(role: str) -> Column:
+    return F.expr(f"size(filter(roles, role -> role = '{role}'))")
+
+
+def _first_role(accepted: Headers, test: Callable[[Column], Column]) -> Column:
     """The name of the first required column whose number of matching headers passes the test."""
-    cases = (
-        f"WHEN size(filter(roles, role -> role = '{role}')) {count_test} THEN '{headers[0]}'"
-        for role, headers in ROLE_HEADERS.items()
+    return F.coalesce(
+        *(F.when(test(_n_columns(role)), names[0]) for role, names in accepted.items())
     )
-    return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _fault_detail() -> Column:
-    accepted = ", ".join(f"'{names[0]}', '{', '.join(names)}'" for names in ROLE_HEADERS.values())
-    return F.expr(
-        f"""CASE reason
-        WHEN 'width_mismatch' THEN 'a table or row does not fit a header of width ' || size(header)
+def _fault_detail(accepted: Headers) -> Column:
+    headers = text_map({names[0]: ", ".join(names) for names in accepted.values()})
+    detail = """CASE reason
+        WHEN 'width_mismatch' THEN format_string(
+            'row %d of table %d has %d cells, but the header has %d',
+            row_no, table_no, n_cells, size(header))
         WHEN 'no_rows' THEN 'the document has no table with a data row'
-        WHEN 'missing_column' THEN 'no column is headed ' || map({accepted})[column_name]
-        WHEN 'ambiguous_column' THEN 'several columns are headed ' || map({accepted})[column_name]
+        WHEN 'missing_column' THEN 'no column is headed '
+        WHEN 'ambiguous_column' THEN 'several columns are headed '
         WHEN 'no_month' THEN 'no date names a month, such as 5月' END"""
+    named = F.coalesce(F.try_element_at(headers, "column_name"), F.lit(""))
+    return F.concat(F.expr(detail), named).alias("detail")
+
+
+def with_lesson_years(role_cells: DataFrame, first_year: int = YEAR) -> DataFrame:
+    """Add `lesson_year`, which starts at `first_year` and follows each document's months.
+
+    A fall of six months or more is a step into the next year. A rise of seven or more is a step
+    back, as with a December make-up day among January's. Months other than 1 to 12 change nothing.
+    """
+    block, number = F.expr(f"seq div {FAN_IN}"), to_number("month_text")
+    months = materialize(role_cells.withColumn("month", F.when(number.between(1, 12), number)))
+    compared = scan(months, DOCUMENT, ["seq"], block, previous=Nearest(F.col("month")))
+    turn = F.expr(
+        "CASE WHEN previous - month >= 6 THEN 1 WHEN month - previous >= 7 THEN -1 ELSE 0 END"
     )
+    turned = scan(compared, DOCUMENT, ["seq"], block, turns=SumBefore(turn))
+    year = first_year + F.col("turns") + turn
+    return turned.select(*role_cells.columns, year.alias("lesson_year"))
 
 
-def describe_lessons(role_cells: DataFrame, year: int = YEAR) -> DataFrame:
+def describe_lessons(role_cells: DataFrame, year: Column | int = YEAR) -> DataFrame:
     """Add the import columns, typed times, and how each date and time was arrived at.
 
     The texts repeat what was written, possible or not, so that a person can spot and mend it; a

@@ -1,14 +1,15 @@
 """Queries on the landed responses of the video comment service."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsflow.jobs.comments import export_comments
 from opsflow.operators import comments, discussions
 from opsflow.scratch import materialize, new_folder
 from opsflow.sinks.comment_csv import append_comments, read_comments
-from opsflow.sources.tables import read_table, table_paths
-from opsflow.streaming.comments import CommentExport, LatestComments
-from opsflow.streaming.runner import load_in_batches, replay
+from opsflow.sources.tables import read_table, read_tables, table_paths
+from opsflow.streaming.comments import REPLY_LIST, CommentExport, LatestComments, ThreadExport
+from opsflow.streaming.runner import load_in_batches, replay, replay_tables
 
 
 def _pages(spark: SparkSession, data_dir: str, with_items: bool = True) -> DataFrame:
@@ -100,6 +101,14 @@ def stream_comment_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, read_table(spark, data_dir, job.source))
 
 
+def stream_reply_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored comment export after streaming lookups, pages and replies in side by side."""
+    job = ThreadExport(spark, new_folder(spark, "stream_reply_export"))
+    export = replay_tables(job, *read_tables(spark, data_dir, *job.sources))
+    parsed = export.withColumn("replies_json", F.from_json("replies_json", REPLY_LIST))
+    return parsed.withColumnRenamed("replies_json", "replies")
+
+
 def comment_top_liked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's ten most liked comments, with their numbers of replies."""
     best = discussions.most_liked(_distinct_roots(spark, data_dir))
@@ -113,6 +122,11 @@ def comment_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return discussions.daily_activity(_distinct_threads(spark, data_dir))
 
 
+def comment_undated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each video's posts the daily figures leave out, for want of a usable time."""
+    return discussions.undated_posts(_distinct_threads(spark, data_dir))
+
+
 def commenter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's posts, videos, likes and replies received."""
     return discussions.commenter_activity(_distinct_threads(spark, data_dir))

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsflow.jobs.logins import merge_logs, report_logins
+from opsflow.jobs.logins import archive_logs, merge_logs, report_logins
 from opsflow.models.login_anomalies import score_days
 from opsflow.models.login_habits import cluster_habits, hour_profiles
 from opsflow.models.login_volume import forecast_volume
@@ -34,9 +34,15 @@ def login_report_job(
     return report_logins(spark, *table_paths(data_dir, "log_files"), output, run_date)
 
 
+def login_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows that the landed workbooks add to the stored archive of the log."""
+    inputs = table_paths(data_dir, "log_files", "login_log")
+    return archive_logs(spark, *inputs, new_folder(spark, "login_archive_job"))
+
+
 def workbook_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed log file as loaded, empty, corrupt, in error or skipped."""
-    return LogFiles(read_table(spark, data_dir, "log_files")).statuses()
+    return LogFiles(read_table(spark, data_dir, "log_files"), with_rows=False).statuses()
 
 
 def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +59,8 @@ def log_window_audit(
 
 def log_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log workbooks whose columns changed, which can make the report count the wrong one."""
-    return header_drift(LogFiles(read_table(spark, data_dir, "log_files")).headers())
+    logs = LogFiles(read_table(spark, data_dir, "log_files"), with_rows=False)
+    return header_drift(logs.headers())
 
 
 def login_ranking(spark: SparkSession, data_dir: str, run_date: date = ARCHIVE_END) -> DataFrame:

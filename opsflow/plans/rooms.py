@@ -9,11 +9,17 @@ from opsflow.models.rooms import forecast_bookings, forecast_failures
 from opsflow.operators import bookings, devices, rooms
 from opsflow.operators.overview import daily_overview
 from opsflow.operators.schedules import day_schedules
-from opsflow.plans.periods import FORECAST_START, PLANNING_END, PLANNING_START
+from opsflow.plans.periods import ACKS_COMPLETE_BY, FORECAST_START, PLANNING_END, PLANNING_START
 from opsflow.scratch import new_folder
 from opsflow.sources.tables import read_table, read_tables, table_paths
-from opsflow.streaming.rooms import CurrentBookings, DeviceStates, RoomAlerts, RoomPlan
-from opsflow.streaming.runner import load_in_batches, replay
+from opsflow.streaming.rooms import (
+    CurrentBookings,
+    DeviceStates,
+    RoomAlerts,
+    RoomOperations,
+    RoomPlan,
+)
+from opsflow.streaming.runner import load_in_batches, replay, replay_tables
 
 PLANNING_TABLES = ("site_days", "room_registry")
 DEVICE_TABLES = (*PLANNING_TABLES, "command_acks")
@@ -134,9 +140,12 @@ def room_powered_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.powered_spans(read_table(spark, data_dir, "command_acks"))
 
 
-def room_wasted_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def room_wasted_power(
+    spark: SparkSession, data_dir: str, as_of: date = ACKS_COMPLETE_BY
+) -> DataFrame:
     """How long each room's equipment ran per day, and how much of that unbooked or at night."""
-    return devices.wasted_power(room_powered_spans(spark, data_dir), booked_rooms(spark, data_dir))
+    spans, site_days = room_powered_spans(spark, data_dir), read_table(spark, data_dir, "site_days")
+    return devices.wasted_power(spans, booked_rooms(spark, data_dir), site_days, as_of)
 
 
 def room_unplanned_switches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +194,12 @@ def stream_room_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, read_table(spark, data_dir, job.source))
 
 
+def stream_room_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored commands and outcomes after streaming days, rooms, bookings and answers in."""
+    job = RoomOperations(spark, new_folder(spark, "stream_room_operations"))
+    return replay_tables(job, *read_tables(spark, data_dir, *job.sources))
+
+
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state of each room's device after streaming the answers in."""
     job = DeviceStates(spark, new_folder(spark, "stream_device_state"))

@@ -34,6 +34,11 @@ def timetable_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.statuses().drop("modified_at")
 
 
+def timetable_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault of each rejected Word timetable, with the table, row or column that has it."""
+    return timetable_files.TimetableFiles(read_table(spark, data_dir, "timetable_files")).faults()
+
+
 def timetable_revision_diff(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The lessons that each new upload of a timetable adds or removes."""
     return timetable_files.revision_changes(read_table(spark, data_dir, "timetable_files"), year)
@@ -79,6 +84,12 @@ def timetable_normalize(spark: SparkSession, data_dir: str, year: int = YEAR) ->
     return jobs.normalize_timetables(spark, *table_paths(data_dir, "doc_rows"), output, year)
 
 
+def timetable_year_rollover(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The stored timetable of the winter courses, which start in `year` and run into the next."""
+    output = new_folder(spark, "timetable_year_rollover")
+    return jobs.date_timetables(spark, *table_paths(data_dir, "winter_doc_rows"), output, year)
+
+
 def timetable_workbook_export(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The rows of the import workbooks, read back from the files just written."""
     output = new_folder(spark, "timetable_workbook_export")

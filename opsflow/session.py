@@ -10,8 +10,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A response that repeats a key is still JSON; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the call site of every Column triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

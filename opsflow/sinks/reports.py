@@ -6,19 +6,21 @@ from pyspark.sql import functions as F
 from opsflow.operators.relational import task_count
 from opsflow.sinks.tables import replacing
 
-LINES_PER_TASK = 5_000_000
+LINES_PER_PIECE = 10_000
 
 
 def write_site_reports(lines: DataFrame, folder: str) -> None:
-    """Replace the UTF-8 reports in `folder`: one per `site_id=...` folder, in `line_no` order.
+    """Replace the UTF-8 reports in `folder`: one file per `site_id=...` folder, in `line_no` order.
 
-    A report is one file, unless it is too long for one task. Then it may go on in further
-    files, whose names sort in reading order.
+    The lines are sorted and joined into pieces in parallel. The task that writes a report only
+    copies its pieces out in order, so a report of any length is one file.
     """
-    stretch = F.expr(f"(line_no - 1) div {LINES_PER_TASK}")
-    ordered = (
-        lines.repartitionByRange(task_count(lines), "site_id", stretch)
-        .sortWithinPartitions("site_id", "line_no")
-        .select("site_id", "line")
+    text = "array_join(sort_array(collect_list(struct(line_no, line))).line, '\\n') AS text"
+    pieces = (
+        lines.groupBy("site_id", F.expr(f"line_no div {LINES_PER_PIECE} AS piece"))
+        .agg(F.expr(text))
+        .repartition(task_count(lines), "site_id")
+        .sortWithinPartitions("site_id", "piece")
+        .select("site_id", "text")
     )
-    replacing(ordered.write.partitionBy("site_id"), lines.sparkSession, folder).text(folder)
+    replacing(pieces.write.partitionBy("site_id"), lines.sparkSession, folder).text(folder)

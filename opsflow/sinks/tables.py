@@ -1,7 +1,7 @@
 """Plain Parquet tables that a job can write again without doubling rows."""
 
 import re
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from opsflow import filesystem
 from opsflow.parallel import together
 
-BUCKET_PREFIX = "bucket_of_"
 SPARK_OUTPUT_NAME = re.compile(r"part-\d|\w+=|[_.]")
 
 
@@ -94,43 +93,15 @@ class PartitionedTable:
             nothing = self.read([]).drop(self.column)
             nothing.write.mode("overwrite").parquet(self._folder(value))
 
-    def append(self, rows: DataFrame, batch_id: int) -> set[str]:
-        """Add a batch's `rows` in place of any earlier try, and return the partitions' values."""
-        return self._overwrite(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id")
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
-        """Fold `rows` into the partitions that they touch, and return those partitions' values.
-
-        `combine` reduces stored and new rows together, and must not mind seeing a row twice.
-        Its result is staged in full before it replaces anything, so a stop halfway through the
-        replacement loses nothing: the next merge completes it first.
-        """
-        staged, unfinished = f"{self.path}/_merge/staged", f"{self.path}/_merge/unfinished"
-
-        def publish() -> None:
-            self._overwrite(self.spark.read.schema(self.schema).parquet(staged))
-            filesystem.set_flag(self.spark, unfinished, False)
-
-        if filesystem.flag_is_set(self.spark, unfinished):
-            publish()
-        touched = partition_values(rows, self.column)
-        if self.stored(touched):
-            combine(rows.unionByName(self.read(touched))).write.mode("overwrite").parquet(staged)
-            filesystem.set_flag(self.spark, unfinished, True)
-            publish()
-        elif touched:
-            self._overwrite(combine(rows))
-        return touched
-
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.column}={value}"
 
-    def _overwrite(self, rows: DataFrame, *subpartitions: str) -> set[str]:
+    def _overwrite(self, rows: DataFrame) -> set[str]:
         written = Observation()
         (
             rows.hint("rebalance", self.column)
             .observe(written, F.collect_set(self.column).alias("values"))
-            .write.partitionBy(self.column, *subpartitions)
+            .write.partitionBy(self.column)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path)
@@ -147,33 +118,3 @@ class BatchLog(PartitionedTable):
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store `rows` as the whole of that batch."""
         rows.write.mode("overwrite").parquet(self._folder(str(batch_id)))
-
-
-@dataclass(frozen=True)
-class Buckets:
-    """Hash partitioning for tables with no natural day. The column's name records the count."""
-
-    keys: Sequence[str]
-    count: int
-
-    @classmethod
-    def of_table(
-        cls, spark: SparkSession, path: str, keys: Sequence[str], count: int | None = None
-    ) -> "Buckets":
-        """The buckets that the table has; for a new table `count`, by default one per core."""
-        for name in filesystem.children(spark, path):
-            if name.startswith(BUCKET_PREFIX):
-                return cls(keys, int(name.partition("=")[0].removeprefix(BUCKET_PREFIX)))
-        return cls(keys, count or spark.sparkContext.defaultParallelism)
-
-    @property
-    def column(self) -> str:
-        return f"{BUCKET_PREFIX}{self.count}"
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's bucket."""
-        return rows.withColumn(self.column, F.pmod(F.xxhash64(*self.keys), F.lit(self.count)))
-
-    def table(self, spark: SparkSession, path: str, schema: str) -> PartitionedTable:
-        """A table with the columns of `schema`, partitioned by these buckets."""
-        return PartitionedTable(spark, path, f"{schema}, {self.column} bigint", self.column)

@@ -15,8 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from opsflow import filesystem
 from opsflow.formats import xlsx
 from opsflow.formats.blobs import Store
-from opsflow.formats.xlsx_writer import row_slices, workbook_bytes
+from opsflow.formats.xlsx_writer import row_slices, write_workbook
 from opsflow.operators.relational import task_count
+from opsflow.scratch import materialize
 from opsflow.sinks.tables import write_table
 from opsflow.sources.office import expand_files, use_all_cores
 
@@ -36,6 +37,7 @@ HEADERS = {
 
 LESSONS_PER_WORKBOOK = xlsx.MAX_ROWS - 1
 MAX_NAME_BYTES = 255
+INDEX_FACTS = ("file", "lessons_before", "volume", "is_renamed", "is_withdrawn")
 
 XML_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -77,10 +79,10 @@ def _row_xml(row_no: Column, texts: Column) -> Column:
     return join('<row r="', row_no, '">', F.transform(texts, cell), "</row>")
 
 
-def _safe_name(name: Column) -> Column:
-    """`name` if it is usable as one step of a path, else a unique and harmless stand-in."""
-    hostile = r"[/\\:\x00-\x1F]"
-    is_usable = ~name.rlike(rf"{hostile}|\A\.*\z") & (F.octet_length(name) <= MAX_NAME_BYTES)
+def _safe_name(name: Column, folder: str) -> Column:
+    """`name` if the store of `folder` can hold it as one step of a path, else a unique stand-in."""
+    hostile = r"[/:\x00]" if folder.startswith(("hdfs:", "viewfs:")) else r"[/\x00]"
+    is_usable = ~name.rlike(rf"{hostile}|\A\.?\.?\z") & (F.octet_length(name) <= MAX_NAME_BYTES)
     ending = F.right(F.regexp_replace(name, hostile, "_"), F.lit(40))
     return F.when(is_usable, name).otherwise(F.concat_ws("-", F.md5(name), ending))
 
@@ -90,31 +92,44 @@ def write_workbooks(
 ) -> DataFrame:
     """Write each document's lessons to `<output>/workbooks/<subfolders>/<file_name>`.
 
-    Files of the same name are replaced. Returns the table `<output>/workbook_index`, which lists
-    this run's files. A timetable too long for any sheet goes on in `volume-2` and so on, which
-    also bounds what one task holds.
+    Returns the table `<output>/workbook_index`, which lists every `file` that a run has written
+    there. A file `is_renamed` if the store cannot hold its name, and has a `volume` above 1, in a
+    folder such as `volume-2`, if it continues a timetable too long for any sheet.
+
+    A rerun replaces the files. One whose document is gone, broken or shorter `is_withdrawn`: it is
+    rewritten with its header alone, so importing it adds no stale lesson. Nothing is deleted.
     """
-    spark = lessons.sparkSession
+    spark, index_path = lessons.sparkSession, f"{output}/workbook_index"
     folder = filesystem.qualified(spark, f"{output}/workbooks")
-    volume = F.expr(f"(seq - 1) div {LESSONS_PER_WORKBOOK}")
-    lessons_before = volume * LESSONS_PER_WORKBOOK
+    volume = F.expr(f"(seq - 1) div {LESSONS_PER_WORKBOOK} + 1")
+    lessons_before = (volume - 1) * LESSONS_PER_WORKBOOK
     row_no = F.col("seq") - lessons_before + 1
-    volume_folder = F.when(volume > 0, F.format_string("volume-%d", volume + 1))
-    steps = F.concat(F.array(volume_folder), subfolders, F.array("file_name"))
-    header = F.when(row_no == 2, _row_xml(F.lit(1), F.lit(list(HEADERS.values()))))
-    workbook = [*keys, "file_name", "lessons_before"]
+    volume_folder = F.when(volume > 1, F.format_string("volume-%d", volume))
+    steps = F.concat(F.array_compact(F.array(volume_folder)), subfolders, F.array("file_name"))
+    file = F.array_join(F.transform(steps, lambda step: _safe_name(step, folder)), "/")
+    header = _row_xml(F.lit(1), F.lit(list(HEADERS.values())))
+    row = F.concat_ws("", F.when(row_no == 2, header), _row_xml(row_no, F.array(*HEADERS)))
+    workbook = [*keys, "file_name", "volume", "lessons_before"]
     rendered = (
-        lessons.withColumns(
-            {
-                "lessons_before": lessons_before,
-                "file": F.when(row_no == 2, F.array_join(F.transform(steps, _safe_name), "/")),
-                "xml": F.concat_ws("", header, _row_xml(row_no, F.array(*HEADERS))),
-            }
-        )
+        lessons.withColumns({"volume": volume, "lessons_before": lessons_before, "xml": row})
+        .withColumn("file", F.when(row_no == 2, file))
+        .withColumn("is_renamed", F.col("file") != F.array_join(steps, "/"))
         .repartition(task_count(lessons), *workbook)
         .sortWithinPartitions(*workbook, "seq")
-        .select(*workbook, "file", "xml")
+        .select(*workbook, "file", "is_renamed", F.lit(False).alias("is_withdrawn"), "xml")
     )
+    index = _store_files(rendered, workbook, folder)
+    if filesystem.children(spark, index_path):
+        index = materialize(index)
+        earlier = spark.read.schema(index.schema).parquet(index_path)
+        stale = earlier.join(index, "file", "left_anti").withColumn("is_withdrawn", F.lit(True))
+        emptied = _store_files(stale.withColumn("xml", header), ["file"], folder)
+        index = index.unionByName(materialize(emptied))
+    return write_table(index, index_path)
+
+
+def _store_files(rendered: DataFrame, workbook: Sequence[str], folder: str) -> DataFrame:
+    """Write the `xml` of each run of rows that agree in `workbook`, and pass on its first row."""
     index_schema = rendered.drop("xml").schema
     arrow_schema = to_arrow_schema(index_schema)
 
@@ -123,12 +138,12 @@ def write_workbooks(
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for _, group in groupby(rows, itemgetter(*workbook)):
             first = next(group)
-            xml = chain([first.pop("xml")], map(itemgetter("xml"), group))
-            store.write(first["file"], workbook_bytes(SHEET, xml))
+            with store.writing(first["file"]) as target:
+                write_workbook(target, SHEET, chain([first.pop("xml")], (r["xml"] for r in group)))
             written.append(first)
         yield pa.RecordBatch.from_pylist(written, arrow_schema)
 
-    return write_table(rendered.mapInArrow(write, index_schema), f"{output}/workbook_index")
+    return rendered.mapInArrow(write, index_schema)
 
 
 def read_workbooks(index: DataFrame, output: str) -> DataFrame:
@@ -140,7 +155,7 @@ def read_workbooks(index: DataFrame, output: str) -> DataFrame:
     """
     store = Store(filesystem.qualified(index.sparkSession, f"{output}/workbooks"))
     slices = expand_files(
-        use_all_cores(index),
+        use_all_cores(index.where("NOT is_withdrawn")),
         lambda file: row_slices(store.read(file)),
         ["file"],
         "sheet string, xml string",
@@ -152,7 +167,7 @@ def read_workbooks(index: DataFrame, output: str) -> DataFrame:
         .withColumn("row", F.explode(F.split("xml", "</row>")))
         .where(F.expr("lessons_before = 0") | (row_no > 1))
         .select(
-            *index.drop("file", "lessons_before").columns,
+            *index.drop(*INDEX_FACTS).columns,
             "sheet",
             (row_no + F.col("lessons_before")).alias("row_no"),
             F.transform(texts, _plain_text).alias("cells"),

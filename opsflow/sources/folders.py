@@ -1,77 +1,115 @@
-"""Folders of landed files, presented like the tables of files."""
+"""Folders of landed files, presented like the tables of files.
 
-from urllib.parse import unquote
+Executors list and read the files. Unlike Spark's own file source, they pass over none for being
+empty, old, or named with a leading `_` or `.`.
+"""
 
+from collections.abc import Mapping
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow import filesystem
-from opsflow.functions.text import base_name
+from opsflow.formats.blobs import Store
+from opsflow.functions.text import base_name, text_map
+from opsflow.operators.relational import task_count
+from opsflow.scratch import materialize
+from opsflow.sources.office import expand_files
 from opsflow.sources.tables import read_parquet
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 # A site's files lie below a folder such as site-7. Files outside one belong to site 0.
-SITE_FOLDER = r".*/site-([0-9]+)/"
+SITE_FOLDER = r"(?s).*/site-([0-9]+)/"
 UNNAMED_SITE = 0
 # A published schedule is named after its day; any other workbook beside it is a ledger.
 PUBLISHED_NAME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})课程表.*\.xlsx\z"
 # Office keeps a lock file with this prefix beside a workbook that someone has open.
 LOCK_PREFIX = "~$"
+BYTES_PER_BATCH = 16 << 20
+
 
+def read_files(
+    spark: SparkSession, path: str, table: str, input_format: str | None = None
+) -> DataFrame:
+    """Read `log_files`, `timetable_files` or `schedule_files`, stored as `parquet` or a `folder`.
 
-def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read `log_files`, `timetable_files` or `schedule_files` from Parquet or a plain folder."""
-    if path.endswith(".parquet") or filesystem.first_data_file(spark, path).endswith(".parquet"):
+    Without an `input_format`, a path that ends in `.parquet` is a table and any other a folder.
+    """
+    if input_format not in (None, "parquet", "folder"):
+        raise ValueError(f"The input format is parquet or folder, not {input_format}.")
+    if input_format == "parquet" or (not input_format and path.rstrip("/").endswith(".parquet")):
         return read_parquet(spark, path, table)
     files = read_folder(spark, path)
     return _label_schedules(files) if table == "schedule_files" else files
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below `folder`, with a path relative to it. Hidden files are left out."""
-    filesystem.require_unicode_names(spark, folder)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _describe(scan.drop("length").unionByName(_empty_files(scan)), folder)
-
+    """One row per file below `folder`, with a path relative to it.
 
-def stream_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the non-empty files that arrive below `folder`, as `read_folder` presents them."""
-    filesystem.require_unicode_names(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _describe(reader.option("recursiveFileLookup", True).load(folder), folder)
+    The files are read once, so all later steps see them alike even if the folder changes.
+    """
+    folders = {"": folder}
+    files = materialize(with_content(list_files(spark, folders), folders))
+    return files.where("content IS NOT NULL").drop("folder")
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """The zero-byte files, which Spark lists but does not scan. A failed download must show.
+def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The `folder` name, relative `path`, `site_id` and `modified_at` of all files in `folders`.
 
-    Only names from the listing that Spark already holds are collected, never any content.
+    Each level of subfolders is one Spark job, in which tasks list the folders that the last found.
     """
-    spark = scan.sparkSession
-    listed = spark.createDataFrame(
-        [(unquote(uri).replace(":///", ":/", 1),) for uri in scan.inputFiles()], "path string"
+    for folder in folders.values():
+        if not filesystem.exists(spark, folder):
+            raise FileNotFoundError(f"There is no folder {folder}.")
+    roots = text_map({name: filesystem.qualified(spark, path) for name, path in folders.items()})
+    pending = spark.sql("SELECT '' AS path").select(
+        "path", F.explode(roots).alias("folder", "root")
     )
-    unscanned = listed.join(scan.select("path"), "path", "left_anti").collect()
-    dated = [(path, filesystem.modified_millis(spark, path)) for (path,) in unscanned]
-    return spark.createDataFrame(dated, "path string, millis bigint").select(
-        "path", F.timestamp_millis("millis").alias("modificationTime"), F.lit(b"").alias("content")
+    levels = []
+    while True:
+        entries = expand_files(
+            pending.selectExpr("folder", "root", "root AS store", "path AS subfolder"),
+            lambda store, subfolder: Store(store).entries(subfolder),
+            ["store", "subfolder"],
+            "path string, is_folder boolean, nanos bigint",
+        )
+        levels.append(materialize(entries))
+        pending = levels[-1].where("is_folder")
+        if pending.isEmpty():
+            break
+        pending = pending.repartition(spark.sparkContext.defaultParallelism)
+    site = F.regexp_extract(F.concat_ws("/", "root", "path"), SITE_FOLDER, 1).try_cast("bigint")
+    files = reduce(DataFrame.union, levels).where("NOT is_folder")
+    return files.select(
+        "folder",
+        "path",
+        F.coalesce(site, F.lit(UNNAMED_SITE)).alias("site_id"),
+        F.timestamp_micros(F.expr("nanos DIV 1000")).cast("timestamp_ntz").alias("modified_at"),
     )
 
 
-def _describe(scan: DataFrame, folder: str) -> DataFrame:
-    root = filesystem.qualified(scan.sparkSession, folder).rstrip("/")
-    below_root = F.substr("path", F.lit(len(root) + 2))
-    site = F.regexp_extract("path", SITE_FOLDER, 1).try_cast("bigint")
-    return scan.select(
-        F.when(below_root == "", base_name("path")).otherwise(below_root).alias("path"),
-        F.coalesce(site, F.lit(UNNAMED_SITE)).alias("site_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+def with_content(listed: DataFrame, folders: Mapping[str, str]) -> DataFrame:
+    """Add the `content` of the files of `list_files`; null for one that has gone since."""
+    spark = listed.sparkSession
+    stores = {name: Store(filesystem.qualified(spark, path)) for name, path in folders.items()}
+
+    def read(batches):
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for end, file in enumerate(batch.select(["folder", "path"]).to_pylist(), 1):
+                try:
+                    contents.append(stores[file["folder"]].read(file["path"]))
+                    n_bytes += len(contents[-1])
+                except FileNotFoundError:
+                    contents.append(None)
+                if n_bytes >= BYTES_PER_BATCH or end == len(batch):
+                    files = batch.slice(end - len(contents), len(contents))
+                    yield files.append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    schema = listed.withColumn("content", F.lit(None).cast("binary")).schema
+    return listed.repartition(task_count(listed), "folder", "path").mapInArrow(read, schema)
 
 
 def _label_schedules(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ task that scans it, and a file that cannot be read becomes a row that says why.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -58,16 +59,22 @@ def expand_files(
     return files.mapInArrow(expand, StructType(kept + added))
 
 
-def read_sheets(files: DataFrame, sheets: Column | None = None) -> DataFrame:
+def read_sheets(
+    files: DataFrame, sheets: Column | None = None, positions: Sequence[int] | None = None
+) -> DataFrame:
     """Decode each file's first sheet, or the array of `sheets` named for it, into chunks of rows.
 
     `content` gives way to `sheet`, `fault`, `detail`, `n_rows`, `header`, `rows_before` and
     `rows`; other columns are carried along. Sheet row 1 is the header. Each sheet has exactly
     one chunk with `rows_before` 0, even if it is empty or unreadable.
+
+    Spark cannot push a projection into the decoder, so `positions` names the columns wanted. Only
+    rows with something in them are then returned; with none, a sheet is one record.
     """
     wanted = F.array(F.lit(None).cast("string")) if sheets is None else sheets
     files = files.withColumn("sheets", wanted)
-    return expand_files(files, xlsx.sheet_chunks, ["content", "sheets"], xlsx.CHUNK_SCHEMA)
+    decode = partial(xlsx.sheet_chunks, positions=positions)
+    return expand_files(files, decode, ["content", "sheets"], xlsx.CHUNK_SCHEMA)
 
 
 def sheet_summaries(chunks: DataFrame) -> DataFrame:

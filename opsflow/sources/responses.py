@@ -8,7 +8,7 @@ faster than casting their values out of the variant one by one.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.operators.relational import compute_once
@@ -60,6 +60,10 @@ def _is_valid(field: Field) -> str:
 
 def _open_envelopes(responses: DataFrame, shape: str) -> DataFrame:
     """Add `parsed`, its cast to `shape` as `envelope`, and the `transport_fault`, if any."""
+    # A response that repeats a key is still JSON; its last value counts. The parser has no
+    # option for that but this setting, which it reads from whichever session runs it.
+    for session in {responses.sparkSession, SparkSession.getActiveSession()} - {None}:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores text after the first value. A mark that must follow exposes it.
     marked = F.concat(F.lit("["), "body", F.lit(f', "{END_MARK}"]'))
     parsed = compute_once(responses, parsed=F.try_parse_json(marked))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 FILES = "path string, site_id bigint, modified_at timestamp_ntz, content binary"
+DOC_ROWS = "doc_id string, table_no bigint, row_no bigint, cells array<string>, site_id bigint"
 RESPONSE = "http_status int, body string, fetched_at timestamp_ntz"
 
 SCHEMAS = {
@@ -12,9 +13,8 @@ SCHEMAS = {
     ),
     "log_files": FILES,
     "timetable_files": FILES,
-    "doc_rows": (
-        "doc_id string, table_no bigint, row_no bigint, cells array<string>, site_id bigint"
-    ),
+    "doc_rows": DOC_ROWS,
+    "winter_doc_rows": DOC_ROWS,
     "room_registry": "site_id bigint, room bigint, address string, denied boolean",
     "site_days": "site_id bigint, day date, published_ok boolean, ledger_ok boolean",
     "bookings": (
@@ -32,6 +32,8 @@ SCHEMAS = {
         f"fetch_id bigint, video_id bigint, root_rpid bigint, page_no bigint, {RESPONSE}"
     ),
 }
+# Spark would otherwise ignore a file that is a week older than the newest one it has seen.
+MAX_FILE_AGE = "3650000d"
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -57,8 +59,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def stream_parquet(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in `inbox`, with the schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Stream the Parquet files that arrive in `inbox`, however old, with the schema of `table`."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

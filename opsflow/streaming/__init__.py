@@ -1,5 +1,5 @@
 """Stored tables that are kept current batch by batch, from a stream or from scheduled loads.
 
-No row is ever too late, so there are no watermarks. State lives in partitioned tables instead of
-executor memory, and a batch rewrites only the partitions that it touches.
+No row is ever too late, so there are no watermarks. State lives in tables instead of executor
+memory, and a batch writes rows only for the keys that it touches.
 """

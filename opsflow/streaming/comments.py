@@ -1,23 +1,30 @@
-"""Pages of comments as they land."""
+"""Responses of the comment service as they land."""
 
-from collections.abc import Collection
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.operators import comments
-from opsflow.operators.comments import COMMENT, COMMENT_LIMIT, FETCH_ORDER
+from opsflow.operators.comments import COMMENT, COMMENT_LIMIT, FETCH_ORDER, PAGE, REPLIES_PER_THREAD
 from opsflow.operators.relational import latest
 from opsflow.parallel import together
 from opsflow.scratch import materialize
-from opsflow.sinks.tables import BatchLog, Buckets, PartitionedTable, write_table
-from opsflow.sources.responses import ROOT_FIELDS, decode_pages
+from opsflow.sinks.changes import ChangeLog, KeyedTable, Keys
+from opsflow.sinks.tables import BatchLog
+from opsflow.sources.responses import ROOT_FIELDS, decode_lookups, decode_pages
 from opsflow.sources.tables import read_parquet
-from opsflow.streaming.runner import IncrementalJob
+from opsflow.streaming.runner import IncrementalJob, MultiSourceJob, SideInputs
 
+VIDEO = ["video_id"]
+FETCHED = "fetch_id bigint, fetched_at timestamp_ntz"
 FETCH = "fetch_id bigint, video_id bigint, page_no bigint, fetched_at timestamp_ntz, status string"
 ITEM = ", ".join(f"{name}: {field.kind}" for name, field in ROOT_FIELDS.items())
 PAGES = f"{FETCH}, n_items bigint, items array<struct<{ITEM}>>"
+LOOKUPS = f"{FETCHED}, video_key string, status string, video_id bigint, message string"
+REPLY_LIST = "array<struct<user: string, content: string, like_count: bigint, time: string>>"
+REPLIES = f"{FETCHED}, video_id bigint, rpid bigint, reply_status string, replies {REPLY_LIST}"
 EXPORT = (
     "video_id bigint, page_no bigint, pos bigint, user_name string, content string, "
     "like_count bigint, time_text string, n_replies bigint, replies_json string, "
@@ -33,68 +40,128 @@ SIGHTINGS = (
 )
 
 
-class CommentExport(IncrementalJob):
-    """Keep the comment export and its totals current as pages arrive, in any order.
-
-    The latest fetch of every page is stored, decoded. A page shows in the export once all pages
-    before it are good, and leaves again if a later fetch of one of them fails. Lookups and
-    replies are decoded once, when the job starts, so they must land before their pages do.
-    """
-
-    source, arrival_order = "comment_pages", "fetch_id"
+class _Exporter(IncrementalJob):
+    """Stores all responses decoded, and exports again the videos that new ones concern."""
 
     def __init__(
         self,
         spark: SparkSession,
         output: str,
-        video_lookups: str,
-        reply_pages: str,
         time_zone: str = "UTC",
         limit: int = COMMENT_LIMIT,
-        n_buckets: int | None = None,
+        replies_per_thread: int = REPLIES_PER_THREAD,
+        video_keys: Sequence[str] | None = None,
     ):
         super().__init__(spark, output)
         self.time_zone, self.limit = time_zone, limit
-        self.buckets = Buckets.of_table(spark, f"{output}/pages", ["video_id"], n_buckets)
-        self.pages = self.buckets.table(spark, f"{output}/pages", PAGES)
-        self.export = self.buckets.table(spark, f"{output}/export", EXPORT)
-        self.totals = self.buckets.table(spark, f"{output}/totals", TOTALS)
-        lookups = read_parquet(spark, video_lookups, "video_lookups")
-        replies = read_parquet(spark, reply_pages, "reply_pages")
-        self.videos, self.replies = together(
-            spark,
-            lambda: self._store("videos", comments.found_videos(comments.resolve_videos(lookups))),
-            lambda: self._store("replies", comments.reply_lists(replies, time_zone)),
+        self.export = KeyedTable(spark, f"{output}/export", EXPORT, VIDEO)
+        self.totals = KeyedTable(spark, f"{output}/totals", TOTALS, VIDEO)
+        self._decoders = {
+            "video_lookups": lambda rows: decode_lookups(comments.chosen_keys(rows, video_keys)),
+            "comment_pages": lambda rows: decode_pages(rows, ROOT_FIELDS),
+            "reply_pages": lambda rows: comments.reply_fetches(rows, time_zone, replies_per_thread),
+        }
+        self._fetches = {
+            "video_lookups": self._fetch_log("lookups", LOOKUPS, ["video_key"]),
+            "comment_pages": self._fetch_log("pages", PAGES, PAGE),
+            "reply_pages": self._fetch_log("replies", REPLIES, COMMENT),
+        }
+
+    def result(self) -> DataFrame:
+        return self.export.read()
+
+    def unresolved_keys(self) -> DataFrame:
+        """The video keys whose latest lookup gives no id, and why."""
+        failed = self._fetches["video_lookups"].read().where("status != 'ok'")
+        return failed.select("video_key", "status", "message")
+
+    def _fetch_log(self, name: str, schema: str, request: list[str]) -> ChangeLog:
+        newest = partial(latest, keys=request, order=FETCH_ORDER)
+        return ChangeLog(self.spark, f"{self.output}/{name}", schema, request[:1], newest)
+
+    def _update(self, responses: Mapping[str, DataFrame]) -> None:
+        """Export first and store last, so a repeat still sees which video a key has left."""
+        decoded = (self._decoders[table](rows) for table, rows in responses.items())
+        fetches = together(self.spark, *(partial(materialize, rows) for rows in decoded))
+        new = dict(zip(responses, fetches, strict=True))
+        concerned = list(new.values())
+        if "video_lookups" in new:
+            earlier = self._fetches["video_lookups"].read()
+            concerned.append(earlier.join(new["video_lookups"], "video_key", "left_semi"))
+        touched = Keys.of(VIDEO, *(rows.where("video_id IS NOT NULL") for rows in concerned))
+
+        def current(table: str, only: Keys | None) -> DataFrame:
+            return self._fetches[table].read(only, new.get(table)).drop(*FETCH_ORDER)
+
+        videos = touched.select(comments.found_videos(current("video_lookups", None)))
+        reached = comments.reached_pages(current("comment_pages", touched), videos, self.limit)
+        rows = comments.export_rows(reached, current("reply_pages", touched), self.time_zone)
+        totals = comments.export_totals(reached, videos, self.limit)
+        together(
+            self.spark,
+            lambda: self.export.replace(rows, touched),
+            lambda: self.totals.replace(totals, touched),
         )
-        # A video has a total even if no page of it ever arrives.
-        self._total(self.videos.stored() - self.totals.stored())
+        together(self.spark, *(partial(self._fetches[table].add, new[table]) for table in new))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(self.buckets.assign(decode_pages(batch, ROOT_FIELDS)))
-        touched = self.pages.merge(arrived, comments.latest_pages)
-        together(self.spark, lambda: self._export(touched), lambda: self._total(touched))
 
-    def result(self) -> DataFrame:
-        return self.export.read().drop(self.buckets.column)
+class ThreadExport(_Exporter, MultiSourceJob):
+    """Keep the comment export and its totals current as lookups, pages and replies all arrive.
+
+    Whatever comes early waits: replies for their root, and pages for their lookup. The latest fetch
+    of each request counts even if it failed, so replies, pages and whole videos can also leave.
+    """
+
+    sources = dict.fromkeys(["video_lookups", "comment_pages", "reply_pages"], "fetch_id")
 
-    def _store(self, name: str, rows: DataFrame) -> PartitionedTable:
-        """Keep a side input in the same buckets, so a batch reads only its share."""
-        path, column = f"{self.output}/{name}", self.buckets.column
-        stored = write_table(self.buckets.assign(rows), path, partition_by=column)
-        return PartitionedTable(self.spark, path, stored.schema, column)
+    def take(self, parts: Mapping[str, DataFrame], batch_id: int) -> None:
+        self._update(parts)
 
-    def _reached(self, buckets: Collection) -> DataFrame:
-        pages, videos = self.pages.read(buckets), self.videos.read(buckets)
-        return comments.reached_pages(pages, videos, self.limit)
 
-    def _export(self, buckets: Collection) -> None:
-        replies = self.replies.read(buckets)
-        rows = comments.export_rows(self._reached(buckets), replies, self.time_zone)
-        self.export.replace(self.buckets.assign(rows), buckets)
+class CommentExport(_Exporter):
+    """Keep the comment export and its totals current as pages arrive, in any order.
+
+    A page shows in the export once all pages before it are good, and leaves again if a later fetch
+    of one of them fails. Lookups and replies are tables. What has been added to them is taken in
+    when the job starts, and with each batch of pages.
+    """
+
+    source, arrival_order = "comment_pages", "fetch_id"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        video_lookups: str,
+        reply_pages: str,
+        time_zone: str = "UTC",
+        limit: int = COMMENT_LIMIT,
+        replies_per_thread: int = REPLIES_PER_THREAD,
+        video_keys: Sequence[str] | None = None,
+    ):
+        super().__init__(spark, output, time_zone, limit, replies_per_thread, video_keys)
+        self._paths = {"video_lookups": video_lookups, "reply_pages": reply_pages}
+        self._side_inputs = SideInputs(spark, video_lookups, reply_pages)
+        self._update(self._unseen_responses())
 
-    def _total(self, buckets: Collection) -> None:
-        rows = comments.export_totals(self._reached(buckets), self.videos.read(buckets), self.limit)
-        self.totals.replace(rows, buckets)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._update({"comment_pages": batch, **self._unseen_responses()})
+
+    def _unseen_responses(self) -> dict[str, DataFrame]:
+        """The lookups and reply pages that are newer than the stored ones, still undecoded."""
+        if not self._side_inputs.have_changed():
+            return {}
+        requests = {"video_lookups": ["video_key"], "reply_pages": ["video_id", "root_rpid"]}
+        order, unseen = F.struct(*FETCH_ORDER), {}
+        for table, request in requests.items():
+            stored = self._fetches[table].read().withColumnRenamed("rpid", "root_rpid")
+            unseen[table] = (
+                read_parquet(self.spark, self._paths[table], table)
+                .join(stored.select(*request, order.alias("stored")), request, "left")
+                .where(F.col("stored").isNull() | (order > F.col("stored")))
+                .drop("stored")
+            )
+        return unseen
 
 
 class LatestComments(IncrementalJob):
@@ -102,10 +169,9 @@ class LatestComments(IncrementalJob):
 
     source, arrival_order = "comment_pages", "fetch_id"
 
-    def __init__(self, spark: SparkSession, output: str, n_buckets: int | None = None):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.buckets = Buckets.of_table(spark, f"{output}/comments", ["video_id"], n_buckets)
-        self.comments = self.buckets.table(spark, f"{output}/comments", SIGHTINGS)
+        self.comments = ChangeLog(spark, f"{output}/comments", SIGHTINGS, VIDEO, _latest_sightings)
         self.bad_fetches = BatchLog(spark, f"{output}/bad_fetches", FETCH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -115,16 +181,15 @@ class LatestComments(IncrementalJob):
             comments.root_comments(fetches, *FETCH_ORDER)
             .where("rpid IS NOT NULL")
             .selectExpr("*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
-            .drop("page_no", "time_text", "fetched_at")
         )
         together(
             self.spark,
-            lambda: self.comments.merge(self.buckets.assign(sightings), _latest_sightings),
+            lambda: self.comments.add(sightings),
             lambda: self.bad_fetches.add(bad.distinct(), batch_id),
         )
 
     def result(self) -> DataFrame:
-        return self.comments.read().drop("fetch_id", "pos", self.buckets.column)
+        return self.comments.read().drop("fetch_id", "pos")
 
 
 def _latest_sightings(sightings: DataFrame) -> DataFrame:

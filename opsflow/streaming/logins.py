@@ -1,24 +1,27 @@
 """Log workbooks and log rows as they land."""
 
+from abc import abstractmethod
+from typing import ClassVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.functions.times import hour_start
 from opsflow.operators.log_files import STATUSES, LogFiles
 from opsflow.parallel import together
-from opsflow.sinks.tables import BatchLog, PartitionedTable
+from opsflow.sinks.changes import ChangeLog, KeyedTable, Keys
+from opsflow.sinks.tables import BatchLog
 from opsflow.streaming.runner import IncrementalJob
 
 FILE_STATUS = "path string, site_id bigint, status string, n_rows bigint, detail string"
 LOG_ROWS = "path string, row_no bigint, site_id bigint, header array<string>, cells array<string>"
-ENTRY = "site_id bigint, user_name string, log_id bigint, n_copies bigint"
+ENTRY = "site_id bigint, user_name string, log_id bigint, n_copies bigint, batch_id bigint"
 DAILY_COUNTS = (
     "site_id bigint, log_date date, user_name string, n_logins bigint, n_entries bigint, "
     "last_landed_at timestamp_ntz"
 )
 HOURLY_COUNTS = (
-    "site_id bigint, hour_start timestamp_ntz, n_logins bigint, n_entries bigint, "
-    "n_users bigint, day date"
+    "site_id bigint, hour_start timestamp_ntz, n_logins bigint, n_entries bigint, n_users bigint"
 )
 
 
@@ -52,68 +55,77 @@ class LogIngest(IncrementalJob):
         )
 
 
-def _entries(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """A batch's distinct entries. They are stored, since a copy may arrive in any later batch."""
-    entry = ["site_id", "user_name", "log_id", *columns]
-    return log.groupBy(*entry).agg(F.count("*").alias("n_copies"))
-
+class _EntryCounter(IncrementalJob):
+    """Recounts the `keys` that a batch touches, from all their entries.
 
-def _entry_counts() -> list[Column]:
-    return [F.sum("n_copies").alias("n_logins"), F.count_distinct("log_id").alias("n_entries")]
-
-
-class DailyLoginCounts(IncrementalJob):
-    """Keep each user's logins per site and day. A late row adds to its own day."""
+    The entries are stored, since a copy may arrive in any later batch. They carry their batch's
+    id, which tells such a copy from a batch that is merely repeated.
+    """
 
     source, arrival_order = "login_log", "landed_at"
+    keys: ClassVar[list[str]]
+    entry_schema: ClassVar[str]
+    count_schema: ClassVar[str]
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        entry = f"{ENTRY}, landed_at timestamp_ntz, log_date date"
-        self.entries = PartitionedTable(spark, f"{output}/entries", entry, "log_date")
-        self.counts = PartitionedTable(spark, f"{output}/daily_counts", DAILY_COUNTS, "log_date")
+        self.entries = ChangeLog(
+            spark, f"{output}/entries", self.entry_schema, self.keys, lambda rows: rows.distinct()
+        )
+        self.counts = KeyedTable(spark, f"{output}/counts", self.count_schema, self.keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = _entries(batch.where("user_name IS NOT NULL"), "landed_at", "log_date")
-        days = self.entries.append(arrived, batch_id)
-        counts = (
-            self.entries.read(days)
-            .groupBy("site_id", "log_date", "user_name")
-            .agg(*_entry_counts(), F.max("landed_at").alias("last_landed_at"))
+        rows = self._counted_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        entries = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+        _, touched = together(
+            self.spark, lambda: self.entries.add(entries), lambda: Keys.of(self.keys, rows)
         )
-        self.counts.replace(counts, days)
+        self.counts.replace(self._count(self.entries.read(touched)), touched)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    @abstractmethod
+    def _counted_rows(self, batch: DataFrame) -> DataFrame:
+        """The rows that count, with the columns that the counts depend on."""
+
+    @abstractmethod
+    def _count(self, entries: DataFrame) -> DataFrame:
+        """The counts of some keys, from all their entries."""
+
+
+def _entry_counts() -> list[Column]:
+    return [F.sum("n_copies").alias("n_logins"), F.count_distinct("log_id").alias("n_entries")]
+
+
+class DailyLoginCounts(_EntryCounter):
+    """Keep each user's logins per site and day. A late row adds to its own day."""
+
+    keys = ["site_id", "log_date", "user_name"]
+    entry_schema, count_schema = f"{ENTRY}, landed_at timestamp_ntz, log_date date", DAILY_COUNTS
+
+    def _counted_rows(self, batch: DataFrame) -> DataFrame:
+        return batch.where("user_name IS NOT NULL").select(*self.keys, "log_id", "landed_at")
+
+    def _count(self, entries: DataFrame) -> DataFrame:
+        last_landed = F.max("landed_at").alias("last_landed_at")
+        return entries.groupBy(*self.keys).agg(*_entry_counts(), last_landed)
+
 
-class HourlyLogins(IncrementalJob):
+class HourlyLogins(_EntryCounter):
     """Keep the logins, entries and people per site and hour of the terminals' clocks."""
 
-    source, arrival_order = "login_log", "landed_at"
+    keys = ["site_id", "hour_start"]
+    entry_schema, count_schema = f"{ENTRY}, hour_start timestamp_ntz", HOURLY_COUNTS
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        entry = f"{ENTRY}, hour_start timestamp_ntz, day date"
-        self.entries = PartitionedTable(spark, f"{output}/entries", entry, "day")
-        self.counts = PartitionedTable(spark, f"{output}/hourly_counts", HOURLY_COUNTS, "day")
+    def _counted_rows(self, batch: DataFrame) -> DataFrame:
+        hour = hour_start(F.col("logged_at")).alias("hour_start")
+        return batch.where("logged_at IS NOT NULL").select("site_id", hour, "user_name", "log_id")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        timed = batch.where("logged_at IS NOT NULL")
-        arrived = _entries(timed, hour_start(F.col("logged_at")).alias("hour_start"))
-        days = self.entries.append(arrived.withColumn("day", F.to_date("hour_start")), batch_id)
-        counts = (
-            self.entries.read(days)
-            .groupBy("site_id", "hour_start", "day", "user_name")
-            .agg(*_entry_counts())
-            .groupBy("site_id", "hour_start", "day")
-            .agg(
-                F.sum("n_logins").alias("n_logins"),
-                F.sum("n_entries").alias("n_entries"),
-                F.count("user_name").alias("n_users"),
-            )
+    def _count(self, entries: DataFrame) -> DataFrame:
+        per_user = entries.groupBy(*self.keys, "user_name").agg(*_entry_counts())
+        return per_user.groupBy(*self.keys).agg(
+            F.sum("n_logins").alias("n_logins"),
+            F.sum("n_entries").alias("n_entries"),
+            F.count("user_name").alias("n_users"),
         )
-        self.counts.replace(counts, days)
-
-    def result(self) -> DataFrame:
-        return self.counts.read().drop("day")

@@ -1,17 +1,21 @@
 """Bookings, their corrections and device answers as they land."""
 
-from datetime import date
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.operators import bookings, devices, rooms
-from opsflow.operators.relational import latest
+from opsflow.operators.bookings import CLASSES, KEYWORD
+from opsflow.operators.relational import latest, skew_join
+from opsflow.operators.rooms import ROOM, SITE_DAY
 from opsflow.parallel import together
 from opsflow.scratch import materialize
-from opsflow.sinks.tables import Buckets, PartitionedTable, partition_values
-from opsflow.sources.tables import read_parquet
-from opsflow.streaming.runner import IncrementalJob
+from opsflow.sinks.changes import ChangeLog, KeyedTable, Keys
+from opsflow.sources.tables import SCHEMAS, read_parquet
+from opsflow.streaming.runner import IncrementalJob, MultiSourceJob, SideInputs
 
 CURRENT_BOOKINGS = (
     "site_id bigint, day date, source string, row_no bigint, booking_id bigint, class_id string, "
@@ -21,6 +25,8 @@ COMMANDS = (
     "site_id bigint, day date, room bigint, v string, address string, o string, id string, "
     "due_at timestamp_ntz"
 )
+OUTCOMES = f"{COMMANDS}, outcome string, n_acks bigint, response string, acked_at timestamp_ntz"
+STAMPS = "site_id bigint, day date, stamp bigint"
 RECONCILIATION = (
     "site_id bigint, day date, published_rooms array<bigint>, ledger_rooms array<bigint>, "
     "status string, only_published array<bigint>, only_ledger array<bigint>"
@@ -35,6 +41,24 @@ DEVICE_STATES = (
 )
 
 
+def _booking_log(job: IncrementalJob) -> ChangeLog:
+    newest = partial(
+        latest,
+        keys=bookings.SCHEDULE_ROW,
+        order=bookings.VERSION_ORDER,
+        first_landed_at=F.min("first_landed_at"),
+    )
+    return ChangeLog(job.spark, f"{job.output}/bookings", CURRENT_BOOKINGS, SITE_DAY, newest)
+
+
+def _as_versions(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("first_landed_at", F.col("landed_at"))
+
+
+def _day_table(job: IncrementalJob, name: str, schema: str) -> KeyedTable:
+    return KeyedTable(job.spark, f"{job.output}/{name}", schema, SITE_DAY)
+
+
 class CurrentBookings(IncrementalJob):
     """Keep the latest version of every schedule row, and when the row first landed."""
 
@@ -42,106 +66,177 @@ class CurrentBookings(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.bookings = PartitionedTable(spark, f"{output}/bookings", CURRENT_BOOKINGS, "day")
+        self.bookings = _booking_log(self)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(batch)
-
-    def merge(self, batch: DataFrame) -> list[date]:
-        """Insert new rows and replace corrected ones; return the days concerned."""
-        arrived = batch.withColumn("first_landed_at", F.col("landed_at"))
-        return self.bookings.merge(arrived, _latest_versions)
+        self.bookings.add(_as_versions(batch))
 
     def result(self) -> DataFrame:
         return self.bookings.read()
 
 
-def _latest_versions(rows: DataFrame) -> DataFrame:
-    first = F.min("first_landed_at")
-    return latest(rows, bookings.SCHEDULE_ROW, bookings.VERSION_ORDER, first_landed_at=first)
-
-
 class _DayPlanner(CurrentBookings):
-    """Derives tables from the current bookings, a day at a time.
+    """Derives tables from the current bookings, for one day of one site at a time.
 
-    A day needs its rows even if no booking ever arrives for it, so on starting, a job fills in
-    the planned days that its tables lack.
+    Each planned day is stamped with a hash of its row and its site's registry. On starting, and
+    with each batch, the job also plans the days whose stamp is new, has changed or is gone.
     """
 
-    def __init__(self, spark: SparkSession, output: str, site_days: str, room_registry: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        site_days: str,
+        room_registry: str,
+        classes: Sequence[str] = CLASSES,
+        keyword: str = KEYWORD,
+    ):
         super().__init__(spark, output)
-        self.site_days = read_parquet(spark, site_days, "site_days")
-        self.registry = read_parquet(spark, room_registry, "room_registry")
-        self._all_days = partition_values(self.site_days, "day")
+        self._site_days, self._registry = site_days, room_registry
+        self._classes, self._keyword = classes, keyword
+        self._side_inputs = SideInputs(spark, site_days, room_registry)
+        self._stamps = _day_table(self, "planned_days", STAMPS)
+        self._update()
 
-    def _table(self, name: str, schema: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.output}/{name}", schema, "day")
-
-    def _days_absent_from(self, table: PartitionedTable) -> list[date]:
-        stored = table.stored()
-        return [day for day in self._all_days if str(day) not in stored]
-
-    def _planned(self, days: list[date]) -> DataFrame:
-        return self.site_days.where(F.col("day").isin(days))
-
-    def _available(self, days: list[date]) -> DataFrame:
-        booked = bookings.rooms_of_locations(bookings.counted_rows(self.bookings.read(days)))
-        return rooms.available_rooms(booked, self._planned(days), self.registry)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        self._update(batch)
+
+    @abstractmethod
+    def _plan(self, days: Keys, available: DataFrame, planned: DataFrame, registry: DataFrame):
+        """Replace the job's rows for `days`, of which those in `planned` are to have any."""
+
+    def _update(self, *concerned: DataFrame) -> None:
+        has_changed = self._side_inputs.have_changed()
+        site_days = read_parquet(self.spark, self._site_days, "site_days")
+        registry = read_parquet(self.spark, self._registry, "room_registry")
+        if has_changed:
+            stamps = materialize(_stamped(site_days, registry))
+            both = stamps.unionByName(self._stamps.read()).groupBy(*stamps.columns).count()
+            concerned = (*concerned, both.where("count = 1"))
+        days = Keys.of(SITE_DAY, *concerned)
+        planned = days.select(site_days)
+        counted = bookings.counted_rows(self.bookings.read(days), self._classes)
+        booked = bookings.rooms_of_locations(counted, self._keyword)
+        self._plan(days, rooms.available_rooms(booked, planned, registry), planned, registry)
+        if has_changed:
+            self._stamps.replace(days.select(stamps), days)
+
+
+def _stamped(site_days: DataFrame, registry: DataFrame) -> DataFrame:
+    sites = registry.groupBy("site_id").agg(F.bit_xor(F.xxhash64(*registry.columns)).alias("rooms"))
+    days = skew_join(site_days, sites, ["site_id"], "left")
+    return days.select(*SITE_DAY, F.xxhash64("published_ok", "ledger_ok", "rooms").alias("stamp"))
 
 
 class RoomPlan(_DayPlanner):
     """Keep each day's device commands and reconciliation current as bookings arrive.
 
-    Off commands do not depend on bookings. They are stored apart, and no batch rewrites them.
+    A day's on and off commands are stored in one step, so no room is ever planned on but not off.
     """
 
-    def __init__(self, spark: SparkSession, output: str, site_days: str, room_registry: str):
-        super().__init__(spark, output, site_days, room_registry)
-        self.on_commands = self._table("on_commands", COMMANDS)
-        self.off_commands = self._table("off_commands", COMMANDS)
-        self.reconciliation = self._table("reconciliation", RECONCILIATION)
-        together(
-            spark,
-            lambda: self._plan_evenings(self._days_absent_from(self.off_commands)),
-            lambda: self._plan_mornings(self._days_absent_from(self.reconciliation)),
-        )
+    @property
+    def commands(self) -> KeyedTable:
+        return _day_table(self, "commands", COMMANDS)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._plan_mornings(self.merge(batch))
+    @property
+    def reconciliation(self) -> KeyedTable:
+        return _day_table(self, "reconciliation", RECONCILIATION)
 
     def result(self) -> DataFrame:
-        return self.on_commands.read().unionByName(self.off_commands.read())
-
-    def _plan_evenings(self, days: list[date]) -> None:
-        self.off_commands.replace(rooms.off_commands(self._planned(days), self.registry), days)
+        return self.commands.read()
 
-    def _plan_mornings(self, days: list[date]) -> None:
-        available = materialize(self._available(days))
-        compared = rooms.reconcile(available, self._planned(days))
+    def _plan(self, days: Keys, available: DataFrame, planned: DataFrame, registry: DataFrame):
+        available = materialize(available)
         together(
             self.spark,
-            lambda: self.on_commands.replace(rooms.on_commands(available), days),
-            lambda: self.reconciliation.replace(compared, days),
+            lambda: self.commands.replace(rooms.commands(available, planned, registry), days),
+            lambda: self.reconciliation.replace(rooms.reconcile(available, planned), days),
         )
 
 
 class RoomAlerts(_DayPlanner):
     """Keep the open schedule alerts current, withdrawing those that a correction resolves."""
 
-    def __init__(self, spark: SparkSession, output: str, site_days: str, room_registry: str):
-        super().__init__(spark, output, site_days, room_registry)
-        self.alerts = self._table("alerts", ALERTS)
-        self._refresh(self._days_absent_from(self.alerts))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._refresh(self.merge(batch))
+    @property
+    def alerts(self) -> KeyedTable:
+        return _day_table(self, "alerts", ALERTS)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _refresh(self, days: list[date]) -> None:
-        compared = rooms.reconcile(self._available(days), self._planned(days))
-        self.alerts.replace(rooms.alerts(compared), days)
+    def _plan(self, days: Keys, available: DataFrame, planned: DataFrame, registry: DataFrame):
+        self.alerts.replace(rooms.alerts(rooms.reconcile(available, planned)), days)
+
+
+class RoomOperations(MultiSourceJob):
+    """Run the daily room cycle as days, rooms, bookings and device answers all arrive.
+
+    Keeps `commands` with their outcomes, `reconciliation` and `alerts` current. A new room counts
+    for all days of its site, and a later row for a known day or room replaces the earlier one.
+    """
+
+    sources = {
+        "site_days": "day",
+        "room_registry": "room",
+        "bookings": "landed_at",
+        "command_acks": "ack_id",
+    }
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        classes: Sequence[str] = CLASSES,
+        keyword: str = KEYWORD,
+    ):
+        super().__init__(spark, output)
+        self._classes, self._keyword = classes, keyword
+        self.commands = _day_table(self, "commands", OUTCOMES)
+        self.reconciliation = _day_table(self, "reconciliation", RECONCILIATION)
+        self.alerts = _day_table(self, "alerts", ALERTS)
+        self._inputs = {
+            "site_days": self._input_log("site_days", SITE_DAY, SITE_DAY),
+            "room_registry": self._input_log("room_registry", ROOM, ROOM),
+            "bookings": _booking_log(self),
+            "command_acks": self._input_log("command_acks", SITE_DAY, ["ack_id"]),
+        }
+
+    def take(self, parts: Mapping[str, DataFrame], batch_id: int) -> None:
+        def store(table: str) -> None:
+            rows = parts[table].withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            self._inputs[table].add(_as_versions(rows) if table == "bookings" else rows)
+
+        together(self.spark, *(partial(store, table) for table in parts))
+        concerned = dict(parts)
+        if "room_registry" in parts:
+            sites = parts["room_registry"].select("site_id").distinct()
+            concerned["room_registry"] = self._inputs["site_days"].read().join(sites, "site_id")
+        self._plan(Keys.of(SITE_DAY, *concerned.values()))
+
+    def result(self) -> DataFrame:
+        return self.commands.read()
+
+    def _input_log(self, table: str, keys: Sequence[str], identity: Sequence[str]) -> ChangeLog:
+        newest = partial(latest, keys=identity, order=["batch_id"])
+        schema = f"{SCHEMAS[table]}, batch_id bigint"
+        return ChangeLog(self.spark, f"{self.output}/{table}", schema, keys, newest)
+
+    def _plan(self, days: Keys) -> None:
+        planned = materialize(self._inputs["site_days"].read(days))
+        registry = materialize(self._inputs["room_registry"].read())
+        counted = bookings.counted_rows(self._inputs["bookings"].read(days), self._classes)
+        booked = bookings.rooms_of_locations(counted, self._keyword)
+        available = materialize(rooms.available_rooms(booked, planned, registry))
+        commands = rooms.commands(available, planned, registry)
+        outcomes = devices.command_outcomes(commands, self._inputs["command_acks"].read(days))
+        compared = rooms.reconcile(available, planned)
+        together(
+            self.spark,
+            lambda: self.commands.replace(outcomes, days),
+            lambda: self.reconciliation.replace(compared, days),
+            lambda: self.alerts.replace(rooms.alerts(compared), days),
+        )
 
 
 class DeviceStates(IncrementalJob):
@@ -153,17 +248,18 @@ class DeviceStates(IncrementalJob):
 
     source, arrival_order = "command_acks", "ack_id"
 
-    def __init__(self, spark: SparkSession, output: str, n_buckets: int | None = None):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.buckets = Buckets.of_table(spark, f"{output}/recent_acks", rooms.ROOM, n_buckets)
-        self.recent_acks = self.buckets.table(spark, f"{output}/recent_acks", RECENT_ACKS)
-        self.states = self.buckets.table(spark, f"{output}/states", DEVICE_STATES)
+        self.recent_acks = ChangeLog(
+            spark, f"{output}/recent_acks", RECENT_ACKS, ROOM, devices.since_last_success
+        )
+        self.states = KeyedTable(spark, f"{output}/states", DEVICE_STATES, ROOM)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.buckets.assign(batch.where(devices.IS_SWITCH).drop("day", "response"))
-        touched = self.recent_acks.merge(arrived, devices.since_last_success)
-        states = devices.device_states(self.recent_acks.read(touched))
-        self.states.replace(self.buckets.assign(states), touched)
+        switches = batch.where(devices.IS_SWITCH)
+        self.recent_acks.add(switches)
+        touched = Keys.of(ROOM, switches)
+        self.states.replace(devices.device_states(self.recent_acks.read(touched)), touched)
 
     def result(self) -> DataFrame:
-        return self.states.read().drop(self.buckets.column)
+        return self.states.read()

@@ -1,14 +1,20 @@
 """Feeding batches to an incremental job: from a live stream, or by replaying an archive."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
+from itertools import pairwise, zip_longest
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsflow import filesystem
+from opsflow.parallel import together
+from opsflow.scratch import materialize
+from opsflow.sinks.tables import BatchLog
+from opsflow.sources.folders import list_files, with_content
 from opsflow.sources.tables import stream_parquet
 
 REPLAY_BATCHES = 3
@@ -32,20 +38,88 @@ class IncrementalJob(ABC):
         """The job's main table as it is stored now."""
 
 
-def follow(job: IncrementalJob, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Start feeding `stream` to `job` from where it last stopped.
+class MultiSourceJob(IncrementalJob):
+    """A job fed by `stream_tables`. `sources` has each of its tables, with its arrival order."""
 
-    With an interval such as "1 minute" the query keeps running; without, it ends once caught up.
-    """
+    sources: ClassVar[Mapping[str, str]]
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        counts = batch.agg(*(F.count(table).alias(table) for table in self.sources)).first()
+        present = [table for table in self.sources if counts[table]]
+        parts = {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in present}
+        if parts:
+            self.take(parts, batch_id)
+
+    @abstractmethod
+    def take(self, parts: Mapping[str, DataFrame], batch_id: int) -> None:
+        """Like `apply`, with the rows of each table that the batch has any of."""
+
+
+class SideInputs:
+    """Tells a job when to look again at tables that it reads whole, by their files' metadata."""
+
+    def __init__(self, spark: SparkSession, *paths: str):
+        self._spark, self._paths, self._seen = spark, paths, None
+
+    def have_changed(self) -> bool:
+        """True at first, and then whenever a table differs from what the last call saw."""
+        before = self._seen
+        self._seen = [filesystem.signature(self._spark, path) for path in self._paths]
+        return self._seen != before
+
+
+def stream_tables(
+    spark: SparkSession, inboxes: Mapping[str, str], files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream several tables, each from its inbox, as one: a row has one struct per table."""
+    streams = (
+        stream_parquet(spark, inbox, table, files_per_batch).select(F.struct("*").alias(table))
+        for table, inbox in inboxes.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+
+
+def _start(job: IncrementalJob, stream: DataFrame, apply, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(job.apply)
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{job.output}/checkpoint")
         .trigger(**trigger)
         .start()
     )
 
 
+def follow(job: IncrementalJob, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Start feeding `stream` to `job` from where it last stopped.
+
+    With an interval such as "1 minute" the query keeps running; without, it ends once caught up.
+    """
+    return _start(job, stream, job.apply, every)
+
+
+def follow_folders(
+    job: IncrementalJob, folders: Mapping[str, str], every: str | None = None
+) -> StreamingQuery:
+    """Like `follow`, for the plain files that land below some named `folders`.
+
+    Spark's file source passes over empty files and names that start with `_` or `.`. So here each
+    trigger lists the folders on the executors, and takes the paths that no earlier batch has
+    recorded in `<output>/seen_files`. A file must be complete when it appears under its name.
+    """
+    seen = BatchLog(job.spark, f"{job.output}/seen_files", "folder string, path string")
+
+    def apply(_tick: DataFrame, batch_id: int) -> None:
+        earlier = seen.read().where(F.col("batch_id") < batch_id)
+        new = list_files(job.spark, folders).join(earlier, ["folder", "path"], "left_anti")
+        files = materialize(with_content(new, folders)).where("content IS NOT NULL")
+        if not files.isEmpty():
+            job.apply(files, batch_id)
+            seen.add(files.select("folder", "path"), batch_id)
+
+    ticks = job.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return _start(job, ticks, apply, every)
+
+
 def split_by_arrival(rows: DataFrame, column: str, n_batches: int) -> Iterator[DataFrame]:
     """Cut a table into consecutive batches of similar size along a column that is never null."""
     if n_batches == 1:
@@ -79,3 +153,20 @@ def replay(job: IncrementalJob, archive: DataFrame, n_batches: int = REPLAY_BATC
         delivery.write.mode("append").parquet(inbox)
         follow(job, stream_parquet(job.spark, inbox, job.source)).awaitTermination()
     return job.result()
+
+
+def replay_tables(
+    job: MultiSourceJob, *archives: DataFrame, n_batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Like `replay`, with an archive for each of the job's `sources`, arriving side by side."""
+    inboxes = {table: f"{job.output}/inbox/{table}" for table in job.sources}
+    splits = map(partial(split_by_arrival, n_batches=n_batches), archives, job.sources.values())
+    for deliveries in zip_longest(*splits):
+        writes = [
+            partial(rows.write.mode("append").parquet, inbox)
+            for rows, inbox in zip(deliveries, inboxes.values(), strict=True)
+            if rows is not None
+        ]
+        together(job.spark, *writes)
+        follow(job, stream_tables(job.spark, inboxes)).awaitTermination()
+    return job.result()

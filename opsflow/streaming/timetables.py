@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsflow.functions.lessons import Headers
 from opsflow.operators.timetable_files import (
     TIMETABLE,
     TimetableFiles,
@@ -10,8 +11,8 @@ from opsflow.operators.timetable_files import (
 )
 from opsflow.operators.timetables import IMPORT_COLUMNS, YEAR
 from opsflow.parallel import together
-from opsflow.scratch import materialize
-from opsflow.sinks.tables import BatchLog, Buckets
+from opsflow.sinks.changes import ChangeLog
+from opsflow.sinks.tables import BatchLog
 from opsflow.streaming.runner import IncrementalJob
 
 UPLOAD = "path string, site_id bigint, modified_at timestamp_ntz"
@@ -27,20 +28,18 @@ class CurrentTimetables(IncrementalJob):
     source, arrival_order = "timetable_files", "modified_at"
 
     def __init__(
-        self, spark: SparkSession, output: str, year: int = YEAR, n_buckets: int | None = None
+        self, spark: SparkSession, output: str, year: int = YEAR, headers: Headers | None = None
     ):
         super().__init__(spark, output)
-        self.year = year
-        self.buckets = Buckets.of_table(spark, f"{output}/lessons", TIMETABLE, n_buckets)
-        self.lessons = self.buckets.table(spark, f"{output}/lessons", LESSONS)
+        self.year, self.headers = year, headers
+        self.lessons = ChangeLog(spark, f"{output}/lessons", LESSONS, TIMETABLE, current_versions)
         self.rejects = BatchLog(spark, f"{output}/rejects", REJECTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        uploads = TimetableFiles(batch)
-        arrived = self.buckets.assign(with_doc_name(uploads.lessons(self.year)))
+        uploads = TimetableFiles(batch, headers=self.headers)
         together(
             self.spark,
-            lambda: self.lessons.merge(materialize(arrived), current_versions),
+            lambda: self.lessons.add(with_doc_name(uploads.lessons(self.year))),
             lambda: self.rejects.add(uploads.rejects(), batch_id),
         )
 

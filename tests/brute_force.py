@@ -81,13 +81,45 @@ def _log_day(file):
     return {f"syslog_{day}.xlsx": day for day in LOG_DAYS}.get(file["path"].split("/")[-1])
 
 
+def _distinct_names(header):
+    given, names = [name or f"Unnamed: {n}" for n, name in enumerate(header)], {}
+    for n in sorted(range(len(header)), key=lambda n: header[n] is None):
+        suffixed = (
+            name for k in range(len(header)) if (name := f"{given[n]}.{k + 1}") not in given
+        )
+        names[n] = next(name for name in (given[n], *suffixed) if name not in names.values())
+    return [names[n] for n in range(len(header))]
+
+
+def archived_rows(logs, login_log):
+    def parsed(text, pattern):
+        try:
+            moment = datetime.strptime(text or "", pattern)
+        except ValueError:
+            return None
+        return moment if f"{moment:{pattern}}" == text else None
+
+    days, seen = {}, set()
+    for file, sheet in logs:
+        if sheet.rows and (day := parsed(file["path"].split("/")[-1], "syslog_%Y-%m-%d.xlsx")):
+            days.setdefault((file["site_id"], day.date()), (file, sheet))
+    archived = {(row["site_id"], row["log_date"]) for row in login_log}
+    for (site, day), (file, sheet) in sorted(days.items()):
+        names = ["用户" if name == "账号" else name for name in sheet.header]
+        if (site, file["content"]) not in seen and (site, day) not in archived and "用户" in names:
+            for row_no, cells in enumerate(sheet.rows, 1):
+                values = dict(reversed([*zip(names, cells)]))
+                values["时间"] = parsed(values.get("时间"), "%Y-%m-%d %H:%M:%S")
+                columns = map(values.get, ["用户", "操作", "时间", "终端", "备注"])
+                yield from [(file["path"], row_no, site, day, *columns)] * any(cells)
+        seen.add((site, file["content"]))
+
+
 def merged_log(logs):
     columns, records = defaultdict(dict), []
     for file, sheet in logs:
         if sheet.rows and _log_day(file):
-            given = [name or f"Unnamed: {n}" for n, name in enumerate(sheet.header)]
-            repeats = [given[:n].count(name) for n, name in enumerate(given)]
-            names = [f"{name}.{k}" if k else name for name, k in zip(given, repeats)]
+            names = _distinct_names(sheet.header)
             columns[file["site_id"]] |= dict.fromkeys(names)
             records += [(file, n, dict(zip(names, row))) for n, row in enumerate(sheet.rows, 1)]
     return [

@@ -61,6 +61,8 @@ def as_if_large(configure):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.01.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

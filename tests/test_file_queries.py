@@ -33,6 +33,10 @@ class TestLogWorkbooks:
     def test_merge(self, spark, data_dir, logs):
         assert_rows(logins.login_merge_job(spark, data_dir), brute_force.merged_log(logs))
 
+    def test_archive(self, spark, data_dir, logs):
+        expected = brute_force.archived_rows(logs, table_rows(data_dir, "login_log"))
+        assert_rows(logins.login_archive_job(spark, data_dir), expected)
+
     def test_report(self, spark, data_dir, logs):
         expected = [
             (site, *line)
@@ -94,6 +98,13 @@ class TestWordTimetables:
         expected = [(f["path"], f["site_id"], f["status"], len(f["lessons"])) for f in uploads]
         assert_rows(timetables.timetable_file_status(spark, data_dir).drop("detail"), expected)
 
+    def test_each_rejection_is_among_the_reported_faults(self, spark, data_dir, uploads):
+        failed = {
+            f["path"]: f["status"] for f in uploads if f["status"] not in ("converted", "skipped")
+        }
+        found = {row[:2] for row in timetables.timetable_fault_report(spark, data_dir).collect()}
+        assert failed.items() <= found and failed.keys() == {path for path, _ in found}
+
     def test_convert(self, spark, data_dir, versions):
         expected = [
             (file["path"], seq, site, f"课表_{name[:-5]}.xlsx", *values)

@@ -126,3 +126,16 @@ def test_a_document_without_tables_is_readable():
 def test_unreadable_documents(content):
     [(fault, *rest)] = docx.table_rows(content)
     assert fault and rest == [0, 0, None]
+
+
+@pytest.mark.parametrize("positions, rows", [([], []), ([1], [["b"]])])
+def test_a_stray_cell_costs_nothing_outside_the_wanted_columns(positions, rows):
+    cells = {"B7": "b", "XFD1048576": "stray"}
+    xml = "".join(
+        f'<row r="{place.lstrip("BXFD")}"><c r="{place}" t="str"><v>{text}</v></c></row>'
+        for place, text in cells.items()
+    )
+    [(_, _, _, n_rows, header, _, found)] = xlsx.sheet_chunks(
+        workbook({"s": xml}), [None], positions
+    )
+    assert (n_rows, len(header), found) == (1_048_575, 16_384, rows)

@@ -3,15 +3,15 @@
 import csv
 import json
 import os
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from opsflow.jobs.comments import export_comments
-from opsflow.jobs.logins import merge_logs, report_logins
+from opsflow.jobs.logins import archive_logs, merge_logs, report_logins
 from opsflow.jobs.rooms import plan_rooms, power_off_rooms, reconcile_rooms, report_switching
-from opsflow.jobs.timetables import convert_timetables, export_timetables
+from opsflow.jobs.timetables import convert_timetables, date_timetables, export_timetables
 from opsflow.sinks import reports, workbooks
 from opsflow.sinks.comment_csv import read_comments
 from opsflow.sources.tables import table_paths
@@ -98,9 +98,9 @@ class TestLogins:
         assert minutes.read_text() == "keep"
 
     def test_blank_and_repeated_headers_lose_no_cell(self, spark, land, out):
-        sheet = one_sheet(["a", None, "a", "a", "a.1"], list("123456"))
+        sheet = one_sheet(["a", None, "a", "Unnamed: 1", "a.1"], list("123456"))
         merged = merge_logs(spark, land({"syslog_2025-01-30.xlsx": sheet}), out, self.RUN_DATE)
-        names = ["a", "Unnamed: 1", "a.1", "a.2", "a.1.1", "Unnamed: 5"]
+        names = ["a", "Unnamed: 1.1", "a.2", "Unnamed: 1", "a.1", "Unnamed: 5"]
         assert_rows(merged.select("site_id", "column_names", "cells"), [(0, names, list("123456"))])
 
     def test_a_log_with_one_column_has_no_users(self, spark, land, out):
@@ -108,13 +108,40 @@ class TestLogins:
         lines = report_logins(spark, folder, out, self.RUN_DATE).select("line_no", "line")
         assert_rows(lines, enumerate(["总数据行数: 1", "登录涉及人数： 0", ""], 1))
 
-    def test_a_very_long_report_goes_on_in_ordered_files(self, spark, out, monkeypatch):
-        monkeypatch.setattr(reports, "LINES_PER_TASK", 10)
+    def test_a_report_of_many_pieces_is_one_file(self, spark, out, monkeypatch):
+        monkeypatch.setattr(reports, "LINES_PER_PIECE", 3)
         lines = spark.range(50, 0, -1).selectExpr("1L site_id", "id line_no", "string(id) line")
         reports.write_site_reports(lines, out)
-        files = sorted(Path(out).glob("site_id=1/*.txt"))
-        assert len(files) > 1
-        assert [int(line) for file in files for line in file.open()] == list(range(1, 51))
+        [file] = Path(out).glob("site_id=1/*.txt")
+        assert file.read_text() == "".join(f"{n}\n" for n in range(1, 51))
+
+    @pytest.mark.parametrize("last_id", [7, 2**63 - 1])
+    def test_archive(self, spark, land, tmp_path, out, stored, last_id):
+        rows = [["2025-05-02 07:00:00", "ann", "x"], ["NA"], ["2025-05-02 7:00:00", "bob"]]
+        log = one_sheet(["时间", "who", "who"], *rows)
+        cases = {
+            "syslog_2025-05-01.xlsx": (one_sheet(["who"], ["z"]), "already_archived"),
+            "syslog_2025-05-02.xlsx": (log, None),
+            "z/syslog_2025-05-02.xlsx": (one_sheet(["who"], ["y"]), "second_of_day"),
+            "syslog_2025-05-03.xlsx": (log, "stale"),
+            "syslog_2025-05-04.xlsx": (one_sheet(["用户"], ["z"]), "no_user_column"),
+            "syslog_2025-05-05.xlsx": (b"", "corrupt"),
+            "syslog_2025-02-30.xlsx": (log, "skipped"),
+        }
+        folder = land({path: content for path, (content, _) in cases.items()})
+        write_tables(tmp_path, login_log=[{"log_id": last_id, "site_id": 0, "log_date": MAY_1}] * 2)
+        for _ in range(1 + (last_id == 7)):
+            added = archive_logs(
+                spark, folder, f"{tmp_path}/login_log.parquet", out, {"user_name": ["who"]}
+            )
+        expected = [(1, "ann", datetime(2025, 5, 2, 7), None), (3, "bob", None, None)]
+        assert_rows(added.select("row_no", "user_name", "logged_at", "note"), expected)
+        counts = stored("archive", "*").selectExpr(
+            "count(*)", "count(DISTINCT log_id)", "count(landed_at)"
+        )
+        assert_rows(counts, [(4, 3, 2)])
+        reasons = [(path, reason) for path, (_, reason) in cases.items() if reason]
+        assert_rows(stored("unarchived_files", "path", "reason"), reasons)
 
 
 class TestTimetables:
@@ -145,21 +172,60 @@ class TestTimetables:
         assert self.courses(monday) == ["丁"] and tuesday.read_bytes() == unchanged
         assert os.listdir(monday.parent) == [monday.name]
 
-    def test_hostile_names_stay_inside_the_output(self, spark, tmp_path, out):
+    def test_no_file_is_passed_over_for_its_name(self, spark, land, out, stored):
+        names = ["_b.docx", ".c.docx", "_old/班 9:00.docx"]
+        folder = land({"a.parquet": b"stray", **dict.fromkeys(names, timetable("甲"))})
+        assert_rows(convert_timetables(spark, folder, out).select("path"), zip(names))
+        files = ["课表__b.xlsx", "课表_.c.xlsx", "_old/课表_班 9:00.xlsx"]
+        assert_rows(stored("workbook_index", "file", "is_renamed"), [(f, False) for f in files])
+        assert all(Path(out, "workbooks", file).exists() for file in files)
+
+    def test_a_rerun_withdraws_the_workbook_of_a_broken_document(self, spark, land, out, stored):
+        file, notes = Path(out, "workbooks/课表_a.xlsx"), Path(out, "workbooks/notes.xlsx")
+        convert_timetables(spark, land({"a.docx": timetable("甲")}), out)
+        notes.write_text("keep")
+        for content, courses in [(b"broken", []), (timetable("乙"), ["乙"])]:
+            convert_timetables(spark, land({"a.docx": content}), out)
+            assert self.courses(file) == courses and notes.read_text() == "keep"
+            assert_rows(
+                stored("workbook_index", "file", "is_withdrawn"), [(file.name, not courses)]
+            )
+
+    def test_years_follow_the_months_under_a_sites_own_headers(self, spark, tmp_path, out, stored):
+        dates = ["1日", "11月1日", "1月2日", "12月3日", "13月4日", "２月29日", "8月5日", "2月6日", "7日"]
+        table = [["day's date", *HEADER[1:]], *(lesson("课", text) for text in dates)]
+        rows = doc_rows("own", table) + doc_rows("usual", [HEADER, lesson("课")])
+        path = f"{write_tables(tmp_path, doc_rows=rows)}/doc_rows.parquet"
+        lessons = date_timetables(spark, path, out, 2027, {"date_text": ["day's date"]})
+        years = [2027, 2027, 2028, 2027, 2027, 2028, 2028, 2029, 2029]
+        assert_rows(lessons.select("seq", "lesson_year"), enumerate(years, 1))
+        assert_rows(lessons.where("seq = 6").select("start_ts"), [(datetime(2028, 2, 29, 9),)])
+        assert_rows(stored("rejects", "doc_id", "column_name"), [("usual", "day's date")])
+
+    def test_hostile_names_stay_inside_the_output(self, spark, tmp_path, out, stored):
         names = ["/../../../escaped", "_.._.._.._escaped", "长" * 300]
         rows = [row for name in names for row in doc_rows(name, [HEADER, lesson(name)])]
         export_timetables(spark, f"{write_tables(tmp_path, doc_rows=rows)}/doc_rows.parquet", out)
         files = list(tmp_path.glob("**/*.xlsx"))
         assert {file.parent for file in files} == {Path(out, "workbooks/site-1")}
         assert sorted(course for file in files for course in self.courses(file)) == sorted(names)
+        assert_rows(stored("workbook_index", "is_renamed"), [(True,), (False,), (True,)])
 
-    def test_a_timetable_too_long_for_a_sheet_goes_on(self, spark, tmp_path, out, monkeypatch):
+    def test_a_timetable_too_long_for_a_sheet_goes_on(
+        self, spark, tmp_path, out, stored, monkeypatch
+    ):
         monkeypatch.setattr(workbooks, "LESSONS_PER_WORKBOOK", 2)
         data_dir = write_tables(tmp_path, doc_rows=doc_rows("d", [HEADER, *map(lesson, "abcde")]))
         rows = export_timetables(spark, f"{data_dir}/doc_rows.parquet", out)
         assert_rows(rows.selectExpr("row_no", "cells[0]"), enumerate(["课程名称", *"abcde"], 1))
         assert self.courses(Path(out, "workbooks/volume-2/site-1/课表_d.xlsx")) == ["c", "d"]
 
+        write_tables(tmp_path, doc_rows=doc_rows("d", [HEADER, *map(lesson, "abc")]))
+        assert export_timetables(spark, f"{data_dir}/doc_rows.parquet", out).count() == 4
+        volumes = [(1, False), (2, False), (3, True)]
+        assert_rows(stored("workbook_index", "volume", "is_withdrawn"), volumes)
+        assert self.courses(Path(out, "workbooks/volume-3/site-1/课表_d.xlsx")) == []
+
 
 class TestComments:
     # Made-up comments, one of them with every character that CSV must guard.
@@ -209,6 +275,12 @@ class TestComments:
         read_back = read_comments(spark, f"{out}/csv").select("user_name", "content")
         assert_rows(read_back, [[text or None] * 2 for text in MESSAGES])
 
+    def test_chosen_videos_and_fewer_replies(self, spark, inputs, out, stored):
+        threads = export_comments(spark, *inputs, out, replies_per_thread=0, video_keys=["key-1"])
+        assert_rows(threads.select("n_replies"), [(0,)] * 3)
+        assert stored("unresolved_keys", "*").isEmpty()
+        assert export_comments(spark, *inputs, out, video_keys=["gone"]).isEmpty()
+
     def test_a_second_run_appends(self, spark, inputs, out):
         for _ in range(2):
             export_comments(spark, *inputs, out, folder_per_video=True)

@@ -35,6 +35,7 @@ SAME_NAME = [
     comments.comment_reply_shortfall,
     comments.comment_top_liked,
     comments.comment_daily_activity,
+    comments.comment_undated_posts,
     comments.commenter_activity,
     rooms.booked_rooms,
     rooms.room_sets,
@@ -65,6 +66,7 @@ STATEMENTS = {
     rooms.booking_upsert: "current_bookings",
     rooms.stream_room_plan: "room_commands",
     rooms.stream_room_alerts: "open_room_alerts",
+    rooms.stream_room_operations: "commands_with_outcomes",
     rooms.stream_device_state: "device_states",
 }
 

@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter on a cluster."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from opsflow.operators.lessons import clash_groups, clashes
 from opsflow.operators.relational import skew_join
+from opsflow.operators.rooms import off_commands
 from opsflow.operators.timetables import Timetables
 from opsflow.plans import comments, logins, timetables
-from opsflow.scratch import new_folder, shared_folder
+from opsflow.scratch import Workspace, new_folder, shared_folder
 from tests.samples import HEADER, doc_rows, lesson
 from tests.support import assert_rows, final_plan, make_frame
 
@@ -61,6 +63,13 @@ def test_a_crowd_of_clashing_lessons_is_spread_over_tasks(spark):
     assert_rows(groups.select("group_doc_id", "group_size"), [("000", 300)] * 300)
 
 
+def test_a_large_sites_off_commands_are_spread_over_tasks(spark):
+    registry = spark.range(4000).selectExpr("1L site_id", "id room", "'panel' address")
+    days = spark.range(5).selectExpr("1L site_id", "DATE '2025-05-01' + int(id) AS day")
+    commands = off_commands(days, registry)
+    assert commands.distinct().count() == 20_000 and largest_task_share(commands) < 0.3
+
+
 @pytest.mark.parametrize(
     "query, n_tables",
     [
@@ -95,6 +104,16 @@ def test_working_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_a_tiny_working_table_is_one_partition_and_a_released_one_is_gone(spark):
+    workspace = Workspace(spark, "sizes")
+    tiny, large = (workspace.store(spark.range(n).select(F.rand(0))) for n in (9, 500_000))
+    assert "Exchange" not in final_plan(tiny.groupBy().count())
+    assert "Exchange" in final_plan(large.groupBy().count())
+    workspace.release(large)
+    [folder] = Path(shared_folder(spark)).glob("sizes-*")
+    assert len([*folder.iterdir()]) == 1 and tiny.count() == 9
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

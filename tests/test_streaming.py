@@ -1,23 +1,39 @@
 """Incremental jobs end up with the batch result, whatever the order, repeats and stops."""
 
+import os
 from datetime import date, datetime
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from opsflow.plans.statements import statement
-from opsflow.sinks.tables import PartitionedTable
-from opsflow.sources.folders import stream_folder
+from opsflow.sinks import changes
+from opsflow.sinks.changes import ChangeLog, KeyedTable, Keys
 from opsflow.sources.tables import stream_parquet, table_paths
-from opsflow.streaming.comments import CommentExport, LatestComments
+from opsflow.streaming.comments import CommentExport, LatestComments, ThreadExport
+from opsflow.streaming.files import gather_files
 from opsflow.streaming.logins import DailyLoginCounts, HourlyLogins, LogIngest
-from opsflow.streaming.rooms import CurrentBookings, DeviceStates, RoomAlerts, RoomPlan
-from opsflow.streaming.runner import follow, split_by_arrival
+from opsflow.streaming.rooms import (
+    CurrentBookings,
+    DeviceStates,
+    RoomAlerts,
+    RoomOperations,
+    RoomPlan,
+)
+from opsflow.streaming.runner import follow, follow_folders, split_by_arrival, stream_tables
 from opsflow.streaming.timetables import CurrentTimetables
 from tests.samples import NOON, comment, fetch, landed, lookup, one_sheet, timetable
-from tests.support import assert_matches_sql, assert_rows, make_frame, table_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    final_plan,
+    make_frame,
+    table_rows,
+    write_tables,
+)
 
 PLANNING = ["site_days", "room_registry"]
 MAY_1, MAY_2 = date(2025, 5, 1), date(2025, 5, 2)
@@ -69,8 +85,53 @@ def test_shuffled_arrivals_and_a_crash(spark, awkward_dir, tmp_path, job_type, s
     if job_type is RoomPlan:
         assert_matches_sql(job.reconciliation.read(), awkward_dir, statement("room_reconcile"))
     if job_type is CommentExport:
-        totals = job.totals.read().drop(job.buckets.column)
-        assert_matches_sql(totals, awkward_dir, statement("comment_totals"))
+        assert_matches_sql(job.totals.read(), awkward_dir, statement("comment_totals"))
+
+
+@pytest.mark.parametrize(
+    "job_type, tables",
+    [
+        (ThreadExport, {"export": "comment_export_with_totals", "totals": "comment_totals"}),
+        (
+            RoomOperations,
+            {
+                "commands": "commands_with_outcomes",
+                "reconciliation": "room_reconcile",
+                "alerts": "open_room_alerts",
+            },
+        ),
+    ],
+)
+def test_all_inputs_shuffled_and_a_crash(spark, awkward_dir, tmp_path, job_type, tables):
+    inboxes = {table: str(tmp_path / table) for table in job_type.sources}
+
+    def deliver(third, job):
+        for table, inbox in inboxes.items():
+            rows = table_rows(awkward_dir, table)
+            Random(0).shuffle(rows)
+            make_frame(spark, table, rows[third::3]).write.mode("append").parquet(inbox)
+        follow(job, stream_tables(spark, inboxes)).awaitTermination()
+        return job
+
+    out = str(tmp_path / "out")
+    deliver(0, job_type(spark, out))
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        deliver(1, stop_after_applying(job_type(spark, out)))
+    job = deliver(2, job_type(spark, out))
+    for table, sql in tables.items():
+        assert_matches_sql(getattr(job, table).read(), awkward_dir, statement(sql))
+
+
+def test_a_file_dated_long_ago_still_counts(spark, tmp_path):
+    job, inbox = HourlyLogins(spark, str(tmp_path / "out")), tmp_path / "inbox"
+    for log_id in (1, 2):
+        earlier = set(inbox.glob("*.parquet"))
+        row = {"log_id": log_id, "site_id": 1, "logged_at": NOON}
+        make_frame(spark, "login_log", [row]).write.mode("append").parquet(str(inbox))
+        for late in set(inbox.glob("*.parquet")) - earlier if earlier else []:
+            os.utime(late, (1000, 1000))
+        follow(job, stream_parquet(spark, str(inbox), job.source)).awaitTermination()
+    assert_rows(job.result().select("n_logins"), [(2,)])
 
 
 def test_log_files_are_loaded_once_from_a_folder(spark, tmp_path):
@@ -80,17 +141,35 @@ def test_log_files_are_loaded_once_from_a_folder(spark, tmp_path):
     (inbox / "b.xlsx").write_bytes(b"<html>")
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         stopping = stop_after_applying(LogIngest(spark, out))
-        follow(stopping, stream_folder(spark, str(inbox))).awaitTermination()
-    (inbox / "c.xlsx").write_bytes(one_sheet(["user"], ["bob"]))
-    job = LogIngest(spark, out)
-    follow(job, stream_folder(spark, str(inbox))).awaitTermination()
-    assert_rows(job.result(), [(3, 2, 0, 1, 0, 0, 3)])
+        follow_folders(stopping, {"logs": str(inbox)}).awaitTermination()
+    for name in ("_c.xlsx", ".d.xlsx"):
+        (inbox / name).write_bytes(one_sheet(["user"], ["bob"]))
+        os.utime(inbox / name, (1000, 1000))
+        (inbox / "nothing.xlsx").touch()
+        job = LogIngest(spark, out)
+        follow_folders(job, {"logs": str(inbox)}).awaitTermination()
+    assert_rows(job.result(), [(3, 3, 0, 2, 0, 0, 4)])
+
+
+def test_gathered_files_keep_their_names_and_bytes(spark, tmp_path):
+    folders = {name: str(tmp_path / name) for name in ("logs", "plans")}
+    files = {"_a/.b/~$c.xlsx": b"", "100% [x]*: 班\n.docx": b"\0\xff", "d.XLSX": b"\0\xff"}
+    for path, content in files.items():
+        for name in folders:
+            (tmp_path / name / path).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / name / path).write_bytes(content)
+        listed = gather_files(spark, folders, str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out/files")).select("folder", "path", "content")
+    assert_rows(stored, [(name, *file) for name in folders for file in files.items()])
+    assert_rows(
+        listed.select("kind", "n_bytes"), [("workbook", 0), ("document", 2), ("other", 2)] * 2
+    )
 
 
 def test_only_a_newer_good_upload_replaces_a_timetable(spark, tmp_path):
     def upload(batch_id, day, content):
         file = landed(f"{day}/plan.docx", content, modified_at=datetime(2025, 5, day))
-        job = CurrentTimetables(spark, str(tmp_path), n_buckets=3 + batch_id)
+        job = CurrentTimetables(spark, str(tmp_path))
         job.apply(make_frame(spark, "timetable_files", [file]), batch_id)
         return job
 
@@ -148,37 +227,142 @@ def test_a_correction_withdraws_the_alert_and_the_on_command(spark, tmp_path):
     assert_rows(alerts.result().select("day"), [(MAY_2,)])
 
 
-def test_a_batch_leaves_other_days_files_alone(spark, tmp_path):
-    job = DailyLoginCounts(spark, str(tmp_path))
+def planned_day(site_id, day):
+    return {"site_id": site_id, "day": day, "published_ok": True, "ledger_ok": True}
 
-    def files_after(batch_id, day):
-        row = {"log_id": batch_id, "site_id": 1, "user_name": "ann", "log_date": day}
-        job.apply(make_frame(spark, "login_log", [row]), batch_id)
-        return set(tmp_path.glob("**/*.parquet"))
 
-    assert files_after(0, MAY_1) < files_after(1, MAY_2)
+def registered(site_id, room):
+    return {"site_id": site_id, "room": room, "address": "panel", "denied": False}
 
 
-def test_a_merge_that_stops_while_replacing_loses_nothing(spark, tmp_path):
-    schema = "key int, value int, part int"
+def booking(site_id, **changed):
+    row = {"booking_id": site_id, "site_id": site_id, "day": MAY_1, "row_no": 1, "landed_at": NOON}
+    return {**row, "source": "ledger", "location": "302", **changed}
 
-    class Interrupted(PartitionedTable):
-        def _overwrite(self, rows, *subpartitions):
-            rows.drop("part").limit(0).write.mode("overwrite").parquet(f"{self.path}/part=0")
-            raise RuntimeError("stopped for the test")
 
-    def merge(table_type, *rows):
-        table = table_type(spark, str(tmp_path), schema, "part")
-        table.merge(
-            spark.createDataFrame(list(rows), schema),
-            lambda both: both.groupBy("key", "part").agg(F.max("value").alias("value")),
+def test_a_plan_follows_new_sites_days_and_rooms(spark, tmp_path):
+    def set_tables(days, rooms):
+        site_days = [planned_day(*day) for day in days]
+        write_tables(tmp_path, site_days=site_days, room_registry=[registered(*r) for r in rooms])
+
+    def start_job():
+        return RoomPlan(spark, str(tmp_path / "out"), *table_paths(str(tmp_path), *PLANNING))
+
+    set_tables([(1, MAY_1)], [(1, 302)])
+    start_job()
+    set_tables([(1, MAY_1), (2, MAY_1)], [(1, 302), (2, 302)])
+    job = start_job()
+    assert_rows(job.result().select("site_id", "v"), [(1, "0"), (2, "0")])
+    set_tables([(1, MAY_1), (2, MAY_1), (2, MAY_2)], [(1, 104), (2, 302)])
+    job.apply(make_frame(spark, "bookings", [booking(2)]), 0)
+    expected = [
+        (1, MAY_1, 104, "0"), (2, MAY_1, 302, "0"), (2, MAY_1, 302, "1"), (2, MAY_2, 302, "0")
+    ]
+    assert_rows(job.result().select("site_id", "day", "room", "v"), expected)
+
+
+def test_a_room_that_arrives_last_gets_its_commands_and_answers(spark, tmp_path):
+    job = RoomOperations(spark, str(tmp_path), classes=["c9"], keyword="hall")
+    lesson = booking(1, source="published", class_id="c9", published=True, location="hall 302")
+    ack = {"ack_id": 1, "site_id": 1, "day": MAY_1, "room": 302, "v": "1", "ok": True}
+    early = {
+        "bookings": [booking(1), lesson],
+        "command_acks": [ack, ack],
+        "site_days": [planned_day(1, MAY_1)],
+    }
+    for batch_id, tables in enumerate([early, {"room_registry": [registered(1, 302)]}]):
+        job.take(
+            {table: make_frame(spark, table, rows) for table, rows in tables.items()}, batch_id
         )
-        return table
+    assert_rows(job.result().select("v", "outcome", "n_acks"), [("1", "ok", 1), ("0", "no_ack", 0)])
+    assert_rows(job.reconciliation.read().select("published_rooms", "status"), [([302], "match")])
 
-    merge(PartitionedTable, (1, 1, 0), (2, 2, 0))
-    with pytest.raises(RuntimeError, match="stopped for the test"):
-        merge(Interrupted, (1, 5, 0))
-    assert_rows(merge(PartitionedTable, (1, 5, 0)).read(), [(1, 5, 0), (2, 2, 0)])
+
+def test_late_replies_and_lookups_reach_the_export(spark, tmp_path):
+    job = ThreadExport(spark, str(tmp_path), replies_per_thread=2, video_keys=["key-1"])
+
+    def replies_after(table, *fetches):
+        job.take({table: make_frame(spark, table, fetches)}, 0)
+        return [row.n_replies for row in job.result().collect()]
+
+    pages = [fetch(n, [comment(7, count=3)], video_id=n, page_no=1) for n in (1, 2)]
+    request = {"video_id": 1, "root_rpid": 7, "page_no": 1}
+    assert replies_after("comment_pages", *pages) == []
+    assert replies_after("video_lookups", lookup(1), lookup(2)) == [0]
+    assert replies_after("reply_pages", fetch(1, [comment(0)] * 3, **request)) == [2]
+    assert replies_after("reply_pages", fetch(2, "", 500, **request)) == [0]
+    assert replies_after("video_lookups", fetch(9, "", 500, video_key="key-1")) == []
+    assert_rows(job.totals.read(), [])
+    assert_rows(job.unresolved_keys(), [("key-1", "http_error", None)])
+
+
+def test_an_export_of_pages_takes_in_replies_added_to_their_table(spark, tmp_path):
+    data_dir = write_tables(tmp_path, video_lookups=[lookup(1)])
+    inputs = table_paths(data_dir, "video_lookups", "reply_pages")
+    job = CommentExport(spark, str(tmp_path / "out"), *inputs)
+    page = fetch(1, [comment(7, count=1)], video_id=1, page_no=1)
+    job.apply(make_frame(spark, "comment_pages", [page]), 0)
+    reply = fetch(1, [comment(0)], video_id=1, root_rpid=7, page_no=1)
+    write_tables(tmp_path, video_lookups=[lookup(1)], reply_pages=[reply])
+    job.apply(make_frame(spark, "comment_pages", []), 1)
+    assert_rows(job.result().select("n_replies"), [(1,)])
+
+
+@pytest.mark.parametrize(
+    "job_type, side_inputs, row_of",
+    [
+        (
+            CommentExport,
+            ["video_lookups", "reply_pages"],
+            lambda n: fetch(n, [comment(n)], video_id=n, page_no=1),
+        ),
+        (RoomPlan, PLANNING, booking),
+        (HourlyLogins, [], lambda n: {"log_id": n, "site_id": n, "logged_at": NOON}),
+        (
+            DeviceStates,
+            [],
+            lambda n: {"ack_id": n, "site_id": 1, "room": n, "v": "1", "acked_at": NOON},
+        ),
+    ],
+)
+def test_a_batch_for_one_key_writes_a_few_rows_however_many_are_stored(
+    spark, tmp_path, job_type, side_inputs, row_of
+):
+    keys = range(1, 501)
+    data_dir = write_tables(
+        tmp_path / "tables",
+        video_lookups=map(lookup, keys),
+        site_days=[planned_day(n, MAY_1) for n in keys],
+        room_registry=[registered(n, 302) for n in keys],
+    )
+    job = job_type(spark, str(tmp_path / "out"), *table_paths(data_dir, *side_inputs))
+    job.apply(make_frame(spark, job.source, map(row_of, keys)), 0)
+    before = set(tmp_path.glob("out/**/*.parquet"))
+    job.apply(make_frame(spark, job.source, [row_of(1)]), 1)
+    after = set(tmp_path.glob("out/**/*.parquet"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) <= 6
+    assert job.result().count() >= len(keys)
+
+
+def test_changes_are_folded_and_an_unfinished_one_does_not_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "FOLDED_AT_ONCE", 2)
+    schema = "key int, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    for key, values in [(1, [1, 2]), (2, [3]), (1, []), (3, [4]), (2, [5, 6]), (3, [7])]:
+        rows = spark.createDataFrame([(key, value) for value in values], schema)
+        table.replace(rows, Keys.of(["key"], spark.range(1).select(F.lit(key).alias("key"))))
+    assert (tmp_path / "changes=0-3").exists()
+    assert_rows(table.read(), [(2, 5), (2, 6), (3, 7)])
+    (tmp_path / "changes=5-5/_SUCCESS").unlink()
+    assert_rows(table.read(), [(2, 5), (2, 6), (3, 4)])
+
+
+def test_reading_some_keys_filters_the_scan(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "id bigint", ["id"], lambda rows: rows.distinct())
+    log.add(spark.range(100))
+    some = log.read(Keys.of(["id"], spark.range(2)))
+    assert "In(bucket" in final_plan(some)
+    assert_rows(some, [(0,), (1,)])
 
 
 @pytest.mark.parametrize("n_batches", [1, 3])
