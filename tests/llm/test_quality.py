@@ -97,7 +97,7 @@ def test_thresholds_by_language_and_odd_rows(spark):
     others = [
         (100, corpus.prose(100, 80), "narrow"),
         (101, "n1 " * 80, "narrow"),
-        (102, corpus.prose(102, 80), "without a model"),
+        (102, corpus.prose(102, 80), "without trusted text"),
     ]
     docs = corpus.with_clashing_columns(corpus.documents(spark, clean + others + corpus.odd_rows()))
     kept = drop_low_quality(docs, docs.where("doc_id < 80")).collect()
