@@ -117,6 +117,7 @@ class _Element:
 class _Line:
     text: str
     n_linked: int
+    n_links: int
     n_tags: int
     block: _Element
 
@@ -125,8 +126,10 @@ class _Line:
         return max(1, len(self.text) - self.n_linked) / max(1, self.n_tags) * self.is_content()
 
     def is_content(self) -> bool:
-        only_links = self.n_linked > MAX_LINK_SHARE * len(self.text) and self.block.tag != "h1"
-        return not (self.block.furniture or only_links)
+        """Links alone are a menu, but one link may well be a whole heading or paragraph."""
+        is_links = self.n_linked > MAX_LINK_SHARE * len(self.text)
+        is_menu = is_links and (self.n_links > 1 or self.block.tag not in HEADINGS | {"p"})
+        return not (self.block.furniture or is_menu)
 
     def container(self) -> _Element:
         """The element that holds this line beside others, such as the parent of a paragraph."""
@@ -146,7 +149,7 @@ class _LineReader(HTMLParser):
         self._elements, self._open, self._n_open = [root], [root], Counter()
         self._lines: list[_Line] = []
         self._pieces: list[str] = []
-        self._n_linked = self._n_tags = 0
+        self._n_linked = self._n_links = self._n_tags = 0
         self._after_break = False
 
     def handle_starttag(self, tag, attrs):
@@ -155,6 +158,7 @@ class _LineReader(HTMLParser):
         while tag in BLOCKS and (last := self._open[-1].block.tag) in {"p", *CLOSES.get(tag, ())}:
             self._close(last)
         self._n_tags += 1
+        self._n_links += tag == "a"
         if tag == "br":
             self._pieces.append(" ")
             self._after_break = True
@@ -217,7 +221,8 @@ class _LineReader(HTMLParser):
         self._n_open[tag] += 1
 
     def _furniture_signs(self, tag: str, attributes: dict[str, str | None]) -> set[str]:
-        if tag in ("html", "body"):
+        # The names of headings and of highlighted code say nothing about the page's layout.
+        if tag in ("html", "body") or tag in HEADINGS or self._n_open["pre"]:
             return set()
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
         signs = FURNITURE_NAMES.intersection(map(str.lower, NAME_WORD.findall(names)))
@@ -239,9 +244,10 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self._lines.append(_Line(text, self._n_linked, self._n_tags, self._open[-1].block))
+            counts = self._n_linked, self._n_links, self._n_tags
+            self._lines.append(_Line(text, *counts, self._open[-1].block))
             self._n_tags = 0
-        self._pieces, self._n_linked = [], 0
+        self._pieces, self._n_linked, self._n_links = [], 0, 0
 
 
 def _article_range(lines: list[_Line], dense: np.ndarray) -> tuple[int, int]:

@@ -46,6 +46,12 @@ def test_smoothing_bridges_a_short_line_and_ignores_a_stray_one():
     assert list(np.flatnonzero(dense_lines(ratios))) == [6, 7, 8, 9, 10]
 
 
+def test_linked_paragraphs_named_headings_and_code_comments_stay():
+    page = f"""<article><p>{A}<p><a href=x>The source</a><p><a>Back</a> | <a>Next</a>
+        <h2 id="related-work">Others</h2><pre>x = 1 <span class="comment"># one</span></pre>"""
+    assert main_text(page).split("\n\n") == [A, "The source", "Others", "x = 1 # one"]
+
+
 def test_references_white_space_and_broken_markup():
     page = """<title>no</title><script>let p = "</p>no"</script><![odd]><article><!-- no -->
         <p> a&amp;b &lt;i&gt;\n&#x1F600; <b>bo<i>ld</b>er<br>next <a href=x>link</a><p hidden>no
