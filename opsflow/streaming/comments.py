@@ -142,15 +142,17 @@ class CommentExport(_Exporter):
         super().__init__(spark, output, time_zone, limit, replies_per_thread, video_keys)
         self._paths = {"video_lookups": video_lookups, "reply_pages": reply_pages}
         self._side_inputs = SideInputs(spark, video_lookups, reply_pages)
-        self._update(self._unseen_responses())
+        self._update_with_tables({})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._update({"comment_pages": batch, **self._unseen_responses()})
+        self._update_with_tables({"comment_pages": batch})
+
+    def _update_with_tables(self, responses: Mapping[str, DataFrame]) -> None:
+        with self._side_inputs.changed() as has_changed:
+            self._update({**responses, **(self._unseen_responses() if has_changed else {})})
 
     def _unseen_responses(self) -> dict[str, DataFrame]:
         """The lookups and reply pages that are newer than the stored ones, still undecoded."""
-        if not self._side_inputs.have_changed():
-            return {}
         requests = {"video_lookups": ["video_key"], "reply_pages": ["video_id", "root_rpid"]}
         order, unseen = F.struct(*FETCH_ORDER), {}
         for table, request in requests.items():

@@ -96,18 +96,19 @@ class _DayPlanner(CurrentBookings):
         self._classes, self._keyword = classes, keyword
         self._side_inputs = SideInputs(spark, site_days, room_registry)
         self._stamps = _day_table(self, "planned_days", STAMPS)
-        self._update()
+        with self._side_inputs.changed() as has_changed:
+            self._update(has_changed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        self._update(batch)
+        with self._side_inputs.changed() as has_changed:
+            self._update(has_changed, batch)
 
     @abstractmethod
     def _plan(self, days: Keys, available: DataFrame, planned: DataFrame, registry: DataFrame):
         """Replace the job's rows for `days`, of which those in `planned` are to have any."""
 
-    def _update(self, *concerned: DataFrame) -> None:
-        has_changed = self._side_inputs.have_changed()
+    def _update(self, has_changed: bool, *concerned: DataFrame) -> None:
         site_days = read_parquet(self.spark, self._site_days, "site_days")
         registry = read_parquet(self.spark, self._registry, "room_registry")
         if has_changed:

@@ -1,7 +1,8 @@
 """Feeding batches to an incremental job: from a live stream, or by replaying an archive."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import pairwise, zip_longest
 from typing import ClassVar
@@ -61,11 +62,12 @@ class SideInputs:
     def __init__(self, spark: SparkSession, *paths: str):
         self._spark, self._paths, self._seen = spark, paths, None
 
-    def have_changed(self) -> bool:
-        """True at first, and then whenever a table differs from what the last call saw."""
-        before = self._seen
-        self._seen = [filesystem.signature(self._spark, path) for path in self._paths]
-        return self._seen != before
+    @contextmanager
+    def changed(self) -> Iterator[bool]:
+        """Whether the tables differ from when this block last ran to its end; true at first."""
+        current = [filesystem.signature(self._spark, path) for path in self._paths]
+        yield current != self._seen
+        self._seen = current
 
 
 def stream_tables(
@@ -79,7 +81,9 @@ def stream_tables(
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
 
 
-def _start(job: IncrementalJob, stream: DataFrame, apply, every: str | None) -> StreamingQuery:
+def _start(
+    job: IncrementalJob, stream: DataFrame, apply: Callable, every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
