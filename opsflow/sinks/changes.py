@@ -21,6 +21,7 @@ from opsflow.scratch import materialize
 
 N_BUCKETS = 4096
 FOLDED_AT_ONCE = 8
+MAX_BROADCAST_KEYS = 100_000
 FOLDER_NAME = re.compile(r"changes=(\d+)-(\d+)")
 
 
@@ -35,7 +36,8 @@ class Keys(NamedTuple):
         """The values that `columns` take in any of the `tables`."""
         rows = reduce(DataFrame.union, (table.select(*columns) for table in tables))
         rows = materialize(rows.distinct())
-        return cls(rows, rows.agg(F.collect_set(_bucket(columns))).first()[0])
+        n_keys, buckets = rows.agg(F.count("*"), F.collect_set(_bucket(columns))).first()
+        return cls(F.broadcast(rows) if n_keys <= MAX_BROADCAST_KEYS else rows, buckets)
 
     def select(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have one of the keys."""

@@ -1,5 +1,6 @@
 """The queries on workbooks and documents equal their brute-force versions."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, time
 from itertools import pairwise
@@ -136,6 +137,33 @@ class TestWordTimetables:
         assert_rows(timetables.stream_timetable_upsert(spark, data_dir), expected)
 
 
+def test_winter_courses_differ_from_ordinary_ones_only_by_their_years(spark, sample_dir, tmp_path):
+    folder = write_tables(tmp_path, doc_rows=table_rows(sample_dir, "winter_doc_rows"))
+    years, states = {}, {}
+    dates = f"SELECT site_id, doc_id, seq, month_text FROM ({statement('timetable_dates')})"
+    for site, doc, seq, text in sorted(sql_rows(folder, dates)):
+        year, previous = states.get((site, doc), (2025, None))
+        if re.fullmatch("[0-9０-９]+", text or "") and 1 <= (month := int(text)) <= 12:
+            step = month - (previous or month)
+            year, previous = year + (step <= -6) - (step >= 7), month
+        states[site, doc], years[site, doc, seq] = (year, previous), year
+
+    def moment(text):
+        try:
+            numbers = re.fullmatch("/".join(["([0-9０-９]+)"] * 6), re.sub("[ :]", "/", text))
+            return numbers and datetime(*map(int, numbers.groups()))
+        except (ValueError, OverflowError):
+            return None
+
+    expected = []
+    for row in sql_rows(folder, statement("clean_timetable")):
+        key, year = row[:3], years[row[:3]]
+        texts = [f"{year}{text[4:]}" for text in row[7:9]]
+        expected.append((*key, year, *row[3:7], *texts, *row[9:11], *map(moment, texts), row[13]))
+    assert len(set(years.values())) > 1
+    assert_rows(timetables.timetable_year_rollover(spark, sample_dir), expected)
+
+
 class TestScheduleWorkbooks:
     @pytest.fixture(scope="class")
     @staticmethod
