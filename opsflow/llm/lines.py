@@ -42,7 +42,7 @@ def dedup_lines(
     """
     workspace = Workspace(docs.sparkSession, "lines")
     texts = keyed_texts(docs)
-    lines = workspace.store(_distinct_lines(texts))
+    lines = workspace.store(_distinct_lines(texts, min_similarity))
     worded = lines.where("fingerprint IS NOT NULL")
     close = _close_fingerprints(workspace, worded, max_distance, slice_size)
     suspects = workspace.store(_spelled_out(worded, close, texts))
@@ -86,11 +86,13 @@ def _words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
+def _distinct_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     """One row per distinct line: its first `place`, and the SimHash `fingerprint` of its words.
 
     A word votes with its length, which keeps "the" and "of" from making all lines alike. A line
-    without words is distinct from all others, and has a null fingerprint.
+    without words is distinct from all others, and has a null fingerprint. One too short to afford
+    any edit can match only its equals, so it gets a plain hash. Its SimHash would be little more
+    than that of its longest word, and would make every "Page 7" a candidate for every "Page 8".
 
     Each sum counts four bit positions at once, in 16 bits each. A line too long for that is voted
     on in parts, and gets the smallest of their fingerprints.
@@ -104,16 +106,19 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
         .withColumn("weight", F.least(F.octet_length("col"), F.lit(MAX_WEIGHT)))
     )
     votes = ballots.groupBy(*place, "line_hash", "line_check", "part").agg(
+        F.count("*").alias("n"),
         # With this added, bit 14 of a lane is set exactly where the lane holds a majority.
         F.expr(f"({(1 << 14) - 1} - sum(weight) DIV 2) * {LANES} AS bias"),
         *(F.expr(f"sum((shiftright(bits, {i}) & {LANES}) * weight) AS v{i}") for i in range(16)),
     )
     bits = " | ".join(f"shiftleft(shiftright(v{i} + bias, 14) & {LANES}, {i})" for i in range(16))
+    plain_hash = f"xxhash64({', '.join(f'v{i}' for i in range(16))})"
     occurrences = votes.selectExpr(
         "struct(struct(doc_id, text_hash) AS doc, line_no) AS place",
         "IF(part IS NULL, xxhash64(doc_id, text_hash, line_no), line_hash) AS line_hash",
         "line_check",
-        f"IF(part IS NULL, NULL, {bits}) AS fingerprint",
+        f"""CASE WHEN part = 0 AND n / (n + 1) < {min_similarity}D - 1e-9 THEN {plain_hash}
+            WHEN part IS NOT NULL THEN {bits} END AS fingerprint""",
     )
     firsts = occurrences.groupBy("line_hash", "line_check").agg(
         F.min("place").alias("place"), F.min("fingerprint").alias("fingerprint")

@@ -96,3 +96,9 @@ def test_case_punctuation_blank_lines_and_odd_rows(spark):
     assert sorted(map(repr, expected)) == sorted(repr((row.doc_id, row.text)) for row in found)
     counts = {row.doc_id: (row.n_lines, row.n_removed) for row in found}
     assert [counts[n] for n in (2, 3, 9000, 9001)] == [(6, 2), (1, 1), (0, 0), (1, 0)]
+
+
+def test_short_lines_that_share_their_longest_word_are_not_compared(spark):
+    """Were they, these lines would make over a billion pairs."""
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "'Document ' || (id % 49999) AS text")
+    assert_rows(dedup_lines(docs).where("n_removed > 0").select("doc_id"), [(49_999,)])
