@@ -43,6 +43,7 @@ START, END = 0, 1
 UNSEEN_WORDS = 1_000_000
 MAX_FREQUENT_NGRAMS = 1 << 18
 MIN_FREQUENCY = 3
+MIN_SHARDS = 8
 NGRAMS_PER_SHARD = 1_000_000
 TEXT_BYTES_PER_GROUP = 128 << 20
 ROW_BITS = np.uint64(24)
@@ -94,9 +95,7 @@ def train(texts: DataFrame, order: int = ORDER) -> LanguageModels:
     return LanguageModels(order, weights, floors)
 
 
-def score(
-    texts: DataFrame, models: LanguageModels, ngrams_per_shard: int = NGRAMS_PER_SHARD
-) -> DataFrame:
+def score(texts: DataFrame, models: LanguageModels) -> DataFrame:
     """For each distinct `subject`: its `n_words`, `perplexity` and `repetition`.
 
     `texts` has a non-null `text` and the struct `subject`, which identifies it and names its
@@ -116,9 +115,7 @@ def score(
     known = spark.sparkContext.broadcast(
         (bloom_filter(models.weights), frequent["key"].to_numpy(), frequent["weight"].to_numpy())
     )
-    n_shards = max(
-        spark.sparkContext.defaultParallelism, models.weights.count() // ngrams_per_shard
-    )
+    n_shards = max(MIN_SHARDS, models.weights.count() // NGRAMS_PER_SHARD)
     # A corpus much larger than its model asks several replicas of each shard.
     n_replicas = text_bytes(texts) // (n_shards * TEXT_BYTES_PER_GROUP) + 1
     sums = "n_rows long, n_words long, n_repeats long, weight double"
@@ -126,14 +123,14 @@ def score(
         partial(_request_weights, order=models.order, known=known, n_shards=n_shards),
         carrying(texts, "subject", f"{sums}, shard long, keys array<long>"),
     ).withColumn("replica", F.pmod(F.xxhash64("subject"), F.lit(n_replicas)))
-    shards = (
-        models.weights.select("key", "weight")
-        .mapInArrow(
-            partial(_pack_shards, n_shards=n_shards),
-            "shard long, keys array<long>, weights array<float>",
-        )
-        .withColumn("replica", F.expr(f"explode(sequence(0L, {n_replicas - 1}))"))
+    shards = models.weights.select("key", "weight").mapInArrow(
+        partial(_pack_shards, n_shards=n_shards),
+        "shard long, keys array<long>, weights array<float>",
     )
+    if n_replicas > 1:
+        # The few tasks that scan a small model would otherwise write all its replicas.
+        shards = shards.repartition(n_replicas)
+    shards = shards.withColumn("replica", F.expr(f"explode(sequence(0L, {n_replicas - 1}))"))
     totals = (
         requests.groupBy("shard", "replica")
         .cogroup(shards.groupBy("shard", "replica"))

@@ -48,8 +48,9 @@ class TextbookModel:
         return exp(-sum(log(self.probability(gram)) for gram in grams) / len(grams))
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_perplexities_equal_the_recursion(spark, order):
+@pytest.mark.parametrize("order, bytes_per_group", [(2, 100), (3, 1 << 20)])
+def test_perplexities_equal_the_recursion(spark, monkeypatch, order, bytes_per_group):
+    monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_GROUP", bytes_per_group)
     training = {1: [corpus.prose(n, 60, vocabulary=200) for n in range(40)], 2: ["a b a", ""]}
     held_out = [corpus.prose("new", 80, vocabulary=300), training[1][0], "a b a b a b", "x", ""]
     schema = pa.schema({"model": pa.int64(), "text": pa.string()})
