@@ -20,7 +20,7 @@ from opsflow.scratch import Workspace
 
 TOLERANCE = 1e-4
 MAX_NEWTON_STEPS = 100
-DRAW_BLOCKS = 1 << 12
+BLOCKS_PER_MAGNITUDE = 256
 
 
 def mix_sources(
@@ -51,10 +51,8 @@ def mix_sources(
         .fillna({"weight": 0.0})
     )
     rate = _rate(min(volume, max_copies), max_copies)
-    targets = _targets(sources, volume, max_copies)
-    solved = _solve_duals(
-        workspace, cells, _bracketed(targets, volume, max_copies), rate, max_copies
-    )
+    targets = _bracketed(_targets(sources, volume, max_copies), volume, max_copies)
+    solved = _solve_duals(workspace, cells, targets, rate, max_copies)
     workspace.release(cells, sources)
     mixed = _rounded(skew_join(rows, solved, ["origin"]).withColumn("rate", rate), seed)
     return unpacked(
@@ -156,25 +154,21 @@ def _solve_duals(
 
 
 def _rounded(rated: DataFrame, seed: int) -> DataFrame:
-    """Round rates up in the order of a Pareto draw until the target is met, and the rest down.
+    """Round each rate up or down, so that every source's tokens meet its target.
 
-    The draw favours documents by the fraction of their rate (Rosén, "On Sampling with Probability
-    Proportional to Size", 1997). The running total is taken in blocks, so a large source is spread.
+    A random number below a rate's fraction speaks for rounding up. Documents queue by how clearly
+    theirs does, and are rounded up until the target is met. Size sharpens a verdict, so the queue
+    is cut among small documents. The running total is taken in blocks, which spreads a large
+    source.
     """
-    uniform = F.expr(f"(pmod(xxhash64(row.doc_id, size, {seed}), {1 << 40}) + 0.5D) / {1 << 40}")
-    drawn = (
-        rated.withColumn("fraction", F.expr("rate - floor(rate)"))
-        .withColumn("u", uniform)
-        .withColumn("draw", F.expr("u * (1 - fraction) / (u + fraction - 2 * u * fraction)"))
-        # Whole rates take no part, and would otherwise all fall into the last block.
-        .withColumn("draw", F.expr("IF(fraction > 0, draw, u)"))
-    )
+    uniform = F.expr(f"pmod(xxhash64(row.doc_id, size, {seed}), {1 << 40}) / {1 << 40}")
+    fraction = F.expr("rate - floor(rate)")
     queued = scan(
-        drawn,
+        rated.withColumn("place", (uniform - fraction) * F.pow(F.col("size") + 1, 2)),
         ["origin"],
-        ["draw", "u"],
-        F.floor(F.col("draw") * DRAW_BLOCKS),
-        ahead=SumBefore(F.expr("IF(fraction > 0, size, 0)")),
+        ["place"],
+        F.floor(F.asinh("place") * BLOCKS_PER_MAGNITUDE),
+        ahead=SumBefore(F.when(fraction > 0, F.col("size")).otherwise(0)),
     )
-    rounds_up = "fraction > 0 AND whole + ahead + size / 2 <= target"
-    return queued.withColumn("copies", F.expr(f"floor(rate) + IF({rounds_up}, 1, 0)"))
+    rounds_up = (fraction > 0) & F.expr("whole + ahead + size / 2 <= target")
+    return queued.withColumn("copies", F.floor("rate") + rounds_up.cast("long"))
