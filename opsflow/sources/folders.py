@@ -4,7 +4,7 @@ Executors list and read the files. Unlike Spark's own file source, they pass ove
 empty, old, or named with a leading `_` or `.`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -26,7 +26,6 @@ UNNAMED_SITE = 0
 PUBLISHED_NAME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})课程表.*\.xlsx\z"
 # Office keeps a lock file with this prefix beside a workbook that someone has open.
 LOCK_PREFIX = "~$"
-BYTES_PER_BATCH = 16 << 20
 
 
 def read_files(
@@ -45,13 +44,10 @@ def read_files(
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below `folder`, with a path relative to it.
-
-    The files are read once, so all later steps see them alike even if the folder changes.
-    """
+    """One row per file below `folder`, with a path relative to it. A vanished file is empty."""
     folders = {"": folder}
-    files = materialize(with_content(list_files(spark, folders), folders))
-    return files.where("content IS NOT NULL").drop("folder")
+    files = with_content(list_files(spark, folders), folders).drop("folder")
+    return files.withColumn("content", F.coalesce("content", F.lit(b"")))
 
 
 def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
@@ -90,26 +86,25 @@ def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
 
 
 def with_content(listed: DataFrame, folders: Mapping[str, str]) -> DataFrame:
-    """Add the `content` of the files of `list_files`; null for one that has gone since."""
+    """Add the `content` of the files of `list_files`; null for one that has gone since.
+
+    It is an ordinary column, so Spark opens no file that a later filter on its path rules out.
+    """
     spark = listed.sparkSession
-    stores = {name: Store(filesystem.qualified(spark, path)) for name, path in folders.items()}
+    roots = {name: filesystem.qualified(spark, path) for name, path in folders.items()}
 
-    def read(batches):
-        for batch in batches:
-            contents, n_bytes = [], 0
-            for end, file in enumerate(batch.select(["folder", "path"]).to_pylist(), 1):
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        stores = {name: Store(root) for name, root in roots.items()}
+        for names, paths in batches:
+            for name, path in zip(names.to_pylist(), paths.to_pylist(), strict=True):
                 try:
-                    contents.append(stores[file["folder"]].read(file["path"]))
-                    n_bytes += len(contents[-1])
+                    yield pa.array([stores[name].read(path)], pa.binary())
                 except FileNotFoundError:
-                    contents.append(None)
-                if n_bytes >= BYTES_PER_BATCH or end == len(batch):
-                    files = batch.slice(end - len(contents), len(contents))
-                    yield files.append_column("content", pa.array(contents, pa.binary()))
-                    contents, n_bytes = [], 0
-
-    schema = listed.withColumn("content", F.lit(None).cast("binary")).schema
-    return listed.repartition(task_count(listed), "folder", "path").mapInArrow(read, schema)
+                    yield pa.nulls(1, pa.binary())
+
+    dealt = listed.repartition(task_count(listed), "folder", "path")
+    return dealt.withColumn("content", read("folder", "path"))
 
 
 def _label_schedules(files: DataFrame) -> DataFrame:

@@ -50,3 +50,12 @@ def test_query(spark, sample_dir, tmp_path):
     out = str(tmp_path / "ranking")
     cli.main(["query", "login_ranking", "--data-dir", sample_dir, "--save-as", out])
     assert spark.read.parquet(out).columns == ["user_name", "n_logins", "rank_no"]
+
+
+def test_lists_and_mappings_as_options():
+    def parsed(*arguments):
+        return cli.build_parser().parse_args([*arguments, "--inbox", "in", "--output", "out"])
+
+    assert parsed("stream", "room-operations", "--classes", "c1", "c2").classes == ["c1", "c2"]
+    options = parsed("stream", "current-timetables", "--headers", '{"teacher": ["老师"]}')
+    assert options.headers == {"teacher": ["老师"]}

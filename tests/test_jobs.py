@@ -14,6 +14,7 @@ from opsflow.jobs.rooms import plan_rooms, power_off_rooms, reconcile_rooms, rep
 from opsflow.jobs.timetables import convert_timetables, date_timetables, export_timetables
 from opsflow.sinks import reports, workbooks
 from opsflow.sinks.comment_csv import read_comments
+from opsflow.sources.folders import read_files
 from opsflow.sources.tables import table_paths
 from tests import brute_force
 from tests.awkward import MESSAGES
@@ -25,13 +26,14 @@ from tests.samples import (
     doc_rows,
     document,
     fetch,
+    landed,
     lesson,
     lookup,
     one_sheet,
     timetable,
     workbook,
 )
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, final_plan, write_tables
 
 MAY_1, MAY_2 = date(2025, 5, 1), date(2025, 5, 2)
 
@@ -60,6 +62,20 @@ def stored(spark, out):
     return lambda table, *columns: spark.read.parquet(f"{out}/{table}").select(*columns)
 
 
+def test_the_input_format_is_an_argument_and_unwanted_files_stay_closed(spark, tmp_path):
+    write_tables(tmp_path, log_files=[landed("a.xlsx", b"a")])
+    folder = tmp_path / "table"
+    folder.mkdir()
+    (folder / "part-0.parquet").write_bytes((tmp_path / "log_files.parquet").read_bytes())
+    assert_rows(
+        read_files(spark, str(folder), "log_files", "parquet").select("path"), [("a.xlsx",)]
+    )
+    files = read_files(spark, str(folder), "log_files")
+    assert_rows(files.select("path"), [("part-0.parquet",)])
+    plan = final_plan(files.where("endswith(path, 't')"))
+    assert plan.index("ArrowEvalPython") < plan.index("EndsWith")
+
+
 class TestLogins:
     RUN_DATE = date(2025, 1, 31)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from opsflow.models import login_habits
 from opsflow.models.column_roles import suggest_roles
 from opsflow.models.login_anomalies import FAILED_LOGIN, score_days
 from opsflow.models.login_volume import forecast_volume
@@ -206,3 +207,9 @@ def test_results_do_not_depend_on_the_partitioning(spark, configure, sample_dir,
 def test_awkward_rows_all_get_an_answer(spark, awkward_dir, query, column):
     answers = [row[column] for row in query(spark, awkward_dir).collect()]
     assert answers and None not in answers
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(login_habits, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        logins.login_habit_clusters(spark, sample_dir)
