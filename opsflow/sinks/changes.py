@@ -20,6 +20,8 @@ from opsflow.operators.relational import skew_join
 from opsflow.scratch import materialize
 
 N_BUCKETS = 4096
+# A filter on more buckets than this would skip next to nothing.
+FEW_BUCKETS = 512
 FOLDED_AT_ONCE = 8
 MAX_BROADCAST_KEYS = 100_000
 FOLDER_NAME = re.compile(r"changes=(\d+)-(\d+)")
@@ -69,13 +71,12 @@ class ChangeLog:
     def read(self, only: Keys | None = None, arriving: DataFrame | None = None) -> DataFrame:
         """The table, or `only` some keys of it, as it will be once `arriving` has been added."""
         rows = self._scan(self._spans())
-        if only:
-            buckets = ", ".join(map(str, only.buckets)) or "NULL"
-            rows = only.select(rows.where(f"bucket IN ({buckets})"))
-        rows = rows.drop("bucket")
+        if only and len(only.buckets) <= FEW_BUCKETS:
+            rows = rows.where(f"bucket IN ({', '.join(map(str, only.buckets)) or 'NULL'})")
+        rows = (only.select(rows) if only else rows).drop("bucket")
         if arriving is not None:
-            rows = rows.unionByName(arriving.select(*self._columns))
-        return self._combine(rows).select(*self._columns)
+            rows = rows.unionByName(arriving.selectExpr(*self._columns))
+        return self._combine(rows).selectExpr(*self._columns)
 
     def add(self, rows: DataFrame) -> None:
         """Append `rows`, all or none."""
@@ -111,7 +112,8 @@ class ChangeLog:
 
     def _write(self, rows: DataFrame, span: range) -> None:
         (
-            rows.select(*self._columns, _bucket(self._keys).alias("bucket"))
+            rows.selectExpr(*self._columns)
+            .withColumn("bucket", _bucket(self._keys))
             .sortWithinPartitions("bucket")
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .parquet(self._folder(span), mode="overwrite")

@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,11 +136,11 @@ class RoomPlan(_DayPlanner):
     A day's on and off commands are stored in one step, so no room is ever planned on but not off.
     """
 
-    @property
+    @cached_property
     def commands(self) -> KeyedTable:
         return _day_table(self, "commands", COMMANDS)
 
-    @property
+    @cached_property
     def reconciliation(self) -> KeyedTable:
         return _day_table(self, "reconciliation", RECONCILIATION)
 
@@ -159,7 +159,7 @@ class RoomPlan(_DayPlanner):
 class RoomAlerts(_DayPlanner):
     """Keep the open schedule alerts current, withdrawing those that a correction resolves."""
 
-    @property
+    @cached_property
     def alerts(self) -> KeyedTable:
         return _day_table(self, "alerts", ALERTS)
 
