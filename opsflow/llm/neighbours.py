@@ -21,12 +21,13 @@ from opsflow.operators.ordering import number_rows
 from opsflow.operators.relational import skew_join
 from opsflow.scratch import Workspace
 
-DEGREE = 32
+DEGREE = 48
 RANDOM_NEIGHBOURS = 12
-MIN_UPDATE_SHARE = 0.1
-BEAM_WIDTH = 128
+MIN_UPDATE_SHARE = 0.2
+BEAM_PER_DOUBLING = 12
 ENTRY_POINTS = 8
 COMPONENTS_PER_BLOCK = 1 << 24
+FETCHES_PER_BLOCK = 1 << 25
 PAIRS_PER_STEP = 1 << 20
 MAX_PENDING_PAIRS = 1 << 21
 
@@ -34,7 +35,8 @@ MAX_PENDING_PAIRS = 1 << 21
 @dataclass(frozen=True)
 class NeighbourGraph:
     """`nodes` has one `node` per distinct `vector`, with its `links`; `members` has each `vec_id`'s
-    `node`. Nodes are numbered from 0, and have `dimension` components and `max_links` links at most.
+    `node`. Nodes are numbered from 0, and have `dimension` components and `max_links` links at
+    most.
     """
 
     nodes: DataFrame
@@ -50,16 +52,17 @@ def build_graph(
     """Index every row of `vectors`, which has `vec_id` and `embedding`.
 
     Each node keeps its `degree` best neighbours so far, and descent stops once a pass replaces no
-    more than `min_update_share` of them. Equal vectors share a node, so copies cannot crowd the graph.
+    more than `min_update_share` of them. Equal vectors share a node, so copies cannot crowd the
+    graph.
 
     Rows take no part if their id is null, or their vector is null, empty, zero, or has a null or
-    non-finite component. Shorter vectors count as padded with zeros. A repeated id counts once, with
-    its smallest vector.
+    non-finite component. Shorter vectors count as padded with zeros. A repeated id counts once,
+    with its smallest vector.
     """
     workspace = Workspace(vectors.sparkSession, "neighbours")
     rows = workspace.store(_usable(vectors))
     distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
-    numbered = number_rows(distinct, [], ["vec_id"], "node").selectExpr("node - 1 AS node", "vector")
+    numbered = number_rows(distinct, [], ["vec_id"], "n").selectExpr("n - 1 AS node", "vector")
     n_nodes, dimension = numbered.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
     members = workspace.store(skew_join(rows, numbered, ["vector"]).select("vec_id", "node"))
 
@@ -68,7 +71,9 @@ def build_graph(
     random = F.array_union(successor, _random_nodes("node", RANDOM_NEIGHBOURS, n_nodes))
     links = _links(numbered.withColumn("neighbours", random), degree, salt=0)
     lists = numbered.selectExpr(
-        "*", "cast(array() AS array<long>) AS neighbours", "cast(array() AS array<double>) AS scores"
+        "*",
+        "cast(array() AS array<long>) AS neighbours",
+        "cast(array() AS array<double>) AS scores",
     )
     max_links = 2 * degree + 1
     n_blocks = _block_count(rows, n_nodes * max_links, n_nodes, dimension)
@@ -86,17 +91,18 @@ def build_graph(
 
 
 def search(
-    graph: NeighbourGraph, queries: DataFrame, k: int, beam_width: int = BEAM_WIDTH
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam_width: int | None = None
 ) -> DataFrame:
     """The `k` nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    `queries` has `vec_id` and `embedding`, under the rules of `build_graph`. A query never finds the
-    row with its own id. Scores are exact inner products in double precision, and ties go to the
+    `queries` has `vec_id` and `embedding`, under the rules of `build_graph`. A query never finds
+    the row with its own id. Scores are exact inner products in double precision, and ties go to the
     smaller id.
 
-    A walk starts at the query's own row, if it has one, and at a few random nodes. It keeps the best
-    `beam_width` nodes, follows the links of those that are new, and ends with the first hop that
-    leaves its result unchanged.
+    A walk starts at the query's own row, if it has one, and at a few random nodes. It keeps the
+    best `beam_width` nodes, follows the links of those that are new, and ends with the first hop
+    that changes neither its result nor the best quarter of them. By default the beam widens with
+    the logarithm of the graph's size.
     """
     workspace = Workspace(queries.sparkSession, "search")
     entries = F.array_append(_random_nodes("vec_id", ENTRY_POINTS, graph.n_nodes), F.col("node"))
@@ -113,10 +119,12 @@ def search(
         )
     )
     # One more than k, since the query's own row may be among them.
-    wanted, width = k + 1, max(beam_width, k + 1)
+    wanted = k + 1
+    width = max(wanted, beam_width or BEAM_PER_DOUBLING * graph.n_nodes.bit_length())
+    watched = max(wanted, width // 4)
     while n_open := walks.agg(F.sum(F.size("frontier"))).first()[0]:
         n_blocks = _block_count(walks, n_open * graph.max_links, graph.n_nodes, graph.dimension)
-        earlier, walks = walks, workspace.store(_hop(graph, walks, wanted, width, n_blocks))
+        earlier, walks = walks, workspace.store(_hop(graph, walks, watched, width, n_blocks))
         workspace.release(earlier)
 
     place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
@@ -138,12 +146,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _random_nodes(key: str, count: int, n_nodes: int) -> Column:
-    return F.expr(f"transform(sequence(1, {count}), i -> pmod(xxhash64({key}, i), {max(1, n_nodes)}))")
+    return F.expr(
+        f"transform(sequence(1, {count}), i -> pmod(xxhash64({key}, i), {max(1, n_nodes)}))"
+    )
 
 
 def _block_count(rows: DataFrame, n_fetches: int, n_nodes: int, dimension: int) -> int:
-    """Enough blocks to fill the cores, and to bound the distinct vectors that each one fetches."""
-    n_blocks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    """Enough blocks to fill the cores, and to bound each one's work and its distinct vectors."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(2 * cores, n_fetches // FETCHES_PER_BLOCK)
     if n_nodes * dimension <= COMPONENTS_PER_BLOCK:
         return n_blocks
     return max(n_blocks, n_fetches * dimension // COMPONENTS_PER_BLOCK + 1)
@@ -176,7 +187,7 @@ def _fetch(wishes: DataFrame, column: str, table: DataFrame) -> DataFrame:
 def _descend(
     lists: DataFrame, links: DataFrame, degree: int, dimension: int, n_blocks: int
 ) -> DataFrame:
-    """One pass: the links of each node are introduced to each other, and keep the best they meet."""
+    """One pass: each node's links are introduced to each other, and keep the best they meet."""
     block = F.pmod(F.col("node"), F.lit(n_blocks)).alias("block")
     circles = links.select(block, "links")
     bar = f"coalesce(get(scores, {degree - 1}), double('-Infinity')) AS bar"
@@ -202,19 +213,20 @@ def _descend(
 
 
 def _hop(
-    graph: NeighbourGraph, walks: DataFrame, wanted: int, width: int, n_blocks: int
+    graph: NeighbourGraph, walks: DataFrame, watched: int, width: int, n_blocks: int
 ) -> DataFrame:
     block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
     going = walks.where("size(frontier) > 0").withColumn("block", block)
     links = _fetch(going, "frontier", graph.nodes.select("node", "links"))
     vectors = _fetch(links, "links", graph.nodes.select("node", "vector"))
-    fetched = links.unionByName(vectors, allowMissingColumns=True)
+    nothing = F.array()
+    fetched = links.withColumn("vector", nothing).unionByName(vectors.withColumn("links", nothing))
     dimension = graph.dimension
     moved = (
         going.groupBy("block")
         .cogroup(fetched.withColumnRenamed("block", "asker").groupBy("asker"))
         .applyInArrow(
-            lambda going, fetched: _advance(going, fetched, wanted, width, dimension), walks.schema
+            lambda going, fetched: _advance(going, fetched, watched, width, dimension), walks.schema
         )
     )
     return moved.unionByName(walks.where("size(frontier) = 0"))
@@ -298,11 +310,14 @@ def _accept_offers(lists: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
     )
 
 
-def _advance(walks: pa.Table, fetched: pa.Table, wanted: int, width: int, dimension: int) -> pa.Table:
+def _advance(
+    walks: pa.Table, fetched: pa.Table, watched: int, width: int, dimension: int
+) -> pa.Table:
     """Move each walk one hop: score what its frontier links to, and keep the best `width`."""
-    has_links = fetched["links"].is_valid()
-    sources, targets = fetched.filter(has_links), fetched.filter(fetched["vector"].is_valid())
-    nodes, vectors = targets["node"].to_numpy(), _padded(*flat_lists(targets["vector"]), dimension, 0.0)
+    has_links = flat_lists(fetched["links"])[1] > 0
+    sources, targets = fetched.filter(has_links), fetched.filter(~has_links)
+    nodes = targets["node"].to_numpy()
+    vectors = _padded(*flat_lists(targets["vector"]), dimension, 0.0)
     source_rows, target_rows = pd.Index(sources["node"].to_numpy()), pd.Index(nodes)
     links, lengths = flat_lists(sources["links"])
     links = _padded(target_rows.get_indexer(links), lengths, lengths.max(), -1)
@@ -321,6 +336,6 @@ def _advance(walks: pa.Table, fetched: pa.Table, wanted: int, width: int, dimens
         is_new = best >= len(beam)
         moved["beam"].append(pool[best])
         moved["scores"].append(scores[best])
-        moved["frontier"].append(pool[best[is_new & is_new[:wanted].any()]])
+        moved["frontier"].append(pool[best[is_new & is_new[:watched].any()]])
     columns = {name: pa.array(lists, walks[name].type) for name, lists in moved.items()}
     return pa.table({"query_id": walks["query_id"], "vector": walks["vector"], **columns})
