@@ -137,9 +137,9 @@ def _overlaps(
         "struct(item_id, xxhash64(text) AS text_hash) AS item", "text"
     )
     items = workspace.store(items.distinct())
-    candidates = _candidates(workspace, texts, items, min_match, min_coverage)
-    pairs = skew_join(candidates, items.withColumnRenamed("text", "item_text"), ["item"])
-    pairs = skew_join(texts, workspace.store(pairs), ["doc"]).selectExpr(
+    candidates = workspace.store(_candidates(workspace, texts, items, min_match, min_coverage))
+    suspects = skew_join(texts, candidates, ["doc"])
+    pairs = skew_join(suspects, items.withColumnRenamed("text", "item_text"), ["item"]).selectExpr(
         "struct(doc, item) AS pair", "text", "item_text"
     )
     added = "coverage double, tiles array<struct<item_start long, doc_start long, length long>>"
