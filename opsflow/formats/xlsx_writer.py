@@ -55,7 +55,7 @@ def write_workbook(target: BinaryIO, sheet: str, row_xml: Iterable[str]) -> None
 
 
 def row_slices(content: bytes) -> Iterator[tuple[str, str]]:
-    """Undo `workbook_bytes`: the sheet's name with each run of rows, separated by `</row>`."""
+    """Undo `write_workbook`: the sheet's name with each run of rows, separated by `</row>`."""
     archive = ZipFile(io.BytesIO(content))
     book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
     sheet, pending = book.find("{*}sheets/{*}sheet").get("name"), b""
