@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from opsflow.llm.buckets import SLICE_SIZE, signed, tiles
 from opsflow.llm.documents import keyed_texts, unpacked, with_findings
-from opsflow.operators.graphs import connected_components
+from opsflow.llm.edit_groups import later_places, partnered
 from opsflow.operators.relational import compute_once, skew_join, task_count
 from opsflow.scratch import Workspace
 
@@ -46,7 +46,7 @@ def dedup_lines(
     worded = lines.where("fingerprint IS NOT NULL")
     close = _close_fingerprints(workspace, worded, max_distance, slice_size)
     suspects = workspace.store(_spelled_out(worded, close, texts))
-    later = _later_lines(workspace, suspects, close, min_similarity)
+    later = later_places(suspects, close, min_similarity)
     workspace.release(close, suspects)
 
     marks = lines.selectExpr("place", "true AS first").union(later.selectExpr("place", "false"))
@@ -161,9 +161,8 @@ def _spelled_out(lines: DataFrame, close: DataFrame, texts: DataFrame) -> DataFr
     `levenshtein` then counts word edits. The character is a hash of the word, out of the million
     code points beyond the basic plane.
     """
-    partnered = close.selectExpr("explode(array(low, high)) AS fingerprint").distinct()
     wanted = (
-        skew_join(lines, partnered.hint("shuffle_hash"), ["fingerprint"], "left_semi")
+        partnered(lines, close)
         .groupBy(F.col("place.doc").alias("doc"))
         .agg(F.collect_list(F.struct("place", "fingerprint")).alias("wanted"))
     )
@@ -178,63 +177,3 @@ def _spelled_out(lines: DataFrame, close: DataFrame, texts: DataFrame) -> DataFr
     )
     symbols = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
     return found.select("place", "fingerprint", symbols.alias("symbols")).distinct()
-
-
-def _later_lines(
-    workspace: Workspace, suspects: DataFrame, close: DataFrame, min_similarity: float
-) -> DataFrame:
-    """The `place` of each line that is connected to an earlier one by similar lines.
-
-    The first line of each fingerprint stands for it, and is compared with its other lines and with
-    the first lines of close fingerprints. That joins up a crowd of alike lines in linear time.
-    Whatever candidates are still in different groups are then compared too, so no link is lost.
-    """
-    leaders = suspects.groupBy("fingerprint").agg(F.min("place").alias("leader"))
-    members = workspace.store(skew_join(suspects, leaders, ["fingerprint"]))
-    leading = members.where("place = leader")
-    across = _join_ends(close.where("low < high"), leading)
-    within = skew_join(
-        _end(members.where("place != leader"), "high").withColumn("low", F.col("high")),
-        _end(leading, "low"),
-        ["low"],
-    )
-    groups = connected_components(_verified(across.unionByName(within), "place", min_similarity))
-
-    labelled = skew_join(
-        members, groups.selectExpr("node AS place", "component"), ["place"], "left"
-    )
-    labelled = workspace.store(labelled.withColumn("component", F.coalesce("component", "place")))
-    further = _pairs_across_groups(labelled, close)
-    merged = connected_components(_verified(further, "component", min_similarity))
-    workspace.release(members, labelled)
-    return groups.unionByName(merged).where("node != component").selectExpr("node AS place")
-
-
-def _pairs_across_groups(labelled: DataFrame, close: DataFrame) -> DataFrame:
-    """The candidate pairs that lie in different groups and have not been compared yet."""
-    classes = labelled.select("fingerprint", "component").distinct()
-    apart = _join_ends(close, classes).where(
-        "IF(low = high, low_component < high_component, low_component != high_component)"
-    )
-    pairs = _join_ends(apart, labelled, "component")
-    return pairs.where("low_place != low_leader OR high_place != high_leader")
-
-
-def _end(rows: DataFrame, end: str) -> DataFrame:
-    """Name `rows` as one end of a pair: the fingerprint `end`, any other column `end_<name>`."""
-    return rows.toDF(*(end if name == "fingerprint" else f"{end}_{name}" for name in rows.columns))
-
-
-def _join_ends(pairs: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
-    """Join `rows` to both ends of `pairs`, by fingerprint and any further `keys`."""
-    for end in ("low", "high"):
-        pairs = skew_join(pairs, _end(rows, end), [end, *(f"{end}_{key}" for key in keys)])
-    return pairs
-
-
-def _verified(pairs: DataFrame, node: str, min_similarity: float) -> DataFrame:
-    """The similar pairs, as links between the values of their ends' column `node`."""
-    longer = "greatest(length(low_symbols), length(high_symbols))"
-    allowed_edits = f"int((1 - {min_similarity}D) * {longer} + 1e-9)"
-    similar = pairs.where(f"levenshtein(low_symbols, high_symbols, {allowed_edits}) >= 0")
-    return similar.selectExpr(f"low_{node} AS src", f"high_{node} AS dst")

@@ -28,19 +28,11 @@ def fingerprint(words):
     )
 
 
-def edit_distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        above, row = row, [i]
-        for j, y in enumerate(b):
-            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
-
-
 def brute_force(rows, max_distance, min_similarity):
     def linked(a, b):
         close = ((fingerprint(a) ^ fingerprint(b)) % 2**64).bit_count() <= max_distance
-        return close and 1 - edit_distance(a, b) / max(len(a), len(b)) >= min_similarity - 1e-9
+        allowed_edits = (1 - min_similarity + 1e-9) * max(len(a), len(b))
+        return close and corpus.edit_distance(a, b) <= allowed_edits
 
     wordings = {words_of(line) for _, text in rows for line in (text or "").split("\n")} - {()}
     group, seen = corpus.components(wordings, linked), set()
@@ -102,3 +94,11 @@ def test_short_lines_that_share_their_longest_word_are_not_compared(spark):
     """Were they, these lines would make over a billion pairs."""
     docs = spark.range(50_000).selectExpr("id AS doc_id", "'Document ' || (id % 49999) AS text")
     assert_rows(dedup_lines(docs).where("n_removed > 0").select("doc_id"), [(49_999,)])
+
+
+def test_a_log_whose_lines_share_one_fingerprint_is_not_compared_pair_by_pair(spark):
+    """The long word outvotes the numbers, and no two different times are similar enough."""
+    time = "format_string('%02d:%02d:%02d', n DIV 3600, n DIV 60 % 60, n % 60)"
+    docs = spark.range(50_001).selectExpr("id AS doc_id", "id % 50000 AS n")
+    docs = docs.selectExpr("doc_id", f"IF(doc_id = n, 'Received ', 'RECEIVED ') || {time} AS text")
+    assert_rows(dedup_lines(docs).where("n_removed > 0").select("doc_id"), [(50_000,)])
