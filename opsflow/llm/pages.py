@@ -5,10 +5,7 @@ into lines, one per block of text, so minified pages work too. The lines' ratios
 split into a dense and a sparse cluster, and the region that holds most dense text is the article.
 """
 
-import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
 from itertools import takewhile
 
 import numpy as np
@@ -17,39 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.llm.documents import unpacked
+from opsflow.llm.page_lines import HEADINGS, MIN_ARTICLE_CHARS, PROSE, Element, Line, read_page
 
 SMOOTHING_LINES = 1.0
-MAX_LINK_SHARE = 0.7
-
-# HTML elements by the part that they play.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set(
-    "button canvas iframe noscript script select style svg template textarea title".split()
-)
-HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | set("blockquote caption dd dt figcaption li p pre".split())
-FURNITURE = set("aside dialog footer header menu nav".split())
-GROUPS = set("dl ol table tbody tfoot thead tr ul".split())
-SECTIONS = set("address article body center details div fieldset figure form main section".split())
-BLOCKS = PROSE | FURNITURE | GROUPS | SECTIONS | {"hr", "html", "summary", "td", "th"}
-# The open elements that a start tag closes without an end tag.
-CLOSES = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# Words in a class, id or role by which sites name what surrounds an article.
-FURNITURE_NAMES = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Text under the title is the article, unless some other region has this many times as much.
+TITLE_ADVANTAGE = 8
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -67,15 +36,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    reader = _LineReader()
-    reader.feed(html)
-    lines = reader.finish()
+    lines, elements = read_page(html)
     ratios = np.array([line.ratio() for line in lines])
     if not ratios.any():
         return ""
-    dense = dense_lines(ratios)
-    start, end = _article_range(lines, dense)
-    return "\n\n".join(line.text for line in lines[start:end] if line.is_content())
+    start, end = _article_range(lines, elements, dense_lines(ratios))
+    kept = (line for line in lines[start:end] if line.is_content() and not _heads_box(line, lines))
+    return "\n\n".join(line.text for line in kept)
 
 
 def dense_lines(ratios: np.ndarray, sigma: float = SMOOTHING_LINES) -> np.ndarray:
@@ -96,190 +63,85 @@ def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array((main_text(html.as_py() or "") for html in pages), pa.string())
 
 
-@dataclass(eq=False, repr=False)
-class _Element:
-    """An element that spans the lines `start` to `end`. `path` hashes its tags and classes."""
-
-    tag: str
-    parent: "_Element | None" = None
-    block: "_Element | None" = None
-    article: "_Element | None" = None
-    path: int = 0
-    start: int = 0
-    end: int = 0
-    has_class: bool = False
-    unseen: bool = False
-    furniture: bool = False
-    holds_title: bool = False
-
-
-@dataclass
-class _Line:
-    text: str
-    n_linked: int
-    n_links: int
-    n_tags: int
-    block: _Element
-
-    def ratio(self) -> float:
-        """Characters per tag. Links and the page's furniture count as markup."""
-        return max(1, len(self.text) - self.n_linked) / max(1, self.n_tags) * self.is_content()
-
-    def is_content(self) -> bool:
-        """Links alone are a menu, but one link may well be a whole heading or paragraph."""
-        is_links = self.n_linked > MAX_LINK_SHARE * len(self.text)
-        is_menu = is_links and (self.n_links > 1 or self.block.tag not in HEADINGS | {"p"})
-        return not (self.block.furniture or is_menu)
-
-    def container(self) -> _Element:
-        """The element that holds this line beside others, such as the parent of a paragraph."""
-        element = self.block
-        while element.parent and (element.tag in PROSE | GROUPS or element.end - element.start < 2):
-            element = element.parent.block
-        return element
-
-
-class _LineReader(HTMLParser):
-    """Turns parser events into lines, and notes for each the block that it stands in."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        root = _Element("html")
-        root.block = root
-        self._elements, self._open, self._n_open = [root], [root], Counter()
-        self._lines: list[_Line] = []
-        self._pieces: list[str] = []
-        self._n_linked = self._n_links = self._n_tags = 0
-        self._after_break = False
-
-    def handle_starttag(self, tag, attrs):
-        if tag in BLOCKS or (tag == "br" and self._after_break):
-            self._end_line()
-        while tag in BLOCKS and (last := self._open[-1].block.tag) in {"p", *CLOSES.get(tag, ())}:
-            self._close(last)
-        self._n_tags += 1
-        self._n_links += tag == "a"
-        if tag == "br":
-            self._pieces.append(" ")
-            self._after_break = True
-        if tag not in VOID:
-            self._start(tag, dict(attrs))
-
-    def handle_endtag(self, tag):
-        if self._n_open[tag]:
-            self._close(tag)
-
-    def handle_data(self, data):
-        if self._open[-1].unseen:
-            return
-        self._pieces.append(data)
-        if not data.isspace():
-            self._after_break = False
-            self._n_linked += len(" ".join(data.split())) if self._n_open["a"] else 0
-
-    def parse_marked_section(self, i, report=True):
-        """Read `<![...>` as a comment, as browsers do. The base class raises on unknown ones."""
-        return self.parse_bogus_comment(i, report)
-
-    def finish(self) -> list[_Line]:
-        """Close what is open, and settle which elements are furniture.
-
-        A form or a class such as "with-sidebar" may wrap the whole page. It is no furniture if it
-        holds the title and most of the text.
-        """
-        self.close()
-        self._end_line()
-        for element in self._open:
-            element.end = len(self._lines)
-        before = np.cumsum([0, *(len(line.text) - line.n_linked for line in self._lines)])
-        for element in self._elements[1:]:
-            if element.furniture and element.holds_title and element.tag not in FURNITURE:
-                element.furniture = 2 * (before[element.end] - before[element.start]) <= before[-1]
-            element.furniture = element.furniture or element.parent.furniture
-        return self._lines
-
-    def _start(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent = self._open[-1]
-        path = hash((parent.path, tag, attributes.get("class")))
-        element = _Element(tag, parent, path=path, start=len(self._lines))
-        element.has_class = bool(attributes.get("class"))
-        element.block = element if tag in BLOCKS else parent.block
-        element.article = element if tag == "article" else parent.article
-        element.furniture = bool(self._furniture_signs(tag, attributes))
-        element.unseen = (
-            parent.unseen
-            or tag in UNSEEN
-            or "hidden" in attributes
-            or bool(HIDING_STYLE.search(attributes.get("style") or ""))
-            or (element.furniture and tag not in BLOCKS)
-        )
-        ancestor = element if tag in ("h1", "main") else None
-        while ancestor and not ancestor.holds_title:
-            ancestor.holds_title, ancestor = True, ancestor.parent
-        self._elements.append(element)
-        self._open.append(element)
-        self._n_open[tag] += 1
-
-    def _furniture_signs(self, tag: str, attributes: dict[str, str | None]) -> set[str]:
-        # The names of headings and of highlighted code say nothing about the page's layout.
-        if tag in ("html", "body") or tag in HEADINGS or self._n_open["pre"]:
-            return set()
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        signs = FURNITURE_NAMES.intersection(map(str.lower, NAME_WORD.findall(names)))
-        if tag in FURNITURE or tag == "form":
-            signs.add(tag)
-        # An article's own header holds its title.
-        return signs - {"header"} if self._n_open["article"] else signs
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost open `tag`, and all that was left open inside it."""
-        while True:
-            if self._open[-1].tag in BLOCKS:
-                self._end_line()
-            element = self._open.pop()
-            element.end = len(self._lines)
-            self._n_open[element.tag] -= 1
-            if element.tag == tag:
-                return
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            counts = self._n_linked, self._n_links, self._n_tags
-            self._lines.append(_Line(text, *counts, self._open[-1].block))
-            self._n_tags = 0
-        self._pieces, self._n_linked, self._n_links = [], 0, 0
-
-
-def _article_range(lines: list[_Line], dense: np.ndarray) -> tuple[int, int]:
+def _article_range(
+    lines: list[Line], elements: list[Element], dense: np.ndarray
+) -> tuple[int, int]:
     """The lines of the container with the most dense text, widened to its whole article.
 
-    Without an `<article>`, containers of the same kind are its other sections, and the headings
-    just before them are its title. Short paragraphs thus stay, although they are not dense
-    themselves.
+    A container under the title goes before others. Without an `<article>`, containers of the same
+    kind are its other sections, and it begins at its title. Short paragraphs thus stay, although
+    they are not dense themselves.
     """
     weights = Counter()
     for number in np.flatnonzero(dense):
         weights[lines[number].container()] += len(lines[number].text)
-    best = max(weights, key=lambda element: (_is_titled_article(element), weights[element]))
+    titled = _titled_region(elements, max(weights.values()))
+    best = max(weights, key=lambda e: (_is_titled_article(e), _is_within(e, titled), weights[e]))
     if best.article:
         return best.article.start, best.article.end
     if best.tag in ("html", "body"):
         first, last = np.flatnonzero(dense)[[0, -1]]
         start = first - _n_leading(lines[:first][::-1], PROSE)
         return start, last + 1 + _n_leading(lines[last + 1 :], PROSE)
-    sections = [
-        element
-        for element in weights
-        if element.path == best.path and (best.has_class or element.parent is best.parent)
-    ]
+    sections = [element for element in weights if _is_section_beside(element, best)]
     start = min(section.start for section in sections)
+    if _is_within(best, titled) and not any(section.holds_title for section in sections):
+        start = _title_before(lines, start, titled)
     start -= _n_leading(lines[:start][::-1], HEADINGS)
     return start, max(section.end for section in sections)
 
 
-def _is_titled_article(element: _Element) -> bool:
+def _titled_region(elements: list[Element], most_dense_text: int) -> Element | None:
+    """The innermost element that holds a title and enough prose to be an article."""
+    enough = max(MIN_ARTICLE_CHARS, most_dense_text / TITLE_ADVANTAGE)
+    titled = [e for e in elements if e.holds_title and not e.furniture and e.n_prose >= enough]
+    outer = {element.parent for element in titled}
+    return max((e for e in titled if e not in outer), key=lambda e: e.n_prose, default=None)
+
+
+def _is_section_beside(element: Element, best: Element) -> bool:
+    """Whether a container belongs to the same article as `best`.
+
+    A bare `<div>` that has the title is complete. The parts of a `<main>` may each have a class of
+    their own.
+    """
+    if element is best or (element.path == best.path and best.has_class):
+        return True
+    if element.parent is not best.parent or (best.holds_title and best.tag != "section"):
+        return False
+    return element.path == best.path or best.parent.tag == "main"
+
+
+def _title_before(lines: list[Line], start: int, titled: Element) -> int:
+    """The title's line, if only the article's lead and no menu lies between it and `start`."""
+    if titled.tag in ("html", "body"):
+        return start
+    for number in reversed(range(titled.start, start)):
+        line = lines[number]
+        if line.block.furniture:
+            continue
+        if not line.is_content():
+            break
+        if line.block.tag == "h1":
+            return number
+    return start
+
+
+def _heads_box(line: Line, lines: list[Line]) -> bool:
+    """Whether the line is the heading of a box without prose, such as one of further links."""
+    if not line.is_heading() or line.block.holds_title:
+        return False
+    box = line.container()
+    return not box.n_prose and not lines[box.end - 1].is_content()
+
+
+def _is_within(element: Element, outer: Element | None) -> bool:
+    return outer is not None and outer.start <= element.start and element.end <= outer.end
+
+
+def _is_titled_article(element: Element) -> bool:
     return bool(element.article and element.article.holds_title)
 
 
-def _n_leading(lines: list[_Line], tags: set[str]) -> int:
+def _n_leading(lines: list[Line], tags: set[str]) -> int:
     return len(list(takewhile(lambda line: line.block.tag in tags and line.is_content(), lines)))

@@ -33,7 +33,40 @@ LAYOUTS = {
         <div class="s"><p>{B}<ul><li>Point</ul><p>{C}</div></div>{MENU}""",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<td>Offers<tr><td>© Nobody</table>",
     "flat": f"<body>{MENU}<h1>Title</h1>{BODY}{MENU}<div>© Nobody</div></body>",
+    "lead": f"""<div>{MENU}</div><div><h1>Title</h1><p>{A}</p><div><h2>Part two</h2><p>Short.</p>
+        <p>{B}</p><ul><li>Point</li></ul><p>{C}</p></div></div><div>{MENU}</div>""",
+    "parts of main": f"""{MENU}<main><h1>Title</h1><div class=a><p>{A}</p></div><div class=b>
+        <h2>Part two</h2><p>Short.<p>{B}</div><div class=c><ul><li>Point</ul><p>{C}</div></main>""",
+    "headed comments": f"""{MENU}<article><h1>Title</h1>{BODY}
+        <section><h3>9 Comments</h3>{REMARK * 9}</section></article>""",
+    "comments beside": f"""{MENU}<div><h2>Title</h2>{BODY}</div>
+        <div><h3>Kommentare (9)</h3>{f"<p>{OTHER}</p>" * 9}</div>""",
+    "nested articles": f"""{MENU}<article><h1>Title</h1>{BODY}
+        <section>{f"<article><p>reader</p><p>{OTHER}</p></article>" * 3}</section></article>""",
+    "long comment": f"""{MENU}<div class=a><h1>Title</h1>{BODY}</div>
+        <div class=b><div class=c><p>reader<p>{OTHER * 5}</div>{REMARK}</div>""",
+    "descriptive classes": f"""{MENU}<article class="post has-comments category-social">
+        <h2>Title</h2>{BODY}</article><div id=comments>{REMARK * 9}</div>""",
+    "titled wrapper": f"""{MENU}<div class=sidebar-right><div><h1>Title</h1>{BODY}</div></div>
+        <div id=comments>{REMARK * 9}</div>""",
+    "untitled wrapper": f"""<header><h1>Site</h1></header><div class=content-sidebar-wrap>
+        <div class=post><h2>Title</h2>{BODY}</div><aside>{OTHER}</aside></div>""",
+    "page in a form": f"<form>{MENU}<div class=post><h2>Title</h2>{BODY}</div></form>",
+    "bare notice and sidebar": f"""<div><p>{OTHER}<p>{OTHER}</div><div>{MENU}</div>
+        <div><h1>Title</h1>{BODY}</div><div>{MENU}<p>{OTHER}<p>{OTHER}</div>""",
+    "entry header": f"""{MENU}<div><div class=entry-header><h1>Title</h1></div>
+        <div class=entry-content>{BODY}</div></div>""",
+    "header in main": f"{MENU}<main><header><h1>Title</h1></header>{BODY}</main>",
+    "box of links": f"<article><h1>Title</h1>{BODY}<div><h3>Read more</h3>{MENU}</div></article>",
+    "site name as title": f"""<div><div><h1>Site</h1><p>A motto</p></div>{MENU}
+        <div class=post><h2>Title</h2>{BODY}</div></div>""",
 }
+WITHOUT_ARTICLE = [
+    f"<header><h1>Site</h1></header>{MENU}<div class=sidebar><h3>About</h3><p>{OTHER}</div>",
+    f"{MENU}<div><h2>Comments</h2>{REMARK * 3}</div>",
+    f"<div class=header><h1>Site</h1></div>{MENU}<div class=cookies><p>{OTHER}</div>",
+    "<form><h2>Sign in</h2><p>Name<p>Password</form>",
+]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -41,6 +74,11 @@ def test_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == ARTICLE
 
 
+@pytest.mark.parametrize("page", WITHOUT_ARTICLE, ids=range(len(WITHOUT_ARTICLE)))
+def test_furniture_alone_is_no_article(page):
+    assert main_text(page) == ""
+
+
 def test_smoothing_bridges_a_short_line_and_ignores_a_stray_one():
     ratios = np.array([1, 1, 12, 1, 1, 1, 300, 200, 4, 250, 300, 0, 0, 1])
     assert list(np.flatnonzero(dense_lines(ratios))) == [6, 7, 8, 9, 10]
