@@ -1,24 +1,26 @@
 """Grouping strings with close fingerprints by edit similarity, with built-in functions only.
 
-A fingerprint may stand for a crowd: one template filled with many dates, or several families of
-edits. Its pairs are never listed. Equal strings are merged, and three passes follow, each over the
-fingerprints that the pass before left in more than one group:
-
-1. Each string is compared with the first of its fingerprint, and that with the first of every close
-   fingerprint. This joins up a crowd of alike strings.
-2. Each string is compared with the first holder of each of its pieces, which are short substrings.
-   This joins up further families, and chains of edits.
-3. Each string is compared with the strings of other groups that hold one of its rarest pieces. This
-   finds every link that is still missing, and passes over what only a template has in common.
+Equal strings are merged. Each string is then compared with the first of its fingerprint, and that
+with the first of every close fingerprint, which joins up most groups in linear time. The candidates
+that are still in different groups are compared too, so no link is lost.
+
+A fingerprint may stand for a crowd, such as one template filled with many dates, whose open pairs
+far outnumber its symbols. Those pairs are not listed. The crowd is cut into pieces, which are short
+substrings, and takes two more passes:
+
+1. Each string is compared with the first holder of each of its pieces. This joins up further
+   families, and chains of edits.
+2. Each string is compared with the strings of other groups that hold one of its rarest pieces. This
+   finds every link that is still missing, and passes over what only the template has in common.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.operators.graphs import connected_components
-from opsflow.operators.relational import skew_join
+from opsflow.operators.relational import skew_join, task_count
 from opsflow.scratch import Workspace
 
 PIECE_LENGTHS = (1, 2, 3, 4)
@@ -37,21 +39,27 @@ def later_places(strings: DataFrame, close: DataFrame, min_similarity: float) ->
     firsts = strings.groupBy("fingerprint", "symbols").agg(F.min("place").alias("place"))
     rows = workspace.store(firsts.withColumn("component", F.col("place")))
     later, spent = [strings.join(rows, "place", "left_anti").select("place")], [rows]
-    passes = (
-        _with_first_of_fingerprint,
-        lambda rows, _: _with_first_holder(_pieces(rows), "fingerprint", "piece", "start"),
-        partial(_sharing_rare_pieces, min_similarity=min_similarity),
-    )
-    for propose in passes:
-        merged = connected_components(_verified(propose(rows, close), rows, min_similarity))
+
+    def link(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+        merged = connected_components(_verified(pairs, rows, min_similarity))
         later.append(merged.where("node != component").selectExpr("node AS place"))
-        if propose is passes[-1]:
-            break
-        regrouped = _regrouped(rows, merged)
-        spent.append(close := workspace.store(_unsettled(close, regrouped)))
-        if close.isEmpty():
-            break
-        spent.append(rows := workspace.store(partnered(regrouped, close)))
+        return _regrouped(rows, merged)
+
+    def still_open(rows: DataFrame, close: DataFrame) -> tuple[DataFrame, DataFrame]:
+        close = workspace.store(_unsettled(close, rows))
+        rows = workspace.store(partnered(rows, close))
+        spent.extend((rows, close))
+        return rows, close
+
+    rows, close = still_open(link(_with_first_of_fingerprint(rows, close), rows), close)
+    if not (crowds := close.where("crowded")).isEmpty():
+        pieces = _pieces(partnered(rows, crowds))
+        pairs = _with_first_holder(pieces, "fingerprint", "piece", "start")
+        rows, close = still_open(link(pairs, rows), close)
+    pairs = _across_groups(rows, close.where("NOT crowded"))
+    if not (crowds := close.where("crowded")).isEmpty():
+        pairs = pairs.union(_sharing_rare_pieces(partnered(rows, crowds), crowds, min_similarity))
+    link(pairs, rows)
     result = workspace.store(reduce(DataFrame.unionByName, later))
     workspace.release(*spent)
     return result
@@ -76,6 +84,16 @@ def _with_first_of_fingerprint(rows: DataFrame, close: DataFrame) -> DataFrame:
     return across.select("low_place", "high_place").union(_with_first_holder(rows, "fingerprint"))
 
 
+def _across_groups(rows: DataFrame, close: DataFrame) -> DataFrame:
+    """The pairs of places that have close fingerprints and lie in different groups."""
+    places = rows.drop("symbols")
+    classes = places.drop("place").distinct()
+    apart = _join_ends(close, classes, classes).where(
+        "IF(low = high, low_component < high_component, low_component != high_component)"
+    )
+    return _join_ends(apart, places, places, "component").select("low_place", "high_place")
+
+
 def _sharing_rare_pieces(rows: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of places in different groups, among which is every similar one.
 
@@ -123,7 +141,8 @@ def _pieces(rows: DataFrame) -> DataFrame:
     overlapping = (F.lit(f"(?s)(?=(.{{{length}}})).") for length in PIECE_LENGTHS)
     by_length = (F.regexp_extract_all("symbols", pattern) for pattern in overlapping)
     return (
-        rows.withColumn("n_symbols", F.length("symbols"))
+        rows.repartition(task_count(rows), "place")
+        .withColumn("n_symbols", F.length("symbols"))
         .withColumn("pieces", F.explode(F.array(*by_length)))
         .select("*", F.posexplode("pieces").alias("start", "piece"))
         .drop("symbols", "pieces")
@@ -154,15 +173,26 @@ def _regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _unsettled(close: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs of `close` that span several groups, and more strings than the first pass tried."""
-    spans = rows.groupBy("fingerprint").agg(
-        F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("n")
+    """The pairs of `close` that span several groups, and more strings than the first pass tried.
+
+    One is `crowded` if it has more pairs of strings outside its main group than it has pieces. That
+    decides how its links are found, never which.
+    """
+    classes = rows.groupBy("fingerprint", "component").agg(
+        F.count("*").alias("size"), F.sum(F.length("symbols")).alias("n_symbols")
+    )
+    sizes = classes.groupBy("fingerprint").agg(
+        F.sum("size").cast("double").alias("n"),
+        F.sum("n_symbols").alias("n_symbols"),
+        F.max(F.struct("size", "component")).alias("main"),
     )
+    n_open = """low_n * high_n - IF(
+        low_main.component = high_main.component, double(low_main.size) * high_main.size, 0)"""
+    n_pieces = f"{len(PIECE_LENGTHS)} * (low_n_symbols + high_n_symbols)"
     return (
-        _join_ends(close, spans, spans)
-        .where("least(low_first, high_first) != greatest(low_last, high_last)")
-        .where("IF(low = high, low_n, low_n + high_n) > 2")
-        .select("low", "high")
+        _join_ends(close, sizes, sizes)
+        .where(f"{n_open} > 0 AND IF(low = high, low_n, low_n + high_n) > 2")
+        .selectExpr("low", "high", f"{n_open} > {n_pieces} AS crowded")
     )
 
 
