@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.times import days_between, each_day
@@ -13,20 +13,27 @@ from opsflow.sources.office import MISSING_TEXTS, read_sheets, use_all_cores
 SOURCES = ("published", "ledger")
 PUBLISHED_SHEET = "Sheet1"
 LOCATION_COLUMN = 6
+MAX_BROADCAST_PATHS = 100_000
 
 # `file_day` is the day that a published file covers, and the first planned day for a ledger.
 WORKBOOK = ["site_id", "source", "file_day"]
 
 
-def _latest_workbooks(files: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The newest file for each purpose, chosen on metadata so that no other is decoded."""
+def _read_latest(files: DataFrame, first_day: date, last_day: date, sheets: Column) -> DataFrame:
+    """The location column in the `sheets` of the newest file for each purpose.
+
+    No join moves the files' bytes. A bounded list of superseded paths spares those files the
+    decoding, and any beyond it are dropped afterwards, when only one column of them is left.
+    """
     file_day = F.when(F.expr("source = 'ledger'"), F.lit(first_day)).otherwise(F.col("day"))
     candidates = files.where(file_day.between(first_day, last_day)).withColumn("file_day", file_day)
     newest = latest(
         candidates.select(*WORKBOOK, "modified_at", "path"), WORKBOOK, ["modified_at", "path"]
     )
-    chosen = use_all_cores(candidates).join(newest, "path", "left_semi")
-    return chosen.select(*WORKBOOK, "content")
+    spared = candidates.select("path").join(newest, "path", "left_anti").limit(MAX_BROADCAST_PATHS)
+    wanted = use_all_cores(candidates).join(F.broadcast(spared), "path", "left_anti")
+    chunks = read_sheets(wanted.select(*WORKBOOK, "path", "content"), sheets, [LOCATION_COLUMN])
+    return chunks.join(newest, "path", "left_semi")
 
 
 def day_schedules(
@@ -45,9 +52,8 @@ def day_schedules(
                       WHEN fault IS NOT NULL THEN 'unreadable'
                       WHEN size(header) <= {LOCATION_COLUMN} THEN 'too_narrow'
                       ELSE 'ok' END"""
-    workbooks = _latest_workbooks(files.where(F.col("source").isin(*sources)), first_day, last_day)
     found = (
-        read_sheets(workbooks, sheets, [LOCATION_COLUMN])
+        _read_latest(files.where(F.col("source").isin(*sources)), first_day, last_day, sheets)
         .withColumns({"status": F.expr(status), "locations": locations})
         .groupBy(*WORKBOOK, "sheet", "status", "detail")
         .agg(F.expr("sort_array(collect_list(struct(rows_before, locations))) AS chunks"))
