@@ -1,12 +1,12 @@
-"""Grouping strings with close fingerprints by edit similarity, with built-in functions only.
+"""Grouping lines by edit similarity, with built-in functions only. No link is lost.
 
-Equal strings are merged. Each string is then compared with the first of its fingerprint, and that
-with the first of every close fingerprint, which joins up most groups in linear time. The candidates
-that are still in different groups are compared too, so no link is lost.
+Similar lines share a gram of their prefixes (see `prefixes`). The few holders of a rare gram are
+compared pair by pair, as strings of one symbol per word.
 
-A fingerprint may stand for a crowd, such as one template filled with many dates, whose open pairs
-far outnumber its symbols. Those pairs are not listed. The crowd is cut into pieces, which are short
-substrings, and takes two more passes:
+A gram may also be held by a crowd, such as one template filled with many dates. Its pairs are not
+listed. Each holder is compared with the first, which joins up most groups in linear time. A crowd
+that still spans several groups is cut into pieces, which are short substrings, and takes two more
+passes:
 
 1. Each string is compared with the first holder of each of its pieces. This joins up further
    families, and chains of edits.
@@ -16,101 +16,98 @@ substrings, and takes two more passes:
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsflow.llm.prefixes import allowed_edits, likely_pairs, shared_grams
 from opsflow.operators.graphs import connected_components
-from opsflow.operators.relational import skew_join, task_count
+from opsflow.operators.relational import compute_once, skew_join, task_count
 from opsflow.scratch import Workspace
 
 PIECE_LENGTHS = (1, 2, 3, 4)
+CROWD_SIZE = 128
 
 
-def later_places(strings: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
-    """The `place` of each string that a chain of links connects to an earlier one.
+def later_places(
+    lines: DataFrame, min_similarity: float, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    """The `place` of each line that a chain of links connects to an earlier one.
 
-    `strings` has a unique, sortable `place`, the string `symbols`, and a `fingerprint` of that
-    string, none of them null. Two are linked if they are equal, or if their fingerprints are a pair
-    `low` <= `high` of `close` and 1 - edits / length of the longer reaches `min_similarity`.
+    `lines` has a unique `id`, a unique, sortable `place`, distinct `words` joined by single spaces,
+    and `n_words`, none of them null. Two are linked if 1 - word edits / words of the longer reaches
+    `min_similarity`. Over `crowd_size` holders of a gram are a crowd.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
-    workspace = Workspace(strings.sparkSession, "edit-groups")
-    firsts = strings.groupBy("fingerprint", "symbols").agg(F.min("place").alias("place"))
-    rows = workspace.store(firsts.withColumn("component", F.col("place")))
-    later, spent = [strings.join(rows, "place", "left_anti").select("place")], [rows]
+    workspace = Workspace(lines.sparkSession, "edit-groups")
+    holders = workspace.store(shared_grams(lines, min_similarity))
+    crowded = F.col("n_holders") > crowd_size
+    crowds = holders.where(crowded).select("gram", "id")
+    pairs = likely_pairs(holders.where(~crowded), min_similarity)
+    pairs = workspace.store(pairs.union(_with_first_holder(crowds, "gram")).distinct())
+    rows = workspace.store(_spelled_out(lines, pairs))
+    later, spent = [], [holders, pairs, rows]
 
     def link(pairs: DataFrame, rows: DataFrame) -> DataFrame:
         merged = connected_components(_verified(pairs, rows, min_similarity))
         later.append(merged.where("node != component").selectExpr("node AS place"))
         return _regrouped(rows, merged)
 
-    def still_open(rows: DataFrame, close: DataFrame) -> tuple[DataFrame, DataFrame]:
-        close = workspace.store(_unsettled(close, rows))
-        rows = workspace.store(partnered(rows, close))
-        spent.extend((rows, close))
-        return rows, close
-
-    rows, close = still_open(link(_with_first_of_fingerprint(rows, close), rows), close)
-    if not (crowds := close.where("crowded")).isEmpty():
-        pieces = _pieces(partnered(rows, crowds))
-        pairs = _with_first_holder(pieces, "fingerprint", "piece", "start")
-        rows, close = still_open(link(pairs, rows), close)
-    pairs = _across_groups(rows, close.where("NOT crowded"))
-    if not (crowds := close.where("crowded")).isEmpty():
-        pairs = pairs.union(_sharing_rare_pieces(partnered(rows, crowds), crowds, min_similarity))
-    link(pairs, rows)
+    def stored(table: DataFrame) -> DataFrame:
+        spent.append(workspace.store(table))
+        return spent[-1]
+
+    rows = stored(_unsettled(crowds, link(pairs, rows)))
+    if not rows.isEmpty():
+        pairs = stored(_with_first_holder(stored(_pieces(rows)), "piece", "start"))
+        rows = stored(_unsettled(crowds, link(pairs, rows)))
+    if not rows.isEmpty():
+        pieces = stored(_pieces(rows))
+        asked = stored(_rarest(pieces, min_similarity))
+        link(stored(_sharing_rare_pieces(asked, pieces, min_similarity)), rows)
     result = workspace.store(reduce(DataFrame.unionByName, later))
     workspace.release(*spent)
     return result
 
 
-def partnered(rows: DataFrame, close: DataFrame) -> DataFrame:
-    """The `rows` whose `fingerprint` is in some pair of `close`."""
-    ends = close.selectExpr("explode(array(low, high)) AS fingerprint").distinct()
-    return skew_join(rows, ends.hint("shuffle_hash"), ["fingerprint"], "left_semi")
+def _spelled_out(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lines of `pairs`, each its own `component`, with `symbols`: one character per word.
 
-
-def _with_first_holder(rows: DataFrame, *keys: str) -> DataFrame:
-    """Pair each row's place with the first place that has the same `keys`."""
-    leaders = rows.groupBy(*keys).agg(F.min("place").alias("low_place"))
-    pairs = skew_join(rows, leaders, list(keys)).where("place != low_place")
-    return pairs.selectExpr("low_place", "place AS high_place").distinct()
-
-
-def _with_first_of_fingerprint(rows: DataFrame, close: DataFrame) -> DataFrame:
-    leaders = rows.groupBy("fingerprint").agg(F.min("place").alias("place"))
-    across = _join_ends(close.where("low < high"), leaders, leaders)
-    return across.select("low_place", "high_place").union(_with_first_holder(rows, "fingerprint"))
+    `levenshtein` then counts word edits. The character is a hash of the word, out of the million
+    code points beyond the basic plane.
+    """
+    ends = pairs.selectExpr("explode(array(low_id, high_id)) AS id").distinct()
+    codes = F.transform(
+        F.split("words", " "),
+        lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), 1 << 20) + (1 << 16)), 8, "0"),
+    )
+    symbols = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+    return skew_join(lines, ends.hint("shuffle_hash"), ["id"], "left_semi").select(
+        "id", F.col("place").alias("component"), symbols.alias("symbols")
+    )
 
 
-def _across_groups(rows: DataFrame, close: DataFrame) -> DataFrame:
-    """The pairs of places that have close fingerprints and lie in different groups."""
-    places = rows.drop("symbols")
-    classes = places.drop("place").distinct()
-    apart = _join_ends(close, classes, classes).where(
-        "IF(low = high, low_component < high_component, low_component != high_component)"
-    )
-    return _join_ends(apart, places, places, "component").select("low_place", "high_place")
+def _with_first_holder(rows: DataFrame, *keys: str) -> DataFrame:
+    """Pair each row's id with the first id that has the same `keys`."""
+    leaders = rows.groupBy(*keys).agg(F.min("id").alias("low_id"))
+    pairs = skew_join(rows, leaders, list(keys)).where("id != low_id")
+    return pairs.selectExpr("low_id", "id AS high_id").distinct()
 
 
-def _sharing_rare_pieces(rows: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of places in different groups, among which is every similar one.
+def _sharing_rare_pieces(asked: DataFrame, pieces: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of ids in different groups, among which is every similar one.
 
     Groups meet before their members do, so a large group is not paired with itself.
     """
-    pieces = _pieces(rows)
-    asked = _rarest(pieces, min_similarity)
-    held = pieces.select(asked.columns).distinct()
-    both_ways = close.select("low", "high").union(close.where("low < high").select("high", "low"))
-    askers = skew_join(both_ways, _end(asked.drop("place").distinct(), "low"), ["low"])
+    low, high = _end(asked, "low"), _end(pieces.select(asked.columns).distinct(), "high")
     meetings = skew_join(
-        askers.withColumn("high_piece", F.col("low_piece")),
-        _end(held.drop("place").distinct(), "high"),
-        ["high", "high_piece"],
+        low.drop("low_id").distinct(), high.drop("high_id").distinct(), ["piece"]
     ).where("low_component != high_component")
-    pairs = _join_ends(meetings, asked, held, "piece", "component")
-    return pairs.select("low_place", "high_place").distinct()
+    gap = F.col("low_n_symbols") - F.col("high_n_symbols")
+    pairs = meetings.where(gap.between(0, allowed_edits(F.col("low_n_symbols"), min_similarity)))
+    for end, members in (("low", low), ("high", high)):
+        pairs = skew_join(pairs, members, ["piece", f"{end}_component", f"{end}_n_symbols"])
+    return pairs.select("low_id", "high_id").distinct()
 
 
 def _rarest(pieces: DataFrame, min_similarity: float) -> DataFrame:
@@ -118,11 +115,11 @@ def _rarest(pieces: DataFrame, min_similarity: float) -> DataFrame:
 
     k edits spoil at most k of them, so the longer of two similar strings finds the other.
     """
-    string = ["fingerprint", "component", "place"]
+    string = ["component", "id", "n_symbols"]
     disjoint = pieces.withColumns(
-        {"length": F.length("piece"), "k": _allowed_edits(F.col("n_symbols"), min_similarity)}
+        {"length": F.length("piece"), "k": allowed_edits(F.col("n_symbols"), min_similarity)}
     ).where("k > 0 AND start % length = 0")
-    rarity = F.row_number().over(Window.partitionBy("place", "length").orderBy("count", "start"))
+    rarity = F.row_number().over(Window.partitionBy("id", "length").orderBy("count", "start"))
     return (
         skew_join(disjoint, pieces.groupBy("piece").count(), ["piece"])
         .withColumn("rarity", rarity)
@@ -141,7 +138,7 @@ def _pieces(rows: DataFrame) -> DataFrame:
     overlapping = (F.lit(f"(?s)(?=(.{{{length}}})).") for length in PIECE_LENGTHS)
     by_length = (F.regexp_extract_all("symbols", pattern) for pattern in overlapping)
     return (
-        rows.repartition(task_count(rows), "place")
+        rows.repartition(task_count(rows), "id")
         .withColumn("n_symbols", F.length("symbols"))
         .withColumn("pieces", F.explode(F.array(*by_length)))
         .select("*", F.posexplode("pieces").alias("start", "piece"))
@@ -149,19 +146,19 @@ def _pieces(rows: DataFrame) -> DataFrame:
     )
 
 
-def _allowed_edits(length: Column, min_similarity: float) -> Column:
-    return ((1 - min_similarity) * length + 1e-9).cast("int")
-
-
 def _verified(pairs: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
-    """The similar pairs of places, as links between their groups."""
+    """The similar pairs of ids, as links between their groups."""
     for end in ("low", "high"):
-        pairs = skew_join(pairs, _end(rows.drop("fingerprint"), end), [f"{end}_place"])
+        pairs = skew_join(pairs, _end(rows, end), [f"{end}_id"])
     longer = F.greatest(F.length("low_symbols"), F.length("high_symbols"))
-    return (
-        pairs.withColumn("n_edits", _allowed_edits(longer, min_similarity))
+    apart = (
+        pairs.withColumn("n_edits", allowed_edits(longer, min_similarity))
         .where("low_component != high_component")
-        .where("levenshtein(low_symbols, high_symbols, n_edits) >= 0")
+        .repartition(task_count(pairs), "low_id", "high_id")
+    )
+    return (
+        compute_once(apart, distance=F.expr("levenshtein(low_symbols, high_symbols, n_edits)"))
+        .where("distance >= 0")
         .selectExpr("low_component AS src", "high_component AS dst")
     )
 
@@ -172,37 +169,14 @@ def _regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
-def _unsettled(close: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs of `close` that span several groups, and more strings than the first pass tried.
-
-    One is `crowded` if it has more pairs of strings outside its main group than it has pieces. That
-    decides how its links are found, never which.
-    """
-    classes = rows.groupBy("fingerprint", "component").agg(
-        F.count("*").alias("size"), F.sum(F.length("symbols")).alias("n_symbols")
-    )
-    sizes = classes.groupBy("fingerprint").agg(
-        F.sum("size").cast("double").alias("n"),
-        F.sum("n_symbols").alias("n_symbols"),
-        F.max(F.struct("size", "component")).alias("main"),
-    )
-    n_open = """low_n * high_n - IF(
-        low_main.component = high_main.component, double(low_main.size) * high_main.size, 0)"""
-    n_pieces = f"{len(PIECE_LENGTHS)} * (low_n_symbols + high_n_symbols)"
-    return (
-        _join_ends(close, sizes, sizes)
-        .where(f"{n_open} > 0 AND IF(low = high, low_n, low_n + high_n) > 2")
-        .selectExpr("low", "high", f"{n_open} > {n_pieces} AS crowded")
-    )
+def _unsettled(crowds: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` that belong to a crowd which spans several groups."""
+    members = skew_join(crowds, rows.drop("symbols"), ["id"])
+    split = members.groupBy("gram").agg(F.expr("min(component) != max(component) AS split"))
+    wanted = skew_join(crowds, split.where("split"), ["gram"], "left_semi").select("id").distinct()
+    return skew_join(rows, wanted, ["id"], "left_semi")
 
 
 def _end(rows: DataFrame, end: str) -> DataFrame:
-    """Name `rows` as one end of a pair: the fingerprint `end`, any other column `end_<name>`."""
-    return rows.toDF(*(end if name == "fingerprint" else f"{end}_{name}" for name in rows.columns))
-
-
-def _join_ends(pairs: DataFrame, low: DataFrame, high: DataFrame, *keys: str) -> DataFrame:
-    """Join rows to both ends of `pairs`, by fingerprint and any further `keys`."""
-    for end, rows in (("low", low), ("high", high)):
-        pairs = skew_join(pairs, _end(rows, end), [end, *(f"{end}_{key}" for key in keys)])
-    return pairs
+    """Name `rows` as one end of a pair: any column but `piece` becomes `end_<name>`."""
+    return rows.toDF(*(name if name == "piece" else f"{end}_{name}" for name in rows.columns))

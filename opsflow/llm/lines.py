@@ -1,53 +1,36 @@
 """Removing repeated and nearly repeated lines from a corpus, with built-in functions only.
 
-Lines are compared by their words, without case or punctuation. SimHash fingerprints propose
-pairs through the pigeonhole blocks of Manku et al., "Detecting Near-Duplicates for Web Crawling"
-(2007), and edit distance decides.
+Lines are compared by their words, without case or punctuation. Edit distance alone decides which
+are alike.
 """
 
-from itertools import combinations, count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.llm.buckets import SLICE_SIZE, signed, tiles
 from opsflow.llm.documents import keyed_texts, unpacked, with_findings
-from opsflow.llm.edit_groups import later_places, partnered
-from opsflow.operators.relational import compute_once, skew_join, task_count
+from opsflow.llm.edit_groups import CROWD_SIZE, later_places
+from opsflow.operators.relational import compute_once
 from opsflow.scratch import Workspace
 
 WORD = r"[\p{LD}\p{M}]+"
-MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
-MAX_WEIGHT = 8
-LANES = 0x0001_0001_0001_0001
-WORDS_PER_PART = ((1 << 15) - 1) // MAX_WEIGHT
-TILE_ROWS_PER_TASK = 1_000_000
 
 
 def dedup_lines(
-    docs: DataFrame,
-    max_distance: int = MAX_DISTANCE,
-    min_similarity: float = MIN_SIMILARITY,
-    slice_size: int = SLICE_SIZE,
+    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """Every row of `docs` without its duplicate lines in `text`, with `n_lines` and `n_removed`.
 
-    Two lines are linked if their fingerprints differ in at most `max_distance` bits and their edit
-    similarity, 1 - word edits / words of the longer line, is at least `min_similarity`. Of each
-    connected group only the first occurrence stays, by `doc_id` (null first) and line number.
+    Two lines are linked if their edit similarity, 1 - word edits / words of the longer line, is at
+    least `min_similarity`. Of each connected group only the first occurrence stays, by `doc_id`
+    (null first) and line number. `crowd_size` decides how links are found, never which.
 
     Lines without words, such as blank ones, always stay. A null text stays null and has no lines.
     Rows that repeat both id and text are one document, so they keep the same lines.
     """
     workspace = Workspace(docs.sparkSession, "lines")
-    texts = keyed_texts(docs)
-    lines = workspace.store(_distinct_lines(texts, min_similarity))
-    worded = lines.where("fingerprint IS NOT NULL")
-    close = _close_fingerprints(workspace, worded, max_distance, slice_size)
-    suspects = workspace.store(_spelled_out(worded, close, texts))
-    later = later_places(suspects, close, min_similarity)
-    workspace.release(close, suspects)
+    lines = workspace.store(_distinct_lines(keyed_texts(docs)))
+    later = later_places(lines.where("n_words > 0"), min_similarity, crowd_size)
 
     marks = lines.selectExpr("place", "true AS first").union(later.selectExpr("place", "false"))
     kept = marks.groupBy(F.col("place.doc").alias("doc")).agg(
@@ -68,112 +51,20 @@ def dedup_lines(
     )
 
 
-def pigeonhole_masks(max_distance: int, n_fingerprints: int) -> list[int]:
-    """Masks under at least one of which fingerprints within `max_distance` bits agree.
-
-    Of `max_distance + k` blocks, k hold no differing bit, so every choice of k blocks is a mask.
-    k grows with the corpus until chance fills a bucket with 16 fingerprints at most. It changes
-    the cost of the search, never its result.
-    """
-    wanted_bits = n_fingerprints.bit_length() - 4
-    k = next(k for k in count(2) if 64 * k // (max_distance + k) >= wanted_bits)
-    n_blocks = max_distance + k
-    blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
-    return [sum(chosen) for chosen in combinations(blocks, k)]
-
-
-def _words(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
-
-
-def _distinct_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """One row per distinct line: its first `place`, and the SimHash `fingerprint` of its words.
-
-    A word votes with its length, which keeps "the" and "of" from making all lines alike. A line
-    without words is distinct from all others, and has a null fingerprint. One too short to afford
-    any edit can match only its equals, so it gets a plain hash. Its SimHash would be little more
-    than that of its longest word, and would make every "Page 7" a candidate for every "Page 8".
-
-    Each sum counts four bit positions at once, in 16 bits each. A line too long for that is voted
-    on in parts, and gets the smallest of their fingerprints.
-    """
-    place = ["doc_id", "text_hash", "line_no"]
-    ballots = (
-        texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumns({"line_hash": F.xxhash64("line"), "line_check": F.hash("line")})
-        .select(*place, "line_hash", "line_check", F.posexplode_outer(_words("line")))
-        .withColumns({"bits": F.xxhash64("col"), "part": F.expr(f"pos DIV {WORDS_PER_PART}")})
-        .withColumn("weight", F.least(F.octet_length("col"), F.lit(MAX_WEIGHT)))
-    )
-    votes = ballots.groupBy(*place, "line_hash", "line_check", "part").agg(
-        F.count("*").alias("n"),
-        # With this added, bit 14 of a lane is set exactly where the lane holds a majority.
-        F.expr(f"({(1 << 14) - 1} - sum(weight) DIV 2) * {LANES} AS bias"),
-        *(F.expr(f"sum((shiftright(bits, {i}) & {LANES}) * weight) AS v{i}") for i in range(16)),
-    )
-    bits = " | ".join(f"shiftleft(shiftright(v{i} + bias, 14) & {LANES}, {i})" for i in range(16))
-    plain_hash = f"xxhash64({', '.join(f'v{i}' for i in range(16))})"
-    occurrences = votes.selectExpr(
-        "struct(struct(doc_id, text_hash) AS doc, line_no) AS place",
-        "IF(part IS NULL, xxhash64(doc_id, text_hash, line_no), line_hash) AS line_hash",
-        "line_check",
-        f"""CASE WHEN part = 0 AND n / (n + 1) < {min_similarity}D - 1e-9 THEN {plain_hash}
-            WHEN part IS NOT NULL THEN {bits} END AS fingerprint""",
-    )
-    firsts = occurrences.groupBy("line_hash", "line_check").agg(
-        F.min("place").alias("place"), F.min("fingerprint").alias("fingerprint")
-    )
-    return firsts.select("place", "fingerprint")
-
-
-def _close_fingerprints(
-    workspace: Workspace, lines: DataFrame, max_distance: int, slice_size: int
-) -> DataFrame:
-    """The pairs `low` <= `high` of fingerprints whose lines must be compared.
-
-    The join is on distinct fingerprints. However many lines look alike, a fingerprint has no more
-    partners than there are ways to flip `max_distance` bits.
-    """
-    distinct = workspace.store(lines.groupBy("fingerprint").count())
-    n_fingerprints = distinct.count()
-    masks = pigeonhole_masks(max_distance, n_fingerprints)
-    n_tasks = max(task_count(lines), n_fingerprints * len(masks) // TILE_ROWS_PER_TASK)
-    dealt = tiles(workspace, distinct, masks, slice_size).repartition(n_tasks, "tile")
-    cases = (f"WHEN ((low ^ high) & {signed(mask)}) = 0 THEN {i}" for i, mask in enumerate(masks))
-    # A pair agrees under several masks, and is reported under the first of them.
-    is_first = f"tile % {len(masks)} = CASE {' '.join(cases)} END"
-    unequal = (
-        dealt.selectExpr("tile", "fingerprint AS low")
-        .join(dealt.selectExpr("tile", "fingerprint AS high").hint("shuffle_hash"), "tile")
-        .where(f"IF(low < high AND bit_count(low ^ high) <= {max_distance}, {is_first}, false)")
-        .select("low", "high")
-        .distinct()
-    )
-    equal = distinct.where("count > 1").selectExpr("fingerprint AS low", "fingerprint AS high")
-    close = workspace.store(unequal.unionByName(equal))
-    workspace.release(distinct)
-    return close
-
-
-def _spelled_out(lines: DataFrame, close: DataFrame, texts: DataFrame) -> DataFrame:
-    """The lines that have a partner, with `symbols`: a string of one character per word.
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """One row per distinct wording: an `id`, its first `place`, its `words` and `n_words`.
 
-    `levenshtein` then counts word edits. The character is a hash of the word, out of the million
-    code points beyond the basic plane.
+    A line without words is distinct from all others.
     """
-    wanted = (
-        partnered(lines, close)
-        .groupBy(F.col("place.doc").alias("doc"))
-        .agg(F.collect_list(F.struct("place", "fingerprint")).alias("wanted"))
-    )
-    holders = skew_join(texts, wanted.hint("shuffle_hash"), ["doc"])
-    found = compute_once(holders, lines=F.split("text", "\n")).selectExpr(
-        "inline(transform(wanted, w -> struct(w.place, w.fingerprint, lines[w.place.line_no])))"
-        " AS (place, fingerprint, line)"
-    )
-    codes = F.transform(
-        _words("line"),
-        lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), 1 << 20) + (1 << 16)), 8, "0"),
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return (
+        compute_once(lines, words=F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0))
+        .selectExpr(
+            "struct(doc, line_no) AS place",
+            "array_join(words, ' ') AS words",
+            "size(words) AS n_words",
+        )
+        .groupBy("words", "n_words", F.expr("IF(n_words = 0, place, NULL)"))
+        .agg(F.min("place").alias("place"))
+        .select(F.monotonically_increasing_id().alias("id"), "place", "words", "n_words")
     )
-    symbols = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
-    return found.select("place", "fingerprint", symbols.alias("symbols")).distinct()

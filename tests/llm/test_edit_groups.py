@@ -6,49 +6,49 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from opsflow.llm.edit_groups import later_places
+from opsflow.llm.edit_groups import CROWD_SIZE, later_places
 from tests.llm import corpus
 
-STRINGS = pa.schema({"place": pa.int64(), "fingerprint": pa.int64(), "symbols": pa.string()})
-PAIRS = pa.schema({"low": pa.int64(), "high": pa.int64()})
+LINES = pa.schema({"place": pa.int64(), "words": pa.string(), "n_words": pa.int32()})
 
 
-def first_places(spark, strings, close, min_similarity):
-    rows = corpus.frame(spark, STRINGS, [(place, *row) for place, row in enumerate(strings)])
-    later = later_places(rows, corpus.frame(spark, PAIRS, close), min_similarity)
-    return set(range(len(strings))) - set(later.toArrow()["place"].to_pylist())
+def first_places(spark, strings, min_similarity, crowd_size=CROWD_SIZE):
+    firsts = {string: place for place, string in reversed(list(enumerate(strings)))}
+    rows = [(place, " ".join(string), len(string)) for string, place in firsts.items()]
+    lines = corpus.frame(spark, LINES, rows).selectExpr("*", "xxhash64(place) AS id")
+    later = later_places(lines, min_similarity, crowd_size)
+    return set(firsts.values()) - set(later.toArrow()["place"].to_pylist())
 
 
 def symbol(number):
     return chr(0x10000 + number)
 
 
+@pytest.mark.parametrize("crowd_size", [8, 300])
 @pytest.mark.parametrize("min_similarity, n_symbols", [(0.8, 3), (0.6, 7)])
-def test_groups_equal_those_of_all_pairs(spark, min_similarity, n_symbols):
+def test_groups_equal_those_of_all_pairs(spark, min_similarity, n_symbols, crowd_size):
     random, alphabet = Random(0), [symbol(n) for n in range(n_symbols)]
-    texts = ["".join(random.choices(alphabet, k=random.randint(1, 11))) for _ in range(300)]
-    strings = [(Random(text).randrange(3), text) for text in texts]
-    close = [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2)]
+    strings = ["".join(random.choices(alphabet, k=random.randint(1, 11))) for _ in range(300)]
 
     def linked(first, second):
-        (low, a), (high, b) = sorted((strings[first], strings[second]))
+        a, b = strings[first], strings[second]
         similarity = 1 - corpus.edit_distance(a, b) / max(len(a), len(b))
-        return (low, high) in close and similarity >= min_similarity - 1e-9
+        return similarity >= min_similarity - 1e-9
 
     expected = set(corpus.components(range(len(strings)), linked).values())
     assert 50 < len(expected) < 250
-    assert first_places(spark, strings, close, min_similarity) == expected
+    assert first_places(spark, strings, min_similarity, crowd_size) == expected
 
 
-def test_crowds_under_one_fingerprint(spark):
+def test_crowds_of_one_template(spark):
     """These 18,000 strings would make 160 million pairs."""
     unlike = [f"abcd{symbol(n) * 3}" for n in range(5_000)]
     family = [f"abwxyz{symbol(n)}" for n in range(5_000)]
     chained = ["mno" + "".join(map(symbol, time)) for time in product(range(20), repeat=3)]
-    strings = [(0, string) for string in unlike + family + chained]
-    assert first_places(spark, strings, [(0, 0)], 0.8) == {*range(5_000), 5_000, 10_000}
+    strings = unlike + family + chained
+    assert first_places(spark, strings, 0.8) == {*range(5_000), 5_000, 10_000}
 
 
 def test_a_similarity_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="similarity"):
-        first_places(spark, [], [], 0)
+        first_places(spark, [], 0)

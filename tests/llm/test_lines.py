@@ -1,14 +1,12 @@
 """Line deduplication keeps what comparing all pairs of lines would."""
 
 import re
-from functools import cache
-from itertools import combinations
+from itertools import product
 from random import Random
 
 import pytest
-from xxhash import xxh64_intdigest
 
-from opsflow.llm.lines import MAX_WEIGHT, WORDS_PER_PART, dedup_lines, pigeonhole_masks
+from opsflow.llm.lines import dedup_lines
 from tests.llm import corpus
 from tests.support import assert_rows
 
@@ -17,22 +15,10 @@ def words_of(line):
     return tuple(re.findall(r"[^\W_]+", line.lower()))
 
 
-@cache
-def fingerprint(words):
-    if len(words) > WORDS_PER_PART:
-        return min(fingerprint(words[:WORDS_PER_PART]), fingerprint(words[WORDS_PER_PART:]))
-    votes = [(xxh64_intdigest(word, 42), min(len(word.encode()), MAX_WEIGHT)) for word in words]
-    balances = (sum(w if value >> bit & 1 else -w for value, w in votes) for bit in range(64))
-    return sum(
-        (-1 if bit == 63 else 1) << bit for bit, balance in enumerate(balances) if balance > 0
-    )
-
-
-def brute_force(rows, max_distance, min_similarity):
+def brute_force(rows, min_similarity):
     def linked(a, b):
-        close = ((fingerprint(a) ^ fingerprint(b)) % 2**64).bit_count() <= max_distance
         allowed_edits = (1 - min_similarity + 1e-9) * max(len(a), len(b))
-        return close and corpus.edit_distance(a, b) <= allowed_edits
+        return corpus.edit_distance(a, b) <= allowed_edits
 
     wordings = {words_of(line) for _, text in rows for line in (text or "").split("\n")} - {()}
     group, seen = corpus.components(wordings, linked), set()
@@ -45,16 +31,27 @@ def brute_force(rows, max_distance, min_similarity):
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-@pytest.mark.parametrize("n_fingerprints, n_masks", [(0, 10), (10**10, 20), (10**12, 35)])
-def test_some_mask_hides_any_three_bits(n_fingerprints, n_masks):
-    masks = pigeonhole_masks(3, n_fingerprints)
-    assert len(masks) == n_masks
-    for bits in combinations([1 << bit for bit in range(64)], 3):
-        assert any(mask & sum(bits) == 0 for mask in masks)
+@pytest.mark.parametrize("percent", [80, 50, 30])
+def test_every_line_at_the_limit_of_similarity_goes_and_none_beyond_it(spark, percent):
+    """The edits are spread evenly, so that they leave as few runs of words as they can."""
+    rows, near = [], []
+    for n, kind, excess in product(range(5, 61), ("changed", "shorter", "longer"), (0, 1)):
+        words = [f"w{len(rows)}x{i}" for i in range(n)]
+        n_edits = n * (100 - percent) // 100 + excess
+        edited = list(words)
+        for i in range(n_edits):
+            at = (2 * i + 1) * n // (2 * n_edits)
+            edited[at] = f"{words[at]}y" if kind == "changed" else ""
+        for line in (edited, words) if kind == "longer" else (words, edited):
+            rows.append((len(rows), " ".join(line)))
+        if not excess:
+            near.append((len(rows) - 1,))
+    found = dedup_lines(corpus.documents(spark, rows), min_similarity=percent / 100)
+    assert_rows(found.where("n_removed > 0").select("doc_id"), near)
 
 
 def test_families_of_edited_and_reordered_lines(spark):
-    """A reordered line shares a fingerprint with its original, but must form a group of its own."""
+    """A reordered line shares all words with its original, but must form a group of its own."""
     random, lines = Random(0), []
     for family in range(3):
         words = corpus.prose(family, 40).split()
@@ -68,8 +65,8 @@ def test_families_of_edited_and_reordered_lines(spark):
                 lines.append(" ".join(edited))
     random.shuffle(lines)
     rows = [(n, "\n".join(lines[n::40])) for n in range(40)]
-    found = dedup_lines(corpus.documents(spark, rows), min_similarity=0.88, slice_size=4)
-    expected = list(brute_force(rows, 3, 0.88))
+    found = dedup_lines(corpus.documents(spark, rows), min_similarity=0.88, crowd_size=4)
+    expected = list(brute_force(rows, 0.88))
     assert 50 < sum(row[3] for row in expected) < 144
     assert_rows(found.select("doc_id", "text", "n_lines", "n_removed"), expected)
 
@@ -96,8 +93,8 @@ def test_short_lines_that_share_their_longest_word_are_not_compared(spark):
     assert_rows(dedup_lines(docs).where("n_removed > 0").select("doc_id"), [(49_999,)])
 
 
-def test_a_log_whose_lines_share_one_fingerprint_is_not_compared_pair_by_pair(spark):
-    """The long word outvotes the numbers, and no two different times are similar enough."""
+def test_a_log_whose_lines_share_one_template_is_not_compared_pair_by_pair(spark):
+    """All lines open alike, but no two different times are similar enough."""
     time = "format_string('%02d:%02d:%02d', n DIV 3600, n DIV 60 % 60, n % 60)"
     docs = spark.range(50_001).selectExpr("id AS doc_id", "id % 50000 AS n")
     docs = docs.selectExpr("doc_id", f"IF(doc_id = n, 'Received ', 'RECEIVED ') || {time} AS text")
