@@ -99,3 +99,10 @@ def test_a_log_whose_lines_share_one_template_is_not_compared_pair_by_pair(spark
     docs = spark.range(50_001).selectExpr("id AS doc_id", "id % 50000 AS n")
     docs = docs.selectExpr("doc_id", f"IF(doc_id = n, 'Received ', 'RECEIVED ') || {time} AS text")
     assert_rows(dedup_lines(docs).where("n_removed > 0").select("doc_id"), [(50_000,)])
+
+
+def test_long_lines_are_compared_by_all_their_words(spark):
+    lines = [corpus.prose(n, 4_096 + n) for n in range(13)]
+    rows = [*enumerate(lines), *((100 + n, f"added {line}") for n, line in enumerate(lines))]
+    found = dedup_lines(corpus.documents(spark, rows)).where("n_removed > 0")
+    assert_rows(found.select("doc_id"), [(100 + n,) for n in range(13)])
