@@ -107,6 +107,16 @@ def test_thresholds_by_language_and_odd_rows(spark):
     assert ids == Counter([*range(80), 102, 9005, None, 9010, 9010, 9010])
 
 
+def test_junk_in_a_third_of_all_rows_does_not_lift_the_threshold(spark):
+    clean = [(n, corpus.prose(n, 80, "n", 30), "trusted" if n < 40 else "other") for n in range(80)]
+    # The junk is made up for this test: different texts in one language, copies in the other.
+    junk = [(n, corpus.prose(n, 80, "junk"), "trusted") for n in range(100, 120)]
+    junk += [(n, corpus.prose("copied", 80, "junk"), "other") for n in range(120, 140)]
+    docs = corpus.documents(spark, clean + junk)
+    verdicts = classify_quality(docs, docs.where("doc_id < 40")).select("doc_id", "keep").collect()
+    assert sorted(map(tuple, verdicts)) == [(n, n < 100) for n, *_ in clean + junk]
+
+
 def test_the_training_sample_is_bounded_and_balanced(spark):
     docs = corpus.documents(spark, [(n, "text", "rare" if n < 60 else None) for n in range(2000)])
     languages = Counter(row.lang for row in trusted_sample(docs, docs, 80).collect())
