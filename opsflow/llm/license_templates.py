@@ -1,13 +1,18 @@
 """The public wording of common licenses and their notices, by SPDX identifier."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of `license`. Words in braces tell it from similar ones, and must all match."""
+    """A wording of `license`. Words in braces tell it from similar ones, and must all match.
+
+    If `text` opens with a `grant`, that is enough to name the license even without the rest.
+    """
 
     license: str
     text: str
+    grant: str = ""
 
 
 # The ways in which a one-line notice opens, and the names that it goes on with.
@@ -39,6 +44,17 @@ NOTICE_NAMES = (
         for code, terms in CREATIVE_COMMONS_TERMS.items()
     ),
 )
+# The licenses in `license_texts`, and the words of each title that tell it from its relatives.
+TITLE_WORDS = {
+    "Apache-2.0": "Version 2.0",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "Version 2, June 1991",
+    "GPL-3.0": "Version 3, 29 June 2007",
+    "LGPL-2.1": "Version 2.1, February 1999",
+    "LGPL-3.0": "LESSER",
+    "CC0-1.0": "CC0 1.0",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0",
+}
 
 # The grants and disclaimers, as the licenses word them.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -55,6 +71,12 @@ CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
+ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
 BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: 1. Redistributions of
 source code must retain the above copyright notice, this list of conditions and the following
@@ -64,6 +86,15 @@ the distribution."""
 BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
 may be used to {endorse} or promote products derived from this software without specific prior
 written permission."""
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
 APACHE = """Licensed under the {Apache} License, Version {2}.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -77,6 +108,26 @@ UNLICENSE = """This is free and {unencumbered} software released into the public
 free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
+UNLICENSE_DEDICATION = """In jurisdictions that recognize copyright laws, the author or authors of
+this software dedicate any and all copyright interest in the software to the public domain. We make
+this dedication for the benefit of the public at large and to the detriment of our heirs and
+successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+present and future rights to this software under copyright law."""
+UNLICENSE_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information,
+please refer to https://unlicense.org/"""
+
+
+def _short_license(identifier: str, grant: str, *rest: str) -> Template:
+    return Template(identifier, " ".join((grant, *rest)), grant)
+
+
+def _long_license(identifier: str, title_words: str) -> Template:
+    text = (files(__package__) / "license_texts" / f"{identifier}.txt").read_text(encoding="utf-8")
+    return Template(identifier, text.strip(" \n.!>").replace(title_words, f"{{{title_words}}}", 1))
 
 
 def _gnu_header(name: str, version: str) -> str:
@@ -87,9 +138,9 @@ def _gnu_header(name: str, version: str) -> str:
 
 TEMPLATES = (
     Template("MIT", MIT),
-    Template("ISC", ISC),
-    Template("BSD-2-Clause", BSD_TWO_CLAUSES),
-    Template("BSD-3-Clause", f"{BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE}"),
+    _short_license("ISC", ISC, ISC_DISCLAIMER),
+    _short_license("BSD-2-Clause", BSD_TWO_CLAUSES, BSD_DISCLAIMER),
+    _short_license("BSD-3-Clause", f"{BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE}", BSD_DISCLAIMER),
     Template("Apache-2.0", APACHE),
     Template("MPL-2.0", MOZILLA),
     Template("GPL-2.0", _gnu_header("General", "2")),
@@ -97,7 +148,8 @@ TEMPLATES = (
     Template("LGPL-2.1", _gnu_header("Lesser General", "2.1")),
     Template("LGPL-3.0", _gnu_header("Lesser General", "3")),
     Template("AGPL-3.0", _gnu_header("Affero General", "3")),
-    Template("Unlicense", UNLICENSE),
+    _short_license("Unlicense", UNLICENSE, UNLICENSE_DEDICATION, UNLICENSE_DISCLAIMER),
+    *(_long_license(identifier, words) for identifier, words in TITLE_WORDS.items()),
     Template("LicenseRef-All-Rights-Reserved", "{All rights reserved}"),
     *(
         Template(identifier, f"{opening} under {name}")

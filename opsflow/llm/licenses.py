@@ -7,7 +7,8 @@ The scan needs no shuffle, so no license is too common for it.
 """
 
 import re
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -51,12 +52,17 @@ class _Match(NamedTuple):
 
 
 class _Pattern(NamedTuple):
-    """A template as word hashes, with the positions of its required words and its fingerprints."""
+    """A template as word hashes, with the positions of its required words and its fingerprints.
+
+    `extents` are the numbers of opening words that count as a match: all, and those of any grant.
+    """
 
     license: str
     words: list[int]
     required: list[int]
     fingerprints: dict[int, int]
+    extents: list[int]
+    min_seeds: float
 
 
 def scan_licenses(
@@ -69,7 +75,8 @@ def scan_licenses(
 
     Returns `doc_id`, `license`, `start` and `end` (code points from 0, end exclusive), `n_matched`
     and `coverage`. Case, punctuation and line breaks are ignored, and up to `band` words may be
-    added or left out. Of overlapping matches, the one with the most words stays.
+    added or left out. Of overlapping matches, the one with the most words stays. A template's
+    grant is also found without the rest, and `coverage` is then still a share of all its words.
 
     A document without a match, such as a null or empty one, gives no row. A repeated row gives its
     matches again. Every task holds the index, so `MAX_TEMPLATE_CHARACTERS` bounds the templates.
@@ -127,8 +134,16 @@ def _compiled(template: Template) -> _Pattern:
     # A short notice keeps all its trigrams, so that one changed word cannot hide it.
     chosen = winnow(grams, min(WINNOW_WINDOW, 1 + len(grams) // 16))
     fingerprints = dict(zip(chosen.tolist(), grams[chosen].tolist(), strict=True))
+    required = np.flatnonzero(in_braces).tolist()
+    n_granting = int(Words(pa.array([template.grant or template.text]), folded=True).counts[0])
+    min_seeds = MIN_FINGERPRINT_SHARE * sum(at + GRAM_WORDS <= n_granting for at in fingerprints)
     return _Pattern(
-        template.license, words.tolist(), np.flatnonzero(in_braces).tolist(), fingerprints
+        template.license,
+        words.tolist(),
+        required,
+        fingerprints,
+        sorted({n_granting, len(words)}),
+        min_seeds - 1e-9,
     )
 
 
@@ -156,9 +171,9 @@ def _scan_batches(
                 for number, position in index[gram]:
                     seeds[number].append((at, position))
             candidates = [(patterns[number], places) for number, places in seeds.items()]
-            matches = _aligned(hashes[offset:end].tolist(), candidates, band)
+            matches = _aligned(hashes[offset:end].tolist(), candidates, min_coverage, band)
             starts, ends = words.character_spans(current)
-            for match in _without_overlaps(m for m in matches if m.coverage >= min_coverage):
+            for match in _without_overlaps(matches):
                 rows.append(current)
                 found.append(match._replace(start=starts[match.start], end=ends[match.end - 1]))
         result = pa.RecordBatch.from_struct_array(pa.array(map(tuple, found), MATCH))
@@ -166,26 +181,37 @@ def _scan_batches(
 
 
 def _aligned(
-    text: list[int], candidates: Iterable[tuple[_Pattern, list[tuple[int, int]]]], band: int
+    text: list[int],
+    candidates: Iterable[tuple[_Pattern, list[tuple[int, int]]]],
+    min_coverage: float,
+    band: int,
 ) -> Iterator[_Match]:
     """Align each promising template from those of its seeds that no alignment has passed yet."""
     vocabulary = set(text)
-    for (name, words, required, fingerprints), seeds in candidates:
-        share = len({position for _, position in seeds}) / len(fingerprints)
-        if share < MIN_FINGERPRINT_SHARE or any(words[i] not in vocabulary for i in required):
+    for (name, words, required, _, extents, min_seeds), seeds in candidates:
+        n_found = len({position for _, position in seeds})
+        if n_found < min_seeds or any(words[i] not in vocabulary for i in required):
             continue
-        reach, end = len(words) + band, 0
-        for at, position in seeds:
-            if at < end:
+        shifts = sorted(at - position for at, position in seeds)
+        support, reach = Counter(shifts), len(words) + band
+        # The `edges` enclose the stretches of text that no match of this template has taken.
+        passed, edges = set(), [0, len(text)]
+        # Licenses repeat their phrases. Such a stray seed is out of step with most others.
+        for at, position in sorted(seeds, key=lambda seed: -support[seed[0] - seed[1]]):
+            low, high = at - position - band, at - position + band
+            if at in passed or bisect_right(shifts, high) - bisect_left(shifts, low) < min_seeds:
                 continue
-            back, before = extend(
-                words[:position][::-1], text[max(end, at - reach) : at][::-1], band
-            )
-            ahead, after = extend(words[position:], text[at : at + reach], band)
+            gap = bisect_right(edges, at)
+            first, last = max(edges[gap - 1], at - reach), min(edges[gap], at + reach)
+            back, before = extend(words[:position][::-1], text[first:at][::-1], band)
+            ahead, after = extend(words[position:], text[at:last], band)
             matched = {position - 1 - i for i in before} | {position + i for i in after}
-            end = at + ahead
-            if matched.issuperset(required):
-                yield _Match(name, at - back, end, len(matched), len(matched) / len(words))
+            start, end = at - back, at + ahead
+            passed.update(range(start, end))
+            covered = any(sum(i < n for i in matched) / n >= min_coverage for n in extents)
+            if covered and matched.issuperset(required):
+                edges[gap:gap] = start, end
+                yield _Match(name, start, end, len(matched), len(matched) / len(words))
 
 
 def _without_overlaps(matches: Iterable[_Match]) -> Iterator[_Match]:

@@ -1,11 +1,13 @@
 """License scans on planted notices, and their two building blocks against plain versions."""
 
+from importlib.resources import files
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from opsflow.llm import queries
-from opsflow.llm.license_templates import MIT, TEMPLATES
+from opsflow.llm.license_templates import BSD_TWO_CLAUSES, ISC, MIT, TEMPLATES, UNLICENSE
 from opsflow.llm.licenses import extend, scan_licenses, winnow
 from tests.llm import corpus
 from tests.support import assert_rows, table_rows
@@ -39,6 +41,22 @@ def test_every_template_is_found_as_itself(spark):
     assert_rows(scan_licenses(docs).drop("n_matched"), expected)
 
 
+def test_a_grant_without_its_disclaimer_is_found_as_part_of_its_license(spark):
+    grants = {"ISC": ISC, "BSD-2-Clause": BSD_TWO_CLAUSES, "Unlicense": UNLICENSE}
+    found = sorted(scan_licenses(corpus.documents(spark, enumerate(grants.values()))).collect())
+    assert [(row.license, row.end + 1) for row in found] == [(k, len(v)) for k, v in grants.items()]
+    assert all(0.2 < row.coverage < 0.5 for row in found)
+
+
+def test_long_licenses_in_one_document_are_each_found_from_end_to_end(spark):
+    text, expected = "", []
+    for name in ("GPL-2.0", "LGPL-2.1", "LGPL-3.0", "GPL-3.0", "Apache-2.0", "MPL-2.0"):
+        wording = (files("opsflow.llm") / "license_texts" / f"{name}.txt").read_text().strip()
+        expected.append((0, name, len(text), len(text + wording.rstrip(".!>")), 1.0))
+        text += f"{wording}\n\n"
+    assert_rows(scan_licenses(corpus.documents(spark, [(0, text)])).drop("n_matched"), expected)
+
+
 def test_edits_lookalikes_and_odd_rows(spark):
     edited = MIT.replace("\n", "\n * ").replace(
         "THE AUTHORS", "SOME MADE-UP COMPANY"
