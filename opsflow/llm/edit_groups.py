@@ -4,9 +4,10 @@ Similar lines share a gram of their prefixes (see `prefixes`). The few holders o
 compared pair by pair, as strings of one symbol per word.
 
 A gram may also be held by a crowd, such as one template filled with many dates. Its pairs are not
-listed. Each holder is compared with the first, which joins up most groups in linear time. A crowd
-that still spans several groups is cut into pieces, which are short substrings, and takes two more
-passes:
+listed. Each holder is compared with the first, which joins up most groups in linear time. The
+lines of crowds that span several groups go through the filter again, alone and by narrower grams,
+which parts those that only quote the same passage. A crowd that is left even then is cut into
+pieces, which are short substrings, and takes two more passes:
 
 1. Each string is compared with the first holder of each of its pieces. This joins up further
    families, and chains of edits.
@@ -19,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.llm.prefixes import allowed_edits, likely_pairs, shared_grams
+from opsflow.llm.prefixes import allowed_edits, gram_widths, likely_pairs, shared_grams
 from opsflow.operators.graphs import connected_components
 from opsflow.operators.relational import compute_once, skew_join, task_count
 from opsflow.scratch import Workspace
@@ -40,13 +41,7 @@ def later_places(
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
     workspace = Workspace(lines.sparkSession, "edit-groups")
-    holders = workspace.store(shared_grams(lines, min_similarity))
-    crowded = F.col("n_holders") > crowd_size
-    crowds = holders.where(crowded).select("gram", "id")
-    pairs = likely_pairs(holders.where(~crowded), min_similarity)
-    pairs = workspace.store(pairs.union(_with_first_holder(crowds, "gram")).distinct())
-    rows = workspace.store(_spelled_out(lines, pairs))
-    later, spent = [], [holders, pairs, rows]
+    later, spent = [], []
 
     def link(pairs: DataFrame, rows: DataFrame) -> DataFrame:
         merged = connected_components(_verified(pairs, rows, min_similarity))
@@ -57,8 +52,21 @@ def later_places(
         spent.append(workspace.store(table))
         return spent[-1]
 
-    rows = stored(_unsettled(crowds, link(pairs, rows)))
-    if not rows.isEmpty():
+    asking, rows = lines.withColumn("tokens", F.split("words", " ")), None
+    crowded = F.col("n_holders") > crowd_size
+    for width in gram_widths(min_similarity):
+        bands = shared_grams(asking, width, min_similarity, crowd_size)
+        holders = reduce(DataFrame.unionByName, map(stored, bands))
+        crowds = holders.where(crowded).select("gram", "id")
+        pairs = likely_pairs(holders.where(~crowded), min_similarity)
+        pairs = stored(pairs.union(_with_first_holder(crowds, "gram")).distinct())
+        if rows is None:
+            rows = stored(_spelled_out(lines, pairs))
+        rows = stored(_unsettled(crowds, link(pairs, rows)))
+        if rows.isEmpty():
+            break
+        asking = rows.selectExpr("id", "split(symbols, '') AS tokens", "length(symbols) AS n_words")
+    else:
         pairs = stored(_with_first_holder(stored(_pieces(rows)), "piece", "start"))
         rows = stored(_unsettled(crowds, link(pairs, rows)))
     if not rows.isEmpty():

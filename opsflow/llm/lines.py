@@ -39,6 +39,8 @@ def dedup_lines(
             collect_list(IF(first, NULL, place.line_no))
         )) AS kept""")
     )
+    kept = workspace.store(kept)
+    workspace.release(lines)
     # The line numbers are a small fraction of the texts, which a sort would have to move.
     rows = with_findings(docs, kept.hint("shuffle_hash"))
     rows = rows.withColumn("kept", F.coalesce("kept", F.array()))

@@ -1,22 +1,28 @@
 """Proposing every pair of lines that can be similar, with built-in functions only.
 
 This is the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
-Cleaning" (2006). A line's grams are its pairs of adjacent words, and an edit spoils two at most.
-All lines sort their grams in one order, and each keeps a prefix longer than its edits can spoil.
-The first gram that two similar lines share is then in both prefixes.
+Cleaning" (2006). A line's grams are its runs of a few words, and an edit spoils no more grams than
+a gram has words. All lines sort their grams in one order, and each keeps a prefix longer than its
+edits can spoil. The first gram that two similar lines share is then in both prefixes.
 
-The order puts grams first that seem rare. It changes the cost of the search, never its result.
+The order is by exact frequency, rarest first, so a stock phrase gets into a prefix only if it is
+much of the line. Wide grams seldom recur by chance, even in a large corpus; narrow ones give short
+prefixes, which leave out longer phrases. The width changes the search's cost, never its result.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.operators.relational import compute_once, task_count
 
-N_CELLS = 1 << 20
+GRAM_WIDTHS = (4, 2)
 HASH_BITS = 40
-LONG_GRAM = 16
 SPARE_GRAMS = 2
+WORDS_PER_BAND = 1 << 24
+MAX_BANDS = 3
 
 
 def allowed_edits(length: Column, min_similarity: float) -> Column:
@@ -24,41 +30,53 @@ def allowed_edits(length: Column, min_similarity: float) -> Column:
     return ((1 - min_similarity) * length + 1e-9).cast("int")
 
 
-def shared_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+def gram_widths(min_similarity: float) -> list[int]:
+    """The widths to try in turn, none so wide that the edits could spoil every gram of a line."""
+    widest = max(n for n in range(1, max(GRAM_WIDTHS) + 1) if n * (1 - min_similarity) <= 1)
+    return sorted({min(width, widest) for width in GRAM_WIDTHS}, reverse=True)
+
+
+def shared_grams(
+    lines: DataFrame, width: int, min_similarity: float, crowd_size: int
+) -> Iterator[DataFrame]:
     """Each `gram` that is in several prefixes, once for each `id` among its `n_holders`.
 
-    `lines` has a unique `id`, distinct `words` joined by single spaces, and `n_words`. The prefixes
-    of two similar lines share at least the smaller of their `n_sure` grams, which is 1 or more.
+    `lines` has a unique `id`, its words in the array `tokens`, and `n_words`. The prefixes of two
+    similar, unequal lines share at least the smaller of their `n_sure` grams, which is 1 or more.
+
+    The result comes in one part per band of lengths. If they are stored one after the other, only
+    one band's grams are on disk at a time.
     """
     lines = lines.where(allowed_edits(F.col("n_words") + 1, min_similarity) > 0)
-    # Lines that are less than half alike may have only single words in common.
-    width = 2 if min_similarity >= 0.5 else 1
-
-    def ranked(gram: Column) -> Column:
-        level = F.ascii(F.substring("levels", (gram % N_CELLS).cast("int") + 1, 1))
-        return gram + F.shiftleft(level.cast("long"), HASH_BITS)
-
-    # Catalyst merges these two projections, so the levels are never copied into a row.
-    ordered = (
-        _with_tokens(lines, width)
-        .withColumn("levels", _frequency_levels(lines, width).scalar())
-        .select(
-            "id",
-            "n_words",
-            F.sort_array(F.transform(_grams(width), ranked)).alias("grams"),
-            (width * (1 - min_similarity) * F.col("n_words") + 1e-6).cast("int").alias("n_spoilt"),
-        )
-    )
+    n_holders = F.count("*").over(Window.partitionBy("gram"))
+    n_spoilt = (width * (1 - min_similarity) * F.col("n_words") + 1e-6).cast("int")
+    # Grams that occur once come first in the order, and fill the whole prefix of most lines.
+    n_unique = F.col("n_words") + width - 1 - F.count("*")
     # Spare grams rule out lines that meet by chance. A common one would only add such lines.
-    n_sure = F.expr(f"""1 + size(filter(
-        slice(grams, n_spoilt + 2, {SPARE_GRAMS}), gram -> gram < {LONG_GRAM << HASH_BITS}
-    ))""")
-    return (
-        compute_once(ordered, n_sure=n_sure)
-        .selectExpr("id", "n_words", "n_sure", "explode(slice(grams, 1, n_spoilt + n_sure)) gram")
-        .withColumn("n_holders", F.count("*").over(Window.partitionBy("gram")))
-        .where("n_holders > 1")
-    )
+    spare = f"filter(slice(grams, n_open + 2, {SPARE_GRAMS}), gram -> gram.count <= {crowd_size})"
+    for number, band in enumerate(_length_bands(lines, min_similarity)):
+        ordered = (
+            _grams(band, width, salt=number)
+            .withColumn("count", n_holders)
+            .where("count > 1")
+            .repartition("id")
+            .groupBy("id", "n_words")
+            .agg(
+                (n_spoilt - n_unique).cast("int").alias("n_open"),
+                F.expr("collect_list(struct(count, gram)) AS grams"),
+            )
+            .where("n_open >= 0")
+        )
+        ordered = compute_once(ordered, sorted=F.sort_array("grams")).drop("grams")
+        distinct = F.expr("filter(sorted, (entry, i) -> i = 0 OR entry.gram != sorted[i - 1].gram)")
+        ordered = compute_once(ordered, grams=distinct)
+        yield (
+            compute_once(ordered, n_sure=F.expr(f"1 + size({spare})"))
+            .withColumn("gram", F.expr("explode(slice(grams.gram, 1, n_open + n_sure))"))
+            .select("id", "n_words", "n_sure", "gram")
+            .withColumn("n_holders", n_holders)
+            .where("n_holders > 1")
+        )
 
 
 def likely_pairs(holders: DataFrame, min_similarity: float) -> DataFrame:
@@ -78,36 +96,26 @@ def likely_pairs(holders: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
-    """An empty word at each end gives the first and last words as many grams as the others."""
-    margin = F.lit(" " * (width - 1))
-    return compute_once(lines, tokens=F.split(F.concat(margin, "words", margin), " "))
-
-
-def _grams(width: int) -> Column:
-    """The distinct grams of `tokens` as numbers, smaller for long words, which tend to be rare."""
-    words = [f"tokens[i + {offset}]" for offset in range(width)]
-    length = " + ".join(f"octet_length({word})" for word in words)
-    return F.expr(f"""array_distinct(transform(sequence(0, size(tokens) - {width}), i ->
-        shiftleft(greatest(0L, {LONG_GRAM} - ({length})), {HASH_BITS})
-        | shiftrightunsigned(xxhash64({", ".join(words)}), {64 - HASH_BITS})
-    ))""")
-
-
-def _frequency_levels(lines: DataFrame, width: int) -> DataFrame:
-    """One value with a byte per cell, which grows with the logarithm of its sampled grams."""
-    one_in = (lines.agg(F.sum("n_words")).first()[0] or 0) // N_CELLS + 1
-    cells = (
-        _with_tokens(lines.where(f"pmod(hash(id), {one_in}) = 0"), width)
-        .select(F.explode(_grams(width)).alias("gram"))
-        .selectExpr(f"gram % {N_CELLS} AS cell")
-        .union(lines.sparkSession.range(N_CELLS))
-        .groupBy("cell")
-        .agg(F.expr("cell * 256 + int(4 * log2(count(*))) AS entry"))
-    )
-    blocks = cells.groupBy(F.expr("cell DIV 1024 AS block")).agg(
-        F.expr("array_join(transform(sort_array(collect_list(entry)), e -> chr(e)), '') AS levels")
-    )
-    return blocks.selectExpr(
-        "binary(array_join(sort_array(collect_list(struct(block, levels))).levels, ''))"
+def _length_bands(lines: DataFrame, min_similarity: float) -> Iterator[DataFrame]:
+    """Parts of about equally many words. They overlap, so any two similar lines share one."""
+    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
+    n_bands = min(MAX_BANDS, n_words // WORDS_PER_BAND + 1)
+    length, cuts = F.col("n_words"), []
+    if n_bands > 1:
+        shares = [band / n_bands for band in range(1, n_bands)]
+        (cuts,) = lines.agg(F.percentile(length, shares, length)).first()
+    for least, beyond in pairwise([0, *sorted(set(map(int, cuts))), None]):
+        band = lines.where(length >= least - allowed_edits(F.lit(least), min_similarity))
+        yield band if beyond is None else band.where(length < beyond)
+
+
+def _grams(lines: DataFrame, width: int, salt: int) -> DataFrame:
+    """The hash of every `gram`. Empty words at each end put all words into equally many."""
+    margin = F.array_repeat(F.lit(""), width - 1)
+    words = ", ".join(f"padded[start + {offset}]" for offset in range(width))
+    gram = f"shiftrightunsigned(xxhash64({salt}, {words}), {64 - HASH_BITS}) AS gram"
+    return (
+        compute_once(lines, padded=F.concat(margin, "tokens", margin))
+        .withColumn("start", F.expr(f"explode(sequence(0, n_words + {width - 2}))"))
+        .selectExpr("id", "n_words", gram)
     )

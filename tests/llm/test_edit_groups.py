@@ -6,6 +6,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from opsflow.llm import edit_groups, prefixes
 from opsflow.llm.edit_groups import CROWD_SIZE, later_places
 from tests.llm import corpus
 
@@ -49,6 +50,24 @@ def test_crowds_of_one_template(spark):
     assert first_places(spark, strings, 0.8) == {*range(5_000), 5_000, 10_000}
 
 
+def test_lines_that_only_quote_one_passage_are_not_cut_into_pieces(spark, monkeypatch):
+    monkeypatch.setattr(edit_groups, "_pieces", lambda rows: pytest.fail("Lines were cut."))
+    random = Random(0)
+    passage, own = [f"quotation{n}" for n in range(15)], [f"{n:x}" for n in range(256)]
+    texts = [passage + random.choices(own, k=25) for _ in range(300)]
+    texts.append([*texts[7][:-1], "edited"])
+    rows = [(place, " ".join(words), len(words)) for place, words in enumerate(texts)]
+    lines = corpus.frame(spark, LINES, rows).selectExpr("*", "place AS id")
+    assert [row.place for row in later_places(lines, 0.8).collect()] == [300]
+
+
+def test_no_link_is_lost_between_bands_of_lengths(spark, monkeypatch):
+    monkeypatch.setattr(prefixes, "WORDS_PER_BAND", 100)
+    longer = ["".join(symbol(100 * n + i) for i in range(n)) for n in range(5, 60)]
+    shorter = [string[len(string) // 5 :] for string in longer]
+    assert first_places(spark, longer + shorter, 0.8) == set(range(len(longer)))
+
+
 def test_a_similarity_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="similarity"):
         first_places(spark, [], 0)
