@@ -4,21 +4,25 @@ The graph comes from NN-descent (Dong et al., "Efficient K-Nearest Neighbor Grap
 Generic Similarity Measures", 2011): a neighbour's neighbour is likely a neighbour. Queries walk it
 greedily, one hop per join.
 
-Both work on blocks of nodes or queries. A block fetches each vector that it needs once, so a hub
-that every node points to costs one row per block, and nothing is broadcast.
+Descent works on blocks of nodes. A block fetches each vector that it needs once, in parcels, so a
+hub that every node points to costs one record per block. A walk meets far more vectors than it
+keeps, so it sends their numbers to the shards that hold them, and gets back the best. Nothing is
+broadcast.
 """
 
 from dataclasses import dataclass
+from math import ceil, isqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from opsflow.llm.arrays import flat_lists, list_array, positions_within, run_lengths, run_starts
+from opsflow.llm.parcels import PARCELS, pack, unpack
 from opsflow.operators.ordering import number_rows
-from opsflow.operators.relational import skew_join
+from opsflow.operators.relational import skew_join, task_count
 from opsflow.scratch import Workspace
 
 DEGREE = 48
@@ -26,10 +30,15 @@ RANDOM_NEIGHBOURS = 12
 MIN_UPDATE_SHARE = 0.2
 BEAM_PER_DOUBLING = 12
 ENTRY_POINTS = 8
-COMPONENTS_PER_BLOCK = 1 << 24
-FETCHES_PER_BLOCK = 1 << 25
-PAIRS_PER_STEP = 1 << 20
-MAX_PENDING_PAIRS = 1 << 21
+COMPONENTS_PER_BLOCK = 1 << 26
+FETCHES_PER_BLOCK = 1 << 20
+PAIRS_PER_STEP = 1 << 18
+MAX_PENDING_PAIRS = 1 << 19
+EARLY_PASSES = 2
+VALUES_PER_SHARD = 1 << 23
+MIN_CANDIDATES_PER_GROUP = 1 << 21
+MAX_CANDIDATES_PER_GROUP = 1 << 25
+OFFER = np.dtype([("node", np.uint32), ("neighbour", np.uint32), ("score", float)])
 
 
 @dataclass(frozen=True)
@@ -62,7 +71,9 @@ def build_graph(
     workspace = Workspace(vectors.sparkSession, "neighbours")
     rows = workspace.store(_usable(vectors))
     distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
-    numbered = number_rows(distinct, [], ["vec_id"], "n").selectExpr("n - 1 AS node", "vector")
+    numbered = workspace.store(
+        number_rows(distinct, [], ["vec_id"], "n").selectExpr("n - 1 AS node", "vector")
+    )
     n_nodes, dimension = numbered.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
     members = workspace.store(skew_join(rows, numbered, ["vector"]).select("vec_id", "node"))
 
@@ -76,12 +87,21 @@ def build_graph(
         "cast(array() AS array<double>) AS scores",
     )
     max_links = 2 * degree + 1
-    n_blocks = _block_count(rows, n_nodes * max_links, n_nodes, dimension)
-    spent, n_passes = rows, 0
+    n_fetches = n_nodes * max_links
+    n_blocks = _block_count(rows, n_fetches, n_nodes, dimension)
+    workspace.release(rows)
+    spent, n_passes = numbered, 0
     while True:
-        lists = workspace.store(_descend(lists, links, degree, dimension, n_blocks))
-        workspace.release(spent)
-        spent, n_passes = lists, n_passes + 1
+        parts = [links := workspace.store(links)]
+        if n_passes < EARLY_PASSES and n_fetches > FETCHES_PER_BLOCK:
+            # While the lists are poor, a fifth of the circles raises the bars for the rest.
+            parts = [links.where(f"pmod(hash(node), 5) {test} 0") for test in ("=", ">")]
+        for part in parts:
+            lists = workspace.store(_descend(lists, part, degree, dimension, n_blocks))
+            workspace.release(spent)
+            spent = lists
+        workspace.release(links)
+        n_passes += 1
         links = _links(lists, degree, salt=n_passes)
         if (lists.agg(F.sum("n_new")).first()[0] or 0) <= min_update_share * degree * n_nodes:
             break
@@ -102,7 +122,7 @@ def search(
     A walk starts at the query's own row, if it has one, and at a few random nodes. It keeps the
     best `beam_width` nodes, follows the links of those that are new, and ends with the first hop
     that changes neither its result nor the best quarter of them. By default the beam widens with
-    the logarithm of the graph's size.
+    the logarithm of the graph's size, or with its square root once that is more.
     """
     workspace = Workspace(queries.sparkSession, "search")
     entries = F.array_append(_random_nodes("vec_id", ENTRY_POINTS, graph.n_nodes), F.col("node"))
@@ -120,11 +140,11 @@ def search(
     )
     # One more than k, since the query's own row may be among them.
     wanted = k + 1
-    width = max(wanted, beam_width or BEAM_PER_DOUBLING * graph.n_nodes.bit_length())
+    usual_width = max(BEAM_PER_DOUBLING * graph.n_nodes.bit_length(), isqrt(graph.n_nodes) // 2)
+    width = max(wanted, beam_width or usual_width)
     watched = max(wanted, width // 4)
     while n_open := walks.agg(F.sum(F.size("frontier"))).first()[0]:
-        n_blocks = _block_count(walks, n_open * graph.max_links, graph.n_nodes, graph.dimension)
-        earlier, walks = walks, workspace.store(_hop(graph, walks, watched, width, n_blocks))
+        earlier, walks = walks, workspace.store(_hop(graph, walks, watched, width, n_open))
         workspace.release(earlier)
 
     place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
@@ -154,7 +174,7 @@ def _random_nodes(key: str, count: int, n_nodes: int) -> Column:
 def _block_count(rows: DataFrame, n_fetches: int, n_nodes: int, dimension: int) -> int:
     """Enough blocks to fill the cores, and to bound each one's work and its distinct vectors."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(2 * cores, n_fetches // FETCHES_PER_BLOCK)
+    n_blocks = max(2 * cores, n_fetches // FETCHES_PER_BLOCK + 1)
     if n_nodes * dimension <= COMPONENTS_PER_BLOCK:
         return n_blocks
     return max(n_blocks, n_fetches * dimension // COMPONENTS_PER_BLOCK + 1)
@@ -178,57 +198,107 @@ def _links(lists: DataFrame, degree: int, salt: int) -> DataFrame:
     return lists.join(followers, "node", "left").selectExpr("node", f"{links} AS links")
 
 
-def _fetch(wishes: DataFrame, column: str, table: DataFrame) -> DataFrame:
-    """The rows of `table` for the nodes in the array `column`, once for each `block` that asks."""
-    wanted = wishes.select("block", F.explode(column).alias("node")).distinct()
-    return skew_join(wanted, table, ["node"])
+def _grouped(rows: DataFrame, n_groups: int, **key: Column) -> GroupedData:
+    """Group by one new column, in enough tasks that few of these costly groups share one."""
+    n_tasks = min(2 * n_groups, max(n_groups, task_count(rows)))
+    return rows.withColumns(key).repartition(n_tasks, *key).groupBy(*key)
 
 
 def _descend(
     lists: DataFrame, links: DataFrame, degree: int, dimension: int, n_blocks: int
 ) -> DataFrame:
-    """One pass: each node's links are introduced to each other, and keep the best they meet."""
-    block = F.pmod(F.col("node"), F.lit(n_blocks)).alias("block")
-    circles = links.select(block, "links")
+    """Each node's links are introduced to each other, and keep the best they meet."""
+    vector_type = dict(lists.dtypes)["vector"]
+    component = np.float32 if vector_type == "array<float>" else float
+    record = np.dtype([("node", np.uint32), ("bar", float), ("vector", component, (dimension,))])
+
+    def blocks(rows: DataFrame, key: str) -> GroupedData:
+        # Two sides of a cogroup may not share a column, so each gets its own names.
+        return _grouped(rows.toDF(*rows.columns), n_blocks, block=F.col(key) % n_blocks)
+
+    wishes = blocks(links, "node").applyInArrow(lambda circles: _wishes(circles, n_blocks), PARCELS)
     bar = f"coalesce(get(scores, {degree - 1}), double('-Infinity')) AS bar"
-    fetched = _fetch(circles, "links", lists.selectExpr("node", "vector", bar))
-    offered = "neighbours array<long>, scores array<double>"
+    fetched = (
+        blocks(wishes, "address")
+        .cogroup(blocks(lists.selectExpr("node", "vector", bar), "node"))
+        .applyInArrow(lambda wishes, lists: _serve(wishes, lists, record), PARCELS)
+    )
     offers = (
-        circles.groupBy("block")
-        .cogroup(fetched.withColumnRenamed("block", "asker").groupBy("asker"))
+        blocks(links, "node")
+        .cogroup(blocks(fetched, "address"))
         .applyInArrow(
-            lambda circles, fetched: _local_join(circles, fetched, degree, dimension),
-            f"node long, {offered}",
+            lambda circles, got: _local_join(circles, unpack(got, record), degree, n_blocks),
+            PARCELS,
         )
     )
     return (
-        lists.select(block, "node", "vector", "neighbours", "scores")
-        .groupBy("block")
-        .cogroup(offers.select(block, "*").groupBy("block"))
+        blocks(lists.select("node", "vector", "neighbours", "scores"), "node")
+        .cogroup(blocks(offers, "address"))
         .applyInArrow(
-            lambda lists, offers: _accept_offers(lists, offers, degree),
-            f"node long, vector {dict(lists.dtypes)['vector']}, {offered}, n_new long",
+            lambda lists, offers: _accept_offers(lists, unpack(offers, OFFER), degree),
+            f"node long, vector {vector_type}, neighbours array<long>, scores array<double>, "
+            "n_new long",
         )
     )
 
 
 def _hop(
-    graph: NeighbourGraph, walks: DataFrame, watched: int, width: int, n_blocks: int
+    graph: NeighbourGraph, walks: DataFrame, watched: int, width: int, n_open: int
 ) -> DataFrame:
-    block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
-    going = walks.where("size(frontier) > 0").withColumn("block", block)
-    links = _fetch(going, "frontier", graph.nodes.select("node", "links"))
-    vectors = _fetch(links, "links", graph.nodes.select("node", "vector"))
-    nothing = F.array()
-    fetched = links.withColumn("vector", nothing).unionByName(vectors.withColumn("links", nothing))
-    dimension = graph.dimension
-    moved = (
-        going.groupBy("block")
-        .cogroup(fetched.withColumnRenamed("block", "asker").groupBy("asker"))
+    """Follow the links of the `n_open` nodes in all frontiers.
+
+    A `tile` is one block of walks with one shard of the graph. Shard s has every node that leaves
+    the remainder s, and knows it by the quotient, its place.
+    """
+    dimension, cores = graph.dimension, walks.sparkSession.sparkContext.defaultParallelism
+    n_shards = ceil(graph.n_nodes * max(dimension, graph.max_links) / VALUES_PER_SHARD)
+    n_candidates = n_open * graph.max_links
+    filling = min(cores, n_candidates / MIN_CANDIDATES_PER_GROUP)
+    n_blocks = ceil(max(filling, n_candidates / MAX_CANDIDATES_PER_GROUP) / n_shards)
+    n_tiles = n_blocks * n_shards
+    going, id_type = walks.where("size(frontier) > 0"), dict(walks.dtypes)["query_id"]
+
+    def visits(nodes: str, *columns: str) -> DataFrame:
+        own = f"filter({nodes}, node -> node % {n_shards} = shard)"
+        return going.selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard").selectExpr(
+            f"pmod(xxhash64(query_id), {n_blocks}) * {n_shards} + shard AS tile",
+            "query_id",
+            f"transform({own}, node -> int(node DIV {n_shards})) AS places",
+            *columns,
+        )
+
+    def tiles(rows: DataFrame) -> GroupedData:
+        return _grouped(rows, n_tiles, tile=F.col("tile"))
+
+    def shards(column: str) -> GroupedData:
+        tile = f"explode(sequence(node % {n_shards}, {n_tiles - 1}L, {n_shards}L)) AS tile"
+        return tiles(graph.nodes.selectExpr("node", column, tile))
+
+    def by_walk(rows: DataFrame) -> GroupedData:
+        return _grouped(rows, n_tiles, block=F.pmod(F.xxhash64("query_id"), F.lit(n_tiles)))
+
+    candidates = (
+        tiles(visits("frontier").where("size(places) > 0"))
+        .cogroup(shards("links"))
         .applyInArrow(
-            lambda going, fetched: _advance(going, fetched, watched, width, dimension), walks.schema
+            lambda walks, shard: _follow_links(walks, shard, n_shards),
+            f"tile long, query_id {id_type}, places array<int>",
         )
     )
+    bar = f"coalesce(get(scores, {width - 1}), double('-Infinity')) AS bar"
+    found = (
+        tiles(visits("beam", "vector", bar).unionByName(candidates, allowMissingColumns=True))
+        .cogroup(shards("vector"))
+        .applyInArrow(
+            lambda asked, shard: _score_candidates(asked, shard, width, dimension),
+            f"query_id {id_type}, nodes array<long>, scores array<double>",
+        )
+    )
+    moved = (
+        by_walk(going.toDF(*going.columns))
+        .cogroup(by_walk(found))
+        .applyInArrow(lambda going, found: _advance(going, found, watched, width), walks.schema)
+    )
     return moved.unionByName(walks.where("size(frontier) = 0"))
 
 
@@ -250,54 +320,71 @@ def _best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, degree: int)
     return ranked[places < degree]
 
 
-def _local_join(circles: pa.Table, fetched: pa.Table, degree: int, dimension: int) -> pa.Table:
+def _wishes(circles: pa.Table, n_blocks: int) -> pa.Table:
+    """Ask for each node of a block's circles once, at the block that holds its vector."""
+    nodes = pd.unique(flat_lists(circles["links"])[0])
+    askers = np.full(len(nodes), circles["block"][0].as_py())
+    return pack(np.column_stack((nodes, askers)).astype(np.uint32), nodes % n_blocks)
+
+
+def _serve(wishes: pa.Table, lists: pa.Table, record: np.dtype) -> pa.Table:
+    nodes, askers = unpack(wishes, np.uint32).reshape(-1, 2).astype(np.int64).T
+    held = np.empty(len(lists), record)
+    held["node"], held["bar"] = lists["node"].to_numpy(), lists["bar"].to_numpy()
+    held["vector"] = _padded(*flat_lists(lists["vector"]), *record["vector"].shape, 0.0)
+    return pack(held.take(pd.Index(lists["node"].to_numpy()).get_indexer(nodes)), askers)
+
+
+def _local_join(circles: pa.Table, fetched: np.ndarray, degree: int, n_blocks: int) -> pa.Table:
     """Score the pairs within each circle, and offer each node the best that beat its `bar`."""
-    fetched = fetched.sort_by("node")
-    nodes = fetched["node"].to_numpy()
-    vectors = _padded(*flat_lists(fetched["vector"]), dimension, 0.0)
+    nodes, vectors = fetched["node"].astype(np.int64), fetched["vector"]
     links, lengths = flat_lists(circles["links"])
     members = _padded(pd.Index(nodes).get_indexer(links), lengths, lengths.max(), -1)
     # The filler -1 finds this last bar, which nothing beats.
-    bars = np.append(fetched["bar"].to_numpy(), np.inf)
+    bars = np.append(fetched["bar"], np.inf)
     others = ~np.eye(members.shape[1], dtype=bool)
 
-    def condensed(parts: list[tuple]) -> tuple[np.ndarray, ...]:
-        columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
-        kept = _best(*columns, degree)
-        return tuple(column[kept] for column in columns)
-
-    found, n_pending = [], 0
-    for step in np.array_split(members, len(members) * others.size // PAIRS_PER_STEP + 1):
-        gathered = vectors[step]
+    def condensed(parts: list[tuple]) -> pa.Table:
+        owner, other, score = (np.concatenate(column) for column in zip(*parts, strict=True))
+        # Most nodes get fewer offers here than they could take, and need no ranking.
+        crowded = np.bincount(owner)[owner] > degree
+        best = _best(owner[crowded], other[crowded], score[crowded], degree)
+        kept = np.append(np.flatnonzero(~crowded), np.flatnonzero(crowded)[best])
+        offers = np.empty(len(kept), OFFER)
+        offers["node"], offers["neighbour"] = nodes[owner[kept]], nodes[other[kept]]
+        offers["score"] = score[kept]
+        return pack(offers, offers["node"] % n_blocks)
+
+    parcels, found, n_pending = [], [], 0
+    # Circles of like size go together, so that little filler is multiplied.
+    by_size, per_step = np.argsort(lengths), PAIRS_PER_STEP // others.size + 1
+    for start in range(0, len(members), per_step):
+        if n_pending > MAX_PENDING_PAIRS:
+            parcels.append(condensed(found))
+            found, n_pending = [], 0
+        rows = by_size[start : start + per_step]
+        size = lengths[rows[-1]]
+        step = members[rows, :size]
+        gathered = vectors[step].astype(float, copy=False)
         scores = gathered @ gathered.transpose(0, 2, 1)
-        better = (scores > bars[step][:, :, None]) & (step >= 0)[:, None, :] & others
-        circle, i, j = np.nonzero(better)
-        found.append((step[circle, i], step[circle, j], scores[better]))
-        if (n_pending := n_pending + len(circle)) > MAX_PENDING_PAIRS:
-            found, n_pending = [condensed(found)], 0
-    owner, other, score = condensed(found)
-    starts = run_starts(owner)
-    counts = run_lengths(starts, len(owner))
-    return pa.table(
-        {
-            "node": nodes[owner[starts]],
-            "neighbours": list_array(nodes[other], counts),
-            "scores": list_array(score, counts),
-        }
-    )
+        better = (scores > bars[step][:, :, None]) & (step >= 0)[:, None, :] & others[:size, :size]
+        pairs = np.flatnonzero(better)
+        owner, other = pairs // size, pairs // size**2 * size + pairs % size
+        found.append((step.take(owner), step.take(other), scores.take(pairs)))
+        n_pending += len(pairs)
+    return pa.concat_tables([*parcels, condensed(found)])
 
 
-def _accept_offers(lists: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
+def _accept_offers(lists: pa.Table, offers: np.ndarray, degree: int) -> pa.Table:
     rows = pd.Index(lists["node"].to_numpy())
-    parts = []
-    for table in (lists, offers):
-        neighbours, counts = flat_lists(table["neighbours"])
-        owners = np.repeat(rows.get_indexer(table["node"].to_numpy()), counts)
-        parts.append((owners, neighbours, flat_lists(table["scores"])[0]))
-    owner, other, score = (np.concatenate(column) for column in zip(*parts, strict=True))
+    neighbours, counts = flat_lists(lists["neighbours"])
+    takers = rows.get_indexer(offers["node"].astype(np.int64))
+    owner = np.concatenate((np.repeat(np.arange(len(lists)), counts), takers))
+    other = np.concatenate((neighbours, offers["neighbour"]))
+    score = np.concatenate((flat_lists(lists["scores"])[0], offers["score"]))
     kept = _best(owner, other, score, degree)
     pair = owner * (other.max(initial=0) + 1) + other
-    new = kept[~pd.Index(pair[kept]).isin(pair[: len(parts[0][0])])]
+    new = kept[~pd.Index(pair[kept]).isin(pair[: len(neighbours)])]
     counts = np.bincount(owner[kept], minlength=len(lists))
     return pa.table(
         {
@@ -310,28 +397,86 @@ def _accept_offers(lists: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
     )
 
 
-def _advance(
-    walks: pa.Table, fetched: pa.Table, watched: int, width: int, dimension: int
-) -> pa.Table:
-    """Move each walk one hop: score what its frontier links to, and keep the best `width`."""
-    has_links = flat_lists(fetched["links"])[1] > 0
-    sources, targets = fetched.filter(has_links), fetched.filter(~has_links)
-    nodes = targets["node"].to_numpy()
-    vectors = _padded(*flat_lists(targets["vector"]), dimension, 0.0)
-    source_rows, target_rows = pd.Index(sources["node"].to_numpy()), pd.Index(nodes)
-    links, lengths = flat_lists(sources["links"])
-    links = _padded(target_rows.get_indexer(links), lengths, lengths.max(), -1)
+def _lists_by_query(rows: pa.Table, column: str) -> dict[object, list[np.ndarray]]:
+    lists = {}
+    for query_id, values in zip(rows["query_id"].to_pylist(), rows[column].to_numpy(), strict=True):
+        lists.setdefault(query_id, []).append(values)
+    return lists
+
+
+def _follow_links(walks: pa.Table, shard: pa.Table, n_shards: int) -> pa.Table:
+    """Per walk and tile, the `places` that its frontier in this shard links to."""
+    links, lengths = flat_lists(shard.sort_by("node")["links"])
+    # The shard is in the high half, so sorting also gathers each shard's places.
+    links = _padded(((links % n_shards) << 32) | (links // n_shards), lengths, lengths.max(), -1)
+    bounds = np.arange(n_shards + 1) << 32
+    places, counts = [np.empty(0, np.int32)], np.zeros((len(walks), n_shards), np.int64)
+    for walk, frontier in enumerate(walks["places"].to_numpy()):
+        met = np.sort(links[frontier], axis=None)
+        met = met[run_starts(met)]
+        cuts = np.searchsorted(met, bounds)
+        places.append(met[cuts[0] :].astype(np.int32))
+        counts[walk] = np.diff(cuts)
+    walk, target = np.nonzero(counts)
+    return pa.table(
+        {
+            "tile": shard["tile"][0].as_py() // n_shards * n_shards + target,
+            "query_id": walks["query_id"].take(walk),
+            "places": list_array(np.concatenate(places), counts[walk, target]),
+        }
+    )
 
-    moved = {"beam": [], "scores": [], "frontier": []}
+
+def _score_candidates(asked: pa.Table, shard: pa.Table, width: int, dimension: int) -> pa.Table:
+    """Each walk's best `width` candidates in this shard, of those that are new and reach its `bar`.
+
+    `asked` has one row with a walk's `vector` and the `places` of its beam, and any number with the
+    `places` of candidates.
+    """
+    shard = shard.sort_by("node")
+    nodes, vectors = shard["node"].to_numpy(), _padded(*flat_lists(shard["vector"]), dimension, 0.0)
+    walks = asked.filter(asked["bar"].is_valid())
+    candidates = _lists_by_query(asked, "places")
     queries = _padded(*flat_lists(walks["vector"]), dimension, 0.0)
-    for query, beam, scores, frontier in zip(
-        queries, *(walks[name].to_numpy() for name in moved), strict=True
+    turn_of = np.empty(len(shard), np.int32)
+    found, found_scores = [], []
+    for query_id, query, beam, bar in zip(
+        walks["query_id"].to_pylist(),
+        queries,
+        *(walks[name].to_numpy() for name in ("places", "bar")),
+        strict=True,
+    ):
+        met = np.concatenate(candidates[query_id], dtype=np.int64)
+        # A place that comes several times keeps one of its turns, and one in the beam none.
+        turn_of[met] = turns = np.arange(len(met), dtype=np.int32)
+        turn_of[beam] = -1
+        met = met[turn_of[met] == turns]
+        scores = np.einsum("ij,j->i", vectors.take(met, axis=0), query)
+        if len(met) > width:
+            bar = max(bar, -np.partition(-scores, width - 1)[width - 1])
+        kept = ~(scores < bar)
+        found.append(nodes[met[kept]])
+        found_scores.append(scores[kept])
+    return pa.table(
+        {
+            "query_id": walks["query_id"],
+            "nodes": pa.array(found, pa.list_(pa.int64())),
+            "scores": pa.array(found_scores, pa.list_(pa.float64())),
+        }
+    )
+
+
+def _advance(walks: pa.Table, found: pa.Table, watched: int, width: int) -> pa.Table:
+    """Move each walk one hop: of its beam and what the shards `found`, keep the best `width`."""
+    new_nodes, new_scores = (_lists_by_query(found, name) for name in ("nodes", "scores"))
+    moved = {"beam": [], "scores": [], "frontier": []}
+    for query_id, beam, scores in zip(
+        walks["query_id"].to_pylist(),
+        *(walks[name].to_numpy() for name in ("beam", "scores")),
+        strict=True,
     ):
-        known = np.append(target_rows.get_indexer(beam), -1)
-        met = pd.unique(links[source_rows.get_indexer(frontier)].ravel())
-        met = met[~np.isin(met, known)]
-        pool = np.concatenate((beam, nodes[met]))
-        scores = np.concatenate((scores, np.einsum("ij,j->i", vectors[met], query)))
+        pool = np.concatenate((beam, *new_nodes[query_id]))
+        scores = np.concatenate((scores, *new_scores[query_id]))
         best = np.lexsort((pool, -scores))[:width]
         is_new = best >= len(beam)
         moved["beam"].append(pool[best])

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from opsflow.llm import queries
+from opsflow.llm import neighbours, queries
 from opsflow.llm.neighbours import build_graph, search
 from tests.llm import corpus
 from tests.support import assert_rows, table_rows
@@ -50,6 +50,22 @@ def test_new_queries_on_a_sparse_graph_of_uneven_vectors(spark):
     assert graph.members.count() == 3000 and recall(found, vectors, asked, 10) >= 0.9
 
 
+def test_small_blocks_and_shards_find_the_same_neighbours(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(600, 6)).tolist()
+    vectors = corpus.frame(spark, VECTORS, enumerate(points))
+
+    def found():
+        graph = build_graph(vectors, degree=12)
+        return sorted(search(graph, vectors.where("vec_id < 30"), 5, beam_width=24).collect())
+
+    whole = found()
+    monkeypatch.setattr(neighbours, "FETCHES_PER_BLOCK", 5_000)
+    monkeypatch.setattr(neighbours, "VALUES_PER_SHARD", 5_000)
+    monkeypatch.setattr(neighbours, "MAX_CANDIDATES_PER_GROUP", 3_000)
+    assert found() == whole
+    assert recall(whole, dict(enumerate(points)), dict(enumerate(points[:30])), 5) >= 0.9
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [*enumerate(unusable, 100), (None, [9, 9]), *((n, [1, 0]) for n in range(10, 60))]
