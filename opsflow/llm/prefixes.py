@@ -54,8 +54,12 @@ def shared_grams(
     n_unique = F.col("n_words") + width - 1 - F.count("*")
     # Spare grams rule out lines that meet by chance. A common one would only add such lines.
     spare = f"filter(slice(grams, n_open + 2, {SPARE_GRAMS}), gram -> gram.count <= {crowd_size})"
+    # Repeats of a gram each fill a place in the prefix, but two lines meet at it only once.
+    longest = f"slice(grams.gram, 1, n_open + {1 + SPARE_GRAMS})"
+    n_sure = F.expr(f"1 + IF(array_distinct({longest}) = {longest}, size({spare}), 0)")
+    prefix = F.expr("array_distinct(slice(grams.gram, 1, n_open + n_sure))")
     for number, band in enumerate(_length_bands(lines, min_similarity)):
-        ordered = (
+        shared = (
             _grams(band, width, salt=number)
             .withColumn("count", n_holders)
             .where("count > 1")
@@ -63,17 +67,13 @@ def shared_grams(
             .groupBy("id", "n_words")
             .agg(
                 (n_spoilt - n_unique).cast("int").alias("n_open"),
-                F.expr("collect_list(struct(count, gram)) AS grams"),
+                F.expr("collect_list(struct(count, gram)) AS unsorted"),
             )
             .where("n_open >= 0")
         )
-        ordered = compute_once(ordered, sorted=F.sort_array("grams")).drop("grams")
-        distinct = F.expr("filter(sorted, (entry, i) -> i = 0 OR entry.gram != sorted[i - 1].gram)")
-        ordered = compute_once(ordered, grams=distinct)
         yield (
-            compute_once(ordered, n_sure=F.expr(f"1 + size({spare})"))
-            .withColumn("gram", F.expr("explode(slice(grams.gram, 1, n_open + n_sure))"))
-            .select("id", "n_words", "n_sure", "gram")
+            compute_once(compute_once(shared, grams=F.sort_array("unsorted")), n_sure=n_sure)
+            .select("id", "n_words", "n_sure", F.explode(prefix).alias("gram"))
             .withColumn("n_holders", n_holders)
             .where("n_holders > 1")
         )

@@ -61,6 +61,13 @@ def test_lines_that_only_quote_one_passage_are_not_cut_into_pieces(spark, monkey
     assert [row.place for row in later_places(lines, 0.8).collect()] == [300]
 
 
+def test_lines_of_repeated_words_do_not_meet_at_their_commonest_word(spark):
+    runs = "array_repeat('the', 30), array_repeat('a' || id, 35), array_repeat('b' || id, 35)"
+    lines = spark.range(200).selectExpr("id", f"concat({runs}) AS tokens", "100 AS n_words")
+    (holders,) = prefixes.shared_grams(lines, 2, 0.8, CROWD_SIZE)
+    assert holders.collect() == []
+
+
 def test_no_link_is_lost_between_bands_of_lengths(spark, monkeypatch):
     monkeypatch.setattr(prefixes, "WORDS_PER_BAND", 100)
     longer = ["".join(symbol(100 * n + i) for i in range(n)) for n in range(5, 60)]
