@@ -5,35 +5,30 @@ Modeling" (1998):
 
     P(word | context) = (count - discount) / total + backoff(context) * P(word | shorter context)
 
-Its logarithm is a sum with one term for each seen context and each seen n-gram that ends at the
-word. So the model is kept as one weight per n-gram, and a text's log probability is the sum of
-the weights of its n-grams, wherever in the cluster they are stored.
+An n-gram is a record of word ids: w0 is the predicted word, w1 the one before it, and so on. Counts
+are sharded by w1, which all contexts of a word have in common, so one shard can work out the whole
+recursion. The shard of a common word is cut into parts by w2, and each part gets all its bigrams.
+
+Counting and scoring take the shards in passes, so few of the n-grams are shuffled at a time.
 
 Many models share one table, told apart by the long `model`. Words end at ASCII white space and
 keep their case and punctuation.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.llm.arrays import (
-    flat_lists,
-    list_array,
-    positions_within,
-    run_lengths,
-    run_starts,
-    scramble,
-)
-from opsflow.llm.bloom import bloom_filter, may_contain
-from opsflow.llm.documents import carrying, text_bytes
+from opsflow.llm.arrays import offsets_of, positions_within, scramble
+from opsflow.llm.documents import carrying
+from opsflow.llm.parcels import PARCELS, cut_bytes, pack, unpack
 from opsflow.llm.words import Words, small_batches
 from opsflow.operators.relational import skew_join
 from opsflow.scratch import Workspace
@@ -41,124 +36,150 @@ from opsflow.scratch import Workspace
 ORDER = 3
 START, END = 0, 1
 UNSEEN_WORDS = 1_000_000
-MAX_FREQUENT_NGRAMS = 1 << 18
-MIN_FREQUENCY = 3
 MIN_SHARDS = 8
-NGRAMS_PER_SHARD = 1_000_000
-TEXT_BYTES_PER_GROUP = 128 << 20
+NGRAMS_PER_SHARD = 1 << 18
+TEXT_BYTES_PER_GROUP = 8 << 20
+WORD_BYTES = 4
+WORDS_PER_PASS = 1 << 23
+MAX_PASSES = 12
+TEXTS_PER_BLOCK = 1 << 13
+PARCELS_PER_STEP = 512
 ROW_BITS = np.uint64(24)
 KEY_SEED = np.uint64(0x5851F42D4C957F2D)
+# The high half of an address is the shard. The low half numbers its parts, replica after replica.
+NGRAMS = f"{PARCELS}, model long, n long"
+HISTOGRAM = "model long, n long, count long, times long"
+WEIGHTS = "text_no long, weight double"
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """`weights` has `key`, `weight` and `frequency` per n-gram; `floors` has, per `model`, the log
-    probability `floor` of an unseen word without context.
+    """`ngrams` has records of `n` words and a count, or of one word and its probability.
+
+    `constants` has the `discounts` per `model` and `n`, and the probability `floor` of an unseen
+    word without context. `n_parts` has a number per shard. `release` deletes the tables.
     """
 
     order: int
-    weights: DataFrame
-    floors: DataFrame
+    n_parts: np.ndarray
+    ngrams: DataFrame
+    constants: DataFrame
+    release: Callable[[], None]
 
 
 def train(texts: DataFrame, order: int = ORDER) -> LanguageModels:
     """Estimate one model for each value of `model` from its `text`s, which must not be null."""
     workspace = Workspace(texts.sparkSession, "language-model")
-    # w0 is the predicted word, w1 the one before it, and so on.
-    words = [f"w{distance}" for distance in range(order)]
-    schema = ", ".join(["model long", *(f"{word} int" for word in words)])
-    ngrams = texts.mapInArrow(partial(_list_ngrams, order=order), schema)
-    raw = ngrams.groupBy("model", *words).count().withColumn("frequency", F.col("count"))
-    counts = [workspace.store(raw)]
-    for n in range(order - 1, 0, -1):
-        # Below the top order, an n-gram counts the different words that precede it.
-        continuations = counts[0].groupBy("model", *words[:n])
-        sums = F.count("*").alias("count"), F.sum("frequency").alias("frequency")
-        counts.insert(0, workspace.store(continuations.agg(*sums)))
-
-    discounts = workspace.store(_discounts(counts))
-    levels: list[DataFrame] = []
-    for n, counted in enumerate(counts, 1):
-        discounted = skew_join(counted, discounts.where(F.col("n") == n), ["model"])
-        lower = levels[-1] if levels else None
-        levels.append(workspace.store(_interpolated(discounted, words[:n], lower)))
-        workspace.release(counted)
-
-    terms = [_terms(level, words[:n]) for n, level in enumerate(levels, 1)]
-    weights = workspace.store(
-        reduce(DataFrame.unionByName, terms)
-        .groupBy("key")
-        .agg(F.sum("weight").cast("float").alias("weight"), F.max("frequency").alias("frequency"))
+    words = workspace.store(_as_word_ids(texts, "model", order))
+    n_shards = max(MIN_SHARDS, (words.agg(F.sum("n_words")).first()[0] or 0) // NGRAMS_PER_SHARD)
+    loads = _loads(words, n_shards)
+    n_parts = loads // (2 * NGRAMS_PER_SHARD) + 1
+
+    def counted(rows: DataFrame, deal: Callable) -> DataFrame:
+        ngrams = rows.mapInArrow(partial(deal, n_parts=n_parts), NGRAMS)
+        return workspace.store(ngrams.groupBy("model", "address").applyInArrow(_add_counts, NGRAMS))
+
+    levels = [counted(words, partial(_deal_ngrams, order=order, shards=s)) for s in _passes(loads)]
+    workspace.release(words)
+    shortest = reduce(DataFrame.union, levels)
+    for _ in range(order - 2):
+        levels.append(shortest := counted(shortest, _deal_continuations))
+    ngrams = reduce(DataFrame.union, levels)
+
+    followers = counted(shortest, partial(_deal_followers, order=order))
+    unigrams = followers.groupBy("model", "address").applyInArrow(_count_unigram_counts, HISTOGRAM)
+    histogram = workspace.store(ngrams.mapInArrow(_count_counts, HISTOGRAM).union(unigrams))
+    constants = workspace.store(_constants(histogram))
+    vocabularies = workspace.store(
+        skew_join(followers.drop("n"), constants.where("n = 1"), ["model"])
+        .groupBy("model", "address")
+        .applyInArrow(_deal_unigrams, NGRAMS)
     )
-    floors = levels[0].where("backoff IS NOT NULL").selectExpr("model", "backoff AS floor")
-    workspace.release(discounts, *levels[1:])
-    return LanguageModels(order, weights, floors)
+    workspace.release(followers, histogram)
+    release = partial(workspace.release, *levels, vocabularies, constants)
+    return LanguageModels(order, n_parts, ngrams.union(vocabularies), constants, release)
 
 
 def score(texts: DataFrame, models: LanguageModels) -> DataFrame:
-    """For each distinct `subject`: its `n_words`, `perplexity` and `repetition`.
+    """A stored table with each distinct `subject`'s `n_words`, `perplexity` and `repetition`.
 
     `texts` has a non-null `text` and the struct `subject`, which identifies it and names its
     `model`. The end of the text is predicted like a word. Perplexity is null if there is no such
     model. Repetition is the share of the longest n-grams that stood earlier in the same text.
-
-    The most frequent n-grams, which would be the join's hot keys, are looked up in a table of
-    bounded size that every task has. All others go to the shard that holds their weights.
     """
-    spark = texts.sparkSession
-    frequent = (
-        models.weights.where(F.col("frequency") >= MIN_FREQUENCY)
-        .orderBy(F.desc("frequency"), "key")
-        .limit(MAX_FREQUENT_NGRAMS)
-        .toArrow()
-    )
-    known = spark.sparkContext.broadcast(
-        (bloom_filter(models.weights), frequent["key"].to_numpy(), frequent["weight"].to_numpy())
-    )
-    n_shards = max(MIN_SHARDS, models.weights.count() // NGRAMS_PER_SHARD)
-    # A corpus much larger than its model asks several replicas of each shard.
-    n_replicas = text_bytes(texts) // (n_shards * TEXT_BYTES_PER_GROUP) + 1
-    sums = "n_rows long, n_words long, n_repeats long, weight double"
-    requests = texts.mapInArrow(
-        partial(_request_weights, order=models.order, known=known, n_shards=n_shards),
-        carrying(texts, "subject", f"{sums}, shard long, keys array<long>"),
-    ).withColumn("replica", F.pmod(F.xxhash64("subject"), F.lit(n_replicas)))
-    shards = models.weights.select("key", "weight").mapInArrow(
-        partial(_pack_shards, n_shards=n_shards),
-        "shard long, keys array<long>, weights array<float>",
-    )
-    if n_replicas > 1:
-        # The few tasks that scan a small model would otherwise write all its replicas.
-        shards = shards.repartition(n_replicas)
-    shards = shards.withColumn("replica", F.expr(f"explode(sequence(0L, {n_replicas - 1}))"))
-    totals = (
-        requests.groupBy("shard", "replica")
-        .cogroup(shards.groupBy("shard", "replica"))
-        .applyInArrow(_add_weights, carrying(texts, "subject", sums))
-        .groupBy("subject")
-        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_words", "n_repeats", "weight")))
-        .withColumn("model", F.col("subject.model"))
+    spark, order, n_parts = texts.sparkSession, models.order, models.n_parts
+    workspace = Workspace(spark, "perplexity")
+    words = workspace.store(
+        _as_word_ids(texts, "subject", order).withColumns(
+            {"model": F.col("subject.model"), "text_no": F.monotonically_increasing_id()}
+        )
     )
-    return skew_join(totals, models.floors, ["model"], "left").selectExpr(
-        "subject",
-        "n_words DIV n_rows AS n_words",
-        "exp(-floor - weight / (n_words + n_rows)) AS perplexity",
-        "n_repeats / (n_words + n_rows) AS repetition",
+    loads = _loads(words, len(n_parts))
+    # A shard that is asked much more than it has learnt gets several replicas.
+    n_replicas = loads * WORD_BYTES // (n_parts * TEXT_BYTES_PER_GROUP) + 1
+    ask = partial(_deal_requests, order=order, n_parts=n_parts, n_replicas=n_replicas)
+    sums = []
+    for shards in _passes(loads):
+        answers = (
+            words.select("model", "text_no", "n_words", "records")
+            .mapInArrow(partial(ask, shards=shards), f"{PARCELS}, model long")
+            .groupBy("model", "address")
+            .cogroup(_replicated(models, shards, n_replicas).groupBy("model", "address"))
+            .applyInArrow(lambda requests, ngrams: _answer(requests, ngrams, order), PARCELS)
+        )
+        blocks = answers.groupBy("address")
+        sums.append(workspace.store(blocks.applyInArrow(_add_weights, WEIGHTS)))
+    totals = reduce(DataFrame.union, sums).groupBy("text_no").agg(F.sum("weight").alias("weight"))
+    floors = models.constants.where("n = 1").select("model", "floor")
+    scores = workspace.store(
+        skew_join(words.join(totals, "text_no", "left"), floors, ["model"], "left")
+        .selectExpr(
+            "subject",
+            "n_words",
+            "exp(-coalesce(weight, 0) / (n_words + 1)) / floor AS perplexity",
+            "n_repeats / (n_words + 1) AS repetition",
+        )
+        .dropDuplicates(["subject"])
     )
+    workspace.release(words, *sums)
+    return scores
+
+
+def _as_word_ids(texts: DataFrame, kept: str, order: int) -> DataFrame:
+    """The column `kept`, `n_words`, `n_repeats` and `records`: ids from start mark to end mark."""
+    schema = carrying(texts, kept, "n_words long, n_repeats long, records binary")
+    return texts.mapInArrow(partial(_identify_words, kept=kept, order=order), schema)
+
+
+def _loads(words: DataFrame, n_shards: int) -> np.ndarray:
+    """How many of the words fall to each shard."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            loads = np.bincount(_shard(unpack(batch, np.uint32), n_shards))
+            yield pa.record_batch({"shard": np.arange(len(loads)), "load": loads})
+
+    counts = words.select("records").mapInArrow(count, "shard long, load long")
+    summed = counts.groupBy("shard").agg(F.sum("load").alias("load")).toArrow()
+    loads = np.zeros(n_shards, np.int64)
+    loads[summed["shard"].to_numpy()] = summed["load"].to_numpy()
+    return loads
 
 
-def _discounts(counts: Sequence[DataFrame]) -> DataFrame:
+def _passes(loads: np.ndarray) -> list[range]:
+    """All shards, in ranges of about equal load."""
+    n_passes = min(MAX_PASSES, loads.sum() // WORDS_PER_PASS + 1)
+    cuts = np.searchsorted(np.cumsum(loads), loads.sum() * np.arange(1, n_passes) / n_passes)
+    return [range(*ends) for ends in pairwise(sorted({0, *cuts.tolist(), len(loads)}))]
+
+
+def _discounts(histogram: DataFrame) -> DataFrame:
     """Per model and order `n`, the `discounts` for counts of 1, 2 and more.
 
     Where too little text gives no valid estimate, the discount is half the count.
     """
-    tagged = [
-        level.select("model", "count", F.lit(n).alias("n")) for n, level in enumerate(counts, 1)
-    ]
-    seen = (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy("model", "n")
-        .agg(*(F.expr(f"count_if(count = {k}) AS n{k}") for k in (1, 2, 3, 4)))
+    seen = histogram.groupBy("model", "n").agg(
+        *(F.expr(f"sum(IF(count = {k}, times, 0)) AS n{k}") for k in (1, 2, 3, 4))
     )
     estimates = {
         k: F.expr(f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})")
@@ -168,150 +189,253 @@ def _discounts(counts: Sequence[DataFrame]) -> DataFrame:
     return seen.select("model", "n", F.array(*valid).alias("discounts"))
 
 
-def _interpolated(counted: DataFrame, words: Sequence[str], lower: DataFrame | None) -> DataFrame:
-    """Each n-gram's `probability`, and the log `gain` of that over backing off.
+def _constants(histogram: DataFrame) -> DataFrame:
+    """The discounts, with each model's `total` of unigram counts and its `floor`.
 
-    One n-gram of each context has its log `backoff`, which for unigrams includes the uniform
-    probability. A window holds the words seen after one context: a vocabulary at most.
+    The floor is what the unigrams' discounts set free, shared among all possible words.
     """
-    context = Window.partitionBy("model", *words[1:])
-    discount = F.expr("discounts[int(least(count, 3)) - 1]")
-    total = F.sum("count").over(context)
-    rows = counted.select(
-        "model",
-        *words,
-        "frequency",
-        ((F.col("count") - discount) / total).alias("own"),
-        (F.sum(discount).over(context) / total).alias("backoff"),
-        (F.min("w0").over(context) == F.col("w0")).alias("opens_context"),
+    discounts = _discounts(histogram)
+    freed = "sum(discounts[int(least(count, 3)) - 1] * times) / sum(count * times)"
+    floors = (
+        skew_join(histogram.where("n = 1"), discounts, ["model", "n"])
+        .groupBy("model")
+        .agg(
+            F.expr("sum(count * times) AS total"),
+            F.expr(f"{freed} / (sum(times) + {UNSEEN_WORDS}) AS floor"),
+        )
+    )
+    return discounts.join(floors, "model")
+
+
+def _replicated(models: LanguageModels, shards: range, n_replicas: np.ndarray) -> DataFrame:
+    """The n-grams of `shards` with their constants, at every address that is asked for them."""
+    layout = models.ngrams.sparkSession.createDataFrame(
+        pa.table(
+            {"shard": shards, "n_parts": models.n_parts[shards], "n_replicas": n_replicas[shards]}
+        )
     )
-    if lower is None:
-        uniform = 1 / (F.count("*").over(context) + UNSEEN_WORDS)
-        rows = rows.withColumns({"backoff": F.col("backoff") * uniform, "lower": F.lit(1.0)})
-    else:
-        shorter = ["model", *words[:-1]]
-        rows = rows.join(lower.select(*shorter, F.col("probability").alias("lower")), shorter)
-    return rows.selectExpr(
-        "model",
-        *words,
-        "frequency",
-        "float(own + backoff * lower) AS probability",
-        "float(ln(1 + own / (backoff * lower))) AS gain",
-        "IF(opens_context, float(ln(backoff)), NULL) AS backoff",
+    ngrams = (
+        models.ngrams.where(F.col("address").between(shards.start << 32, (shards.stop << 32) - 1))
+        .withColumn("shard", F.shiftright("address", 32))
+        .join(F.broadcast(layout), "shard")
     )
+    last = "shiftleft(shard, 32) + n_parts * n_replicas - 1"
+    addresses = F.expr(f"explode(sequence(address, {last}, IF(n > 2, n_parts, 1L)))")
+    return skew_join(ngrams, models.constants, ["model", "n"]).withColumn("address", addresses)
+
 
+def _shard(ids: np.ndarray, n_shards: int) -> np.ndarray:
+    return (ids * np.int64(n_shards)) >> 32
 
-def _terms(level: DataFrame, words: Sequence[str]) -> DataFrame:
-    """What one order adds to the weights: a gain per n-gram, and a backoff per context."""
 
-    def keyed(rows: DataFrame, ngram: Sequence[str], weight: str, frequency: str) -> DataFrame:
-        terms = rows.selectExpr("model", *ngram, f"{weight} AS weight", f"{frequency} AS frequency")
-        schema = "key long, weight float, frequency long"
-        return terms.mapInArrow(partial(_key_terms, words=ngram), schema)
+def _addresses(ngrams: np.ndarray, n_parts: np.ndarray) -> np.ndarray:
+    shard = _shard(ngrams[:, 1], len(n_parts))
+    return (shard << 32) + (ngrams[:, 2] % n_parts[shard] if ngrams.shape[1] > 2 else 0)
 
-    gains = keyed(level, words, "gain", "frequency")
-    if len(words) == 1:
-        return gains
-    return gains.unionByName(keyed(level.where("backoff IS NOT NULL"), words[1:], "backoff", "0L"))
 
+def _keys(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """An unsigned 64-bit hash of each row of these columns of word ids."""
+    return reduce(lambda key, column: scramble(key + column), columns, KEY_SEED)
 
-def _ngram_columns(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """For each start mark, word and end mark: its row, and the ids of the words up to it."""
-    words = Words(texts)
-    lengths = words.counts + 2
-    row, position = np.repeat(np.arange(len(texts)), lengths), positions_within(lengths)
-    ids = np.where(position == 0, START, END).astype(np.uint32)
-    ids[(position > 0) & (position < lengths[row] - 1)] = np.maximum(words.hashes() >> 32, END + 1)
-    shifted = [np.where(position >= back, np.roll(ids, back), START) for back in range(order)]
-    return row, [column.view(np.int32) for column in shifted]
 
+def _records(parcels: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    return unpack(parcels, np.uint32).reshape(-1, width)
 
-def _ngram_keys(model: np.ndarray, columns: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """The unsigned keys of the n-grams made of the first column, the first two, and so on."""
-    key = scramble(model.view(np.uint64) ^ KEY_SEED)
-    for column in columns:
-        key = scramble(key + column.view(np.uint32))
-        yield key
 
+def _summed(ngrams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """The distinct `ngrams`, each followed by its sum of `counts`, or by how often it occurs."""
+    codes, distinct = pd.factorize(_keys(ngrams.T))
+    places = np.empty(len(distinct), np.int64)
+    places[codes] = np.arange(len(codes))
+    sums = pa.array(np.bincount(codes, counts)).cast(pa.uint32())
+    return np.column_stack((ngrams.take(places, axis=0), sums))
 
-def _list_ngrams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+
+def _by_value(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    values = batch[column].to_numpy()
+    for value in np.unique(values):
+        yield int(value), batch.filter(values == value)
+
+
+def _identify_words(
+    batches: Iterable[pa.RecordBatch], kept: str, order: int
+) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        row, columns = _ngram_columns(batch["text"], order)
-        words = {f"w{distance}": column for distance, column in enumerate(columns)}
+        words = Words(batch["text"])
+        lengths = words.counts + 2
+        row, position = np.repeat(np.arange(len(batch)), lengths), positions_within(lengths)
+        ids = np.where(position == 0, START, END).astype(np.uint32)
+        inner = (position > 0) & (position < lengths[row] - 1)
+        ids[inner] = np.maximum(words.hashes() >> 32, END + 1)
+        keys = _keys(np.where(position >= back, np.roll(ids, back), START) for back in range(order))
+        longest = np.sort((keys << ROW_BITS) | row.view(np.uint64))
+        repeats = longest[1:][longest[1:] == longest[:-1]].view(np.int64) % (1 << int(ROW_BITS))
         yield pa.record_batch(
-            {"model": batch["model"].take(row), **words}
-        ).filter(columns[0] != START)
+            {
+                kept: batch[kept],
+                "n_words": words.counts,
+                "n_repeats": np.bincount(repeats, minlength=len(batch)),
+                "records": cut_bytes(ids, offsets_of(lengths)[:-1] * WORD_BYTES),
+            }
+        )
+
 
+def _ngrams_in(
+    texts: pa.RecordBatch, order: int, shards: range, n_shards: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the n-gram in which each word or mark of `shards` is w1. START follows END."""
+    ids, offsets = unpack(texts, np.uint32), offsets_of(texts["n_words"].to_numpy() + 2)
+    low, high = (-((-shard << 32) // n_shards) for shard in (shards.start, shards.stop))
+    places = np.flatnonzero((ids >= low) & (ids <= high - 1))
+    row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(places, offsets)))
+    around = [np.maximum(places + 1 - back, offsets[row]) for back in range(max(order, 2))]
+    return row, np.column_stack([ids.take(column, mode="wrap") for column in around])
 
-def _key_terms(batches: Iterable[pa.RecordBatch], words: Sequence[str]) -> Iterator[pa.RecordBatch]:
+
+def _stored_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The records of counted `NGRAMS` in small steps, each with its `model` and `n`."""
     for batch in batches:
-        *_, key = _ngram_keys(batch["model"].to_numpy(), (batch[word].to_numpy() for word in words))
-        yield batch.select(["weight", "frequency"]).add_column(
-            0, "key", pa.array(key.view(np.int64))
-        )
+        for start in range(0, len(batch), PARCELS_PER_STEP):
+            for model, own in _by_value(batch.slice(start, PARCELS_PER_STEP), "model"):
+                for n, level in _by_value(own, "n"):
+                    yield model, n, _records(level, n + 1)
 
 
-def _request_weights(
-    batches: Iterable[pa.RecordBatch], order: int, known: Broadcast, n_shards: int
+def _deal_ngrams(
+    batches: Iterable[pa.RecordBatch], order: int, shards: range, n_parts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """For each text, one row with the sums known here, and one per shard with keys to look up."""
-    cells, frequent_keys, frequent_weights = known.value
-    frequent = pd.Index(frequent_keys)
-    for batch in small_batches(batches):
-        subject, n = batch["subject"], len(batch)
-        row, columns = _ngram_columns(batch["text"], order)
-        keys = list(_ngram_keys(subject.field("model").to_numpy()[row], columns))
-        longest = np.sort((keys[-1] << ROW_BITS) | row.view(np.uint64))
-        repeats = longest[1:][longest[1:] == longest[:-1]].view(np.int64) % (1 << int(ROW_BITS))
+    for batch in batches:
+        for model, texts in _by_value(batch, "model"):
+            _, ngrams = _ngrams_in(texts, order, shards, len(n_parts))
+            yield from _dealt(_summed(ngrams[ngrams[:, 0] != START]), model, n_parts)
 
-        likely = [may_contain(cells, key) for key in keys]
-        key = np.concatenate([k[hit] for k, hit in zip(keys, likely, strict=True)]).view(np.int64)
-        asker = np.concatenate([row[hit] for hit in likely])
-        found = frequent.get_indexer(key)
-        here = found >= 0
-        yield _requests(
-            subject,
-            np.arange(n) % n_shards,
-            list_array(key[:0], np.zeros(n, np.int64)),
-            n_rows=np.ones(n, np.int64),
-            n_words=np.bincount(row, minlength=n) - 2,
-            n_repeats=np.bincount(repeats, minlength=n),
-            weight=np.bincount(asker[here], frequent_weights[found[here]], n).astype(float),
-        )
 
-        key, address = key[~here], asker[~here] * n_shards + key[~here] % n_shards
-        by_address = np.argsort(address)
-        starts = run_starts(address[by_address])
-        asker, shard = np.divmod(address[by_address[starts]], n_shards)
-        lists = list_array(key[by_address], run_lengths(starts, len(key)))
-        yield _requests(subject.take(asker), shard, lists)
+def _deal_continuations(
+    batches: Iterable[pa.RecordBatch], n_parts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Below the top order, an n-gram counts the different words that precede it."""
+    for model, n, records in _stored_ngrams(batches):
+        yield from _dealt(_summed(records[:, : n - 1]), model, n_parts)
+
+
+def _dealt(records: np.ndarray, model: int, n_parts: np.ndarray) -> list[pa.RecordBatch]:
+    ngrams = records[:, :-1]
+    return pack(records, _addresses(ngrams, n_parts), model=model, n=ngrams.shape[1]).to_batches()
+
+
+def _add_counts(group: pa.Table) -> pa.Table:
+    model, address, n = (group[name][0].as_py() for name in ("model", "address", "n"))
+    records = _records(group, n + 1)
+    records = _summed(records[:, :n], records[:, n])
+    # Records compress better beside others of their context.
+    by_context = np.argsort((records[:, 1].astype(np.uint64) << 32) | records[:, n - 1])
+    return pack(records.take(by_context, axis=0), np.full(len(records), address), model=model, n=n)
+
+
+def _deal_followers(
+    batches: Iterable[pa.RecordBatch], order: int, n_parts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Tell each w0's shard which shards have bigrams of it, and what these add to its count."""
+    for model, _, bigrams in _stored_ngrams(batches):
+        holders = _shard(bigrams[:, 1], len(n_parts)).astype(np.uint32)
+        counts = bigrams[:, 2] if order == 1 else None
+        records = _summed(np.column_stack((bigrams[:, 0], holders)), counts)
+        addresses = _shard(records[:, 0], len(n_parts)) << 32
+        yield from pack(records, addresses, model=model, n=2).to_batches()
+
 
+def _count_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for model, n, records in _stored_ngrams(batches):
+        yield from _histogram(model, n, records[:, n]).to_batches()
 
-def _requests(
-    subject: pa.Array, shard: np.ndarray, keys: pa.Array, **sums: np.ndarray
-) -> pa.RecordBatch:
-    zero = np.zeros(len(subject), np.int64)
-    zeros = {"n_rows": zero, "n_words": zero, "n_repeats": zero, "weight": zero.astype(float)}
-    return pa.record_batch({"subject": subject, **zeros, **sums, "shard": shard, "keys": keys})
 
+def _count_unigram_counts(followers: pa.Table) -> pa.Table:
+    records = _records(followers, 3)
+    _, counts = _summed(records[:, :1], records[:, 2]).T
+    return _histogram(followers["model"][0].as_py(), 1, counts)
 
-def _pack_shards(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Gather each batch's weights by shard, since a row per weight would double the shuffle."""
+
+def _histogram(model: int, n: int, counts: np.ndarray) -> pa.Table:
+    count, times = np.unique(counts.astype(np.int64), return_counts=True)
+    labels = {"model": np.full_like(count, model), "n": np.full_like(count, n)}
+    return pa.table({**labels, "count": count, "times": times})
+
+
+def _deal_unigrams(followers: pa.Table) -> pa.Table:
+    """Send each word's probability to its own shard, and to those that have bigrams of it."""
+    (group,) = followers.drop_columns("records").slice(0, 1).to_pylist()
+    records, own = _records(followers, 3), group["address"]
+    ids, counts = _summed(records[:, :1], records[:, 2]).T
+    discount = np.array(group["discounts"])[np.minimum(counts, 3) - 1]
+    probabilities = (counts - discount) / group["total"] + group["floor"]
+    unigrams = np.column_stack((ids, probabilities.astype(np.float32).view(np.uint32)))
+    holders = records[:, 1].astype(np.int64) << 32
+    copies = unigrams[pd.Index(ids).get_indexer(records[holders != own, 0])]
+    addresses = np.append(np.full(len(ids), own), holders[holders != own])
+    return pack(np.concatenate((unigrams, copies)), addresses, model=group["model"], n=1)
+
+
+def _with_text_numbers(values: np.ndarray, text_no: np.ndarray) -> np.ndarray:
+    return np.column_stack((values, text_no.view(np.uint32).reshape(-1, 2)))
+
+
+def _sums_by_text(records: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct text numbers with which `records` end, and the sum of each one's `weights`."""
+    codes, text_no = pd.factorize(records[:, -2:].flatten().view(np.int64))
+    return text_no, np.bincount(codes, weights)
+
+
+def _deal_requests(
+    batches: Iterable[pa.RecordBatch],
+    order: int,
+    shards: range,
+    n_parts: np.ndarray,
+    n_replicas: np.ndarray,
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shard = batch["key"].to_numpy() % n_shards
-        by_shard = np.argsort(shard)
-        shards, lengths = np.unique(shard, return_counts=True)
-        keys, weights = (
-            list_array(column.to_numpy()[by_shard], lengths) for column in batch.columns
+        for model, texts in _by_value(batch, "model"):
+            row, ngrams = _ngrams_in(texts, order, shards, len(n_parts))
+            text_no, addresses = texts["text_no"].to_numpy()[row], _addresses(ngrams, n_parts)
+            shard = addresses >> 32
+            addresses += text_no % n_replicas[shard] * n_parts[shard]
+            requests = _with_text_numbers(ngrams, text_no)
+            yield from pack(requests, addresses, model=model).to_batches()
+
+
+def _answer(requests: pa.Table, ngrams: pa.Table, order: int) -> pa.Table:
+    """What the n-grams at one address add to each text's log probability, beyond the floor.
+
+    A request gains the ratio by which its context lifts w0, and that of w1 to the floor. If the
+    shard does not know w0, the first is a product of backoffs, in which w0's probability cancels.
+    """
+    if not (len(requests) and len(ngrams)):
+        return requests.select(["address", "records"]).schema.empty_table()
+    asked = _records(requests, max(order, 2) + 2)
+    floor, lengths = ngrams["floor"][0].as_py(), ngrams["n"].to_numpy()
+    ids, probabilities = _records(ngrams.filter(lengths == 1), 2).T
+    # What is absent gets the index -1, and so the value appended for it.
+    known, unigram = pd.Index(ids), np.append(probabilities.view(np.float32).astype(float), floor)
+    probability = alone = unigram[known.get_indexer(asked[:, 0])]
+    for n in range(2, min(order, lengths.max()) + 1):
+        level = ngrams.filter(lengths == n)
+        *words, counts = _records(level, n + 1).T
+        discount = np.array(level["discounts"][0].as_py())[np.minimum(counts, 3) - 1]
+        context, contexts = pd.factorize(context_keys := _keys(words[1:]))
+        totals = np.bincount(context, counts)
+        own = np.append((counts - discount) / totals[context], 0)
+        backoff = np.append(np.bincount(context, discount) / totals, 1)
+        wanted = _keys(asked.T[1:n])
+        probability = (
+            own[pd.Index(context_keys + words[0]).get_indexer(wanted + asked[:, 0])]
+            + backoff[pd.Index(contexts).get_indexer(wanted)] * probability
         )
-        yield pa.record_batch({"shard": shards, "keys": keys, "weights": weights})
+    gains = np.log(probability / alone * unigram[known.get_indexer(asked[:, 1])] / floor)
+    text_no, weights = _sums_by_text(asked, gains)
+    answers = _with_text_numbers(weights.astype(np.float32).view(np.uint32), text_no)
+    return pack(answers, text_no // TEXTS_PER_BLOCK)
 
 
-def _add_weights(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    keys, lengths = flat_lists(requests["keys"])
-    # An absent key gets the index -1, and so the zero at the end.
-    weights = np.append(flat_lists(shard["weights"])[0], 0)
-    found = weights[pd.Index(flat_lists(shard["keys"])[0]).get_indexer(keys)]
-    added = np.bincount(np.repeat(np.arange(len(requests)), lengths), found, len(requests))
-    answers = requests.select(["subject", "n_rows", "n_words", "n_repeats"])
-    return answers.append_column("weight", pa.array(requests["weight"].to_numpy() + added))
+def _add_weights(answers: pa.Table) -> pa.Table:
+    records = _records(answers, 3)
+    text_no, weights = _sums_by_text(records, records[:, 0].view(np.float32))
+    return pa.table({"text_no": text_no, "weight": weights})

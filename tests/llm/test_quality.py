@@ -8,7 +8,7 @@ import pytest
 
 from opsflow.llm import kneser_ney
 from opsflow.llm.quality import classify_quality, drop_low_quality, trusted_sample
-from opsflow.llm.queries import read_corpus_table
+from opsflow.llm.queries import read_corpus_table, trusted_documents
 from tests.llm import corpus
 from tests.support import table_rows
 
@@ -70,6 +70,22 @@ def test_perplexities_equal_the_recursion(spark, monkeypatch, order, bytes_per_g
             assert perplexity is None
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_passes_and_parts_of_a_common_word_change_no_perplexity(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "NGRAMS_PER_SHARD", 60)
+    monkeypatch.setattr(kneser_ney, "WORDS_PER_PASS", 1_000)
+    texts = [corpus.prose(n, 60, vocabulary=50) for n in range(40)]
+    schema = pa.schema({"model": pa.int64(), "text": pa.string()})
+    models = kneser_ney.train(corpus.frame(spark, schema, [(1, t) for t in texts[:25]]), order)
+    asked = corpus.frame(spark, schema, [(1, text) for text in texts[20:]])
+    scores = kneser_ney.score(asked.selectExpr("struct(*) AS subject", "text"), models).collect()
+    textbook = TextbookModel(texts[:25], order)
+    assert models.n_parts.max() > 1
+    assert {row.subject.text: row.perplexity for row in scores} == pytest.approx(
+        {text: textbook.perplexity(text) for text in texts[20:]}, rel=1e-4
+    )
+
+
 def test_the_recursion_sums_to_one():
     model = TextbookModel([corpus.prose(n, 60, vocabulary=50) for n in range(20)], 3)
     for context in [("<s>", "<s>"), ("w1", "w2"), ("never", "w1")]:
@@ -117,6 +133,22 @@ def test_junk_in_a_third_of_all_rows_does_not_lift_the_threshold(spark):
     assert sorted(map(tuple, verdicts)) == [(n, n < 100) for n, *_ in clean + junk]
 
 
+def test_every_document_with_a_good_label_is_trusted(spark, tmp_path):
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "'text' AS text", "'en' AS lang")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 9500) AS quality", "int(doc_id < 500) AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    trusted = trusted_documents(docs, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in trusted) == list(range(500, 9_500))
+
+
+def test_trusted_texts_outside_the_corpus_set_its_threshold(spark):
+    trusted = corpus.documents(spark, [(n, corpus.prose(n, 80, "n", 30)) for n in range(40)])
+    # The junk is made up for this test.
+    rows = [(0, corpus.prose("new", 80, "n", 30)), *((n, corpus.prose(n, 80)) for n in (1, 2, 3))]
+    verdicts = classify_quality(corpus.documents(spark, rows), trusted).select("doc_id", "keep")
+    assert sorted(map(tuple, verdicts.collect())) == [(n, n == 0) for n in range(4)]
+
+
 def test_the_training_sample_is_bounded_and_balanced(spark):
     docs = corpus.documents(spark, [(n, "text", "rare" if n < 60 else None) for n in range(2000)])
     languages = Counter(row.lang for row in trusted_sample(docs, docs, 80).collect())
