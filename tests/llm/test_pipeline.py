@@ -31,6 +31,15 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+def test_the_quality_stage_learns_from_every_trusted_document(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "drop_low_quality", lambda docs, trusted: trusted)
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "'text' AS text", "'en' AS lang")
+    labels = docs.where("doc_id < 9000").selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    trusted = corpus_pipeline.filter_quality(spark, docs, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in trusted) == list(range(9_000))
+
+
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     item, banner = corpus.prose("item", 30), corpus.prose("banner", 10)
     texts = {n: f"{banner}\n{corpus.prose(n, 150)}" for n in range(60)}
