@@ -28,11 +28,12 @@ IS_SWITCH = f"v IN ('{ON}', '{OFF}')"
 QUANTILE_ACCURACY = 1000
 
 
-def _answered(commands: DataFrame, acks: DataFrame) -> DataFrame:
+def _answered(commands: DataFrame, acks: DataFrame, **also: Column) -> DataFrame:
     """Add the `outcome`, `response` and `acked_at` of each command's latest answer."""
-    return commands.join(latest(acks, COMMAND, ACK_ORDER), COMMAND, "left").selectExpr(
+    return commands.join(latest(acks, COMMAND, ACK_ORDER, **also), COMMAND, "left").selectExpr(
         *commands.columns,
         "CASE WHEN ok THEN 'ok' WHEN ack_id IS NULL THEN 'no_ack' ELSE 'failed' END AS outcome",
+        *also,
         "response",
         "acked_at",
     )
@@ -45,6 +46,11 @@ def command_outcomes(commands: DataFrame, acks: DataFrame) -> DataFrame:
     return answered.select(*commands.columns, "outcome", "n_acks", "response", "acked_at")
 
 
+def outcomes_of_distinct_acks(commands: DataFrame, acks: DataFrame) -> DataFrame:
+    """`command_outcomes` where no `ack_id` comes twice, so that one pass over `acks` is enough."""
+    return _answered(commands, acks, n_acks=F.count("ack_id")).fillna(0, ["n_acks"])
+
+
 def power_off_outcomes(site_days: DataFrame, registry: DataFrame, acks: DataFrame) -> DataFrame:
     """Every evening command with its `outcome` and the device's `response`."""
     answered = _answered(off_commands(site_days, registry), acks.where(f"v = '{OFF}'"))

@@ -230,8 +230,9 @@ class RoomOperations(MultiSourceJob):
         booked = bookings.rooms_of_locations(counted, self._keyword)
         available = materialize(rooms.available_rooms(booked, planned, registry))
         commands = rooms.commands(available, planned, registry)
-        outcomes = devices.command_outcomes(commands, self._inputs["command_acks"].read(days))
-        compared = rooms.reconcile(available, planned)
+        acks = self._inputs["command_acks"].read(days)
+        outcomes = devices.outcomes_of_distinct_acks(commands, acks)
+        compared = materialize(rooms.reconcile(available, planned))
         together(
             self.spark,
             lambda: self.commands.replace(outcomes, days),

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from opsflow.operators.devices import command_outcomes, outcomes_of_distinct_acks
 from opsflow.operators.lessons import clash_groups, clashes
 from opsflow.operators.relational import skew_join
 from opsflow.operators.rooms import off_commands
@@ -37,6 +38,22 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not(spark, configure):
     assert "skew=true" in final_plan(skew_join(rows, sizes, ["key"]).groupBy("key").sum())
 
 
+def test_distinct_answers_are_joined_to_their_commands_once(spark):
+    key = ["1L AS site_id", "DATE '2025-03-03' AS day", "'0' AS v"]
+    commands = spark.range(4).selectExpr(*key, "id AS room")
+    acks = spark.range(8).selectExpr(
+        *key,
+        "id % 3 AS room",
+        "id AS ack_id",
+        "timestamp_seconds(id DIV 4) AS acked_at",
+        "id % 2 = 0 AS ok",
+        "string(id) AS response",
+    )
+    outcomes = outcomes_of_distinct_acks(commands, acks)
+    assert final_plan(outcomes).count("Join") == 1
+    assert sorted(outcomes.collect()) == sorted(command_outcomes(commands, acks).collect())
+
+
 def test_a_skew_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="id"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
