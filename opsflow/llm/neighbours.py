@@ -11,6 +11,7 @@ broadcast.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil, isqrt
 
 import numpy as np
@@ -38,6 +39,7 @@ EARLY_PASSES = 2
 VALUES_PER_SHARD = 1 << 23
 MIN_CANDIDATES_PER_GROUP = 1 << 21
 MAX_CANDIDATES_PER_GROUP = 1 << 25
+NO_NODE = np.uint32(0xFFFFFFFF)
 OFFER = np.dtype([("node", np.uint32), ("neighbour", np.uint32), ("score", float)])
 
 
@@ -247,55 +249,59 @@ def _hop(
 ) -> DataFrame:
     """Follow the links of the `n_open` nodes in all frontiers.
 
-    A `tile` is one block of walks with one shard of the graph. Shard s has every node that leaves
-    the remainder s, and knows it by the quotient, its place.
+    Shard s of the graph has every node that leaves the remainder s, and knows it by the quotient,
+    its place. More work makes more and smaller shards, so no node is ever copied. A walk goes only
+    to the shards that it needs: first for links, then for the scores of what is new to it.
     """
     dimension, cores = graph.dimension, walks.sparkSession.sparkContext.defaultParallelism
-    n_shards = ceil(graph.n_nodes * max(dimension, graph.max_links) / VALUES_PER_SHARD)
     n_candidates = n_open * graph.max_links
+    by_size = graph.n_nodes * max(dimension, graph.max_links) / VALUES_PER_SHARD
+    by_work = n_candidates / MAX_CANDIDATES_PER_GROUP
     filling = min(cores, n_candidates / MIN_CANDIDATES_PER_GROUP)
-    n_blocks = ceil(max(filling, n_candidates / MAX_CANDIDATES_PER_GROUP) / n_shards)
-    n_tiles = n_blocks * n_shards
-    going, id_type = walks.where("size(frontier) > 0"), dict(walks.dtypes)["query_id"]
-
-    def visits(nodes: str, *columns: str) -> DataFrame:
-        own = f"filter({nodes}, node -> node % {n_shards} = shard)"
-        return going.selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard").selectExpr(
-            f"pmod(xxhash64(query_id), {n_blocks}) * {n_shards} + shard AS tile",
-            "query_id",
-            f"transform({own}, node -> int(node DIV {n_shards})) AS places",
-            *columns,
-        )
+    n_shards = min(graph.n_nodes, ceil(max(by_size, by_work, filling)))
+    going, types = walks.where("size(frontier) > 0"), dict(walks.dtypes)
+    query_id = f"query_id {types['query_id']}"
 
-    def tiles(rows: DataFrame) -> GroupedData:
-        return _grouped(rows, n_tiles, tile=F.col("tile"))
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return _grouped(rows, n_shards, shard=F.col("shard"))
 
     def shards(column: str) -> GroupedData:
-        tile = f"explode(sequence(node % {n_shards}, {n_tiles - 1}L, {n_shards}L)) AS tile"
-        return tiles(graph.nodes.selectExpr("node", column, tile))
+        return by_shard(graph.nodes.selectExpr("node", column, f"node % {n_shards} AS shard"))
 
     def by_walk(rows: DataFrame) -> GroupedData:
-        return _grouped(rows, n_tiles, block=F.pmod(F.xxhash64("query_id"), F.lit(n_tiles)))
+        block = F.pmod(F.xxhash64("query_id"), F.lit(n_shards))
+        return _grouped(rows.toDF(*rows.columns), n_shards, block=block)
 
-    candidates = (
-        tiles(visits("frontier").where("size(places) > 0"))
+    needed = f"array_distinct(transform(frontier, node -> node % {n_shards}))"
+    visits = going.selectExpr("*", f"explode({needed}) AS shard").selectExpr(
+        "shard", "query_id", f"filter(frontier, node -> node % {n_shards} = shard) AS nodes"
+    )
+    linked = (
+        by_shard(visits)
         .cogroup(shards("links"))
         .applyInArrow(
-            lambda walks, shard: _follow_links(walks, shard, n_shards),
-            f"tile long, query_id {id_type}, places array<int>",
+            lambda visits, shard: _follow_links(visits, shard, n_shards),
+            f"{query_id}, nodes binary",
+        )
+    )
+    candidates = (
+        by_walk(going)
+        .cogroup(by_walk(linked))
+        .applyInArrow(
+            lambda going, linked: _deal_candidates(going, linked, width, n_shards),
+            f"shard long, {query_id}, vector {types['vector']}, bar double, places binary",
         )
     )
-    bar = f"coalesce(get(scores, {width - 1}), double('-Infinity')) AS bar"
     found = (
-        tiles(visits("beam", "vector", bar).unionByName(candidates, allowMissingColumns=True))
+        by_shard(candidates)
         .cogroup(shards("vector"))
         .applyInArrow(
             lambda asked, shard: _score_candidates(asked, shard, width, dimension),
-            f"query_id {id_type}, nodes array<long>, scores array<double>",
+            f"{query_id}, nodes array<long>, scores array<double>",
         )
     )
     moved = (
-        by_walk(going.toDF(*going.columns))
+        by_walk(going)
         .cogroup(by_walk(found))
         .applyInArrow(lambda going, found: _advance(going, found, watched, width), walks.schema)
     )
@@ -404,53 +410,62 @@ def _lists_by_query(rows: pa.Table, column: str) -> dict[object, list[np.ndarray
     return lists
 
 
-def _follow_links(walks: pa.Table, shard: pa.Table, n_shards: int) -> pa.Table:
-    """Per walk and tile, the `places` that its frontier in this shard links to."""
+def _distinct(nodes: np.ndarray) -> np.ndarray:
+    nodes = np.sort(nodes, axis=None)
+    return nodes[run_starts(nodes)]
+
+
+def _follow_links(visits: pa.Table, shard: pa.Table, n_shards: int) -> pa.Table:
+    """Per walk, the `nodes` that its frontier in this shard links to, as 32-bit numbers."""
     links, lengths = flat_lists(shard.sort_by("node")["links"])
-    # The shard is in the high half, so sorting also gathers each shard's places.
-    links = _padded(((links % n_shards) << 32) | (links // n_shards), lengths, lengths.max(), -1)
-    bounds = np.arange(n_shards + 1) << 32
-    places, counts = [np.empty(0, np.int32)], np.zeros((len(walks), n_shards), np.int64)
-    for walk, frontier in enumerate(walks["places"].to_numpy()):
-        met = np.sort(links[frontier], axis=None)
-        met = met[run_starts(met)]
-        cuts = np.searchsorted(met, bounds)
-        places.append(met[cuts[0] :].astype(np.int32))
-        counts[walk] = np.diff(cuts)
-    walk, target = np.nonzero(counts)
+    links = _padded(links, lengths, lengths.max(), NO_NODE)
+    linked = []
+    for frontier in visits["nodes"].to_numpy():
+        met = _distinct(links[frontier // n_shards])
+        linked.append(met[met != NO_NODE].tobytes())
+    return pa.table({"query_id": visits["query_id"], "nodes": pa.array(linked, pa.binary())})
+
+
+def _deal_candidates(walks: pa.Table, linked: pa.Table, width: int, n_shards: int) -> pa.Table:
+    """Per walk and shard, the `places` of the `linked` nodes that are not in the walk's beam."""
+    parts = _lists_by_query(linked, "nodes")
+    rows, shards, places = [], [], []
+    for row, (query_id, beam) in enumerate(
+        zip(walks["query_id"].to_pylist(), walks["beam"].to_numpy(), strict=True)
+    ):
+        met = _distinct(np.frombuffer(b"".join(parts[query_id]), np.uint32))
+        at = np.minimum(np.searchsorted(met, beam.astype(np.uint32)), len(met) - 1)
+        place, shard = np.divmod(np.delete(met, at[met[at] == beam]), np.uint32(n_shards))
+        # NumPy sorts narrow integers in linear time.
+        order = np.argsort(shard.astype(np.min_scalar_type(n_shards)), kind="stable")
+        place, shard = place[order], shard[order]
+        for start, end in pairwise([*run_starts(shard), len(shard)]):
+            rows.append(row)
+            shards.append(int(shard[start]))
+            places.append(place[start:end].tobytes())
+    rows = np.array(rows, np.int64)
     return pa.table(
         {
-            "tile": shard["tile"][0].as_py() // n_shards * n_shards + target,
-            "query_id": walks["query_id"].take(walk),
-            "places": list_array(np.concatenate(places), counts[walk, target]),
+            "shard": pa.array(shards, pa.int64()),
+            "query_id": walks["query_id"].take(rows),
+            "vector": walks["vector"].take(rows),
+            "bar": _padded(*flat_lists(walks["scores"]), width, -np.inf)[rows, -1],
+            "places": pa.array(places, pa.binary()),
         }
     )
 
 
-def _score_candidates(asked: pa.Table, shard: pa.Table, width: int, dimension: int) -> pa.Table:
-    """Each walk's best `width` candidates in this shard, of those that are new and reach its `bar`.
-
-    `asked` has one row with a walk's `vector` and the `places` of its beam, and any number with the
-    `places` of candidates.
-    """
+def _score_candidates(walks: pa.Table, shard: pa.Table, width: int, dimension: int) -> pa.Table:
+    """Each walk's best `width` candidates in this shard, of those that reach its `bar`."""
     shard = shard.sort_by("node")
     nodes, vectors = shard["node"].to_numpy(), _padded(*flat_lists(shard["vector"]), dimension, 0.0)
-    walks = asked.filter(asked["bar"].is_valid())
-    candidates = _lists_by_query(asked, "places")
-    queries = _padded(*flat_lists(walks["vector"]), dimension, 0.0)
-    turn_of = np.empty(len(shard), np.int32)
     found, found_scores = [], []
-    for query_id, query, beam, bar in zip(
-        walks["query_id"].to_pylist(),
-        queries,
+    for query, places, bar in zip(
+        _padded(*flat_lists(walks["vector"]), dimension, 0.0),
         *(walks[name].to_numpy() for name in ("places", "bar")),
         strict=True,
     ):
-        met = np.concatenate(candidates[query_id], dtype=np.int64)
-        # A place that comes several times keeps one of its turns, and one in the beam none.
-        turn_of[met] = turns = np.arange(len(met), dtype=np.int32)
-        turn_of[beam] = -1
-        met = met[turn_of[met] == turns]
+        met = np.frombuffer(places, np.uint32)
         scores = np.einsum("ij,j->i", vectors.take(met, axis=0), query)
         if len(met) > width:
             bar = max(bar, -np.partition(-scores, width - 1)[width - 1])
@@ -475,8 +490,8 @@ def _advance(walks: pa.Table, found: pa.Table, watched: int, width: int) -> pa.T
         *(walks[name].to_numpy() for name in ("beam", "scores")),
         strict=True,
     ):
-        pool = np.concatenate((beam, *new_nodes[query_id]))
-        scores = np.concatenate((scores, *new_scores[query_id]))
+        pool = np.concatenate((beam, *new_nodes.get(query_id, ())))
+        scores = np.concatenate((scores, *new_scores.get(query_id, ())))
         best = np.lexsort((pool, -scores))[:width]
         is_new = best >= len(beam)
         moved["beam"].append(pool[best])

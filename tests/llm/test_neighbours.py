@@ -66,6 +66,22 @@ def test_small_blocks_and_shards_find_the_same_neighbours(spark, monkeypatch):
     assert recall(whole, dict(enumerate(points)), dict(enumerate(points[:30])), 5) >= 0.9
 
 
+def test_many_walks_do_not_multiply_the_graph(spark, monkeypatch):
+    points = dict(enumerate(np.random.default_rng(2).normal(size=(60, 4)).tolist()))
+    vectors = corpus.frame(spark, VECTORS, points.items())
+    graph, grouped, n_shuffled = build_graph(vectors), neighbours._grouped, set()
+
+    def counted(rows, n_groups, **key):
+        if "node" in rows.columns:
+            n_shuffled.add(rows.count())
+        return grouped(rows, n_groups, **key)
+
+    monkeypatch.setattr(neighbours, "_grouped", counted)
+    monkeypatch.setattr(neighbours, "MAX_CANDIDATES_PER_GROUP", 50_000)
+    assert recall(search(graph, vectors, 5).collect(), points, points, 5) == 1
+    assert n_shuffled == {60}
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [*enumerate(unusable, 100), (None, [9, 9]), *((n, [1, 0]) for n in range(10, 60))]
