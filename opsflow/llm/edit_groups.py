@@ -6,7 +6,8 @@ compared pair by pair, as strings of one symbol per word.
 A gram may also be held by a crowd, such as one template filled with many dates. Its pairs are not
 listed. Each holder is compared with the first, which joins up most groups in linear time. The
 lines of crowds that span several groups go through the filter again, alone and by narrower grams,
-which parts those that only quote the same passage. A crowd that is left even then is cut into
+which parts those that only quote the same passage. What is left is mostly one large group with a
+few outsiders, and only these are compared with the others. A crowd with many outsiders is cut into
 pieces, which are short substrings, and takes two more passes:
 
 1. Each string is compared with the first holder of each of its pieces. This joins up further
@@ -53,13 +54,13 @@ def later_places(
         return spent[-1]
 
     asking, rows = lines.withColumn("tokens", F.split("words", " ")), None
-    crowded = F.col("n_holders") > crowd_size
     for width in gram_widths(min_similarity):
         bands = shared_grams(asking, width, min_similarity, crowd_size)
         holders = reduce(DataFrame.unionByName, map(stored, bands))
-        crowds = holders.where(crowded).select("gram", "id")
-        pairs = likely_pairs(holders.where(~crowded), min_similarity)
-        pairs = stored(pairs.union(_with_first_holder(crowds, "gram")).distinct())
+        # The many grams of one passage have few first holders, so a line is in few crowds.
+        crowds = stored(holders.where("crowd IS NOT NULL").select("crowd", "id").distinct())
+        pairs = likely_pairs(holders.where("crowd IS NULL"), min_similarity)
+        pairs = stored(pairs.union(crowds.where("crowd != id")).distinct())
         if rows is None:
             rows = stored(_spelled_out(lines, pairs))
         rows = stored(_unsettled(crowds, link(pairs, rows)))
@@ -67,8 +68,13 @@ def later_places(
             break
         asking = rows.selectExpr("id", "split(symbols, '') AS tokens", "length(symbols) AS n_words")
     else:
-        pairs = stored(_with_first_holder(stored(_pieces(rows)), "piece", "start"))
-        rows = stored(_unsettled(crowds, link(pairs, rows)))
+        members, few = stored(_members(crowds, rows)), F.col("n_outsiders") <= crowd_size
+        pairs = _with_outsiders(members.where(few), min_similarity)
+        crowds = members.where(~few).select("crowd", "id")
+        if not crowds.isEmpty():
+            pieces = stored(_pieces(_belonging(rows, crowds)))
+            pairs = pairs.union(_with_first_holder(pieces, "piece", "start"))
+        rows = stored(_unsettled(crowds, link(stored(pairs), rows)))
     if not rows.isEmpty():
         pieces = stored(_pieces(rows))
         asked = stored(_rarest(pieces, min_similarity))
@@ -95,6 +101,36 @@ def _spelled_out(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _members(crowds: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each crowd's `rows`, with its `largest` group and the `n_outsiders` that are not in that."""
+    lengths = rows.select("id", "component", F.length("symbols").alias("n_symbols"))
+    members = skew_join(crowds, lengths, ["id"])
+    largest = (
+        members.groupBy("crowd", "component")
+        .count()
+        .groupBy("crowd")
+        .agg(
+            F.expr("max(struct(count, component)).component AS largest"),
+            F.expr("sum(count) - max(count) AS n_outsiders"),
+        )
+    )
+    return skew_join(members, largest.where("n_outsiders > 0"), ["crowd"])
+
+
+def _with_outsiders(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Pair each outsider's id with those of its crowd's other groups, if about equally long."""
+    low = _end(members.where("component != largest"), "low", key="crowd")
+    high = _end(members, "high", key="crowd")
+    n_edits = allowed_edits(F.greatest("low_n_symbols", "high_n_symbols"), min_similarity)
+    return (
+        skew_join(high, low, ["crowd"])
+        .where("high_component = high_largest OR low_component < high_component")
+        .where(F.expr("greatest(1, abs(low_n_symbols - high_n_symbols))") <= n_edits)
+        .select("low_id", "high_id")
+        .distinct()
+    )
+
+
 def _with_first_holder(rows: DataFrame, *keys: str) -> DataFrame:
     """Pair each row's id with the first id that has the same `keys`."""
     leaders = rows.groupBy(*keys).agg(F.min("id").alias("low_id"))
@@ -180,11 +216,14 @@ def _regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
 def _unsettled(crowds: DataFrame, rows: DataFrame) -> DataFrame:
     """The `rows` that belong to a crowd which spans several groups."""
     members = skew_join(crowds, rows.drop("symbols"), ["id"])
-    split = members.groupBy("gram").agg(F.expr("min(component) != max(component) AS split"))
-    wanted = skew_join(crowds, split.where("split"), ["gram"], "left_semi").select("id").distinct()
-    return skew_join(rows, wanted, ["id"], "left_semi")
+    split = members.groupBy("crowd").agg(F.expr("min(component) != max(component) AS split"))
+    return _belonging(rows, skew_join(crowds, split.where("split"), ["crowd"], "left_semi"))
+
+
+def _belonging(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    return skew_join(rows, crowds.select("id").distinct(), ["id"], "left_semi")
 
 
-def _end(rows: DataFrame, end: str) -> DataFrame:
-    """Name `rows` as one end of a pair: any column but `piece` becomes `end_<name>`."""
-    return rows.toDF(*(name if name == "piece" else f"{end}_{name}" for name in rows.columns))
+def _end(rows: DataFrame, end: str, key: str = "piece") -> DataFrame:
+    """Name `rows` as one end of a pair: any column but `key` becomes `end_<name>`."""
+    return rows.toDF(*(name if name == key else f"{end}_{name}" for name in rows.columns))

@@ -44,11 +44,15 @@ def shared_grams(
     `lines` has a unique `id`, its words in the array `tokens`, and `n_words`. The prefixes of two
     similar, unequal lines share at least the smaller of their `n_sure` grams, which is 1 or more.
 
+    Over `crowd_size` holders are a `crowd`, named by its first id. For other grams that is null.
+
     The result comes in one part per band of lengths. If they are stored one after the other, only
     one band's grams are on disk at a time.
     """
     lines = lines.where(allowed_edits(F.col("n_words") + 1, min_similarity) > 0)
-    n_holders = F.count("*").over(Window.partitionBy("gram"))
+    by_gram = Window.partitionBy("gram")
+    n_holders = F.count("*").over(by_gram)
+    crowd = F.when(n_holders > crowd_size, F.min("id").over(by_gram))
     n_spoilt = (width * (1 - min_similarity) * F.col("n_words") + 1e-6).cast("int")
     # Grams that occur once come first in the order, and fill the whole prefix of most lines.
     n_unique = F.col("n_words") + width - 1 - F.count("*")
@@ -74,7 +78,7 @@ def shared_grams(
         yield (
             compute_once(compute_once(shared, grams=F.sort_array("unsorted")), n_sure=n_sure)
             .select("id", "n_words", "n_sure", F.explode(prefix).alias("gram"))
-            .withColumn("n_holders", n_holders)
+            .withColumns({"n_holders": n_holders, "crowd": crowd})
             .where("n_holders > 1")
         )
 

@@ -72,3 +72,11 @@ def edit_distance(a, b):
         for j, y in enumerate(b):
             row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
     return row[-1]
+
+
+def family_and_outsiders():
+    """300 alike lines of 40 words, one like the last alone, and two like each other alone."""
+    family = [[*(f"f{i}" for i in range(38)), f"a{n}", f"b{n}"] for n in range(300)]
+    cousin = [*(f"c{i}" for i in range(8)), *family[-1][8:]]
+    strangers = [[*family[0][:30], *(f"s{i}" for i in range(9)), last] for last in "xy"]
+    return [" ".join(words) for words in (*family, cousin, *strangers)]

@@ -61,6 +61,14 @@ def test_lines_that_only_quote_one_passage_are_not_cut_into_pieces(spark, monkey
     assert [row.place for row in later_places(lines, 0.8).collect()] == [300]
 
 
+def test_a_family_is_not_cut_into_pieces_for_a_few_outsiders(spark, monkeypatch):
+    monkeypatch.setattr(edit_groups, "_pieces", lambda rows: pytest.fail("Lines were cut."))
+    lines = corpus.family_and_outsiders()
+    rows = [(place, line, len(line.split())) for place, line in enumerate(lines)]
+    later = later_places(corpus.frame(spark, LINES, rows).selectExpr("*", "place AS id"), 0.8)
+    assert sorted(row.place for row in later.collect()) == [*range(1, 301), 302]
+
+
 def test_lines_of_repeated_words_do_not_meet_at_their_commonest_word(spark):
     runs = "array_repeat('the', 30), array_repeat('a' || id, 35), array_repeat('b' || id, 35)"
     lines = spark.range(200).selectExpr("id", f"concat({runs}) AS tokens", "100 AS n_words")
