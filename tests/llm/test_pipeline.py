@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from opsflow.llm import queries
+from opsflow.llm import edit_groups, queries
 from tests.llm import corpus
 
 QUERIES = [
@@ -40,6 +40,13 @@ def test_the_quality_stage_learns_from_every_trusted_document(spark, tmp_path, m
     assert sorted(row.doc_id for row in trusted) == list(range(9_000))
 
 
+def test_the_line_stage_cuts_no_family_into_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(edit_groups, "_pieces", lambda rows: pytest.fail("Lines were cut."))
+    docs = corpus.documents(spark, list(enumerate(corpus.family_and_outsiders())))
+    kept = corpus_pipeline.remove_duplicate_lines(spark, docs, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 301]
+
+
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     item, banner = corpus.prose("item", 30), corpus.prose("banner", 10)
     texts = {n: f"{banner}\n{corpus.prose(n, 150)}" for n in range(60)}
