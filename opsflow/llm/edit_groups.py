@@ -6,9 +6,10 @@ compared pair by pair, as strings of one symbol per word.
 A gram may also be held by a crowd, such as one template filled with many dates. Its pairs are not
 listed. Each holder is compared with the first, which joins up most groups in linear time. The
 lines of crowds that span several groups go through the filter again, alone and by narrower grams,
-which parts those that only quote the same passage. What is left is mostly one large group with a
-few outsiders, and only these are compared with the others. A crowd with many outsiders is cut into
-pieces, which are short substrings, and takes two more passes:
+which parts those that only quote the same passage. That pass counts only the grams in which a line
+differs from its crowd's first, and lines with too few of these stay in their crowds. What is left
+is mostly one large group with a few outsiders, and only these are compared with the others. A crowd
+with many outsiders is cut into pieces, which are short substrings, and takes two more passes:
 
 1. Each string is compared with the first holder of each of its pieces. This joins up further
    families, and chains of edits.
@@ -21,13 +22,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.llm.prefixes import allowed_edits, gram_widths, likely_pairs, shared_grams
+from opsflow.llm.prefixes import (
+    allowed_edits,
+    gram_widths,
+    likely_pairs,
+    own_grams,
+    prefix_holders,
+    shared_grams,
+)
 from opsflow.operators.graphs import connected_components
 from opsflow.operators.relational import compute_once, skew_join, task_count
 from opsflow.scratch import Workspace
 
 PIECE_LENGTHS = (1, 2, 3, 4)
 CROWD_SIZE = 128
+MIN_QUOTED_GRAMS = 6
+MAX_TEMPLATE_RATIO = 5
 
 
 def later_places(
@@ -53,21 +63,28 @@ def later_places(
         spent.append(workspace.store(table))
         return spent[-1]
 
-    asking, rows = lines.withColumn("tokens", F.split("words", " ")), None
-    for width in gram_widths(min_similarity):
-        bands = shared_grams(asking, width, min_similarity, crowd_size)
-        holders = reduce(DataFrame.unionByName, map(stored, bands))
+    def proposed(holders: DataFrame) -> tuple[DataFrame, DataFrame]:
         # The many grams of one passage have few first holders, so a line is in few crowds.
-        crowds = stored(holders.where("crowd IS NOT NULL").select("crowd", "id").distinct())
+        crowded = holders.where("crowd IS NOT NULL")
+        crowds = stored(crowded.groupBy("crowd", "first", "id", "n_words").count())
         pairs = likely_pairs(holders.where("crowd IS NULL"), min_similarity)
-        pairs = stored(pairs.union(crowds.where("crowd != id")).distinct())
-        if rows is None:
-            rows = stored(_spelled_out(lines, pairs))
+        with_first = crowds.where("first != id").select("first", "id")
+        return crowds, stored(pairs.union(with_first).distinct())
+
+    widest, *narrower = gram_widths(min_similarity)
+    asking = lines.withColumn("tokens", F.split("words", " "))
+    bands = shared_grams(asking, widest, min_similarity, crowd_size)
+    crowds, pairs = proposed(reduce(DataFrame.unionByName, map(stored, bands)))
+    rows = stored(_unsettled(crowds, link(pairs, stored(_spelled_out(lines, pairs)))))
+    if narrower and not rows.isEmpty():
+        bands = own_grams(stored(_with_templates(rows, crowds)), min(narrower), min_similarity)
+        ranked = reduce(DataFrame.unionByName, map(stored, bands))
+        staying = _belonging(crowds, ranked.where("mostly_quoted"))
+        crowds, pairs = proposed(stored(prefix_holders(ranked, crowd_size)))
+        crowds = stored(crowds.unionByName(staying).select("crowd", "id").distinct())
         rows = stored(_unsettled(crowds, link(pairs, rows)))
-        if rows.isEmpty():
-            break
-        asking = rows.selectExpr("id", "split(symbols, '') AS tokens", "length(symbols) AS n_words")
-    else:
+    if not rows.isEmpty():
+        crowds = crowds.select("crowd", "id")
         members, few = stored(_members(crowds, rows)), F.col("n_outsiders") <= crowd_size
         pairs = _with_outsiders(members.where(few), min_similarity)
         crowds = members.where(~few).select("crowd", "id")
@@ -101,6 +118,31 @@ def _spelled_out(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _with_templates(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The `tokens` of `rows`, and of a `template`: the first line of one of their crowds.
+
+    That is one of the line's own group, or else the one that it quotes most. A line that it met by
+    a few grams alone, or a far longer one, is not worth the comparison.
+    """
+    quotes = crowds.groupBy("first", "id", "n_words").agg(F.sum("count").alias("n_quoted"))
+    quotes = skew_join(quotes, rows.select("id", "component"), ["id"])
+    firsts = rows.selectExpr("id AS first", "component AS first_component", "symbols AS template")
+    templates = (
+        skew_join(quotes, firsts, ["first"])
+        .withColumn("linked", F.expr("component = first_component"))
+        .where(f"linked OR n_quoted >= {MIN_QUOTED_GRAMS}")
+        .where(f"length(template) <= {MAX_TEMPLATE_RATIO} * n_words")
+        .groupBy("id")
+        .agg(F.expr("max_by(template, struct(linked, n_quoted, first)) AS template"))
+    )
+    return skew_join(rows, templates, ["id"], "left").selectExpr(
+        "id",
+        "split(symbols, '') AS tokens",
+        "length(symbols) AS n_words",
+        "split(template, '') AS template",
+    )
+
+
 def _members(crowds: DataFrame, rows: DataFrame) -> DataFrame:
     """Each crowd's `rows`, with its `largest` group and the `n_outsiders` that are not in that."""
     lengths = rows.select("id", "component", F.length("symbols").alias("n_symbols"))

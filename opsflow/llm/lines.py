@@ -12,7 +12,10 @@ from opsflow.llm.edit_groups import CROWD_SIZE, later_places
 from opsflow.operators.relational import compute_once
 from opsflow.scratch import Workspace
 
-WORD = r"[\p{LD}\p{M}]+"
+# Naming a-z spares most characters the look-up of their category.
+LETTERS = r"a-z\p{LD}\p{M}"
+# Words with only spaces between them. A match for each single word would cost much more.
+PHRASE = f"[{LETTERS}](?:[{LETTERS} ]*[{LETTERS}])?"
 MIN_SIMILARITY = 0.8
 
 
@@ -59,14 +62,16 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     A line without words is distinct from all others.
     """
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    phrases = F.regexp_extract_all(F.lower("line"), F.lit(PHRASE), 0)
+    n_spaces = "octet_length(words) - octet_length(replace(words, ' '))"
     return (
-        compute_once(lines, words=F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0))
+        compute_once(lines, spaced=F.array_join(phrases, " "))
         .selectExpr(
             "struct(doc, line_no) AS place",
-            "array_join(words, ' ') AS words",
-            "size(words) AS n_words",
+            "IF(contains(spaced, '  '), regexp_replace(spaced, ' +', ' '), spaced) AS words",
         )
-        .groupBy("words", "n_words", F.expr("IF(n_words = 0, place, NULL)"))
+        .groupBy("words", F.expr("IF(words = '', place, NULL)"))
         .agg(F.min("place").alias("place"))
+        .withColumn("n_words", F.expr(f"IF(words = '', 0, {n_spaces} + 1)"))
         .select(F.monotonically_increasing_id().alias("id"), "place", "words", "n_words")
     )

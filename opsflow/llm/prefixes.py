@@ -20,6 +20,8 @@ from opsflow.operators.relational import compute_once, task_count
 
 GRAM_WIDTHS = (4, 2)
 HASH_BITS = 40
+# A gram's place in the order as one long, which sorts much faster than a struct.
+RANK = f"shiftleft(least(count, {(1 << 63 - HASH_BITS) - 1}), {HASH_BITS}) | gram AS rank"
 SPARE_GRAMS = 2
 WORDS_PER_BAND = 1 << 24
 MAX_BANDS = 3
@@ -44,43 +46,95 @@ def shared_grams(
     `lines` has a unique `id`, its words in the array `tokens`, and `n_words`. The prefixes of two
     similar, unequal lines share at least the smaller of their `n_sure` grams, which is 1 or more.
 
-    Over `crowd_size` holders are a `crowd`, named by its first id. For other grams that is null.
+    Over `crowd_size` holders are a `crowd`, with the id of its `first` holder in a random order.
+    For other grams both are null.
 
     The result comes in one part per band of lengths. If they are stored one after the other, only
     one band's grams are on disk at a time.
     """
     lines = lines.where(allowed_edits(F.col("n_words") + 1, min_similarity) > 0)
-    by_gram = Window.partitionBy("gram")
-    n_holders = F.count("*").over(by_gram)
-    crowd = F.when(n_holders > crowd_size, F.min("id").over(by_gram))
-    n_spoilt = (width * (1 - min_similarity) * F.col("n_words") + 1e-6).cast("int")
     # Grams that occur once come first in the order, and fill the whole prefix of most lines.
-    n_unique = F.col("n_words") + width - 1 - F.count("*")
-    # Spare grams rule out lines that meet by chance. A common one would only add such lines.
-    spare = f"filter(slice(grams, n_open + 2, {SPARE_GRAMS}), gram -> gram.count <= {crowd_size})"
-    # Repeats of a gram each fill a place in the prefix, but two lines meet at it only once.
-    longest = f"slice(grams.gram, 1, n_open + {1 + SPARE_GRAMS})"
-    n_sure = F.expr(f"1 + IF(array_distinct({longest}) = {longest}, size({spare}), 0)")
-    prefix = F.expr("array_distinct(slice(grams.gram, 1, n_open + n_sure))")
+    n_unique = F.col("n_words") + width - 1 - F.size("ranks")
     for number, band in enumerate(_length_bands(lines, min_similarity)):
         shared = (
             _grams(band, width, salt=number)
-            .withColumn("count", n_holders)
+            .withColumn("count", F.count("*").over(Window.partitionBy("gram")))
             .where("count > 1")
+            .selectExpr("id", "n_words", RANK)
             .repartition("id")
-            .groupBy("id", "n_words")
-            .agg(
-                (n_spoilt - n_unique).cast("int").alias("n_open"),
-                F.expr("collect_list(struct(count, gram)) AS unsorted"),
-            )
+            # By a single numeric key, Spark groups with a radix sort.
+            .groupBy("id")
+            .agg(F.max("n_words").alias("n_words"), F.collect_list("rank").alias("ranks"))
+            .withColumn("n_open", (_spoilt(width, min_similarity) - n_unique).cast("int"))
             .where("n_open >= 0")
         )
+        yield prefix_holders(shared.withColumn("mostly_quoted", F.lit(False)), crowd_size)
+
+
+def own_grams(lines: DataFrame, width: int, min_similarity: float) -> Iterator[DataFrame]:
+    """Each line's `ranks`: its grams that no template holds, of which edits can spoil `n_open`.
+
+    `lines` is as for `shared_grams`, with the words of a `template`, or null. The grams of all
+    templates come last in the order. They need no counting, so a passage is cut into grams once,
+    however many lines quote it, and a gram that a line repeats takes one row.
+
+    A line is `mostly_quoted` if its own grams do not fill its prefix. Two such lines may be similar
+    without sharing any. All other similar lines meet in `prefix_holders`, whatever their templates.
+
+    The result comes in one part per band of lengths.
+    """
+    by_gram = Window.partitionBy("gram")
+    tallies = {"count": F.count("*"), "quoted": F.bool_or(F.isnull("id"))}
+    for number, band in enumerate(_length_bands(lines, min_similarity)):
+        own, quoted = (_gram_list(words, width, salt=number) for words in ("tokens", "template"))
+        templates = band.select("template").distinct().select(F.explode(quoted).alias("gram"))
         yield (
-            compute_once(compute_once(shared, grams=F.sort_array("unsorted")), n_sure=n_sure)
-            .select("id", "n_words", "n_sure", F.explode(prefix).alias("gram"))
-            .withColumns({"n_holders": n_holders, "crowd": crowd})
-            .where("n_holders > 1")
+            _unquoted(band, own, quoted)
+            .unionByName(templates, allowMissingColumns=True)
+            .withColumns({name: tally.over(by_gram) for name, tally in tallies.items()})
+            .where("NOT quoted")
+            .selectExpr("id", "n_words", "n_copies", RANK)
+            .unionByName(band.select("id", "n_words"), allowMissingColumns=True)
+            .groupBy("id")
+            .agg(
+                F.max("n_words").alias("n_words"),
+                F.expr("flatten(collect_list(array_repeat(rank, n_copies))) AS ranks"),
+            )
+            .withColumn("n_open", _spoilt(width, min_similarity))
+            .withColumn("mostly_quoted", F.expr("size(ranks) <= n_open"))
+        )
+
+
+def prefix_holders(ranked: DataFrame, crowd_size: int) -> DataFrame:
+    """The rows of `shared_grams`, for lines with the columns of `own_grams`."""
+    by_gram = Window.partitionBy("gram")
+    n_holders = F.count("*").over(by_gram)
+    # Ids may follow the alphabet, in which the first of a family is seldom a typical member.
+    first = F.min_by("id", F.xxhash64("id")).over(by_gram)
+    # The last holder keeps the crowds of two passages apart if the first one quotes both.
+    crowd = F.xxhash64(first, F.max(F.xxhash64("id")).over(by_gram))
+    crowded = n_holders > crowd_size
+    # Spare grams rule out lines that meet by chance. A common one would only add such lines.
+    rare = f"rank -> shiftright(rank, {HASH_BITS}) <= {crowd_size}"
+    spare = f"filter(slice(ordered, n_open + 2, {SPARE_GRAMS}), {rare})"
+    # Repeats of a gram each fill a place in the prefix, but two lines meet at it only once.
+    longest = f"slice(ordered, 1, n_open + {1 + SPARE_GRAMS})"
+    n_spare = f"IF(array_distinct({longest}) = {longest}, size({spare}), 0)"
+    # A mostly quoted line shows all its own grams, so the other line alone says how many are sure.
+    n_sure = F.expr(f"1 + IF(mostly_quoted, {SPARE_GRAMS}, {n_spare})")
+    prefix = F.expr("array_distinct(slice(ordered, 1, n_open + n_sure))")
+    return (
+        compute_once(compute_once(ranked, ordered=F.sort_array("ranks")), n_sure=n_sure)
+        .select("id", "n_words", "n_sure", F.explode(prefix).alias("rank"))
+        .selectExpr("id", "n_words", "n_sure", f"rank & {(1 << HASH_BITS) - 1} AS gram")
+        .select(
+            "*",
+            n_holders.alias("n_holders"),
+            F.when(crowded, first).alias("first"),
+            F.when(crowded, crowd).alias("crowd"),
         )
+        .where("n_holders > 1")
+    )
 
 
 def likely_pairs(holders: DataFrame, min_similarity: float) -> DataFrame:
@@ -100,6 +154,11 @@ def likely_pairs(holders: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
+def _spoilt(width: int, min_similarity: float) -> Column:
+    """How many of a line's grams a similar line may lack."""
+    return (width * (1 - min_similarity) * F.col("n_words") + 1e-6).cast("int")
+
+
 def _length_bands(lines: DataFrame, min_similarity: float) -> Iterator[DataFrame]:
     """Parts of about equally many words. They overlap, so any two similar lines share one."""
     n_words = lines.agg(F.sum("n_words")).first()[0] or 0
@@ -123,3 +182,30 @@ def _grams(lines: DataFrame, width: int, salt: int) -> DataFrame:
         .withColumn("start", F.expr(f"explode(sequence(0, n_words + {width - 2}))"))
         .selectExpr("id", "n_words", gram)
     )
+
+
+def _gram_list(words: str, width: int, salt: int) -> Column:
+    """The hashes of all grams of the array `words`, as one array. It is empty for null."""
+
+    def ending_at(_: Column, end: Column) -> Column:
+        gram = (F.coalesce(F.get(words, end - back), F.lit("")) for back in range(width))
+        return F.shiftrightunsigned(F.xxhash64(F.lit(salt), *gram), 64 - HASH_BITS)
+
+    ends = F.concat(words, F.array_repeat(F.lit(""), width - 1))
+    return F.coalesce(F.transform(ends, ending_at), F.array())
+
+
+def _unquoted(lines: DataFrame, own: Column, quoted: Column) -> DataFrame:
+    """Each distinct `gram` of a line's array `own` that is not `quoted`, with its `n_copies`."""
+    # Own grams are made odd and quoted ones even. Sorted, a quoted gram stands before its copies.
+    marked = F.concat(
+        F.transform(own, lambda gram: 2 * gram + 1), F.transform(quoted, lambda gram: 2 * gram)
+    )
+    edges = "filter(sequence(0, size(marked)), i -> NOT get(marked, i) <=> get(marked, i - 1))"
+    runs = """transform(slice(edges, 1, size(edges) - 1), (start, run) -> IF(
+        marked[start] % 2 = 1 AND NOT get(marked, start - 1) <=> marked[start] - 1,
+        struct(marked[start] DIV 2 AS gram, edges[run + 1] - start AS n_copies),
+        NULL
+    ))"""
+    lines = compute_once(compute_once(lines, marked=F.sort_array(marked)), edges=F.expr(edges))
+    return lines.selectExpr("id", "n_words", f"inline(array_compact({runs}))")

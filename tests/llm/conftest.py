@@ -2,6 +2,8 @@
 
 import pytest
 
+from opsflow.llm import prefixes
+
 
 @pytest.fixture(scope="package", autouse=True)
 def few_partitions(spark):
@@ -9,3 +11,21 @@ def few_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     yield
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.fixture
+def gram_rows(monkeypatch):
+    """Into how many rows of grams each pass of the prefix filter cuts its lines."""
+    counts = []
+
+    def counting(cut):
+        def counted(*args, **kwargs):
+            grams = cut(*args, **kwargs)
+            counts.append(grams.count())
+            return grams
+
+        return counted
+
+    for name in ("_grams", "_unquoted"):
+        monkeypatch.setattr(prefixes, name, counting(getattr(prefixes, name)))
+    return counts

@@ -76,6 +76,54 @@ def test_lines_of_repeated_words_do_not_meet_at_their_commonest_word(spark):
     assert holders.collect() == []
 
 
+def test_a_gram_that_a_crowded_line_repeats_takes_one_row(spark, gram_rows):
+    strings = ["a" * 100 + symbol(2 * n) * 100 + symbol(2 * n + 1) * 100 for n in range(200)]
+    assert first_places(spark, [*strings, strings[7][20:]], 0.8) == set(range(200))
+    wide, narrow = gram_rows
+    assert wide > 201 * 300 and narrow <= 201 * 7
+
+
+@pytest.mark.parametrize("words_per_band", [1_000, prefixes.WORDS_PER_BAND])
+def test_no_link_is_lost_among_lines_that_quote_passages(spark, monkeypatch, words_per_band):
+    """A line has from none to most of its words to itself, and a relative near the limit."""
+    monkeypatch.setattr(prefixes, "WORDS_PER_BAND", words_per_band)
+    random, alphabet, strings = Random(words_per_band), [symbol(n) for n in range(60)], []
+    passages = [random.choices(alphabet, k=20) for _ in range(2)]
+    for _ in range(80):
+        own = random.choices(alphabet, k=random.randrange(9)) * random.randint(1, 2)
+        words = own + random.choice(passages)[random.randrange(6) :]
+        for n_edits in (random.randrange(3), len(words) // 5 + random.randrange(2)):
+            for _ in range(n_edits):
+                at = random.randrange(len(words))
+                words[at : at + 1] = random.choice([[], ["x"], [words[at], "y"]])
+            strings.append("".join(words))
+
+    def linked(first, second):
+        a, b = strings[first], strings[second]
+        return 5 * corpus.edit_distance(a, b) <= max(len(a), len(b))
+
+    expected = set(corpus.components(range(len(strings)), linked).values())
+    assert 30 < len(expected) < 130
+    assert first_places(spark, strings, 0.8, crowd_size=2) == expected
+
+
+def test_only_lines_with_few_grams_outside_all_templates_are_mostly_quoted(spark):
+    passage, other = list("abcdefghij"), list("klmnopqrst")
+    rows = [
+        (0, passage, passage),
+        (1, [*passage, "x"], passage),
+        (2, [*passage, "x"], None),
+        (3, passage + other, passage),
+        (4, passage + ["x"] * 10, passage),
+        (5, other, None),
+    ]
+    lines = spark.createDataFrame(rows, "id long, tokens array<string>, template array<string>")
+    (ranked,) = prefixes.own_grams(lines.selectExpr("*", "size(tokens) AS n_words"), 2, 0.8)
+    found = sorted(ranked.collect())
+    assert [len(row.ranks) for row in found] == [0, 2, 2, 11, 11, 11]
+    assert [row.id for row in found if row.mostly_quoted] == [0, 1, 2]
+
+
 def test_no_link_is_lost_between_bands_of_lengths(spark, monkeypatch):
     monkeypatch.setattr(prefixes, "WORDS_PER_BAND", 100)
     longer = ["".join(symbol(100 * n + i) for i in range(n)) for n in range(5, 60)]

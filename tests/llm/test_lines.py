@@ -87,6 +87,13 @@ def test_case_punctuation_blank_lines_and_odd_rows(spark):
     assert [counts[n] for n in (2, 3, 9000, 9001)] == [(6, 2), (1, 1), (0, 0), (1, 0)]
 
 
+def test_any_gap_parts_two_words_and_a_mark_does_not(spark):
+    alike = ["a 𠀀", "  A   𠀀  ", "a , 𠀀 !", "a_𠀀", "a\t\u00a0𠀀", "a😀𠀀 😀"]
+    others = ["a𠀀", "a\u0301 𠀀", "a 𠀀 1", "a", "   ", "   "]
+    found = dedup_lines(corpus.documents(spark, list(enumerate(alike + others))))
+    assert_rows(found.where("n_removed > 0").select("doc_id"), [(n,) for n in range(1, 6)])
+
+
 def test_short_lines_that_share_their_longest_word_are_not_compared(spark):
     """Were they, these lines would make over a billion pairs."""
     docs = spark.range(50_000).selectExpr("id AS doc_id", "'Document ' || (id % 49999) AS text")
