@@ -47,6 +47,14 @@ def test_the_line_stage_cuts_no_family_into_pieces(spark, tmp_path, monkeypatch)
     assert sorted(row.doc_id for row in kept) == [0, 301]
 
 
+def test_the_line_stage_recounts_only_where_a_family_differs(spark, tmp_path, gram_rows):
+    docs = corpus.documents(spark, list(enumerate(corpus.family_and_outsiders())))
+    kept = corpus_pipeline.remove_duplicate_lines(spark, docs, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 301]
+    wide, narrow = gram_rows
+    assert wide == 303 * 43 and narrow <= 303 * 4
+
+
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     item, banner = corpus.prose("item", 30), corpus.prose("banner", 10)
     texts = {n: f"{banner}\n{corpus.prose(n, 150)}" for n in range(60)}
