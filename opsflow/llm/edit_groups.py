@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsflow.llm.gram_counts import low_bits
 from opsflow.llm.prefixes import (
     allowed_edits,
     gram_widths,
@@ -38,6 +39,11 @@ PIECE_LENGTHS = (1, 2, 3, 4)
 CROWD_SIZE = 128
 MIN_QUOTED_GRAMS = 6
 MAX_TEMPLATE_RATIO = 5
+MANY_EDITS = 40
+# One of Spark's bitmaps has 32,768 bits, so these are 32 MB.
+MAX_BROADCAST_BITMAPS = 8192
+STRETCH = "shiftright(id, 15) AS stretch"
+BIT = "(id & 32767)"
 
 
 def later_places(
@@ -54,8 +60,9 @@ def later_places(
     workspace = Workspace(lines.sparkSession, "edit-groups")
     later, spent = [], []
 
-    def link(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-        merged = connected_components(_verified(pairs, rows, min_similarity))
+    def link(pairs: DataFrame, rows: DataFrame, *known: DataFrame) -> DataFrame:
+        links = reduce(DataFrame.unionByName, known, _verified(pairs, rows, min_similarity))
+        merged = connected_components(links)
         later.append(merged.where("node != component").selectExpr("node AS place"))
         return _regrouped(rows, merged)
 
@@ -72,10 +79,13 @@ def later_places(
         return crowds, stored(pairs.union(with_first).distinct())
 
     widest, *narrower = gram_widths(min_similarity)
-    asking = lines.withColumn("tokens", F.split("words", " "))
-    bands = shared_grams(asking, widest, min_similarity, crowd_size)
-    crowds, pairs = proposed(reduce(DataFrame.unionByName, map(stored, bands)))
-    rows = stored(_unsettled(crowds, link(pairs, stored(_spelled_out(lines, pairs)))))
+    bands = shared_grams(lines, widest, min_similarity, crowd_size, F.split("words", " "), stored)
+    crowds, pairs = proposed(reduce(DataFrame.unionByName, bands))
+    rows = stored(_spelled_out(_paired(lines, pairs, stored(_bitmaps(pairs)))))
+    # Most members of a family are similar to its first, and need not be compared with each other.
+    tried = stored(pairs.groupBy("high_id").agg(F.min("low_id").alias("low_id")))
+    found = stored(_verified(tried, rows, min_similarity))
+    rows = stored(_unsettled(crowds, link(_still_open(pairs, tried, found), rows, found)))
     if narrower and not rows.isEmpty():
         bands = own_grams(stored(_with_templates(rows, crowds)), min(narrower), min_similarity)
         ranked = reduce(DataFrame.unionByName, map(stored, bands))
@@ -101,21 +111,46 @@ def later_places(
     return result
 
 
-def _spelled_out(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The lines of `pairs`, each its own `component`, with `symbols`: one character per word.
+def _bitmaps(pairs: DataFrame) -> DataFrame:
+    """The ids in `pairs`, as one `bitmap` for each `stretch` of ids."""
+    ends = pairs.selectExpr("explode(array(low_id, high_id)) AS id")
+    return ends.groupBy(F.expr(STRETCH)).agg(F.expr(f"bitmap_construct_agg({BIT}) AS bitmap"))
+
+
+def _paired(lines: DataFrame, pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The lines of `pairs`. While their `bitmaps` are few enough to broadcast, no text moves."""
+    if bitmaps.count() > MAX_BROADCAST_BITMAPS:
+        ends = pairs.selectExpr("explode(array(low_id, high_id)) AS id").distinct()
+        return skew_join(lines, ends.hint("shuffle_hash"), ["id"], "left_semi")
+    byte = f"int(conv(hex(substring(bitmap, int({BIT} DIV 8) + 1, 1)), 16, 10))"
+    marked = lines.selectExpr("*", STRETCH).join(F.broadcast(bitmaps), "stretch")
+    return marked.where(f"getbit({byte}, int({BIT} % 8)) = 1").select(lines.columns)
+
+
+def _still_open(pairs: DataFrame, tried: DataFrame, found: DataFrame) -> DataFrame:
+    """The `pairs` that were not `tried`, unless both lines were `found` similar to the same one."""
+    outcomes = skew_join(tried, found.selectExpr("high_id", "low_id AS hub"), ["high_id"], "left")
+    pairs = skew_join(pairs, outcomes.withColumnRenamed("low_id", "tried_id"), ["high_id"])
+    hubs = found.selectExpr("high_id AS low_id", "low_id AS low_hub")
+    return (
+        skew_join(pairs.where("low_id != tried_id"), hubs, ["low_id"], "left")
+        .where("(hub = low_hub) IS NOT TRUE")
+        .select("low_id", "high_id")
+    )
+
+
+def _spelled_out(lines: DataFrame) -> DataFrame:
+    """Each line as its own `component`, with `symbols`: one character per word.
 
     `levenshtein` then counts word edits. The character is a hash of the word, out of the million
     code points beyond the basic plane.
     """
-    ends = pairs.selectExpr("explode(array(low_id, high_id)) AS id").distinct()
     codes = F.transform(
         F.split("words", " "),
-        lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), 1 << 20) + (1 << 16)), 8, "0"),
+        lambda word: F.lpad(F.hex(low_bits(F.xxhash64(word), 20) + (1 << 16)), 8, "0"),
     )
     symbols = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
-    return skew_join(lines, ends.hint("shuffle_hash"), ["id"], "left_semi").select(
-        "id", F.col("place").alias("component"), symbols.alias("symbols")
-    )
+    return lines.select("id", F.col("place").alias("component"), symbols.alias("symbols"))
 
 
 def _with_templates(rows: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -242,10 +277,17 @@ def _verified(pairs: DataFrame, rows: DataFrame, min_similarity: float) -> DataF
         .where("low_component != high_component")
         .repartition(task_count(pairs), "low_id", "high_id")
     )
+    # Each word that the other line lacks takes an edit, and counting those takes linear time.
+    n_lacking = "length(translate(low_symbols, high_symbols, ''))"
+    distance = f"""IF(
+        n_edits >= {MANY_EDITS} AND {n_lacking} > n_edits,
+        -1,
+        levenshtein(low_symbols, high_symbols, n_edits)
+    )"""
     return (
-        compute_once(apart, distance=F.expr("levenshtein(low_symbols, high_symbols, n_edits)"))
+        compute_once(apart, distance=F.expr(distance))
         .where("distance >= 0")
-        .selectExpr("low_component AS src", "high_component AS dst")
+        .selectExpr("low_id", "high_id", "low_component AS src", "high_component AS dst")
     )
 
 

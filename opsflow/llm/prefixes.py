@@ -5,24 +5,32 @@ Cleaning" (2006). A line's grams are its runs of a few words, and an edit spoils
 a gram has words. All lines sort their grams in one order, and each keeps a prefix longer than its
 edits can spoil. The first gram that two similar lines share is then in both prefixes.
 
-The order is by exact frequency, rarest first, so a stock phrase gets into a prefix only if it is
+The order is by frequency, rarest first, so a stock phrase gets into a prefix only if it is
 much of the line. Wide grams seldom recur by chance, even in a large corpus; narrow ones give short
 prefixes, which leave out longer phrases. The width changes the search's cost, never its result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsflow.llm.gram_counts import (
+    HASH_BITS,
+    LEVEL_BITS,
+    GramCounter,
+    level,
+    low_bits,
+    rank,
+    short_hash,
+)
 from opsflow.operators.relational import compute_once, task_count
+from opsflow.scratch import Workspace, changed_settings
 
 GRAM_WIDTHS = (4, 2)
-HASH_BITS = 40
-# A gram's place in the order as one long, which sorts much faster than a struct.
-RANK = f"shiftleft(least(count, {(1 << 63 - HASH_BITS) - 1}), {HASH_BITS}) | gram AS rank"
 SPARE_GRAMS = 2
+WORDS_PER_SPARE_GRAM = 16
 WORDS_PER_BAND = 1 << 24
 MAX_BANDS = 3
 
@@ -39,36 +47,43 @@ def gram_widths(min_similarity: float) -> list[int]:
 
 
 def shared_grams(
-    lines: DataFrame, width: int, min_similarity: float, crowd_size: int
+    lines: DataFrame,
+    width: int,
+    min_similarity: float,
+    crowd_size: int,
+    tokens: Column | None = None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Iterator[DataFrame]:
     """Each `gram` that is in several prefixes, once for each `id` among its `n_holders`.
 
-    `lines` has a unique `id`, its words in the array `tokens`, and `n_words`. The prefixes of two
-    similar, unequal lines share at least the smaller of their `n_sure` grams, which is 1 or more.
+    `lines` has a unique `id`, `n_words`, and its words in the array `tokens`, unless an expression
+    for them is given. The prefixes of two similar, unequal lines share at least the smaller of
+    their `n_sure` grams, which is 1 or more. A gram counts for as many `n_copies` as both have.
 
     Over `crowd_size` holders are a `crowd`, with the id of its `first` holder in a random order.
     For other grams both are null.
 
-    The result comes in one part per band of lengths. If they are stored one after the other, only
-    one band's grams are on disk at a time.
+    The result comes in one part per band of lengths. Each goes through `store` before the next is
+    begun, so only one band's grams are on disk at a time.
     """
+    tokens = F.col("tokens") if tokens is None else tokens
+    store = store or Workspace(lines.sparkSession, "grams").store
     lines = lines.where(allowed_edits(F.col("n_words") + 1, min_similarity) > 0)
+    n_grams = F.col("n_words") + width - 1
     # Grams that occur once come first in the order, and fill the whole prefix of most lines.
-    n_unique = F.col("n_words") + width - 1 - F.size("ranks")
-    for number, band in enumerate(_length_bands(lines, min_similarity)):
-        shared = (
-            _grams(band, width, salt=number)
-            .withColumn("count", F.count("*").over(Window.partitionBy("gram")))
-            .where("count > 1")
-            .selectExpr("id", "n_words", RANK)
-            .repartition("id")
-            # By a single numeric key, Spark groups with a radix sort.
-            .groupBy("id")
-            .agg(F.max("n_words").alias("n_words"), F.collect_list("rank").alias("ranks"))
-            .withColumn("n_open", (_spoilt(width, min_similarity) - n_unique).cast("int"))
-            .where("n_open >= 0")
-        )
-        yield prefix_holders(shared.withColumn("mostly_quoted", F.lit(False)), crowd_size)
+    n_open = (_spoilt(width, min_similarity) - (n_grams - F.size("ranks"))).cast("int")
+    bands = list(_length_bands(lines, min_similarity))
+    sizes = lines.agg(F.count("*"), F.sum(n_grams), F.max(n_grams)).first()
+    counter = GramCounter(*(size or 0 for size in sizes), n_parts=len(bands))
+    hot = counter.hot_grams(compute_once(lines, cut=tokens), _gram_list("cut", width))
+    hot = None if hot is None else store(hot)
+    for number, band in enumerate(bands):
+        buckets = counter.buckets(_grams(counter.numbered(band), tokens, width), hot)
+        ranked = counter.repeated(band, buckets, crowd_size).withColumn("n_open", n_open)
+        ranked = ranked.where("n_open >= 0").withColumn("mostly_quoted", F.lit(False))
+        with changed_settings(lines.sparkSession, counter.settings(band)):
+            holders = store(prefix_holders(ranked, crowd_size))
+        yield holders.withColumn("gram", F.xxhash64(F.lit(number), "gram"))
 
 
 def own_grams(lines: DataFrame, width: int, min_similarity: float) -> Iterator[DataFrame]:
@@ -93,12 +108,12 @@ def own_grams(lines: DataFrame, width: int, min_similarity: float) -> Iterator[D
             .unionByName(templates, allowMissingColumns=True)
             .withColumns({name: tally.over(by_gram) for name, tally in tallies.items()})
             .where("NOT quoted")
-            .selectExpr("id", "n_words", "n_copies", RANK)
+            .select("id", "n_words", "n_copies", rank(F.col("count"), F.col("gram")).alias("rank"))
             .unionByName(band.select("id", "n_words"), allowMissingColumns=True)
             .groupBy("id")
             .agg(
                 F.max("n_words").alias("n_words"),
-                F.expr("flatten(collect_list(array_repeat(rank, n_copies))) AS ranks"),
+                F.expr("sort_array(flatten(collect_list(array_repeat(rank, n_copies)))) AS ranks"),
             )
             .withColumn("n_open", _spoilt(width, min_similarity))
             .withColumn("mostly_quoted", F.expr("size(ranks) <= n_open"))
@@ -114,19 +129,21 @@ def prefix_holders(ranked: DataFrame, crowd_size: int) -> DataFrame:
     # The last holder keeps the crowds of two passages apart if the first one quotes both.
     crowd = F.xxhash64(first, F.max(F.xxhash64("id")).over(by_gram))
     crowded = n_holders > crowd_size
-    # Spare grams rule out lines that meet by chance. A common one would only add such lines.
-    rare = f"rank -> shiftright(rank, {HASH_BITS}) <= {crowd_size}"
-    spare = f"filter(slice(ordered, n_open + 2, {SPARE_GRAMS}), {rare})"
-    # Repeats of a gram each fill a place in the prefix, but two lines meet at it only once.
-    longest = f"slice(ordered, 1, n_open + {1 + SPARE_GRAMS})"
-    n_spare = f"IF(array_distinct({longest}) = {longest}, size({spare}), 0)"
+    # Spare grams rule out lines that meet by chance, as long ones often do. A common gram would
+    # only add such lines.
+    n_wanted = SPARE_GRAMS + (F.col("n_words") / WORDS_PER_SPARE_GRAM).cast("int")
+    spare = F.filter(
+        F.slice("ranks", F.col("n_open") + 2, n_wanted),
+        lambda at: low_bits(F.shiftright(at, HASH_BITS), LEVEL_BITS) <= level(F.lit(crowd_size)),
+    )
     # A mostly quoted line shows all its own grams, so the other line alone says how many are sure.
-    n_sure = F.expr(f"1 + IF(mostly_quoted, {SPARE_GRAMS}, {n_spare})")
-    prefix = F.expr("array_distinct(slice(ordered, 1, n_open + n_sure))")
+    n_sure = 1 + F.when(F.col("mostly_quoted"), SPARE_GRAMS).otherwise(F.size(spare))
+    prefix = F.expr("slice(ranks, 1, n_open + n_sure)")
     return (
-        compute_once(compute_once(ranked, ordered=F.sort_array("ranks")), n_sure=n_sure)
+        compute_once(ranked, n_sure=n_sure)
         .select("id", "n_words", "n_sure", F.explode(prefix).alias("rank"))
-        .selectExpr("id", "n_words", "n_sure", f"rank & {(1 << HASH_BITS) - 1} AS gram")
+        .groupBy("id", "n_words", "n_sure", low_bits(F.col("rank"), HASH_BITS).alias("gram"))
+        .agg(F.count("*").alias("n_copies"))
         .select(
             "*",
             n_holders.alias("n_holders"),
@@ -146,10 +163,15 @@ def likely_pairs(holders: DataFrame, min_similarity: float) -> DataFrame:
         low.join(high, "gram")
         .where("low.id < high.id")
         .where(F.expr("greatest(1, abs(low.n_words - high.n_words))") <= n_edits)
-        .selectExpr("low.id AS low_id", "high.id AS high_id", "least(low.n_sure, high.n_sure) AS n")
-        .groupBy("low_id", "high_id", "n")
-        .count()
-        .where("count >= n")
+        .selectExpr(
+            "low.id AS low_id",
+            "high.id AS high_id",
+            "least(low.n_sure, high.n_sure) AS n_sure",
+            "least(low.n_copies, high.n_copies) AS n_copies",
+        )
+        .groupBy("low_id", "high_id", "n_sure")
+        .agg(F.sum("n_copies").alias("n_shared"))
+        .where("n_shared >= n_sure")
         .select("low_id", "high_id")
     )
 
@@ -172,27 +194,25 @@ def _length_bands(lines: DataFrame, min_similarity: float) -> Iterator[DataFrame
         yield band if beyond is None else band.where(length < beyond)
 
 
-def _grams(lines: DataFrame, width: int, salt: int) -> DataFrame:
-    """The hash of every `gram`. Empty words at each end put all words into equally many."""
-    margin = F.array_repeat(F.lit(""), width - 1)
-    words = ", ".join(f"padded[start + {offset}]" for offset in range(width))
-    gram = f"shiftrightunsigned(xxhash64({salt}, {words}), {64 - HASH_BITS}) AS gram"
+def _gram(words: str, end: Column, width: int, salt: int = 0) -> Column:
+    """The hash of the gram up to `end`. Empty words at each end put all words into equally many."""
+    gram = (F.coalesce(F.get(words, end - back), F.lit("")) for back in range(width))
+    return short_hash(F.lit(salt), *gram)
+
+
+def _grams(lines: DataFrame, tokens: Column, width: int) -> DataFrame:
+    """The hash of every `gram`, with its `line_no`."""
     return (
-        compute_once(lines, padded=F.concat(margin, "tokens", margin))
-        .withColumn("start", F.expr(f"explode(sequence(0, n_words + {width - 2}))"))
-        .selectExpr("id", "n_words", gram)
+        compute_once(lines, cut=tokens)
+        .withColumn("end", F.expr(f"explode(sequence(0, n_words + {width - 2}))"))
+        .select("line_no", _gram("cut", F.col("end"), width).alias("gram"))
     )
 
 
-def _gram_list(words: str, width: int, salt: int) -> Column:
+def _gram_list(words: str, width: int, salt: int = 0) -> Column:
     """The hashes of all grams of the array `words`, as one array. It is empty for null."""
-
-    def ending_at(_: Column, end: Column) -> Column:
-        gram = (F.coalesce(F.get(words, end - back), F.lit("")) for back in range(width))
-        return F.shiftrightunsigned(F.xxhash64(F.lit(salt), *gram), 64 - HASH_BITS)
-
     ends = F.concat(words, F.array_repeat(F.lit(""), width - 1))
-    return F.coalesce(F.transform(ends, ending_at), F.array())
+    return F.coalesce(F.transform(ends, lambda _, end: _gram(words, end, width, salt)), F.array())
 
 
 def _unquoted(lines: DataFrame, own: Column, quoted: Column) -> DataFrame:

@@ -131,6 +131,26 @@ def test_no_link_is_lost_between_bands_of_lengths(spark, monkeypatch):
     assert first_places(spark, longer + shorter, 0.8) == set(range(len(longer)))
 
 
+def test_members_that_are_similar_to_their_first_are_not_compared_again(spark, monkeypatch):
+    verified, n_pairs = edit_groups._verified, []
+
+    def counted(pairs, *others):
+        n_pairs.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(edit_groups, "_verified", counted)
+    assert first_places(spark, [f"abcdefghijklmno{symbol(n)}" for n in range(60)], 0.8) == {0}
+    assert sum(n_pairs) == 59
+
+
+@pytest.mark.parametrize("max_bitmaps", [0, 8192])
+def test_long_lines_are_linked_up_to_the_limit_of_similarity(spark, monkeypatch, max_bitmaps):
+    monkeypatch.setattr(edit_groups, "MAX_BROADCAST_BITMAPS", max_bitmaps)
+    first, second = ("".join(symbol(start + n) for n in range(300)) for start in (0, 300))
+    strings = [first, "x" * 60 + first[60:], second, "y" * 61 + second[61:]]
+    assert first_places(spark, strings, 0.8) == {0, 2, 3}
+
+
 def test_a_similarity_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="similarity"):
         first_places(spark, [], 0)
