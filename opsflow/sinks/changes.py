login_counts_upsert: shuffle stored entries less often

Symptom: Loading a 35 MB log in three batches shuffled 519 MB, and each batch shuffled more than the one before.
Evidence: The join to a batch's keys moved every stored entry, 80 MB by the third batch. The matches were then shuffled three more times, and reading the counts joined them to their marks.
Fix: Join only the older entries of the batch's days. Dropping repeats and counting ids share one shuffle, still spread by log_id. Counts have one row per key, so they need no marks.
Effect: at 1 GB of input CPU 945 -> 798 s, shuffle 5.82 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.66 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 440 -> 369 MB; at 6 GB of input CPU 3704 -> 3201 s, shuffle 37.01 -> 20.16 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 10.48 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 868 -> 864 s, shuffle 6.07 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.78 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 445 -> 369 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsflow import filesystem
-from opsflow.operators.relational import skew_join
+from opsflow.operators.relational import keyed, latest, skew_join
 from opsflow.scratch import materialize
 
 N_BUCKETS = 4096
@@ -68,12 +68,20 @@ class ChangeLog:
         self._spark, self._path, self._keys, self._combine = spark, path, keys, combine
         self._schema, self._columns = f"{schema}, bucket int", StructType.fromDDL(schema).names
 
-    def read(self, only: Keys | None = None, arriving: DataFrame | None = None) -> DataFrame:
-        """The table, or `only` some keys of it, as it will be once `arriving` has been added."""
-        rows = self._scan(self._spans())
+    def read(
+        self, only: Keys | None = None, arriving: DataFrame | None = None, just_added: bool = False
+    ) -> DataFrame:
+        """The table, or `only` some keys of it, as it will be once `arriving` has been added.
+
+        If the keys are those of the rows `just_added`, only the older rows are joined to them.
+        """
+        spans = self._spans()
+        rows = self._scan(spans[:-1] if just_added else spans)
         if only and len(only.buckets) <= FEW_BUCKETS:
             rows = rows.where(f"bucket IN ({', '.join(map(str, only.buckets)) or 'NULL'})")
         rows = (only.select(rows) if only else rows).drop("bucket")
+        if just_added:
+            rows = rows.unionByName(keyed(self._scan(spans[-1:]), self._keys).drop("bucket"))
         if arriving is not None:
             rows = rows.unionByName(arriving.selectExpr(*self._columns))
         return self._combine(rows).selectExpr(*self._columns)
@@ -121,10 +129,20 @@ class ChangeLog:
 
 
 class KeyedTable:
-    """A table in which a batch replaces all rows of the keys that it touches, and no others."""
+    """A table in which a batch replaces all rows of the keys that it touches, and no others.
+
+    If a batch gives those keys exactly `one_row_each`, the table needs no marks and no join.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._keys = list(keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        one_row_each: bool = False,
+    ):
+        self._keys, self._one_row_each = list(keys), one_row_each
         versioned = f"{schema}, version bigint, is_mark boolean"
         self._log = ChangeLog(spark, path, versioned, keys, self._newest)
 
@@ -133,12 +151,16 @@ class KeyedTable:
         return self._log.read(only).where("NOT is_mark").drop("version", "is_mark")
 
     def replace(self, rows: DataFrame, keys: Keys) -> None:
-        """Make `rows` all that `keys` have. Each key gets a mark, so it can also have none."""
-        marks = keys.rows.withColumn("is_mark", F.lit(True))
-        both = rows.withColumn("is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+        """Make `rows` all that `keys` have. With a mark for each key, it can also have none."""
+        rows = rows.withColumn("is_mark", F.lit(False))
+        if not self._one_row_each:
+            marks = keys.rows.withColumn("is_mark", F.lit(True))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
         if keys.buckets:
-            self._log.add(both.withColumn("version", F.lit(self._log.n_additions()).cast("bigint")))
+            self._log.add(rows.withColumn("version", F.lit(self._log.n_additions()).cast("bigint")))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        if self._one_row_each:
+            return latest(rows.where("NOT is_mark"), self._keys, ["version"])
         newest = rows.where("is_mark").groupBy(*self._keys).agg(F.max("version").alias("version"))
         return skew_join(rows, newest, [*self._keys, "version"], "left_semi")

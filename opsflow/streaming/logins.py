@@ -3,14 +3,14 @@
 from abc import abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from opsflow.functions.times import hour_start
 from opsflow.operators.log_files import STATUSES, LogFiles
 from opsflow.parallel import together
 from opsflow.sinks.changes import ChangeLog, KeyedTable, Keys
-from opsflow.sinks.tables import BatchLog
+from opsflow.sinks.tables import BatchLog, partition_values
 from opsflow.streaming.runner import IncrementalJob
 
 FILE_STATUS = "path string, site_id bigint, status string, n_rows bigint, detail string"
@@ -64,15 +64,18 @@ class _EntryCounter(IncrementalJob):
 
     source, arrival_order = "login_log", "landed_at"
     keys: ClassVar[list[str]]
+    time_key: ClassVar[str]
     entry_schema: ClassVar[str]
     count_schema: ClassVar[str]
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.entries = ChangeLog(
-            spark, f"{output}/entries", self.entry_schema, self.keys, lambda rows: rows.distinct()
+            spark, f"{output}/entries", self.entry_schema, self.keys, self._distinct
+        )
+        self.counts = KeyedTable(
+            spark, f"{output}/counts", self.count_schema, self.keys, one_row_each=True
         )
-        self.counts = KeyedTable(spark, f"{output}/counts", self.count_schema, self.keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = self._counted_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -80,11 +83,31 @@ class _EntryCounter(IncrementalJob):
         _, touched = together(
             self.spark, lambda: self.entries.add(entries), lambda: Keys.of(self.keys, rows)
         )
-        self.counts.replace(self._count(self.entries.read(touched)), touched)
+        self.counts.replace(self._count(self._entries_of(touched)), touched)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _entries_of(self, touched: Keys) -> DataFrame:
+        """All stored rows of the last batch's keys. One row of each entry `is_first`."""
+        # Naming the batch's days keeps the entries of all other days out of the join's shuffle.
+        day = f"date({self.time_key})"
+        days = partition_values(touched.rows.selectExpr(f"string({day}) AS day"), "day")
+        listed = ", ".join(f"DATE '{text}'" for text in days if text) or "NULL"
+        entries = self.entries.read(touched, just_added=True).where(f"{day} IN ({listed})")
+        return entries.withColumn("is_first", F.row_number().over(self._same_entry(entries)) == 1)
+
+    def _distinct(self, entries: DataFrame) -> DataFrame:
+        """One of each set of equal rows. Unlike `distinct`, it leaves an entry's rows together."""
+        same_entry = self._same_entry(entries)
+        is_repeat = F.row_number().over(same_entry) > F.rank().over(same_entry)
+        return entries.withColumn("is_repeat", is_repeat).where("NOT is_repeat").drop("is_repeat")
+
+    def _same_entry(self, entries: DataFrame) -> WindowSpec:
+        """An entry's stored rows in order. Steps over this window share a shuffle and a sort."""
+        identity = list(dict.fromkeys([*self.keys, "user_name", "log_id"]))
+        return Window.partitionBy(*identity).orderBy(*sorted(entries.drop(*identity).columns))
+
     @abstractmethod
     def _counted_rows(self, batch: DataFrame) -> DataFrame:
         """The rows that count, with the columns that the counts depend on."""
@@ -95,13 +118,14 @@ class _EntryCounter(IncrementalJob):
 
 
 def _entry_counts() -> list[Column]:
-    return [F.sum("n_copies").alias("n_logins"), F.count_distinct("log_id").alias("n_entries")]
+    n_entries = F.count(F.when(F.col("is_first"), F.col("log_id")))
+    return [F.sum("n_copies").alias("n_logins"), n_entries.alias("n_entries")]
 
 
 class DailyLoginCounts(_EntryCounter):
     """Keep each user's logins per site and day. A late row adds to its own day."""
 
-    keys = ["site_id", "log_date", "user_name"]
+    keys, time_key = ["site_id", "log_date", "user_name"], "log_date"
     entry_schema, count_schema = f"{ENTRY}, landed_at timestamp_ntz, log_date date", DAILY_COUNTS
 
     def _counted_rows(self, batch: DataFrame) -> DataFrame:
@@ -115,7 +139,7 @@ class DailyLoginCounts(_EntryCounter):
 class HourlyLogins(_EntryCounter):
     """Keep the logins, entries and people per site and hour of the terminals' clocks."""
 
-    keys = ["site_id", "hour_start"]
+    keys, time_key = ["site_id", "hour_start"], "hour_start"
     entry_schema, count_schema = f"{ENTRY}, hour_start timestamp_ntz", HOURLY_COUNTS
 
     def _counted_rows(self, batch: DataFrame) -> DataFrame:
