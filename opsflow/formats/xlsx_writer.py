timetable_workbook_export: shuffle cells twice, and without markup

Symptom: Exporting 6.5 MB of timetable rows wrote 191 MB of shuffle and read 193 MB.
Evidence: The cells moved four times: into blocks (32 MB), again because the checkpoint lost its partitioning (31 MB), as XML to the writers (36 MB) and as XML when read back (29 MB). Block summaries were built three times.
Fix: Keep the blocks' partitioning and summarize them once. Render XML after the shuffle, in the task that writes the workbook. On reading back, share out only long sheets, told by a new sheet_bytes column in workbook_index.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 822 -> 777 s, shuffle 1.93 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 178 -> 101 MB; at 6 GB of input CPU 2650 -> 2473 s, shuffle 11.64 -> 6.28 GB, spill 1.66 -> 0.00 GB, read 0.68 -> 0.65 GB, longest task 30 -> 42 s, peak JVM execution memory of a task 357 -> 206 MB; with hot keys, at 1 GB of input CPU 771 -> 883 s, shuffle 1.93 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 178 -> 101 MB.

@@ -35,8 +35,11 @@ BOOK = (
 )
 
 
-def write_workbook(target: BinaryIO, sheet: str, row_xml: Iterable[str]) -> None:
-    """Compress the rows into `target` as they come. The same rows always give the same bytes."""
+def write_workbook(target: BinaryIO, sheet: str, row_xml: Iterable[str]) -> int:
+    """Compress the rows into `target` as they come, and return the sheet's uncompressed size.
+
+    The same rows always give the same bytes.
+    """
     fixed_members = {
         "[Content_Types].xml": CONTENT_TYPES,
         "_rels/.rels": LINK % ("officeDocument", "xl/workbook.xml"),
@@ -52,6 +55,7 @@ def write_workbook(target: BinaryIO, sheet: str, row_xml: Iterable[str]) -> None
             for row in row_xml:
                 member.write(row.encode())
             member.write(b"</sheetData></worksheet>")
+        return archive.getinfo(SHEET_MEMBER).file_size
 
 
 def row_slices(content: bytes) -> Iterator[tuple[str, str]]:

@@ -65,7 +65,8 @@ def normalize_timetables(
 ) -> DataFrame:
     """Turn extracted table rows into clean lessons. Replaces `timetable` and `rejects`."""
     rows = read_parquet(spark, doc_rows, "doc_rows")
-    timetables = Timetables(rows, checkpoint=True, headers=headers)
+    timetables = Timetables(rows, headers=headers)
+    timetables.checkpoint_with_summaries()
     lessons = timetables.lessons(year).select(*DOCUMENT, "seq", *IMPORT_COLUMNS, *TYPED_COLUMNS)
     return write_tables(output, timetable=lessons, rejects=timetables.rejects())["timetable"]
 

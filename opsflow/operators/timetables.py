@@ -18,7 +18,7 @@ from opsflow.functions.lessons import ROLE_HEADERS, Headers
 from opsflow.functions.text import strip, text_map, to_number, without_white_space
 from opsflow.operators.ordering import Nearest, SumBefore, earlier_rows, scan
 from opsflow.operators.relational import compute_once, keyed, skew_join
-from opsflow.scratch import materialize
+from opsflow.scratch import changed_settings, materialize
 
 DOCUMENT = ("site_id", "doc_id")
 YEAR = 2025
@@ -61,6 +61,18 @@ class Timetables:
         blocks = self._gather_blocks(doc_rows, fan_in)
         self._blocks = materialize(blocks) if checkpoint else blocks
 
+    def checkpoint_with_summaries(self) -> None:
+        """In place of `checkpoint`, for a bulk job that takes both the rows and the verdicts.
+
+        The blocks are summarized once, and stay where they are when joined to their summaries.
+        """
+        # The checkpoint of an adaptive plan forgets how it is partitioned. Blocks are bounded in
+        # size, so this step has no hot key for adaptive execution to split.
+        with changed_settings(self._blocks.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            self._blocks = materialize(self._blocks)
+        summaries = self._block_summaries.drop("first_cells", "month_cells", "widths")
+        self._block_summaries = materialize(summaries)
+
     def data_rows(self) -> DataFrame:
         """The data rows of all documents, numbered by `seq` and padded to their header's width.
 

@@ -1,6 +1,6 @@
 """Import workbooks, one per timetable, written in parallel by the executors.
 
-Spark renders, groups and orders the rows; Python only compresses and stores them.
+Spark groups, orders and renders the rows; Python only compresses and stores them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,7 +37,9 @@ HEADERS = {
 
 LESSONS_PER_WORKBOOK = xlsx.MAX_ROWS - 1
 MAX_NAME_BYTES = 255
-INDEX_FACTS = ("file", "lessons_before", "volume", "is_renamed", "is_withdrawn")
+INDEX_FACTS = ("file", "lessons_before", "volume", "is_renamed", "is_withdrawn", "sheet_bytes")
+# A sheet up to this size is parsed too quickly to be worth sharing out among tasks.
+SHORT_SHEET_BYTES = 4 << 20
 
 XML_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -94,7 +96,8 @@ def write_workbooks(
 
     Returns the table `<output>/workbook_index`, which lists every `file` that a run has written
     there. A file `is_renamed` if the store cannot hold its name, and has a `volume` above 1, in a
-    folder such as `volume-2`, if it continues a timetable too long for any sheet.
+    folder such as `volume-2`, if it continues a timetable too long for any sheet. `sheet_bytes` is
+    the size of its sheet before compression.
 
     A rerun replaces the files. One whose document is gone, broken or shorter `is_withdrawn`: it is
     rewritten with its header alone, so importing it adds no stale lesson. Nothing is deleted.
@@ -110,12 +113,13 @@ def write_workbooks(
     header = _row_xml(F.lit(1), F.lit(list(HEADERS.values())))
     row = F.concat_ws("", F.when(row_no == 2, header), _row_xml(row_no, F.array(*HEADERS)))
     workbook = [*keys, "file_name", "volume", "lessons_before"]
+    # The markup is several times the size of the texts, so it is added after the shuffle and sort.
     rendered = (
-        lessons.withColumns({"volume": volume, "lessons_before": lessons_before, "xml": row})
+        lessons.repartition(task_count(lessons), *keys, "file_name", volume)
+        .sortWithinPartitions(*keys, "file_name", "seq")
+        .withColumns({"volume": volume, "lessons_before": lessons_before, "xml": row})
         .withColumn("file", F.when(row_no == 2, file))
         .withColumn("is_renamed", F.col("file") != F.array_join(steps, "/"))
-        .repartition(task_count(lessons), *workbook)
-        .sortWithinPartitions(*workbook, "seq")
         .select(*workbook, "file", "is_renamed", F.lit(False).alias("is_withdrawn"), "xml")
     )
     index = _store_files(rendered, workbook, folder)
@@ -130,7 +134,7 @@ def write_workbooks(
 
 def _store_files(rendered: DataFrame, workbook: Sequence[str], folder: str) -> DataFrame:
     """Write the `xml` of each run of rows that agree in `workbook`, and pass on its first row."""
-    index_schema = rendered.drop("xml").schema
+    index_schema = rendered.drop("xml").withColumn("sheet_bytes", F.expr("0L")).schema
     arrow_schema = to_arrow_schema(index_schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +142,9 @@ def _store_files(rendered: DataFrame, workbook: Sequence[str], folder: str) -> D
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for _, group in groupby(rows, itemgetter(*workbook)):
             first = next(group)
+            row_xml = chain([first.pop("xml")], (row["xml"] for row in group))
             with store.writing(first["file"]) as target:
-                write_workbook(target, SHEET, chain([first.pop("xml")], (r["xml"] for r in group)))
+                first["sheet_bytes"] = write_workbook(target, SHEET, row_xml)
             written.append(first)
         yield pa.RecordBatch.from_pylist(written, arrow_schema)
 
@@ -149,21 +154,26 @@ def _store_files(rendered: DataFrame, workbook: Sequence[str], folder: str) -> D
 def read_workbooks(index: DataFrame, output: str) -> DataFrame:
     """Read back the files that `write_workbooks` listed: one row per sheet row, with the header.
 
-    A task only inflates a file and cuts it between rows. Spark deals the slices out and undoes
-    the rendering, so one very long timetable holds nothing up. For workbooks from anywhere else,
-    use `read_sheets`.
+    Python only inflates a file and cuts it between rows, and Spark undoes the rendering. A short
+    sheet stays in the task that read it. The slices of a long one are dealt out, so one very long
+    timetable holds nothing up. For workbooks from anywhere else, use `read_sheets`.
     """
     store = Store(filesystem.qualified(index.sparkSession, f"{output}/workbooks"))
-    slices = expand_files(
-        use_all_cores(index.where("NOT is_withdrawn")),
-        lambda file: row_slices(store.read(file)),
-        ["file"],
-        "sheet string, xml string",
-    )
+
+    def slices(wanted: Column) -> DataFrame:
+        return expand_files(
+            use_all_cores(index.where("NOT is_withdrawn").where(wanted)),
+            lambda file: row_slices(store.read(file)),
+            ["file"],
+            "sheet string, xml string",
+        )
+
+    is_short = F.col("sheet_bytes") <= SHORT_SHEET_BYTES
     row_no = F.regexp_extract("row", r'<row r="(\d+)">', 1).cast("bigint")
     texts = F.regexp_extract_all("row", F.lit("<t [^>]*>([^<]*)</t>"))
     return (
-        slices.repartition(task_count(index))
+        slices(is_short)
+        .unionByName(slices(~is_short).repartition(task_count(index)))
         .withColumn("row", F.explode(F.split("xml", "</row>")))
         .where(F.expr("lessons_before = 0") | (row_no > 1))
         .select(
