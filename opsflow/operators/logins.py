login_sessions: find most visits after a single shuffle

Symptom: Grouping a 35 MB log into visits shuffled 435 MB.
Evidence: Eight shuffles of 37 to 90 MB each. Dropping copies scattered an account's entries, so little was merged before the next shuffle, and every slot was then joined back to its visit.
Fix: Shuffle once by account and block of 48 slots, and drop copies and find visits there. Only visits at a block's ends go on to the join. An extra three-column scan finds crowded blocks, which are spread by log_id and joined too.
Effect: at 1 GB of input CPU 613 -> 660 s, shuffle 4.58 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.56 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 2224 -> 1548 s, shuffle 28.35 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 3.38 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 635 -> 758 s, shuffle 5.42 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.60 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from opsflow.functions.times import each_run_date, epoch_micros, trailing_days
 from opsflow.operators.log_files import WINDOW_DAYS
 from opsflow.operators.ordering import label_runs, number_rows
-from opsflow.operators.relational import skew_join
+from opsflow.operators.relational import keyed, skew_join, task_count
 from opsflow.scratch import materialize
 
 ACCOUNT = ["site_id", "user_name"]
+BLOCK = [*ACCOUNT, "block", "salt"]
 SESSION_GAP = timedelta(minutes=30)
+SLOTS_PER_BLOCK = 48
+# The smallest share of the rows that Spark's search for frequent items accepts.
+LEAST_FREQUENT_SHARE = 1e-4
 USER_COLUMN = 1
 
 # The report's wording: total rows, people involved, and one user's occurrences.
@@ -127,25 +131,63 @@ def user_turnover(log: DataFrame, run_date: date, n_days: int = WINDOW_DAYS) ->
 def sessions(log: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each account's visits: runs of entries that are at most `gap` apart.
 
-    Time is cut into slots as long as the gap, so no visit ends inside a slot. Entries are reduced
-    to slots first, and even the busiest account sorts just one row per slot.
+    Time is cut into slots as long as the gap, so no visit ends inside a slot. Entries are shuffled
+    once, into blocks of an account's consecutive slots, where most visits are found whole. Only
+    those in a block's first or last slot, or in a crowded block, are shuffled again to be joined.
     """
     gap_micros = gap // timedelta(microseconds=1)
     if gap_micros <= 0:
         raise ValueError(f"The gap between visits must be positive, not {gap}.")
-    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-    micros = epoch_micros(F.col("logged_at"))
-    terminal_slots = materialize(
-        timed_entries(log, "logged_at", "terminal")
-        .groupBy(*ACCOUNT, (micros - F.pmod(micros, gap_micros)).alias("slot"), "terminal")
+    block_micros = SLOTS_PER_BLOCK * gap_micros
+    blocks, micros = _deal_blocks(log, block_micros), epoch_micros(F.col("logged_at"))
+    entries = timed_entries(blocks, "block", "salt", "logged_at", "terminal")
+    pieces = materialize(
+        label_runs(entries.withColumns({"start": micros, "end": micros}), BLOCK, gap_micros)
+        .groupBy(*BLOCK, "run_start")
         .agg(
             F.min("logged_at").alias("started_at"),
             F.max("logged_at").alias("ended_at"),
             F.count("*").alias("n_entries"),
+            F.collect_set("terminal").alias("terminals"),
         )
     )
+    is_whole = (
+        F.isnull("salt")
+        & (F.col("run_start") - F.col("block") >= gap_micros)
+        & (epoch_micros(F.col("ended_at")) - F.col("block") < block_micros - gap_micros)
+    )
+    n_terminals = F.size("terminals").cast("bigint").alias("n_terminals")
+    return (
+        pieces.where(is_whole)
+        .select(*ACCOUNT, "started_at", "ended_at", "n_entries", n_terminals)
+        .unionByName(_join_pieces(pieces.where(~is_whole), gap_micros))
+    )
+
+
+def _deal_blocks(log: DataFrame, block_micros: int) -> DataFrame:
+    """Partition the rows that have an account by it and `block`, the start of a stretch of time.
+
+    A block that may hold more than a task's share of the log is spread over all tasks by a `salt`,
+    which is alike for an entry's copies. Other blocks have none.
+    """
+    # Each task deduplicates, sorts and aggregates, so it gets fewer rows than in a plain shuffle.
+    n_tasks = 4 * task_count(log)
+    micros = epoch_micros(F.col("logged_at"))
+    placed = keyed(log, ACCOUNT).withColumn("block", micros - F.pmod(micros, block_micros))
+    key = F.xxhash64(*ACCOUNT, "block")
+    share = max(1 / n_tasks, LEAST_FREQUENT_SHARE)
+    (crowded,) = placed.select(key.alias("key")).freqItems(["key"], share).first()
+    salt = F.when(key.isin(crowded), F.pmod(F.hash("log_id"), n_tasks))
+    return placed.withColumn("salt", salt).repartition(n_tasks, *BLOCK)
+
+
+def _join_pieces(pieces: DataFrame, gap_micros: int) -> DataFrame:
+    """The visits that `pieces` add up to. Even the busiest account sorts just one row per slot."""
+    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+    slot = F.col("run_start") - F.pmod("run_start", gap_micros)
+    slotted = pieces.withColumn("slot", slot).drop("run_start")
     slots = (
-        terminal_slots.groupBy(*ACCOUNT, "slot")
+        slotted.groupBy(*ACCOUNT, "slot")
         .agg(*span)
         .withColumns(
             {"start": epoch_micros(F.col("started_at")), "end": epoch_micros(F.col("ended_at"))}
@@ -153,11 +195,12 @@ def sessions(log: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
     visits = label_runs(slots, ACCOUNT, gap_micros).select(*ACCOUNT, "slot", "run_start")
     return (
-        skew_join(terminal_slots, visits, [*ACCOUNT, "slot"])
+        skew_join(slotted, visits, [*ACCOUNT, "slot"])
+        .select("*", F.posexplode_outer("terminals").alias("position", "terminal"))
         .groupBy(*ACCOUNT, "run_start")
         .agg(
             *span,
-            F.sum("n_entries").alias("n_entries"),
+            F.expr("sum(IF(position > 0, 0, n_entries)) AS n_entries"),
             F.count_distinct("terminal").alias("n_terminals"),
         )
         .drop("run_start")
